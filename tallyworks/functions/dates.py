@@ -27,6 +27,12 @@ def month_start(value: ColumnOrName) -> Column:
     return F.trunc(as_column(value).cast("date"), "month")
 
 
+def month_key(date: ColumnOrName) -> Column:
+    """A date's month as the number ``yyyyMM``."""
+    date = as_column(date)
+    return F.year(date) * 100 + F.month(date)
+
+
 def month_number(date: ColumnOrName) -> Column:
     """A count of months in which consecutive calendar months differ by 1."""
     date = as_column(date)

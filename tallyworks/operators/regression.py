@@ -6,7 +6,7 @@ Only a few numbers per pair of features ever leave the executors.
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -28,14 +28,25 @@ _MAX_NEWTON_STEPS = 25
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and a coefficient per feature. All are ``None`` if no model could be fitted."""
+    """An intercept and a coefficient per feature; all ``None`` if no model could be fitted.
+
+    A ``logistic`` model predicts the log odds of class 1, any other the target itself.
+    """
 
     coefficients: dict[str, float | None]
     intercept: float | None
+    logistic: bool = False
 
     @classmethod
-    def undetermined(cls, features: Sequence[str]) -> LinearModel:
-        return cls(dict.fromkeys(features), None)
+    def undetermined(cls, features: Sequence[str], logistic: bool = False) -> LinearModel:
+        return cls(dict.fromkeys(features), None, logistic)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction`` to a table or stream: a value, or a class and its ``probability``."""
+        if not self.logistic:
+            return rows.withColumn("prediction", self.value())
+        scored = rows.withColumn("probability", self.probability())
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("long"))
 
     def value(self) -> Column:
         """The linear prediction; null where a feature is null or not finite."""
@@ -147,7 +158,7 @@ def fit_logistic(
         F.sum("_weight"), F.min(label), F.max(label), *(F.avg(name) for name in features)
     ).first()
     if lowest == highest:
-        return LinearModel.undetermined(features)
+        return LinearModel.undetermined(features, logistic=True)
 
     fitted = LogisticRegression(
         featuresCol="_features",
@@ -159,12 +170,7 @@ def fit_logistic(
         tol=1e-10,
     ).fit(VectorAssembler(inputCols=list(features), outputCol="_features").transform(cases))
     model = _model(features, fitted.coefficients.toArray(), fitted.intercept)
-    return _refine(model, cases, label, penalty, np.array(centre))
-
-
-def predicted_class(probability: Column) -> Column:
-    """1 above even odds, else 0; null without a probability."""
-    return (probability > 0.5).cast("long")
+    return replace(_refine(model, cases, label, penalty, np.array(centre)), logistic=True)
 
 
 def mean_squared_error(target: Column, prediction: Column) -> Column:

@@ -88,12 +88,18 @@ def impute_trailing_median(
     return zipped.select(*series, "_rows.*", name).select(*rows.columns, name)
 
 
-def trailing_median(
-    series: Sequence[str], value: str, memory: int = 3, date: str = "date"
-) -> Column:
-    """The median of the non-null values on the series' previous ``memory`` rows."""
-    recent = Window.partitionBy(*series).orderBy(date).rowsBetween(-memory, -1)
-    return F.percentile(value, 0.5).over(recent)
+def with_trailing_median(
+    rows: DataFrame,
+    series: Sequence[str],
+    value: str,
+    name: str,
+    memory: int = 3,
+    date: str = "date",
+) -> DataFrame:
+    """Add column ``name``: the median of the values on the series' previous ``memory`` rows."""
+    in_order = Window.partitionBy(*series).orderBy(date)
+    recent = F.array(*(F.lag(value, back + 1).over(in_order) for back in range(memory)))
+    return rows.withColumn(name, recent).withColumn(name, array_median(F.col(name)))
 
 
 def impute_by_hierarchy(
@@ -115,9 +121,13 @@ def impute_by_hierarchy(
 
 def array_median(values: Column) -> Column:
     """The median of an array's non-null numbers; null if there are none."""
-    ordered = F.sort_array(F.array_compact(values))
-    size = F.size(ordered)
-    return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2
+
+    def middle(ordered: Column) -> Column:
+        lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - less, 1)) for less in (1, 0))
+        return lower / 2 + upper / 2
+
+    # Passing the sorted array through a lambda keeps Spark from sorting it again at every use.
+    return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]
 
 
 def _months(first: Column, last: Column) -> Column:

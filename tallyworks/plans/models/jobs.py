@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.labels import label_by_rule
@@ -18,7 +18,6 @@ from tallyworks.operators.regression import (
     fit_logistic,
     mean_squared_error,
     moments_by,
-    predicted_class,
 )
 from tallyworks.operators.splits import holdout_split
 
@@ -56,7 +55,7 @@ def evaluate_regression(
     split = holdout_split(complete_rows(rows, [*features, target]), key, test_share, seed)
     model = fit_linear(split.where(~F.col("is_test")), features, target, require_unique=False)
     error = mean_squared_error(F.col(target), F.col("prediction"))
-    return _evaluate(model, split.withColumn("prediction", model.value()), "test_mse", error)
+    return _evaluate(model, model.score(split), "test_mse", error)
 
 
 def evaluate_classifier(
@@ -72,8 +71,8 @@ def evaluate_classifier(
     labelled = complete_rows(rows, features).withColumn(label, label_by_rule(rule))
     split = holdout_split(labelled, key, test_share, seed)
     model = fit_logistic(split.where(~F.col("is_test")), features, label)
-    predicted = split.withColumn("prediction", predicted_class(model.probability()))
-    return _evaluate(model, predicted, "test_accuracy", accuracy(F.col(label), F.col("prediction")))
+    share_right = accuracy(F.col(label), F.col("prediction"))
+    return _evaluate(model, model.score(split), "test_accuracy", share_right)
 
 
 def cross_validate_regression(
@@ -109,10 +108,11 @@ def cross_validate_regression(
     )
 
 
-def classify(rows: DataFrame, model: LinearModel) -> DataFrame:
-    """Add a logistic model's ``probability`` and ``prediction``, to a table or a stream."""
-    scored = rows.withColumn("probability", model.probability())
-    return scored.withColumn("prediction", predicted_class(F.col("probability")))
+def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
+    """A model as rows of ``term`` and ``coefficient``, the intercept included."""
+    weights = {**model.coefficients, "intercept": model.intercept}
+    values = pa.array(weights.values(), pa.float64())
+    return spark.createDataFrame(pa.table({"term": list(weights), "coefficient": values}))
 
 
 def _evaluate(model: LinearModel, rows: DataFrame, metric: str, measure: Column) -> Evaluation:

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.operators import splits
 from tallyworks.plans.models import definitions, jobs
 from tallyworks.plans.models.definitions import CHURN_FEATURES, HOUSE_FEATURES
-from tallyworks.plans.workforce.queries import read_staff_tables
 from tallyworks.sinks.model_store import load_model, save_model
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import STAFF_TABLES, read_table, read_tables
 from tallyworks.workspace import checkpointed, new_folder
 
 
@@ -51,12 +50,22 @@ def churn_scoring(spark: SparkSession, tables: str) -> DataFrame:
     subscribers = read_table(spark, tables, "subscribers")
     path = new_folder(spark, "churn-model")
     save_model(spark, definitions.fit_churn(subscribers), path)
-    scored = jobs.classify(definitions.with_churn(subscribers), load_model(spark, path))
+    scored = load_model(spark, path).score(definitions.with_churn(subscribers))
     return scored.select("subscriber_id", "churn", "probability", "prediction")
 
 
 def attrition_model(spark: SparkSession, tables: str) -> DataFrame:
     """Each employee's risk of leaving, from their record, their answers and their ratings."""
-    features = checkpointed(definitions.attrition_features(*read_staff_tables(spark, tables)))
+    features = checkpointed(_attrition_features(spark, tables))
     risk = definitions.fit_attrition(features).probability()
     return features.select("employee_id", "has_left", risk.alias("risk"))
+
+
+def attrition_model_coefficients(spark: SparkSession, tables: str) -> DataFrame:
+    """The weight of each feature in the attrition model, and its intercept."""
+    model = definitions.fit_attrition(_attrition_features(spark, tables))
+    return jobs.coefficient_table(spark, model)
+
+
+def _attrition_features(spark: SparkSession, tables: str) -> DataFrame:
+    return definitions.attrition_features(*read_tables(spark, tables, *STAFF_TABLES))

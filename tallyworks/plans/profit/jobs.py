@@ -46,8 +46,8 @@ class JobRun:
 
 
 def daily_profit_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The dashboard's table. An id ends in its day, which places the row in its month."""
-    day = F.to_date(F.substring_index("id", "_", -1), "yyyyMMdd")
+    """The dashboard's table. An id includes its day, so a row never changes its month."""
+    day = F.col("date").cast("date")
     return KeyedTable(spark, path, DAILY_PROFIT_SCHEMA, ["id"], day, date_follows_key=True)
 
 

@@ -90,8 +90,7 @@ def filled_from_peers(stored: DataFrame, products: DataFrame) -> DataFrame:
 def imputation_backtest(stored: DataFrame) -> DataFrame:
     """Per country and month, how far the trailing median lies from the rates that are known."""
     trials = (
-        _with_history(stored)
-        .withColumn("estimate", timeseries.trailing_median(SERIES, "unit_profit"))
+        timeseries.with_trailing_median(_with_history(stored), SERIES, "unit_profit", "estimate")
         .where(F.col("observed").isNotNull())
         .withColumn("month", month_start("date"))
     )

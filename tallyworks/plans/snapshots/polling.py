@@ -42,7 +42,7 @@ class PollWindow:
         """The earliest tick of the schedule, on any day, that sees a file landing at that time."""
         due = F.timestamp_add("MICROSECOND", F.lit(-(self.wait // _MICROSECOND)), landed)
         day = due.cast("date")
-        elapsed = F.timestamp_diff("MICROSECOND", self.tick(day, F.lit(0)), due)
+        elapsed = ((due - self.tick(day, F.lit(0))) * 1_000_000).cast("long")
         number = F.greatest(F.ceil(elapsed / (self.period // _MICROSECOND)), F.lit(0))
         next_morning = self.tick(F.date_add(day, 1), F.lit(0))
         return F.when(number < self.polls, self.tick(day, number)).otherwise(next_morning)

@@ -29,9 +29,12 @@ def scan_ranking_sheets(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_poll_log(spark: SparkSession, tables: str) -> DataFrame:
     """The log that polling every folder on the daily schedule leaves."""
-    log = jobs.SnapshotLog(spark, new_folder(spark, "poll-log"))
-    jobs.poll_folders(_files(spark, tables), log)
-    return log.rows.read()
+    return _polled_log(spark, tables).rows.read()
+
+
+def failed_polls(spark: SparkSession, tables: str) -> DataFrame:
+    """The scheduled polls that logged nothing, each with the reason."""
+    return _polled_log(spark, tables).failures.read()
 
 
 def report_folder_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,6 +56,12 @@ def _files(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "workbook_files")
 
 
+def _polled_log(spark: SparkSession, tables: str) -> jobs.SnapshotLog:
+    log = jobs.SnapshotLog(spark, new_folder(spark, "poll-log"))
+    jobs.poll_folders(_files(spark, tables), log)
+    return log
+
+
 def _log_rows(spark: SparkSession, tables: str) -> DataFrame:
     captured = rankings.stamped(rankings.captures(_files(spark, tables)))
     return rankings.sheet_rows(captured, *FILE, "updated_time")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import time_text
 from tallyworks.functions.labels import first_label
-from tallyworks.plans.snapshots.versions import FILE, advancing_reports, list_reports
+from tallyworks.plans.snapshots.versions import FILE, advancing_reports, latest_reports, list_reports
 from tallyworks.sources.files import spread
 from tallyworks.sources.workbooks import WorkbookScan, decode_workbooks
 from tallyworks.workspace import checkpointed
@@ -27,6 +27,20 @@ def open_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return read_rankings(spread(files.select(*FILE, "content").join(chosen, list(FILE)), files))
 
 
+def best_usable(files: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Of the contending reports, each folder's newest whose sheet has any rows, opened.
+
+    That is nearly always the newest of all, so a folder's others are decoded only where it is not.
+    """
+    is_usable = F.get("rows", 0).isNotNull()
+    newest = checkpointed(open_chosen(files, latest_reports(contenders)))
+    unserved = newest.where(~is_usable).select("folder")
+    if unserved.isEmpty():
+        return newest
+    others = open_chosen(files, lookup(contenders, unserved, ["folder"], "left_semi"))
+    return newest.where(is_usable).unionByName(latest_reports(others.where(is_usable)))
+
+
 def sheet_rows(rankings: DataFrame, *keep: str) -> DataFrame:
     """One row of ``row_no`` and ``cells`` per sheet row. Titles and totals are rows like any other."""
     return rankings.select(*keep, F.inline("rows"))

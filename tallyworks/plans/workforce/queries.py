@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.ordering import sort_and_number
 from tallyworks.plans.workforce import attrition, feedback
-from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.tables import STAFF_TABLES, read_table, read_tables
 
 
 def employees_sorted(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,28 +57,23 @@ def approx_income_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def employee_survey_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Each employee's own answers beside their manager's ratings."""
-    return feedback.profiles(*read_staff_tables(spark, tables))
+    return feedback.profiles(*read_tables(spark, tables, *STAFF_TABLES))
 
 
 def first_employee_surveys(spark: SparkSession, tables: str, highest_id: int = 10) -> DataFrame:
     """The answers and ratings of the first employees, by id."""
-    first = F.col("employee_id") <= highest_id
-    return feedback.profiles(*(rows.where(first) for rows in read_staff_tables(spark, tables)))
+    staff = read_tables(spark, tables, *STAFF_TABLES)
+    return feedback.profiles(*(rows.where(F.col("employee_id") <= highest_id) for rows in staff))
 
 
 def attrition_by_survey_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Attrition by survey score, work-life balance and performance rating."""
-    return feedback.attrition_by_scores(*read_staff_tables(spark, tables))
+    return feedback.attrition_by_scores(*read_tables(spark, tables, *STAFF_TABLES))
 
 
 def survey_coverage_check(spark: SparkSession, tables: str) -> DataFrame:
     """The employee ids that joining answers and ratings would drop or multiply."""
-    return feedback.coverage_gaps(*read_staff_tables(spark, tables))
-
-
-def read_staff_tables(spark: SparkSession, tables: str) -> list[DataFrame]:
-    """The employees, their own answers and their managers' ratings."""
-    return read_tables(spark, tables, "general_data", "employee_survey_data", "manager_survey_data")
+    return feedback.coverage_gaps(*read_tables(spark, tables, *STAFF_TABLES))
 
 
 def _employees(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,12 +11,12 @@ from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.errors import TallyworksError
 from tallyworks.filesystem import HadoopPath
 from tallyworks.functions.columns import as_column
+from tallyworks.functions.dates import month_key
 from tallyworks.functions.numbers import or_zero
 from tallyworks.operators.checks import require_columns
 from tallyworks.operators.joins import lookup
@@ -47,8 +47,8 @@ class _Version:
 class KeyedTable:
     """A table of rows with unique ``keys``, stored by the month of the expression ``dated_by``.
 
-    With ``date_follows_key``, a batch alone tells which months it touches. Otherwise a row may
-    change its month, and the stored key columns are scanned to find it. One writer at a time.
+    With ``date_follows_key``, a full batch alone tells which months it touches. Otherwise a row
+    may change its month, and the stored keys are scanned to find it. One writer at a time.
     """
 
     def __init__(
@@ -62,9 +62,9 @@ class KeyedTable:
     ):
         self.spark = spark
         self.path = HadoopPath(spark, path)
+        self.schema = schema
         self.keys = list(keys)
-        self._declared = StructType.fromDDL(schema)
-        self._month = or_zero(F.year(dated_by) * 100 + F.month(dated_by))
+        self._month = or_zero(month_key(dated_by))
         self._date_follows_key = date_follows_key
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ class KeyedTable:
     def _version(self) -> _Version:
         number, document = latest_version(self.path / "versions")
         if document is None:
-            return _Version(number, self._declared)
+            return _Version(number, StructType.fromDDL(self.schema))
         months = {int(month): folder for month, folder in document["months"].items()}
         schema = StructType.fromJson(document["schema"])
         return _Version(number, schema, months, document["last_batch"])
@@ -157,7 +157,7 @@ class KeyedTable:
 
     def _touched_months(self, version: _Version, batch: DataFrame) -> set[int]:
         affected = self._widened(version, batch)
-        if not self._date_follows_key:
+        if not (self._date_follows_key and set(version.schema.names) <= set(batch.columns)):
             stored, keys = self._rows(version, version.months), batch.select(*self.keys)
             replaced = lookup(stored, keys, self.keys, "left_semi", nulls_match=True)
             affected = affected.unionByName(replaced, allowMissingColumns=True)

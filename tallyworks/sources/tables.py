@@ -15,6 +15,9 @@ REPORTING_DATE = dt.date(2025, 5, 20)
 # The folder of workbook_files that holds profit workbooks. All others hold downloaded reports.
 UPLOAD_FOLDER = "profit_uploads"
 
+# The employees, their own answers and their managers' ratings.
+STAFF_TABLES = ("general_data", "employee_survey_data", "manager_survey_data")
+
 SCHEMAS = {
     "sales_dashboard": (
         "product_id bigint, country_id bigint, report_date date, quantity double, revenue double, "

@@ -11,61 +11,72 @@ from tallyworks.operators.merge import upsert_rows
 from tallyworks.operators.ordering import first_per_group
 from tallyworks.plans.claims.cleaning import clean_claims
 from tallyworks.plans.claims.jobs import claims_table
-from tallyworks.plans.claims.matching import CLAIM_KEY, attach_orders, distinct_versions, usable_orders
-from tallyworks.streaming import runner
+from tallyworks.plans.claims.matching import (
+    CLAIM_KEY,
+    attach_orders,
+    distinct_versions,
+    usable_orders,
+)
+from tallyworks.streaming.runner import StreamJob
 from tallyworks.workspace import checkpointed
 
-MATCH_SCHEMA = "row_no bigint, order_id string, sales_channel_id bigint, purchased_date timestamp_ntz"
+MATCH_SCHEMA = (
+    "row_no bigint, order_id string, sales_channel_id bigint, purchased_date timestamp_ntz"
+)
 
+# The number of keys over which the claim rows of one order are spread.
+SALTS = 1024
 
-class ClaimStream:
-    """Maintains the claims table from sheet rows that arrive in sheet order.
 
-    Spark's state holds the row on which each version of a claim first appeared. A version that is
-    pasted again comes out with that old row number, and so cannot displace a newer one.
+class ClaimStream(StreamJob):
+    """Maintains the claims table from arriving sheet rows.
+
+    Spark's state holds the row on which each version of a claim first appeared, and the table the
+    row of each stored version. A version that is pasted again comes out with its old row number,
+    and so cannot displace a newer one. For the same reason a replayed batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
-        self.folder = folder
-        self._table = claims_table(spark, f"{folder}/claims")
+        super().__init__(spark, folder)
+        self._claims = claims_table(spark, f"{folder}/claims")
         self._orders = orders
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("row_no")
+        return self._claims.read().drop("row_no")
 
     def start(self, sheet: DataFrame, every: dt.timedelta | None = None) -> StreamingQuery:
         versions = distinct_versions(clean_claims(sheet).where(F.col("order_id").isNotNull()))
-        writer = versions.writeStream.outputMode("update").foreachBatch(self.apply)
-        return runner.start(writer, self.folder, every)
+        writer = versions.writeStream.outputMode("update")
+        return self._launch(writer.foreachBatch(self.apply), every)
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
         newest = checkpointed(first_per_group(versions, CLAIM_KEY, [F.desc("row_no")]))
-        self._table.merge(attach_orders(newest, self._orders), _keep_newer)
+        self._claims.merge(attach_orders(newest, self._orders), _keep_newer)
 
 
-class ClaimOrderMatchStream:
-    """Appends each claim row once to a table of matches, as soon as it and its order have arrived."""
+class ClaimOrderMatchStream(StreamJob):
+    """Appends each claim row to a table of matches once both it and its order have arrived.
 
-    def __init__(self, spark: SparkSession, folder: str, lanes: int = 1024):
-        self.folder = folder
-        self._spark = spark
-        self._lanes = lanes
+    A join of streams keeps a key in one task, and one bulk order can draw much of the sheet. So
+    claims are salted. Rather than copy every order to every salt, an order goes only to the salts
+    that have asked for it.
+    """
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(MATCH_SCHEMA).parquet(f"{self.folder}/matches")
+        return self.spark.read.schema(MATCH_SCHEMA).parquet(f"{self.folder}/matches")
 
     def start(
         self, sheet: DataFrame, orders: DataFrame, every: dt.timedelta | None = None
     ) -> StreamingQuery:
-        claims = sheet.where(F.col("order_id") != "").select(
-            "row_no", "order_id", F.pmod(F.xxhash64("row_no"), F.lit(self._lanes)).alias("lane")
-        )
-        wanted = claims.select("order_id", "lane").distinct().join(usable_orders(orders), "order_id")
-        matches = claims.join(wanted, ["order_id", "lane"]).select(
+        salt = F.pmod(F.xxhash64("row_no"), F.lit(SALTS)).alias("salt")
+        claims = sheet.where(F.col("order_id") != "").select("row_no", "order_id", salt)
+        asked = claims.select("order_id", "salt").distinct()
+        answered = asked.join(usable_orders(orders), "order_id")
+        matches = claims.join(answered, ["order_id", "salt"]).select(
             "row_no", "order_id", "sales_channel_id", "purchased_date"
         )
         writer = matches.writeStream.format("parquet").option("path", f"{self.folder}/matches")
-        return runner.start(writer, self.folder, every)
+        return self._launch(writer, every)
 
 
 def _keep_newer(stored: DataFrame, arrived: DataFrame) -> DataFrame:

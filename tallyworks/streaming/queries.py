@@ -19,7 +19,7 @@ def stream_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Daily sales totals, kept current while the raw rows arrive."""
     job = DailySalesStream(spark, new_folder(spark, "daily-sales"))
     replay(job.start, _history(spark, tables, "sales_dashboard", F.col("loaded_at")))
-    return job.totals.read()
+    return job.read()
 
 
 def stream_sales_profit(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,14 +27,14 @@ def stream_sales_profit(spark: SparkSession, tables: str) -> DataFrame:
     stored = read_table(spark, tables, "stored_unit_profit")
     job = DailyProfitStream(spark, new_folder(spark, "daily-profit"), stored)
     replay(job.start, _history(spark, tables, "sales_dashboard", F.col("loaded_at")))
-    return job.profit.read()
+    return job.read()
 
 
 def stream_sheet_duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
     """The profit sheet keys that a later upload repeated."""
     job = DuplicateKeyStream(spark, new_folder(spark, "duplicate-keys"))
     replay(job.start, _history(spark, tables, "profit_sheet", F.xxhash64("workbook", "sheet")))
-    return job.flagged.read()
+    return job.read()
 
 
 def stream_claims_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,7 +69,7 @@ def ingest_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """The log of every report that was its folder's newest when it landed."""
     job = SnapshotStream(spark, new_folder(spark, "snapshot-log"))
     replay(job.start, _history(spark, tables, "workbook_files", F.col("modified_at")))
-    return job.log.rows.read()
+    return job.read()
 
 
 def stream_current_ranking(spark: SparkSession, tables: str) -> DataFrame:

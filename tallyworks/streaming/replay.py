@@ -9,13 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.errors import TallyworksError
 from tallyworks.filesystem import HadoopPath
+from tallyworks.functions.labels import label_by_rule
+from tallyworks.session import unless_set
 from tallyworks.streaming.runner import stream_table
 from tallyworks.workspace import new_folder
 
 
 @dataclass(frozen=True)
 class History:
-    """The stored ``rows`` of input table ``name``, and a number or time that orders their arrival."""
+    """The stored ``rows`` of input table ``name``, and a number or time that orders them."""
 
     name: str
     rows: DataFrame
@@ -41,7 +43,11 @@ def replay(job: Callable[..., StreamingQuery], *histories: History, deliveries:
             pending = root / f"pending/{history.name}/delivery={number}"
             if pending.exists() and not pending.move_to(root / f"landed/{history.name}/{number}"):
                 raise TallyworksError(f"Could not deliver {pending}")
-        job(*streams).awaitTermination()
+        # A stream keeps one state store per shuffle partition, and cannot merge small ones.
+        cores = str(spark.sparkContext.defaultParallelism)
+        with unless_set(spark, {"spark.sql.shuffle.partitions": cores}):
+            query = job(*streams)
+        query.awaitTermination()
 
 
 def _delivery(history: History, deliveries: int) -> Column:
@@ -50,4 +56,4 @@ def _delivery(history: History, deliveries: int) -> Column:
     if not shares:
         return F.lit(0)
     cuts = history.rows.agg(F.percentile_approx(history.arrival, shares, 100)).scalar()
-    return sum((F.when(history.arrival > cuts[index], 1).otherwise(0) for index in range(len(shares))))
+    return sum(label_by_rule(history.arrival > cuts[index]) for index in range(len(shares)))

@@ -1,4 +1,4 @@
-"""Starting streams."""
+"""What the streaming jobs have in common."""
 
 import datetime as dt
 import time
@@ -7,27 +7,47 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyworks.sources.files import NEVER_TOO_OLD
+from tallyworks.session import unless_set
+from tallyworks.sources.files import file_stream_options
 from tallyworks.sources.tables import SCHEMAS
 
+# No key is ever forgotten, so state lives on disk rather than in the heap, and each batch uploads
+# only its changes. Format 3 keeps both sides of a join in one store.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land under ``folder``, as a stream with the schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **NEVER_TOO_OLD)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def start(writer: DataStreamWriter, folder: str, every: dt.timedelta | None) -> StreamingQuery:
-    """Start a job that looks for input at an interval, or, without one, catches up and ends."""
-    if every is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{every // dt.timedelta(milliseconds=1)} milliseconds")
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    """The Parquet files that land under ``folder``, with the schema of input table ``name``."""
+    reader = spark.readStream.options(**file_stream_options(files_per_batch))
+    return reader.schema(SCHEMAS[name]).parquet(folder)
+
+
+class StreamJob:
+    """A streaming job and the folder that holds its checkpoint and tables.
+
+    Each job's ``start`` takes its input streams and an optional interval ``every``. With one, the
+    job keeps looking for input at that interval; without, it catches up and ends.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _launch(self, writer: DataStreamWriter, every: dt.timedelta | None) -> StreamingQuery:
+        if every is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
+        with unless_set(self.spark, STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
 
 def run_between(

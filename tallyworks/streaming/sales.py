@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.dates import month_start
+from tallyworks.functions.dates import month_key, month_start
 from tallyworks.plans.profit.allocation import daily_profit
 from tallyworks.plans.profit.jobs import daily_profit_table
 from tallyworks.plans.profit.rates import latest_rates
@@ -23,7 +23,7 @@ from tallyworks.plans.sales.totals import (
     measure_sums,
 )
 from tallyworks.sinks.keyed_table import KeyedTable
-from tallyworks.streaming import runner
+from tallyworks.streaming.runner import StreamJob
 from tallyworks.workspace import checkpointed
 
 TOTALS_SCHEMA = (
@@ -33,40 +33,44 @@ TOTALS_SCHEMA = (
 )
 
 
-class DailySalesStream:
-    """Maintains ``totals``: the sums per product, country and day of all sales received."""
+class DailySalesStream(StreamJob):
+    """Maintains the sums per product, country and day of all sales received."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self.totals = _totals_table(spark, folder)
+        super().__init__(spark, folder)
+        self._totals = _totals_table(spark, folder)
+
+    def read(self) -> DataFrame:
+        return self._totals.read()
 
     def start(self, sales: DataFrame, every: dt.timedelta | None = None) -> StreamingQuery:
-        return runner.start(sales.writeStream.foreachBatch(self.apply), self.folder, every)
+        return self._launch(sales.writeStream.foreachBatch(self.apply), every)
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        self.totals.merge(_batch_totals(sales), _add_totals, batch_id)
+        self._totals.merge(_batch_totals(sales), _add_totals, batch_id)
 
 
-class DailyProfitStream:
-    """Maintains ``profit``: the dashboard's table, priced with the stored rates.
+class DailyProfitStream(StreamJob):
+    """Maintains the daily profit table, priced with the stored rates.
 
     New sales change their month's damping, so all days of a touched series and month are restated.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_rates: DataFrame):
-        self.folder = folder
-        self.profit = daily_profit_table(spark, f"{folder}/profit")
+        super().__init__(spark, folder)
         self._totals = _totals_table(spark, folder)
+        self._profit = daily_profit_table(spark, f"{folder}/profit")
         self._stored_rates = stored_rates
 
+    def read(self) -> DataFrame:
+        return self._profit.read()
+
     def start(self, sales: DataFrame, every: dt.timedelta | None = None) -> StreamingQuery:
-        return runner.start(sales.writeStream.foreachBatch(self.apply), self.folder, every)
+        return self._launch(sales.writeStream.foreachBatch(self.apply), every)
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(_batch_totals(sales))
         months = self._totals.months_of(arrived)
-        if not months:
-            return
         self._totals.merge(arrived, _add_totals, batch_id)
         touched = arrived.select(*SERIES, month_start("date").alias("month"))
         days = (
@@ -74,9 +78,8 @@ class DailyProfitStream:
             .withColumn("month", month_start("date"))
             .join(touched, list(SERIES_MONTH), "left_semi")
         )
-        year, month = divmod(min(months), 100)
-        rates = self._stored_rates.where(F.col("date") >= F.make_date(*map(F.lit, (year, month, 1))))
-        self.profit.upsert(daily_profit(days, latest_rates(rates)))
+        rates = latest_rates(self._stored_rates.where(month_key("date").isin(months)))
+        self._profit.upsert(daily_profit(days, rates))
 
 
 def _totals_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -5,26 +5,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.plans.models.jobs import classify
 from tallyworks.sinks.model_store import load_model
-from tallyworks.streaming import runner
+from tallyworks.streaming.runner import StreamJob
 
 SCORE_SCHEMA = "subscriber_id bigint, probability double, prediction bigint"
 
 
-class ChurnScoreStream:
+class ChurnScoreStream(StreamJob):
     """Appends one score per subscriber, from the model that is stored when the job starts."""
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
-        self.folder = folder
-        self._spark = spark
+        super().__init__(spark, folder)
         self._model_path = model_path
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(SCORE_SCHEMA).parquet(f"{self.folder}/scores")
+        return self.spark.read.schema(SCORE_SCHEMA).parquet(f"{self.folder}/scores")
 
     def start(self, subscribers: DataFrame, every: dt.timedelta | None = None) -> StreamingQuery:
-        scored = classify(subscribers, load_model(self._spark, self._model_path))
+        scored = load_model(self.spark, self._model_path).score(subscribers)
         scores = scored.select("subscriber_id", "probability", "prediction")
         writer = scores.writeStream.format("parquet").option("path", f"{self.folder}/scores")
-        return runner.start(writer, self.folder, every)
+        return self._launch(writer, every)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.plans.profit.sheets import SHEET_KEY, sheet_month
 from tallyworks.sinks.keyed_table import KeyedTable
-from tallyworks.streaming import runner
+from tallyworks.streaming.runner import StreamJob
 
 FLAGGED_SCHEMA = (
     "sku string, month bigint, year bigint, country_id bigint, copies bigint, "
@@ -16,15 +16,19 @@ FLAGGED_SCHEMA = (
 )
 
 
-class DuplicateKeyStream:
-    """Maintains ``flagged``: the keys seen more than once. Spark's state remembers every key."""
+class DuplicateKeyStream(StreamJob):
+    """Maintains a table of the keys seen more than once. Spark's state remembers every key."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self.flagged = KeyedTable(
-            spark, f"{folder}/flagged", FLAGGED_SCHEMA, SHEET_KEY, sheet_month(), date_follows_key=True
+        super().__init__(spark, folder)
+        path = f"{folder}/flagged"
+        self._flagged = KeyedTable(
+            spark, path, FLAGGED_SCHEMA, SHEET_KEY, sheet_month(), date_follows_key=True
         )
 
+    def read(self) -> DataFrame:
+        return self._flagged.read()
+
     def start(self, sheet: DataFrame, every: dt.timedelta | None = None) -> StreamingQuery:
         seen = sheet.groupBy(*SHEET_KEY).agg(
             F.count("*").alias("copies"),
@@ -32,7 +36,7 @@ class DuplicateKeyStream:
             F.max("workbook").alias("last_workbook"),
         )
         writer = seen.where(F.col("copies") > 1).writeStream.outputMode("update")
-        return runner.start(writer.foreachBatch(self.apply), self.folder, every)
+        return self._launch(writer.foreachBatch(self.apply), every)
 
     def apply(self, repeated: DataFrame, batch_id: int) -> None:
-        self.flagged.upsert(repeated)
+        self._flagged.upsert(repeated)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.joins import lookup
 from tallyworks.plans.snapshots.jobs import SnapshotLog
-from tallyworks.plans.snapshots.rankings import open_chosen, sheet_rows, stamped
+from tallyworks.plans.snapshots.rankings import best_usable, open_chosen, sheet_rows, stamped
 from tallyworks.plans.snapshots.versions import (
     FILE,
     VERSION,
@@ -22,8 +22,8 @@ from tallyworks.plans.snapshots.versions import (
 )
 from tallyworks.sinks.keyed_table import KeyedTable
 from tallyworks.sources.files import read_empty_files, watch_folder
-from tallyworks.streaming import runner
-from tallyworks.workspace import checkpointed
+from tallyworks.streaming.runner import StreamJob, run_between
+from tallyworks.workspace import cached, checkpointed
 
 _REPORT_SCHEMA = "folder string, file_name string, report_date date, copy_no bigint"
 _ROWS_SCHEMA = "rows array<struct<row_no: bigint, cells: array<string>>>"
@@ -31,7 +31,7 @@ _ROWS_SCHEMA = "rows array<struct<row_no: bigint, cells: array<string>>>"
 DEFAULT_INTERVAL = dt.timedelta(seconds=80)
 
 
-class SnapshotStream:
+class SnapshotStream(StreamJob):
     """Appends to ``log`` every report that is the newest of its folder when it lands.
 
     Files must arrive in the order in which they landed. An unreadable report is recorded as a
@@ -42,61 +42,60 @@ class SnapshotStream:
     def __init__(
         self, spark: SparkSession, folder: str, empty_files: Callable[[], DataFrame] | None = None
     ):
-        self.folder = folder
+        super().__init__(spark, folder)
         self.log = SnapshotLog(spark, folder)
-        self._newest = KeyedTable(
-            spark, f"{folder}/newest", _REPORT_SCHEMA, ["folder"], F.col("report_date")
-        )
+        self._newest = _table_per_folder(spark, f"{folder}/newest", _REPORT_SCHEMA)
         self._empty_files = empty_files
 
+    def read(self) -> DataFrame:
+        return self.log.rows.read()
+
     def start(self, files: DataFrame, every: dt.timedelta | None = None) -> StreamingQuery:
-        return runner.start(files.writeStream.foreachBatch(self.apply), self.folder, every)
+        return self._launch(list_reports(files).writeStream.foreachBatch(self.apply), every)
 
-    def apply(self, files: DataFrame, batch_id: int) -> None:
-        if self._empty_files is not None:
-            landed_by = files.agg(F.max("modified_at")).scalar()
-            files = files.unionByName(self._empty_files().where(F.col("modified_at") <= landed_by))
+    def apply(self, reports: DataFrame, batch_id: int) -> None:
         seen = self._newest.read().select("folder", version().alias("seen"))
-        chosen = (
-            lookup(advancing_reports(list_reports(files)), seen, ["folder"])
-            .where(F.col("seen").isNull() | (version() > F.col("seen")))
-            .drop("seen")
-        )
-        rankings = checkpointed(open_chosen(files, chosen))
+        with cached(reports):
+            landed = self._with_empty_reports(reports)
+            chosen = (
+                lookup(advancing_reports(landed), seen, ["folder"])
+                .where(F.col("seen").isNull() | (version() > F.col("seen")))
+                .drop("seen")
+            )
+            rankings = checkpointed(open_chosen(landed, chosen))
         # The newest versions move last, so a batch that stops before then chooses the same again.
         self.log.append(stamped(rankings), entry=f"batch-{batch_id}")
         self._newest.upsert(latest_reports(rankings.select(*FILE, *VERSION)))
 
+    def _with_empty_reports(self, reports: DataFrame) -> DataFrame:
+        if self._empty_files is None:
+            return reports
+        by_now = F.col("modified_at") <= reports.agg(F.max("modified_at")).scalar()
+        return reports.unionByName(list_reports(self._empty_files().where(by_now)))
+
 
-class CurrentRankingStream:
+class CurrentRankingStream(StreamJob):
     """Maintains the newest readable ranking of each folder, in whatever order reports land."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        schema = f"{_REPORT_SCHEMA}, {_ROWS_SCHEMA}"
-        self._best = KeyedTable(spark, f"{folder}/best", schema, ["folder"], F.col("report_date"))
+        super().__init__(spark, folder)
+        self._best = _table_per_folder(spark, f"{folder}/best", f"{_REPORT_SCHEMA}, {_ROWS_SCHEMA}")
 
     def read(self) -> DataFrame:
         return sheet_rows(self._best.read(), *FILE, *VERSION)
 
     def start(self, files: DataFrame, every: dt.timedelta | None = None) -> StreamingQuery:
-        return runner.start(files.writeStream.foreachBatch(self.apply), self.folder, every)
+        return self._launch(list_reports(files).writeStream.foreachBatch(self.apply), every)
 
-    def apply(self, files: DataFrame, batch_id: int) -> None:
-        """Decode each folder's best newcomer, and its other ones only if that is of no use."""
+    def apply(self, reports: DataFrame, batch_id: int) -> None:
         held = self._best.read().select("folder", preference().alias("held"))
-        better = checkpointed(
-            lookup(list_reports(files).select(*FILE, *VERSION), held, ["folder"])
-            .where(F.col("held").isNull() | (preference() < F.col("held")))
-            .drop("held")
-        )
-        is_usable = F.get("rows", 0).isNotNull()
-        rankings = checkpointed(open_chosen(files, latest_reports(better)))
-        let_down = rankings.where(~is_usable).select("folder")
-        if not let_down.isEmpty():
-            others = open_chosen(files, lookup(better, let_down, ["folder"], "left_semi"))
-            rankings = latest_reports(rankings.unionByName(others).where(is_usable))
-        self._best.upsert(rankings.select(*FILE, *VERSION, "rows"))
+        with cached(reports):
+            contenders = (
+                lookup(reports.select(*FILE, *VERSION), held, ["folder"])
+                .where(F.col("held").isNull() | (preference() < F.col("held")))
+                .drop("held")
+            )
+            self._best.upsert(best_usable(reports, contenders).select(*FILE, *VERSION, "rows"))
 
 
 def ingest_folders(
@@ -117,5 +116,10 @@ def ingest_folders(
         every = DEFAULT_INTERVAL
     job = SnapshotStream(spark, log_folder, partial(read_empty_files, spark, root, folders))
     files = watch_folder(spark, root, folders, files_per_batch)
-    runner.run_between(partial(job.start, files, every), start, end)
+    run_between(partial(job.start, files, every), start, end)
     return job.log
+
+
+def _table_per_folder(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    """One row per folder, stored by its report's month so that idle folders are not rewritten."""
+    return KeyedTable(spark, path, schema, ["folder"], F.col("report_date"))
