@@ -23,7 +23,7 @@ from tallyworks.workspace import checkpointed
 _NOISE = 1e-12
 # A Newton step leaves about the square of its own size as error.
 _SMALL_STEP = 1e-6
-_MAX_NEWTON_STEPS = 25
+_MAX_NEWTON_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -154,10 +154,12 @@ def fit_logistic(
         .groupBy(*(F.col(name).cast("double").alias(name) for name in columns))
         .agg(F.count("*").alias("_weight"))
     )
-    count, lowest, highest, *centre = cases.agg(
-        F.sum("_weight"), F.min(label), F.max(label), *(F.avg(name) for name in features)
+    count, has_both_classes, *spans = cases.agg(
+        F.sum("_weight"),
+        F.min(label) < F.max(label),
+        *(F.percentile_approx(name, [0.0, 0.5, 1.0], 100) for name in features),
     ).first()
-    if lowest == highest:
+    if not has_both_classes:
         return LinearModel.undetermined(features, logistic=True)
 
     fitted = LogisticRegression(
@@ -170,7 +172,7 @@ def fit_logistic(
         tol=1e-10,
     ).fit(VectorAssembler(inputCols=list(features), outputCol="_features").transform(cases))
     model = _model(features, fitted.coefficients.toArray(), fitted.intercept)
-    return replace(_refine(model, cases, label, penalty, np.array(centre)), logistic=True)
+    return replace(_refine(model, cases, label, penalty, np.array(spans)), logistic=True)
 
 
 def mean_squared_error(target: Column, prediction: Column) -> Column:
@@ -184,15 +186,17 @@ def accuracy(label: Column, prediction: Column) -> Column:
 
 
 def _refine(
-    model: LinearModel, cases: DataFrame, label: str, penalty: float, centre: np.ndarray
+    model: LinearModel, cases: DataFrame, label: str, penalty: float, spans: np.ndarray
 ) -> LinearModel:
     """Finish a logistic fit with Newton steps, usually just one.
 
     MLlib stops when the loss no longer falls. The loss is flat near its minimum, so the last
     digits of that fit depend on partitioning, and small probabilities magnify the difference.
+    ``spans`` holds each feature's lowest, median and highest value.
     """
     features = list(model.coefficients)
-    terms = [*(F.col(name) - mean for name, mean in zip(features, centre.tolist())), F.lit(1.0)]
+    centre, extent = spans[:, 1], spans[:, 2] - spans[:, 0]
+    terms = [*(F.col(name) - middle for name, middle in zip(features, centre.tolist())), F.lit(1.0)]
     chance, weight = F.col("_chance"), F.col("_weight")
     miss, variance = weight * (chance - F.col(label)), weight * chance * (1 - chance)
     slopes = F.array(*(F.sum(miss * term) for term in terms))
@@ -206,7 +210,8 @@ def _refine(
         step = np.linalg.solve(hessian, slope + np.append(penalty * weights, 0.0))
         intercept = model.intercept - step[-1] + step[:-1] @ centre
         model = _model(features, weights - step[:-1], intercept)
-        if step @ hessian @ step <= _SMALL_STEP**2 * hessian[-1, -1]:
+        change = np.append(np.abs(step[:-1]) * extent / (1 + np.abs(weights) * extent), step[-1])
+        if np.abs(change).max() <= _SMALL_STEP:
             return model
     raise TallyworksError(f"The logistic model of {label} on {features} did not converge.")
 

@@ -15,6 +15,8 @@ from tallyworks.sources import xlsx
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
+HEADER_ROW = 1
+
 _WORKBOOK = (
     "error string, "
     "sheets array<struct<sheet: string, rows: array<struct<row_no: bigint, cells: array<string>>>>>"
@@ -86,6 +88,7 @@ def scan_headed_sheets(
         .withColumn("_header", _header(F.col("rows")))
         .select(*keep, "sheet", "rows", places.alias("_places"))
         .select(*keep, "sheet", "_places", F.inline("rows"))
+        .where(F.col("row_no") > HEADER_ROW)
         .select(*keep, "sheet", "row_no", *values)
         .dropna(how="all", subset=list(columns))
     )
@@ -94,4 +97,4 @@ def scan_headed_sheets(
 
 def _header(rows: Column) -> Column:
     first = F.get(rows, 0)
-    return F.when(first["row_no"] == 1, first["cells"]).otherwise(F.array())
+    return F.when(first["row_no"] == HEADER_ROW, first["cells"]).otherwise(F.array())

@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows or with SQL run by DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,14 @@ def assert_matches_sql(actual: DataFrame, sql: str, tables: str, ordered: bool =
     assert_rows(actual, expected.fetchall(), ordered)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The plan that Spark settled on while computing the rows."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _tuples(rows: DataFrame | list) -> list[tuple]:
     return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
