@@ -1,4 +1,4 @@
-"""One function per command. The first line of each docstring is its help text."""
+"""One function per command. Each docstring is the command's help text."""
 
 import inspect
 import json
@@ -93,7 +93,7 @@ def ingest_snapshots(spark: SparkSession, args: Namespace) -> None:
 def poll_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Log the ranking that each poll of a daily schedule finds in the download folders."""
     window = PollWindow(args.start, args.end, args.period, args.wait)
-    poll_folders(args.root, SnapshotLog(spark, args.log), window)
+    poll_folders(args.root, SnapshotLog(spark, args.log), window, args.day)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +103,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         return stream_table(spark, f"{args.landing}/{name}", name, args.batch_files)
 
     def static(name: str) -> DataFrame:
-        return read_table(spark, _required(args, "tables"), name)
+        return read_table(spark, _required(args, "tables"), name, verify=True)
 
     match args.job:
         case "daily-sales":
@@ -179,7 +179,7 @@ def _run(job: Callable[..., profit.JobRun], args: Namespace, *inputs) -> None:
 def _input(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     if args.database:
         return _database(spark, args).scan(name, SCHEMAS[name], SPLIT_COLUMNS[name])
-    return read_table(spark, args.tables, name)
+    return read_table(spark, args.tables, name, verify=True)
 
 
 def _target(

@@ -80,6 +80,7 @@ def _snapshot_commands(command: Callable[[Callable], ArgumentParser]) -> None:
     ingest.add_argument("--start", type=dt.datetime.fromisoformat, help="wait until this time")
     ingest.add_argument("--end", type=dt.datetime.fromisoformat, help="stop at this time")
     _pace(ingest)
+    poll.add_argument("--day", type=dt.date.fromisoformat, help="default: every day with a report")
     usual = PollWindow()
     poll.add_argument("--start", type=dt.time.fromisoformat, default=usual.start, help="first poll")
     poll.add_argument("--end", type=dt.time.fromisoformat, default=usual.end, help="end of polling")

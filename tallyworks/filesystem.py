@@ -33,6 +33,10 @@ class HadoopPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete this folder with its content. Only for a folder that the caller has just made."""
+        self._system.delete(self._path, True)
+
     def names(self, pattern: str) -> list[str]:
         """The names of the children that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -88,13 +88,11 @@ def _with_preceding(
     )
     piece = [*groups, "_slice"]
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    across = aggregate("_total").over(earlier.partitionBy(*groups).orderBy("_slice"))
     carried = (
         sliced.groupBy(*piece)
         .agg(aggregate(value).alias("_total"))
-        .select(
-            *piece,
-            aggregate("_total").over(earlier.partitionBy(*groups).orderBy("_slice")).alias("_carry"),
-        )
+        .select(*piece, across.alias("_carry"))
         .where(F.col("_carry").isNotNull())
     )
     within = aggregate(value).over(earlier.partitionBy(*piece).orderBy(*order))

@@ -14,8 +14,9 @@ WITH split AS (
            regexp_extract(claim_date, '^ *(\d\d?)/(\d\d?)/(\d\d\d\d) *$', ['m', 'd', 'y']) AS us
     FROM claim_sheet
 ), dated AS (
-    SELECT *, TRY(make_date(TRY_CAST(concat(iso.y, us.y) AS INT), TRY_CAST(concat(iso.m, us.m) AS INT),
-                            TRY_CAST(concat(iso.d, us.d) AS INT))) AS day,
+    SELECT *,
+           TRY(make_date(TRY_CAST(iso.y || us.y AS INT), TRY_CAST(iso.m || us.m AS INT),
+                         TRY_CAST(iso.d || us.d AS INT))) AS day,
            coalesce(TRY_CAST(iso.hh AS INT) < 24 AND TRY_CAST(iso.mm AS INT) < 60
                     AND TRY_CAST(iso.ss AS INT) < 60, true) AS time_is_real
     FROM split
@@ -44,7 +45,8 @@ QUALIFY row_no = min(row_no)
 """
 
 CURRENT_CLAIMS = f"""
-SELECT * EXCLUDE (row_no) FROM ({FIRST_VERSIONS}) QUALIFY row_no = max(row_no) OVER (PARTITION BY id)
+SELECT * EXCLUDE (row_no) FROM ({FIRST_VERSIONS})
+QUALIFY row_no = max(row_no) OVER (PARTITION BY id)
 """
 
 CLAIMS_CORRECTION_UPSERT = f"""

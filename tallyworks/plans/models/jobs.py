@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A model, its ``score`` on the held-out rows, and all rows with ``is_test`` and ``prediction``."""
+    """A model, its ``score`` on the test rows, and all rows with ``is_test`` and ``prediction``."""
 
     model: LinearModel
     metric: str
@@ -39,7 +39,8 @@ class Evaluation:
 
     def rows_with_summary(self, *columns: str) -> DataFrame:
         """The chosen columns, ``is_test`` and ``prediction``, with the summary on every row."""
-        figures = (F.lit(value).cast("double").alias(name) for name, value in self.summary().items())
+        summary = self.summary()
+        figures = (F.lit(value).cast("double").alias(name) for name, value in summary.items())
         return self.rows.select(*columns, "is_test", "prediction", *figures)
 
 
@@ -51,7 +52,7 @@ def evaluate_regression(
     test_share: float = 0.2,
     seed: int = 42,
 ) -> Evaluation:
-    """Hold out a share of the complete rows, fit least squares on the rest, and measure the error."""
+    """Hold out a share of the complete rows, fit least squares on the rest and test it."""
     split = holdout_split(complete_rows(rows, [*features, target]), key, test_share, seed)
     model = fit_linear(split.where(~F.col("is_test")), features, target, require_unique=False)
     error = mean_squared_error(F.col(target), F.col("prediction"))
@@ -81,7 +82,8 @@ def cross_validate_regression(
     """For each fold, the least-squares fit on all other rows and its error on the fold.
 
     A row's fold is its integer ``key`` modulo ``folds``, so every row is tested once. All fits
-    come from one pass over the table, and all errors from a second.
+    come from one pass over the table. The models, one row per fold, are then broadcast to a
+    second pass for the errors.
     """
     fold = F.pmod(F.col(key), F.lit(folds)).cast("long")
     parts = moments_by(rows, features, target, fold)

@@ -41,7 +41,9 @@ def rejected_days(days: DataFrame) -> DataFrame:
     return days.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
 
 
-def price_days(days: DataFrame, rates: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
+def price_days(
+    days: DataFrame, rates: DataFrame, threshold: float = OUTLIER_THRESHOLD
+) -> DataFrame:
     """The usable daily totals with their month's rate columns and ``profit``, 0 without a rate.
 
     The window and the join share one shuffle, in which no key has more than 31 rows.
@@ -54,7 +56,9 @@ def price_days(days: DataFrame, rates: DataFrame, threshold: float = OUTLIER_THR
     )
 
 
-def daily_profit(days: DataFrame, rates: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
+def daily_profit(
+    days: DataFrame, rates: DataFrame, threshold: float = OUTLIER_THRESHOLD
+) -> DataFrame:
     """The dashboard's rows. Quantity is cut to whole units only after profit is worked out."""
     return price_days(days, rates, threshold).select(
         "product_id",

@@ -76,7 +76,10 @@ def backfill(
     rejects_folder: str | None = None,
     refused_files: DataFrame | None = None,
 ) -> JobRun:
-    """Rebuild daily profit from the sheet's first month through ``as_of`` (default: today, UTC)."""
+    """Rebuild daily profit from the sheet's first month through ``as_of`` (default: today, UTC).
+
+    ``refused_files`` lists workbooks that are missing from ``sheet``, to be treated as rejects.
+    """
     as_of = as_of or utc_today()
     built = rates_from_sheet(sheet, products, as_of)
     days = checkpointed(daily_totals(in_date_range(sales, built.first_month, as_of)))
@@ -98,8 +101,9 @@ def backfill_from_workbooks(
     rejects_folder: str | None = None,
 ) -> JobRun:
     """Run ``backfill`` on all sheets of a folder of xlsx files, or of a table of such files."""
-    files = workbooks if isinstance(workbooks, DataFrame) else read_folder(sales.sparkSession, workbooks)
-    scan = scan_profit_workbooks(files)
+    if not isinstance(workbooks, DataFrame):
+        workbooks = read_folder(sales.sparkSession, workbooks)
+    scan = scan_profit_workbooks(workbooks)
     return backfill(
         scan.rows,
         products,
@@ -148,6 +152,7 @@ def store_rates(
 def _screen(
     sheet: CheckedSheet | None, others: Mapping[str, DataFrame], strict: bool, folder: str | None
 ) -> dict[str, RejectReport]:
+    """Stop on the rejects of a sheet and any others, or else report them."""
     if strict:
         titled = {f"Rejected {kind.replace('_', ' ')}": rows for kind, rows in others.items()}
         stop_on({**(sheet.findings() if sheet else {}), **titled})

@@ -61,7 +61,9 @@ def backfill_then_refresh(
     return with_upsert_action(target.read(), before, run.batch, target.keys)
 
 
-def unit_profit_build(spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
+def unit_profit_build(
+    spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE
+) -> DataFrame:
     """Gap-free monthly unit profits from the profit sheets, each with its source."""
     built = jobs.rates_from_sheet(*read_tables(spark, tables, "profit_sheet", "products"), as_of)
     report_rejects({"sheet_rows": built.sheet.rejected()})
@@ -71,7 +73,7 @@ def unit_profit_build(spark: SparkSession, tables: str, as_of: dt.date = REPORTI
 def unit_profit_store_upsert(
     spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE
 ) -> DataFrame:
-    """A copy of the stored rates after freshly built ones were merged in, with each row's action."""
+    """A copy of the stored rates with freshly built ones merged in, and each row's action."""
     sheet, products, stored = read_tables(
         spark, tables, "profit_sheet", "products", "stored_unit_profit"
     )
@@ -85,8 +87,8 @@ def profit_by_fill_source(
     spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE
 ) -> DataFrame:
     """How much of the backfill's revenue and profit rests on observed, imputed or missing rates."""
-    sheet, products, sales = read_tables(spark, tables, "profit_sheet", "products", "sales_dashboard")
-    built = jobs.rates_from_sheet(sheet, products, as_of)
+    built = jobs.rates_from_sheet(*read_tables(spark, tables, "profit_sheet", "products"), as_of)
+    sales = read_table(spark, tables, "sales_dashboard")
     days = daily_totals(in_date_range(sales, built.first_month, as_of))
     return reports.profit_by_fill_source(days, built.rates)
 
@@ -116,7 +118,9 @@ def rejected_sales_days(
     return allocation.rejected_days(daily_totals(sales))
 
 
-def profit_sheet_duplicate_keys(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+def profit_sheet_duplicate_keys(
+    spark: SparkSession, tables: str, strict: bool = False
+) -> DataFrame:
     """The profit sheet rows whose SKU, month, year and country occur more than once."""
     return sheets.duplicate_keys(read_table(spark, tables, "profit_sheet"), strict)
 
@@ -156,25 +160,29 @@ def imputation_backtest(spark: SparkSession, tables: str) -> DataFrame:
     return rates.imputation_backtest(read_table(spark, tables, "stored_unit_profit"))
 
 
-def unit_profit_trends(spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
+def unit_profit_trends(
+    spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE
+) -> DataFrame:
     """A straight line through each series' stored rates, projected to the next month."""
     return rates.trends(read_table(spark, tables, "stored_unit_profit"), as_of)
 
 
 def damp_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Each month's stored rate, damped if it is high and rests on fewer units than were sold."""
-    return reports.damped_rates(*read_tables(spark, tables, "stored_unit_profit", "sales_dashboard"))
+    stored, sales = read_tables(spark, tables, "stored_unit_profit", "sales_dashboard")
+    return reports.damped_rates(stored, sales)
 
 
 def top_products_by_profit(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most profitable products in each country and month."""
-    return reports.top_products(*read_tables(spark, tables, "stored_unit_profit", "sales_dashboard"))
+    stored, sales = read_tables(spark, tables, "stored_unit_profit", "sales_dashboard")
+    return reports.top_products(stored, sales)
 
 
 def brand_profit_vs_forecast(
     spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE
 ) -> DataFrame:
-    """Monthly revenue and profit against forecast by product group, with brand and overall totals."""
+    """Monthly revenue and profit against forecast by product group, by brand and in total."""
     inputs = read_tables(spark, tables, "sales_dashboard", "stored_unit_profit", "products")
     return reports.brand_profit_vs_forecast(*inputs, as_of)
 

@@ -38,8 +38,15 @@ def build_rates(accepted: DataFrame, first_month: dt.date | None, as_of: dt.date
         FALLBACK_LEVELS,
         within=["country_id", "date"],
     )
-    origins = {"sheet": "observed", "median": "from_history", "group": "group_avg", "brand": "brand_avg"}
-    source = first_label({name: F.col(origin).isNotNull() for name, origin in origins.items()}, "none")
+    source = first_label(
+        {
+            "sheet": F.col("observed").isNotNull(),
+            "median": F.col("from_history").isNotNull(),
+            "group": F.col("group_avg").isNotNull(),
+            "brand": F.col("brand_avg").isNotNull(),
+        },
+        "none",
+    )
     return filled.select(*SERIES_DAY, "quantity", "unit_profit", source.alias("source"))
 
 
@@ -111,7 +118,7 @@ def imputation_backtest(stored: DataFrame) -> DataFrame:
 
 
 def trends(stored: DataFrame, as_of: dt.date) -> DataFrame:
-    """A least-squares line through each series' rates, and its value in the month after ``as_of``."""
+    """A least-squares line through each series' rates, and its value a month after ``as_of``."""
     points = stored.where(is_finite("unit_profit") & (F.col("date") <= as_of)).withColumn(
         "x", month_number("date") - month_number(F.lit(as_of)) - 1
     )

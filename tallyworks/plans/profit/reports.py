@@ -20,7 +20,6 @@ from tallyworks.plans.profit.allocation import (
 from tallyworks.plans.profit.rates import latest_rates, with_hierarchy
 from tallyworks.plans.profit.sheets import catalogue, product_per_sku, sheet_month
 from tallyworks.plans.sales.totals import (
-    SERIES,
     SERIES_MONTH,
     attributable,
     by_month,
@@ -31,7 +30,8 @@ from tallyworks.plans.sales.totals import (
 
 def damped_rates(stored: DataFrame, sales: DataFrame) -> DataFrame:
     """Each month's stored rate beside the units sold in that month, before and after damping."""
-    months = as_monthly(latest_rates(stored)).join(monthly_quantity(sales), list(SERIES_MONTH), "left")
+    rates = as_monthly(latest_rates(stored))
+    months = rates.join(monthly_quantity(sales), list(SERIES_MONTH), "left")
     return damp_outliers(months.select(*SERIES_MONTH, "base", "sold", "unit_profit"))
 
 
@@ -39,7 +39,7 @@ def top_products(stored: DataFrame, sales: DataFrame, count: int = 10) -> DataFr
     """The most profitable products of each country and month; ties go to the lower id."""
     profits = (
         damped_rates(stored, sales)
-        .select(*SERIES_MONTH, "sold", (F.col("sold") * F.col("damped_unit_profit")).alias("profit"))
+        .withColumn("profit", F.col("sold") * F.col("damped_unit_profit"))
         .where(F.col("profit").isNotNull())
     )
     order = [F.desc("profit"), "product_id"]
@@ -118,7 +118,9 @@ def profit_by_fill_source(days: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def sheet_sales_reconciliation(sheet: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
+def sheet_sales_reconciliation(
+    sheet: DataFrame, products: DataFrame, sales: DataFrame
+) -> DataFrame:
     """The sheets' monthly quantity and revenue beside recorded sales, for months on either side."""
 
     def side(rows: DataFrame, prefix: str) -> DataFrame:
@@ -132,9 +134,10 @@ def sheet_sales_reconciliation(sheet: DataFrame, products: DataFrame, sales: Dat
     on_sheet = side(matched.withColumn("month", sheet_month()), "sheet")
     recorded = side(sales.withColumn("month", month_start("report_date")), "sold")
     found_in = first_label(
-        {"sheet": F.col("sold_quantity").isNull(), "sales": F.col("sheet_quantity").isNull()}, "both"
+        {"sheet": F.col("sold_quantity").isNull(), "sales": F.col("sheet_quantity").isNull()},
+        "both",
     )
-    return on_sheet.join(recorded, [*SERIES, "month"], "full").withColumn("found_in", found_in)
+    return on_sheet.join(recorded, list(SERIES_MONTH), "full").withColumn("found_in", found_in)
 
 
 def approx_unit_profit_quantiles(sheet: DataFrame) -> DataFrame:

@@ -51,17 +51,18 @@ class CheckedSheet:
 
     def rejected(self) -> DataFrame:
         """The other rows: where each stands, its key and the first thing wrong with it."""
-        return self.rows.where(F.col("reason").isNotNull()).select(*ROW_ADDRESS, *SHEET_KEY, "reason")
+        faulty = self.rows.where(F.col("reason").isNotNull())
+        return faulty.select(*ROW_ADDRESS, *SHEET_KEY, "reason")
 
     def findings(self) -> dict[str, DataFrame]:
         """What the sheets' owners have to fix, by kind."""
-        rows = self.rows
+        repeated = self.rows.where(F.col("copies") > 1)
+        unknown = self.rows.where(F.col("product_id").isNull())
+        unplaced = self.rows.where(_has_bad_key())
         return {
-            "Repeated keys": rows.where(F.col("copies") > 1).select(*SHEET_KEY, "copies").distinct(),
-            "Unknown SKUs": rows.where(F.col("product_id").isNull()).select("sku").distinct(),
-            "Rows without a valid month or country": rows.where(_has_bad_key()).select(
-                *ROW_ADDRESS, *SHEET_KEY
-            ),
+            "Repeated keys": repeated.select(*SHEET_KEY, "copies").distinct(),
+            "Unknown SKUs": unknown.select("sku").distinct(),
+            "Rows without a valid month or country": unplaced.select(*ROW_ADDRESS, *SHEET_KEY),
         }
 
 
@@ -92,7 +93,7 @@ def product_per_sku(products: DataFrame) -> DataFrame:
 
 
 def check_sheet(sheet: DataFrame, products: DataFrame) -> CheckedSheet:
-    """Judge every row once. All copies of a repeated key are rejected: none is known to be right."""
+    """Check every row once. All copies of a repeated key are rejected: any may be the wrong one."""
     reason = first_label(
         {
             "repeated key": F.col("copies") > 1,
@@ -103,8 +104,8 @@ def check_sheet(sheet: DataFrame, products: DataFrame) -> CheckedSheet:
     )
     counted = lookup(sheet, repeated_keys(sheet, SHEET_KEY), SHEET_KEY, nulls_match=True)
     matched = lookup(counted, product_per_sku(products), ["sku"])
-    judged = matched.withColumn("date", sheet_month()).withColumn("reason", reason)
-    return CheckedSheet(checkpointed(judged))
+    checked = matched.withColumn("date", sheet_month()).withColumn("reason", reason)
+    return CheckedSheet(checkpointed(checked))
 
 
 def duplicate_keys(sheet: DataFrame, strict: bool = False) -> DataFrame:
@@ -134,13 +135,11 @@ def workbook_gate(sheet: DataFrame, products: DataFrame) -> DataFrame:
         "unknown_sku_rows": F.col("product_id").isNull(),
         "bad_key_rows": _has_bad_key(),
     }
+    counts = (F.sum(F.col("copies") * faults[name].cast("int")).alias(name) for name in faults)
     return (
         lookup(keys, product_per_sku(products), ["sku"])
         .groupBy("workbook")
-        .agg(
-            F.sum("copies").alias("num_rows"),
-            *(F.sum(F.col("copies") * fault.cast("int")).alias(name) for name, fault in faults.items()),
-        )
+        .agg(F.sum("copies").alias("num_rows"), *counts)
         .withColumn("passed", F.greatest(*faults) == 0)
     )
 

@@ -104,8 +104,11 @@ FROM peers
 """
 
 UNIT_PROFIT_STORE_UPSERT = f"""
-WITH batch AS (SELECT date, product_id, country_id, quantity, unit_profit FROM ({UNIT_PROFIT_BUILD}))
-SELECT *, 'kept' AS action FROM stored_unit_profit ANTI JOIN batch USING (date, product_id, country_id)
+WITH batch AS (
+    SELECT date, product_id, country_id, quantity, unit_profit FROM ({UNIT_PROFIT_BUILD})
+)
+SELECT *, 'kept' AS action
+FROM stored_unit_profit ANTI JOIN batch USING (date, product_id, country_id)
 UNION ALL
 SELECT *, 'updated' FROM batch SEMI JOIN stored_unit_profit USING (date, product_id, country_id)
 UNION ALL
@@ -124,7 +127,8 @@ WITH months AS (
     SELECT generate_series(min(month), DATE '2025-05-01', INTERVAL 1 MONTH) AS starts
     FROM ({STORED_RATES})
 ), grid AS (
-    SELECT DISTINCT product_id, country_id, CAST(unnest((SELECT starts FROM months)) AS DATE) AS month
+    SELECT DISTINCT product_id, country_id,
+           CAST(unnest((SELECT starts FROM months)) AS DATE) AS month
     FROM stored_unit_profit
 ), filled AS (
     SELECT product_id, country_id, date, quantity, unit_profit, false AS is_added
@@ -177,7 +181,8 @@ FROM lines
 
 _DAMPED = """
 CASE WHEN unit_profit > 300 AND sold > base
-     THEN CASE WHEN sold / nullif(base, 0) > 0 THEN unit_profit * (1 + ln(sold / base)) / (sold / base) END
+     THEN CASE WHEN sold / nullif(base, 0) > 0
+               THEN unit_profit * (1 + ln(sold / base)) / (sold / base) END
      ELSE unit_profit END
 """
 
@@ -201,7 +206,7 @@ SELECT product_id, CAST(trunc(quantity) AS BIGINT) AS quantity, revenue, quantit
        product_id || '_' || country_id || '_' || strftime(usable.date, '%Y%m%d') AS id
 FROM (
     SELECT *, CAST(date_trunc('month', date) AS DATE) AS month,
-           sum(quantity) OVER (PARTITION BY product_id, country_id, date_trunc('month', date)) AS sold
+           sum(quantity) OVER (PARTITION BY product_id, country_id, month) AS sold
     FROM days WHERE product_id IS NOT NULL AND country_id IS NOT NULL AND quantity IS NOT NULL
 ) usable
 LEFT JOIN (

@@ -1 +1 @@
-"""Shop rankings, captured from sales reports that are downloaded again and again through the day."""
+"""Shop rankings, captured from sales reports that are downloaded many times a day."""

@@ -1,5 +1,7 @@
 """The snapshot log, and the job that fills it on a schedule."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +34,21 @@ class SnapshotLog:
         self.failures.append(failures(rankings, *_CAPTURE), entry)
 
 
-def poll_folders(files: str | DataFrame, log: SnapshotLog, window: PollWindow = PollWindow()) -> None:
-    """Replay every poll of a folder tree, or a table of files, and append what each one saw.
+def poll_folders(
+    files: str | DataFrame,
+    log: SnapshotLog,
+    window: PollWindow | None = None,
+    day: dt.date | None = None,
+) -> None:
+    """Replay the polls of a folder tree or a table of files, on one ``day`` or all, and log them.
 
     A poll logs the newest report even if it has not changed. One that finds no report, or cannot
     read it, is recorded as a failure. A file is decoded once, however many polls pick it.
     """
     if not isinstance(files, DataFrame):
         files = read_folder(log.spark, files)
-    picks = checkpointed(poll_picks(list_reports(files), window))
+    polls = poll_picks(list_reports(files), window or PollWindow())
+    picks = checkpointed(polls if day is None else polls.where(F.col("tick").cast("date") == day))
     rankings = checkpointed(open_chosen(files, picks.select(*FILE).distinct()))
     failure = F.when(F.col("file_name").isNull(), "no report").otherwise(F.col("failure"))
     log.append(stamped(lookup(picks, rankings, FILE).withColumn("failure", failure), "tick"))

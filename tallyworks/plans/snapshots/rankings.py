@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import time_text
 from tallyworks.functions.labels import first_label
 from tallyworks.operators.joins import lookup
-from tallyworks.plans.snapshots.versions import FILE, advancing_reports, latest_reports, list_reports
+from tallyworks.plans.snapshots.versions import (
+    FILE,
+    advancing_reports,
+    latest_reports,
+    list_reports,
+)
 from tallyworks.sources.files import spread
 from tallyworks.sources.workbooks import WorkbookScan, decode_workbooks
 from tallyworks.workspace import checkpointed
@@ -19,8 +24,8 @@ def read_rankings(reports: DataFrame, sheet: str = RANKING_SHEET) -> DataFrame:
     failure = first_label(
         {"unreadable": F.col("error").isNotNull(), "no sheet": F.size("sheets") == 0}
     )
-    decoded = decode_workbooks(reports, only_sheet=sheet)
-    return decoded.withColumns({"rows": F.get("sheets", 0)["rows"], "failure": failure}).drop("sheets")
+    outcome = {"rows": F.get("sheets", 0)["rows"], "failure": failure}
+    return decode_workbooks(reports, only_sheet=sheet).withColumns(outcome).drop("sheets")
 
 
 def open_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def best_usable(files: DataFrame, contenders: DataFrame) -> DataFrame:
 
 
 def sheet_rows(rankings: DataFrame, *keep: str) -> DataFrame:
-    """One row of ``row_no`` and ``cells`` per sheet row. Titles and totals are rows like any other."""
+    """One row of ``row_no`` and ``cells`` per sheet row, titles and totals included."""
     return rankings.select(*keep, F.inline("rows"))
 
 

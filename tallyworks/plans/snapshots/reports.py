@@ -48,10 +48,11 @@ def hourly_shop_sales(log: DataFrame) -> DataFrame:
         .where(F.col("gross_sales").isNotNull())
     )
     # The hour's last download counts, and within it the shop's first row.
-    recency = F.struct("copy_no", -F.col("row_no"))
+    closing = F.max_by("gross_sales", F.struct("copy_no", -F.col("row_no")))
     hour = hour_start(F.col("updated_time").cast("timestamp_ntz")).alias("hour_start")
-    hours = listings.groupBy(*SHOP_DAY, hour).agg(F.max_by("gross_sales", recency).alias("gross_sales"))
-    before = F.lag("gross_sales", default=0.0).over(Window.partitionBy(*SHOP_DAY).orderBy("hour_start"))
+    hours = listings.groupBy(*SHOP_DAY, hour).agg(closing.alias("gross_sales"))
+    by_hour = Window.partitionBy(*SHOP_DAY).orderBy("hour_start")
+    before = F.lag("gross_sales", default=0.0).over(by_hour)
     return hours.withColumn("hour_sales", F.col("gross_sales") - before)
 
 
@@ -91,8 +92,8 @@ def _merge_spans(spans: DataFrame, groups: list[str], order: str) -> DataFrame:
 
 def _listings(log: DataFrame, rank_pattern: str) -> DataFrame:
     """The log's rows that list a shop, as opposed to titles, headers and totals."""
-    shops = log.withColumn("shop", _cell(SHOP_CELL))
-    return list_reports(shops.where(_cell(RANK_CELL).rlike(rank_pattern) & F.col("shop").isNotNull()))
+    ranked = log.where(_cell(RANK_CELL).rlike(rank_pattern) & _cell(SHOP_CELL).isNotNull())
+    return list_reports(ranked).withColumn("shop", _cell(SHOP_CELL))
 
 
 def _cell(index: int) -> Column:

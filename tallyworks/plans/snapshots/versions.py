@@ -54,5 +54,6 @@ def latest_reports(reports: DataFrame) -> DataFrame:
 def advancing_reports(reports: DataFrame) -> DataFrame:
     """The reports that were newer than everything in their folder when they landed."""
     names = reports.select(*FILE, *VERSION, "modified_at")
-    compared = with_preceding_max(names, ["folder"], ["modified_at", "file_name"], version(), "seen")
+    arrival = ["modified_at", "file_name"]
+    compared = with_preceding_max(names, ["folder"], arrival, version(), "seen")
     return compared.where(F.col("seen").isNull() | (version() > F.col("seen"))).drop("seen")

@@ -84,7 +84,9 @@ def attrition_cube(employees: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in counts),
         F.try_divide(F.sum("income"), F.sum("earners")).alias("mean_income"),
     )
-    return _with_rate(cube).select("rolled_up", *dimensions, *counts, "attrition_rate", "mean_income")
+    return _with_rate(cube).select(
+        "rolled_up", *dimensions, *counts, "attrition_rate", "mean_income"
+    )
 
 
 def approx_income_quantiles(employees: DataFrame) -> DataFrame:

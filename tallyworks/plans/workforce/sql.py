@@ -18,7 +18,8 @@ FROM general_data ORDER BY employee_id
 LEAVER_COUNT = "SELECT count(*) AS num_employees_quit FROM general_data WHERE attrition = 'Yes'"
 
 ATTRITION_ODDS = """
-SELECT count(*) FILTER (attrition = 'Yes') AS leavers, count(*) FILTER (attrition = 'No') AS stayers,
+SELECT count(*) FILTER (attrition = 'Yes') AS leavers,
+       count(*) FILTER (attrition = 'No') AS stayers,
        leavers / nullif(stayers, 0) AS attrition_rate
 FROM general_data
 """
@@ -28,7 +29,9 @@ SELECT {_AGE_GROUP} AS age_group, count(*) AS num_employees_quit
 FROM general_data WHERE attrition = 'Yes' GROUP BY 1 ORDER BY 1
 """
 
-TOP_EARNERS = "SELECT * FROM general_data ORDER BY monthly_income DESC NULLS LAST, employee_id LIMIT 10"
+TOP_EARNERS = """
+SELECT * FROM general_data ORDER BY monthly_income DESC NULLS LAST, employee_id LIMIT 10
+"""
 
 ATTRITION_BY_TENURE = f"""
 SELECT years_at_company, {_RATE} FROM general_data GROUP BY 1 ORDER BY 1 NULLS LAST

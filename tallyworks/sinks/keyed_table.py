@@ -111,7 +111,7 @@ class KeyedTable:
         written = self._write(rows)
         kept = {month: folder for month, folder in version.months.items() if month not in touched}
         if kept.keys() & written.keys():
-            raise TallyworksError(f"A merge into {self.path} moved rows into months it had not read")
+            raise TallyworksError(f"A merge into {self.path} wrote to months it had not read")
         publish_version(
             self.path / "versions",
             version.number + 1,
@@ -123,11 +123,15 @@ class KeyedTable:
         )
 
     def months_of(self, rows: DataFrame) -> set[int]:
-        """The months (as yyyyMM, or 0 without a date) in which these rows are or would be stored."""
+        """The months in which these rows belong, as yyyyMM, or 0 without a date."""
         return {row[0] for row in rows.select(self._month).distinct().collect()}
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the current version does not use, for a retention job to remove."""
+        """The data folders that the current version does not use.
+
+        The table never deletes anything. A retention job may remove these folders while no write
+        is under way, once the readers of older versions have finished.
+        """
         current = set(self._version().months.values())
         folders = (
             f"data/{write}/{month}"

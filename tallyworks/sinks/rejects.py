@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyworks.workspace import shared_folder
 
@@ -24,14 +23,15 @@ class RejectReport:
 def report_rejects(
     rejects: Mapping[str, DataFrame], folder: str | None = None
 ) -> dict[str, RejectReport]:
-    """Write each kind of reject in full, under a new subfolder of ``folder`` or the shared folder."""
+    """Write each kind of reject in full, to a new folder in ``folder`` or the shared folder."""
     run = f"rejects-{uuid4().hex}"
     reports = {}
     for kind, rows in rejects.items():
-        path = f"{folder or shared_folder(rows.sparkSession)}/{run}/{kind}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-        reports[kind] = RejectReport(path, written.get["rows"])
-        if reports[kind].count:
-            log.warning("Set aside %d %s; see %s", reports[kind].count, kind.replace("_", " "), path)
+        spark = rows.sparkSession
+        path = f"{folder or shared_folder(spark)}/{run}/{kind}"
+        rows.write.parquet(path)
+        count = spark.read.schema(rows.schema).parquet(path).count()
+        if count:
+            log.warning("Set aside %d %s; see %s", count, kind.replace("_", " "), path)
+        reports[kind] = RejectReport(path, count)
     return reports

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.errors import SourceError
 from tallyworks.functions.columns import as_column
 from tallyworks.operators.checks import require_columns
 
@@ -52,9 +54,20 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
+
+    Spark reads a declared column that the files lack as null. ``verify`` spends a look at one
+    file to raise ``SourceError`` instead.
+    """
+    path = f"{folder}/{name}.parquet"
+    try:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+        if verify:
+            require_columns(spark.read.parquet(path), rows.columns, path)
+    except AnalysisException as error:
+        raise SourceError(f"The table {path} is missing or unreadable") from error
+    return rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

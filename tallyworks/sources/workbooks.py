@@ -70,7 +70,7 @@ def scan_headed_sheets(
         text = F.format_string("sheet '%s' lacks %s", sheet["sheet"], F.array_join(missing, ", "))
         return F.when(F.size(missing) > 0, text)
 
-    judged = workbooks.withColumn(
+    checked = workbooks.withColumn(
         "reason",
         F.coalesce(
             F.concat(F.lit("unreadable: "), "error"),
@@ -83,7 +83,7 @@ def scan_headed_sheets(
         for index, (name, parse) in enumerate(columns.items())
     )
     rows = (
-        judged.where(F.col("reason") == "")
+        checked.where(F.col("reason") == "")
         .select(*keep, F.inline("sheets"))
         .withColumn("_header", _header(F.col("rows")))
         .select(*keep, "sheet", "rows", places.alias("_places"))
@@ -92,7 +92,7 @@ def scan_headed_sheets(
         .select(*keep, "sheet", "row_no", *values)
         .dropna(how="all", subset=list(columns))
     )
-    return WorkbookScan(rows, judged.where(F.col("reason") != "").select(*keep, "reason"))
+    return WorkbookScan(rows, checked.where(F.col("reason") != "").select(*keep, "reason"))
 
 
 def _header(rows: Column) -> Column:

@@ -39,7 +39,8 @@ def stream_sheet_duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_claims_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The claims table, kept current while the sheet's rows arrive."""
-    job = ClaimStream(spark, new_folder(spark, "claims"), read_table(spark, tables, "market_orders"))
+    orders = read_table(spark, tables, "market_orders")
+    job = ClaimStream(spark, new_folder(spark, "claims"), orders)
     replay(job.start, _history(spark, tables, "claim_sheet", F.col("row_no")))
     return job.read()
 

@@ -1,4 +1,4 @@
-"""Replaying stored history through a streaming job, to rehearse the job or to prime its tables."""
+"""Rehearsing a streaming job on stored history, to see what it would have made of it."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from tallyworks.filesystem import HadoopPath
 from tallyworks.functions.labels import label_by_rule
 from tallyworks.session import unless_set
 from tallyworks.streaming.runner import stream_table
-from tallyworks.workspace import new_folder
+from tallyworks.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -31,27 +31,34 @@ def replay(job: Callable[..., StreamingQuery], *histories: History, deliveries:
     remembers has to come from its folder, as after a real restart.
     """
     spark = histories[0].rows.sparkSession
-    root = HadoopPath(spark, new_folder(spark, "replay"))
-    for history in histories:
-        numbered = history.rows.withColumn("delivery", _delivery(history, deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{root}/pending/{history.name}")
-        (root / f"landed/{history.name}").make_folder()
-    streams = [stream_table(spark, f"{root}/landed/{item.name}", item.name) for item in histories]
-
-    for number in range(deliveries):
-        for history in histories:
-            pending = root / f"pending/{history.name}/delivery={number}"
-            if pending.exists() and not pending.move_to(root / f"landed/{history.name}/{number}"):
-                raise TallyworksError(f"Could not deliver {pending}")
-        # A stream keeps one state store per shuffle partition, and cannot merge small ones.
-        cores = str(spark.sparkContext.defaultParallelism)
-        with unless_set(spark, {"spark.sql.shuffle.partitions": cores}):
-            query = job(*streams)
-        query.awaitTermination()
+    # A stream keeps one state store per shuffle partition, and cannot merge small ones.
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with scratch_folder(spark, "replay") as root:
+        streams = [_prepare(history, root / history.name, deliveries) for history in histories]
+        for number in range(deliveries):
+            for history in histories:
+                _deliver(root / history.name, number)
+            with unless_set(spark, per_core):
+                query = job(*streams)
+            query.awaitTermination()
+
+
+def _prepare(history: History, folder: HadoopPath, deliveries: int) -> DataFrame:
+    """Write all deliveries beside an empty landing folder, and return the stream of that folder."""
+    numbered = history.rows.withColumn("delivery", _delivery(history, deliveries))
+    numbered.write.partitionBy("delivery").parquet(f"{folder}/pending")
+    (folder / "landed").make_folder()
+    return stream_table(history.rows.sparkSession, f"{folder}/landed", history.name)
+
+
+def _deliver(folder: HadoopPath, number: int) -> None:
+    pending = folder / f"pending/delivery={number}"
+    if pending.exists() and not pending.move_to(folder / f"landed/{number}"):
+        raise TallyworksError(f"Could not deliver {pending}")
 
 
 def _delivery(history: History, deliveries: int) -> Column:
-    """Cut the arrivals at their quantiles. Equal ones stay together, and unknown ones come first."""
+    """Cut the arrivals at their quantiles. Equal ones stay together; unknown ones come first."""
     shares = [step / deliveries for step in range(1, deliveries)]
     if not shares:
         return F.lit(0)

@@ -108,7 +108,7 @@ def ingest_folders(
     every: dt.timedelta | None = None,
     files_per_batch: int | None = None,
 ) -> SnapshotLog:
-    """Watch the download folders under ``root`` from ``start`` until ``end``, and log their reports.
+    """Log the reports in the download folders under ``root``, from ``start`` until ``end``.
 
     With neither an end nor an interval, the job takes in what has landed so far and returns.
     """

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import TallyworksError
+from tallyworks.filesystem import HadoopPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +36,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[HadoopPath]:
+    """Make a new folder for the length of the block, and remove that folder afterwards."""
+    folder = HadoopPath(spark, new_folder(spark, label))
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, so that all later steps see the same rows without redoing the work."""
     shared_folder(rows.sparkSession)

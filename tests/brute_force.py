@@ -105,8 +105,11 @@ def hourly_sales(tables: str) -> list[tuple]:
 
 
 def rank_changes(tables: str) -> list[tuple]:
+    def counts(cells: list) -> bool:
+        return bool(re.fullmatch("[0-9]{1,9}", cells[0] or ""))
+
     result = []
-    for key, listings in _listings(tables, lambda c: re.fullmatch("[0-9]{1,9}", c[0] or "")).items():
+    for key, listings in _listings(tables, counts).items():
         ranks = [int(cells[0]) for _, cells in listings]
         changes = sum(a != b for a, b in pairwise(ranks))
         result.append((*key, len(ranks), ranks[0], ranks[-1], min(ranks), changes))

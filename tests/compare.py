@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from tallyworks.sources.tables import SCHEMAS
 
+Rows = DataFrame | list
+
 
 def duckdb_over(tables: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view of each input table in the folder."""
@@ -21,7 +23,7 @@ def duckdb_over(tables: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_rows(actual: DataFrame | list, expected: DataFrame | list, ordered: bool = False) -> None:
+def assert_rows(actual: Rows, expected: Rows, ordered: bool = False) -> None:
     """The same rows, as often; floats may differ in their last digits."""
     left, right = _tuples(actual), _tuples(expected)
     if not ordered:
@@ -45,7 +47,7 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def _tuples(rows: DataFrame | list) -> list[tuple]:
+def _tuples(rows: Rows) -> list[tuple]:
     return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
 

@@ -64,19 +64,15 @@ def workbook_parts(sheets: dict[str, list[list]], shared: bool = True) -> dict[s
     for index, (name, rows) in enumerate(sheets.items()):
         target = f"worksheets/sheet{len(sheets) - index}.xml"
         data = "".join(row(number, values) for number, values in enumerate(rows, 1) if values)
-        parts[f"xl/{target}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        parts[f"xl/{target}"] = _part("worksheet", MAIN, f"<sheetData>{data}</sheetData>")
         listed.append(f'<sheet name={quoteattr(name)} sheetId="{index + 1}" r:id="r{index}"/>')
         links.append(_link(f"r{index}", "worksheet", target))
     book = _link("b", "officeDocument", "xl/workbook.xml")
     return parts | {
-        "_rels/.rels": f'<Relationships xmlns="{PACKAGE}">{book}</Relationships>',
-        "xl/_rels/workbook.xml.rels": (
-            f'<Relationships xmlns="{PACKAGE}">{"".join(links)}</Relationships>'
-        ),
-        "xl/workbook.xml": (
-            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{"".join(listed)}</sheets></workbook>'
-        ),
-        "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>',
+        "_rels/.rels": _part("Relationships", PACKAGE, book),
+        "xl/_rels/workbook.xml.rels": _part("Relationships", PACKAGE, "".join(links)),
+        "xl/workbook.xml": _part("workbook", MAIN, f"<sheets>{''.join(listed)}</sheets>"),
+        "xl/sharedStrings.xml": _part("sst", MAIN, "".join(strings)),
     }
 
 
@@ -138,7 +134,8 @@ def _keyed(chance: random.Random, rows: list[tuple]) -> list[tuple]:
 def _profit_tables(chance: random.Random) -> dict[str, list[tuple]]:
     months = [(2024, 10), (2024, 12), (2025, 1), (2025, 2), (2025, 4), (2025, 5), (2025, 7)]
     days = [dt.date(*month, day) for month in months for day in (1, 10, 11, 20, 21, 28)]
-    arrivals = [dt.datetime.combine(day, time) for day in days for time in (dt.time.min, dt.time.max)]
+    edges = (dt.time.min, dt.time.max)
+    arrivals = [dt.datetime.combine(day, time) for day in days for time in edges]
     measures = [_QUANTITIES, _AMOUNTS, _QUANTITIES, _AMOUNTS, _AMOUNTS]
     series = [[None, 1, 1, 1, *range(1, 15)], [None, 1, 1, 2, 2, -3]]
     sales = _draw(chance, 1500, *series, [None, *days], *measures, arrivals)
@@ -162,9 +159,11 @@ def _claim_tables(chance: random.Random) -> dict[str, list[tuple]]:
     times = [None, dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2024, 12, 31, 23, 59, 59)]
     dates = [None, "", "soon", "2025-3-9", " 2025-04-01 ", "3/10/2025", "2025-02-30", "2024-2-29"]
     dates += ["2025-05-06 7:8:9", "2025-05-06 24:00:00", "13/1/2025", "0000-01-01", "1500-03-01"]
-    amounts = [None, "", "nan", "12d", "$5", "1,250.00", " -4.5 ", ".5", "5.", "1.2E+02", "1e999", "-0"]
+    amounts = [None, "", "nan", "12d", "$5", "1,250.00", "1e999"]
+    amounts += [" -4.5 ", ".5", "5.", "1.2E+02", "-0"]
     kinds = [None, "", "Damaged Item", "Damaged Item", "Missing Item", "missing item", "Other"]
-    reasons = [None, "", "null", " a, b ", 'said "no"\\', "one\ntwo\r\nthree\r", "📦", "long " * 8000]
+    reasons = [None, "", "null", " a, b ", 'said "no"\\', "one\ntwo\r\nthree\r"]
+    reasons += ["📦", "long " * 8000]
     claims = _draw(
         chance,
         250,
@@ -199,8 +198,10 @@ def _staff_tables(chance: random.Random) -> dict[str, list[tuple]]:
 
 def _model_tables(chance: random.Random) -> dict[str, list[tuple]]:
     prices = [None, nan, inf, *(float(price) for price in range(90_000, 400_000, 30_000))]
-    houses = _draw(chance, 203, [None, 0, *range(500, 3000, 250)], [None, *range(2015, 2021)], prices)
-    subscribers = _draw(chance, 301, [None, 0, 3, 11, 12, 30, 140], [None, -5, 20, 50, 51, 80, 9000])
+    areas, years = [None, 0, *range(500, 3000, 250)], [None, *range(2015, 2021)]
+    tenures, spends = [None, 0, 3, 11, 12, 30, 140], [None, -5, 20, 50, 51, 80, 9000]
+    houses = _draw(chance, 203, areas, years, prices)
+    subscribers = _draw(chance, 301, tenures, spends)
     return {"houses": _keyed(chance, houses), "subscribers": _keyed(chance, subscribers)}
 
 
@@ -245,7 +246,8 @@ def _downloads(chance: random.Random) -> list[tuple]:
     clocks += [(17, 14, 0), (17, 18, 0), (17, 18, 1), (23, 59, 59)]
     times = [dt.datetime(2025, 3, day, *clock) for day in (8, 9, 11) for clock in clocks]
     names = [report_name(day + copy) for day in days for copy in copies]
-    strangers = [report_name(text) for text in ("2025.02.30", "2025-03-09", f"2025.03.09 ({10**18})")]
+    near_misses = ("2025.02.30", "2025-03-09", f"2025.03.09 ({10**18})")
+    strangers = [report_name(text) for text in near_misses]
     strangers += ["notes.txt", f"Copy of {names[0]}", f"{names[0]}\n", names[0].upper()]
     files = [("only strangers", name, times[0], content()) for name in strangers]
     for folder in ("east", "west", "late start", "south"):
@@ -260,5 +262,9 @@ def _letters(index: int) -> str:
     return (_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
 
+def _part(root: str, namespace: str, content: str) -> str:
+    return f'<{root} xmlns="{namespace}" xmlns:r="{LINKS}">{content}</{root}>'
+
+
 def _link(name: str, kind: str, target: str) -> str:
     return f'<Relationship Id="{name}" Type="{LINKS}/{kind}" Target="{target}"/>'

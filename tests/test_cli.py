@@ -29,17 +29,25 @@ def run(spark, awkward_tables, tmp_path, capsys):
     return call
 
 
-def test_a_refresh_from_freshly_stored_rates_agrees_with_the_backfill(spark, run, awkward_tables, tmp_path):
+def test_a_refresh_from_new_rates_agrees_with_the_backfill(spark, run, awkward_tables, tmp_path):
     common = "--tables TABLES --as-of 2025-05-20"
     assert "Unknown SKUs" in run(f"backfill {common} --target OUT/profit --strict", status=1)
     rejects = json.loads(run(f"backfill {common} --target OUT/profit --rejects OUT/rejects"))
-    assert spark.read.parquet(rejects["sheet_rows"]["path"]).count() == rejects["sheet_rows"]["count"]
+    report = rejects["sheet_rows"]
+    assert spark.read.parquet(report["path"]).count() == report["count"]
     run(f"store-rates {common} --target OUT/rates")
     run(f"refresh {common} --rates OUT/rates --target OUT/profit")
     profit = daily_profit_table(spark, str(tmp_path / "profit")).read()
     assert_matches_sql(profit, SALES_PROFIT_BACKFILL, awkward_tables)
 
 
+def test_a_table_that_lacks_a_column_stops_a_job(spark, run, tmp_path):
+    command = "refresh --tables OUT --target OUT/profit"
+    assert "missing" in run(command, status=1)
+    spark.range(1).toDF("product_id").write.parquet(str(tmp_path / "stored_unit_profit.parquet"))
+    assert "date, country_id, quantity, unit_profit" in run(command, status=1)
+
+
 def test_load_claims(spark, run, tmp_path):
     command = "load-claims --tables TABLES --export OUT/claims.csv --target OUT/claims"
     assert "unreadable" in run(command, status=1)
@@ -53,7 +61,8 @@ def test_snapshot_commands(spark, run, tmp_path):
     (tmp_path / "downloads" / report_name("2024.09.09")).write_bytes(ranking(["only"]))
     run("ingest-snapshots --root OUT/downloads --log OUT/log")
     run("poll-snapshots --root OUT/downloads --log OUT/log --start 23:58 --end 23:59 --wait 120")
-    assert_rows(SnapshotLog(spark, str(tmp_path / "log")).rows.read().select("cells"), [(["only"],)] * 2)
+    log = SnapshotLog(spark, str(tmp_path / "log"))
+    assert_rows(log.rows.read().select("cells"), [(["only"],)] * 2)
     run("stream current-ranking --landing OUT/downloads --folder OUT/ranking")
     assert CurrentRankingStream(spark, str(tmp_path / "ranking")).read().first().cells == ["only"]
 
@@ -70,9 +79,10 @@ def test_a_fitted_model_scores_tables_and_streams_alike(spark, run, awkward_tabl
 
 
 def test_evaluate_prints_a_summary(run):
-    common = "evaluate --input TABLES/houses.parquet --key house_id --features sqft --test-share 0.5"
-    assert list(json.loads(run(common, "--predict=price"))) == ["coef_sqft", "intercept", "test_mse"]
-    assert json.loads(run(common, "--rule=sqft > 1000"))["test_accuracy"] == 1
+    common = "evaluate --input TABLES/houses.parquet --key house_id --features sqft"
+    summary = json.loads(run(common, "--test-share=0.5", "--predict=price"))
+    assert list(summary) == ["coef_sqft", "intercept", "test_mse"]
+    assert json.loads(run(common, "--test-share=0.5", "--rule=sqft > 1000"))["test_accuracy"] == 1
 
 
 def test_query(spark, run, tmp_path):

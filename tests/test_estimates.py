@@ -47,7 +47,8 @@ def test_income_quantiles(spark, tables):
 
 def test_few_active_products_are_counted_exactly(spark, tables):
     exact = duckdb_over(tables).sql(
-        f"""SELECT DISTINCT country_id, month, count(*) OVER own, count(DISTINCT product_id) OVER own,
+        f"""SELECT DISTINCT country_id, month, count(*) OVER own,
+                   count(DISTINCT product_id) OVER own,
                    count(DISTINCT product_id) OVER (PARTITION BY country_id ORDER BY month)
             FROM ({ATTRIBUTABLE_SALES}) WHERE quantity > 0
             WINDOW own AS (PARTITION BY country_id, month)"""
@@ -65,7 +66,8 @@ def test_many_active_products_are_estimated_whatever_the_layout(spark):
     )
 
     def estimates(rows) -> list[int]:
-        return [n for row in sorted(reports.approx_active_products(rows).collect()) for n in row[3:]]
+        months = sorted(reports.approx_active_products(rows).collect())
+        return [estimate for month in months for estimate in month[3:]]
 
     once = estimates(sales.coalesce(1))
     assert once == pytest.approx([100_000, 100_000, 100_000, 150_000], rel=0.03)

@@ -18,6 +18,7 @@ from tallyworks.streaming.queries import stream_churn_scoring
 from tests.compare import assert_rows
 
 POINTS = "x double, z double, y double"
+CHURNERS = [(x % 40, x * 7 % 90, x % 40 < 12 and x * 7 % 90 > 50) for x in range(300)]
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -140,7 +141,7 @@ def test_models_of_empty_tables_give_no_rows(spark, empty_tables):
         assert query(spark, empty_tables).isEmpty()
 
 
-@pytest.mark.parametrize("z", [lambda x: 1999.1, lambda x: 3 * x + 1], ids=["constant", "collinear"])
+@pytest.mark.parametrize("z", [lambda x: 1999.1, lambda x: 3 * x + 1], ids=["fixed", "collinear"])
 def test_features_that_determine_no_single_fit(table, z):
     rows = table(POINTS, [(float(x), float(z(x)), 2.0 * x + 5) for x in range(50)]).repartition(3)
     assert fit_linear(rows, ["x", "z"], "y") == LinearModel.undetermined(["x", "z"])
@@ -155,8 +156,8 @@ def test_features_that_determine_no_single_fit(table, z):
         [(5, 5, 0), (5, 5, 0), (5, 5, 1)],
         [(x, 7, x < 12) for x in range(40)],
         [(x % 40, x * 7 % 90, x == 0) for x in range(3000)],
-        [(x % 40, x * 7 % 90, x % 40 < 12 and x * 7 % 90 > 50) for x in range(300)] + [(3, 1e9, 1)],
-        [(x % 40, x * 7 % 90, x % 40 < 12 and x * 7 % 90 > 50) for x in range(300)] + [(1e12, 9, 0)],
+        [*CHURNERS, (3, 1e9, 1)],
+        [*CHURNERS, (1e12, 9, 0)],
     ],
     ids=["two rows", "no spread", "separable", "one positive", "huge spend", "huge tenure"],
 )

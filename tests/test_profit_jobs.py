@@ -75,8 +75,8 @@ def test_a_clean_strict_backfill_can_be_repeated(sheet, products, sales, target)
 
 def test_backfill_reports_what_it_rejects(spark, sheet, products, sales, target, tmp_path):
     dirty = sales(sale(MARCH, 1.0, product=None), sale(AS_OF, None))
-    folder = str(tmp_path / "rejects")
-    run = jobs.backfill(sheet(GOOD_ROW, *BAD_ROWS), products, dirty, target, AS_OF, rejects_folder=folder)
+    rows, folder = sheet(GOOD_ROW, *BAD_ROWS), str(tmp_path / "rejects")
+    run = jobs.backfill(rows, products, dirty, target, AS_OF, rejects_folder=folder)
     assert_rows(stored(target), BACKFILLED)
     expected = {
         "sheet_rows": ["bad month", "no country", "repeated key", "repeated key", "unknown sku"],
@@ -110,7 +110,7 @@ def test_backfill_from_a_folder_of_workbooks(products, sales, target, tmp_path):
     assert_rows(stored(target), BACKFILLED)
 
 
-def test_refresh_from_stored_rates_leaves_earlier_months_alone(spark, sheet, products, sales, target, tmp_path):
+def test_refresh_leaves_earlier_months_alone(spark, sheet, products, sales, target, tmp_path):
     rates = jobs.rate_table(spark, str(tmp_path / "rates"))
     jobs.store_rates(sheet(GOOD_ROW), products, rates, AS_OF)
     jobs.backfill(sheet(GOOD_ROW), products, sales(), target, AS_OF)

@@ -70,7 +70,7 @@ def test_daily_sales_count_once(spark, awkward_tables, replay_with_crashes, tmp_
     assert_matches_sql(totals, ALL_DAILY_TOTALS, awkward_tables)
 
 
-def test_daily_profit_catches_up_with_its_totals(spark, awkward_tables, replay_with_crashes, tmp_path):
+def test_daily_profit_follows_its_totals(spark, awkward_tables, replay_with_crashes, tmp_path):
     rates = read_table(spark, awkward_tables, "stored_unit_profit")
     profit = replay_with_crashes(DailyProfitStream(spark, str(tmp_path), rates), "sales_dashboard")
     assert_matches_sql(profit, sql.ALL_DAILY_PROFIT, awkward_tables)
@@ -109,7 +109,8 @@ def test_claims_and_orders_wait_for_each_other_across_restarts(spark, tmp_path):
         ([claim(3, "early"), claim(4, "late")], [("never", 0, None)], [3]),
         ([claim(5, "early")], [("late", 2, None)], [1, 3, 4, 5]),
     ]
-    job, names = ClaimOrderMatchStream(spark, str(tmp_path / "job")), ("claim_sheet", "market_orders")
+    job = ClaimOrderMatchStream(spark, str(tmp_path / "job"))
+    names = ("claim_sheet", "market_orders")
     for number, (claims, orders, matched) in enumerate(deliveries):
         for name, rows in zip(names, (claims, orders)):
             (tmp_path / name).mkdir(exist_ok=True)
@@ -168,7 +169,8 @@ def test_polls_of_a_real_folder_repeat_an_unchanged_report(spark, tmp_path):
     minutes = dt.timedelta(minutes=1)
     window = PollWindow(dt.time(12), dt.time(12, 20), period=5 * minutes, wait=minutes)
     log = SnapshotLog(spark, str(tmp_path / "log"))
-    poll_folders(str(tmp_path / "downloads"), log, window)
+    for day in (8, 9, 10):
+        poll_folders(str(tmp_path / "downloads"), log, window, dt.date(2024, 9, day))
     seen = [("12:05:00", "copy 1"), ("12:10:00", "copy 1"), ("12:15:00", "copy 2")]
     assert_rows(logged(log), [("a", *poll) for poll in seen])
     assert_rows(log.failures.read(), [("a", "2024-09-09 12:00:00", None, "no report")])

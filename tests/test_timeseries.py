@@ -32,7 +32,7 @@ def filled(table, series: list[list], memory: int = 3) -> list[list]:
 
 
 def test_fills_feed_later_fills_and_leading_gaps_stay(table):
-    series = [[10, 20, None, None, None, None], [None, 8, None, 2, None], [1, 100, 7, 9, None, None]]
+    series = [[10, 20, *[None] * 4], [None, 8, None, 2, None], [1, 100, 7, 9, None, None]]
     expected = [[10, 20, 15, 15, 15, 15], [None, 8, 8, 2, 8], [1, 100, 7, 9, 9, 9]]
     assert filled(table, series) == expected
 
@@ -71,6 +71,7 @@ def test_month_grid_adds_only_missing_months_within_the_range(table):
 
 def test_wider_means_include_narrower_fills_and_null_is_no_group(table):
     rows = [(1, 1, 10.0), (1, 1, None), (2, 1, 40.0), (3, 1, None), (None, None, 7.0), (None,) * 3]
-    numbered = table("n int, team int, brand int, value double", [(n, *r) for n, r in enumerate(rows)])
+    schema = "n int, team int, brand int, value double"
+    numbered = table(schema, [(n, *row) for n, row in enumerate(rows)])
     result = impute_by_hierarchy(numbered, "value", {"team": "by_team", "brand": "by_brand"}, [])
     assert [row.value for row in sorted(result.collect())] == [10, 10, 40, 20, 7, None]
