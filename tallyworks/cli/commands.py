@@ -17,7 +17,7 @@ from tallyworks.plans.profit import jobs as profit
 from tallyworks.plans.snapshots.jobs import SnapshotLog, poll_folders
 from tallyworks.plans.snapshots.polling import PollWindow
 from tallyworks.sinks.database_table import DatabaseTable
-from tallyworks.sinks.keyed_table import KeyedTable, UpsertTarget
+from tallyworks.sinks.keyed_table import KeyedTable, UpsertTarget, read_keyed_table
 from tallyworks.sinks.model_store import load_model, save_model
 from tallyworks.sources.database import Database
 from tallyworks.sources.files import watch_folder
@@ -35,7 +35,7 @@ SPLIT_COLUMNS = {
     "stored_unit_profit": "product_id",
     "profit_sheet": "row_no",
     "products": "id",
-    "market_orders": "purchased_date",
+    "market_orders": "order_id",
 }
 
 MODELS = ("price", "churn", "attrition")
@@ -164,7 +164,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
     function = QUERIES[args.name]
     if args.as_of and "as_of" not in inspect.signature(function).parameters:
         raise TallyworksError(f"{args.name} takes no as-of date")
-    result = function(spark, args.tables, **({"as_of": args.as_of} if args.as_of else {}))
+    options = {"as_of": args.as_of} if args.as_of else {}
+    _present(function(spark, args.tables, **options), args)
+
+
+def read(spark: SparkSession, args: Namespace) -> None:
+    """Show the first rows of a table that a job maintains, or write all of them."""
+    _present(read_keyed_table(spark, args.table), args)
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:

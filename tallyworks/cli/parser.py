@@ -122,7 +122,10 @@ def _queries(command: Callable[[Callable], ArgumentParser]) -> None:
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
     query.add_argument("--tables", required=True, help=_TABLES)
     query.add_argument("--as-of", type=dt.date.fromisoformat, help=f"default: {REPORTING_DATE}")
-    query.add_argument("--output", help="new folder for the result, as Parquet")
+    read = command(commands.read)
+    read.add_argument("table", help="folder of the table")
+    for job in (query, read):
+        job.add_argument("--output", help="new folder for the rows, as plain Parquet")
 
 
 def _pace(job: ArgumentParser) -> None:

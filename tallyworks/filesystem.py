@@ -15,6 +15,7 @@ class HadoopPath:
         raw = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = raw.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(raw)
+        self._text = self._path.toString()
 
     @classmethod
     def from_uri(cls, spark: SparkSession, uri: str) -> HadoopPath:
@@ -22,7 +23,7 @@ class HadoopPath:
         return cls(spark, unquote(uri))
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> HadoopPath:
         return HadoopPath(self._spark, f"{self}/{name}")

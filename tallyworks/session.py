@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
@@ -30,11 +31,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def local_session(
     cores: int, settings: Mapping[str, str] | None = None, memory: str = "8g"
 ) -> SparkSession:
-    """Return a single-machine session with one shuffle partition per core."""
+    """Return a single-machine session that shares even a few megabytes among its cores."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

@@ -5,6 +5,8 @@ every write goes to a new folder under ``data/``, and then a new file under ``ve
 current folder of each month. A run that stops before that last step has changed nothing.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -13,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.errors import TallyworksError
+from tallyworks.errors import SourceError, TallyworksError
 from tallyworks.filesystem import HadoopPath
 from tallyworks.functions.columns import as_column
 from tallyworks.functions.dates import month_key
@@ -38,11 +40,43 @@ class UpsertTarget(Protocol):
 
 @dataclass(frozen=True)
 class _Version:
+    """One published state of a table: its schema and the folder of each month."""
+
+    path: HadoopPath
     number: int
     schema: StructType
     months: dict[int, str] = field(default_factory=dict)
     last_batch: int = -1
 
+    @classmethod
+    def current(cls, path: HadoopPath) -> _Version | None:
+        number, document = latest_version(path / "versions")
+        if document is None:
+            return None
+        months = {int(month): folder for month, folder in document["months"].items()}
+        schema = StructType.fromJson(document["schema"])
+        return cls(path, number, schema, months, document["last_batch"])
+
+    def publish(self) -> None:
+        state = {"months": self.months, "last_batch": self.last_batch}
+        document = {"schema": self.schema.jsonValue(), **state}
+        publish_version(self.path / "versions", self.number, document)
+
+    def rows(self, spark: SparkSession, months: Iterable[int] | None = None) -> DataFrame:
+        wanted = self.months.keys() if months is None else self.months.keys() & months
+        if not wanted:
+            return no_rows(spark, self.schema)
+        folders = (f"{self.path}/{self.months[month]}" for month in sorted(wanted))
+        return spark.read.schema(self.schema).parquet(*folders)
+
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any keyed table, for a reader that knows nothing but its path."""
+    version = _Version.current(HadoopPath(spark, path))
+    if version is None:
+        raise SourceError(f"No keyed table is stored in {path}")
+    return version.rows(spark)
+
 
 class KeyedTable:
     """A table of rows with unique ``keys``, stored by the month of the expression ``dated_by``.
@@ -69,8 +103,7 @@ class KeyedTable:
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now, or some months (as yyyyMM) of it. Later writes do not show."""
-        version = self._version()
-        return self._rows(version, version.months if months is None else months)
+        return self._version().rows(self.spark, months)
 
     def upsert(self, batch: DataFrame, order_by: str | None = None) -> None:
         """Insert new keys and overwrite the supplied columns of known ones.
@@ -105,22 +138,15 @@ class KeyedTable:
             touched = self._touched_months(version, batch)
             if not touched:
                 return
-            batch = combine(self._rows(version, touched), batch)
+            batch = combine(version.rows(self.spark, touched), batch)
 
         rows = self._widened(version, batch)
         written = self._write(rows)
         kept = {month: folder for month, folder in version.months.items() if month not in touched}
         if kept.keys() & written.keys():
             raise TallyworksError(f"A merge into {self.path} wrote to months it had not read")
-        publish_version(
-            self.path / "versions",
-            version.number + 1,
-            {
-                "schema": rows.schema.jsonValue(),
-                "months": kept | written,
-                "last_batch": version.last_batch if batch_id is None else batch_id,
-            },
-        )
+        last_batch = version.last_batch if batch_id is None else batch_id
+        _Version(self.path, version.number + 1, rows.schema, kept | written, last_batch).publish()
 
     def months_of(self, rows: DataFrame) -> set[int]:
         """The months in which these rows belong, as yyyyMM, or 0 without a date."""
@@ -141,19 +167,8 @@ class KeyedTable:
         return [f"{self.path}/{folder}" for folder in folders if folder not in current]
 
     def _version(self) -> _Version:
-        number, document = latest_version(self.path / "versions")
-        if document is None:
-            return _Version(number, StructType.fromDDL(self.schema))
-        months = {int(month): folder for month, folder in document["months"].items()}
-        schema = StructType.fromJson(document["schema"])
-        return _Version(number, schema, months, document["last_batch"])
-
-    def _rows(self, version: _Version, months: Iterable[int]) -> DataFrame:
-        root = str(self.path)
-        folders = [f"{root}/{version.months[month]}" for month in months if month in version.months]
-        if not folders:
-            return no_rows(self.spark, version.schema)
-        return self.spark.read.schema(version.schema).parquet(*folders)
+        current = _Version.current(self.path)
+        return current or _Version(self.path, 0, StructType.fromDDL(self.schema))
 
     def _widened(self, version: _Version, rows: DataFrame) -> DataFrame:
         """The rows with all of the table's columns first, then any further ones."""
@@ -162,7 +177,7 @@ class KeyedTable:
     def _touched_months(self, version: _Version, batch: DataFrame) -> set[int]:
         affected = self._widened(version, batch)
         if not (self._date_follows_key and set(version.schema.names) <= set(batch.columns)):
-            stored, keys = self._rows(version, version.months), batch.select(*self.keys)
+            stored, keys = version.rows(self.spark), batch.select(*self.keys)
             replaced = lookup(stored, keys, self.keys, "left_semi", nulls_match=True)
             affected = affected.unionByName(replaced, allowMissingColumns=True)
         return self.months_of(affected)

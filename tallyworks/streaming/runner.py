@@ -51,18 +51,26 @@ class StreamJob:
 
 
 def run_between(
-    launch: Callable[[], StreamingQuery], begin: dt.datetime | None, end: dt.datetime | None
+    launch: Callable[[dt.timedelta | None], StreamingQuery],
+    begin: dt.datetime | None,
+    end: dt.datetime | None,
+    every: dt.timedelta | None,
 ) -> None:
-    """Launch a job at ``begin`` (default: now) and stop it at ``end`` (default: never)."""
+    """Run a job at an interval from ``begin`` (default: now) until ``end`` (default: never).
+
+    Stopping may cut a batch short, so the job then catches up once on all that arrived in time.
+    """
     if begin is not None:
         time.sleep(max(_seconds_until(begin), 0))
-    if end is not None and _seconds_until(end) <= 0:
-        return
-    query = launch()
-    try:
-        query.awaitTermination(None if end is None else max(_seconds_until(end), 0.001))
-    finally:
-        query.stop()
+    if end is not None:
+        if _seconds_until(end) <= 0:
+            return
+        query = launch(every)
+        try:
+            query.awaitTermination(max(_seconds_until(end), 0.001))
+        finally:
+            query.stop()
+    launch(every if end is None else None).awaitTermination()
 
 
 def _seconds_until(moment: dt.datetime) -> float:

@@ -116,7 +116,7 @@ def ingest_folders(
         every = DEFAULT_INTERVAL
     job = SnapshotStream(spark, log_folder, partial(read_empty_files, spark, root, folders))
     files = watch_folder(spark, root, folders, files_per_batch)
-    run_between(partial(job.start, files, every), start, end)
+    run_between(partial(job.start, files), start, end, every)
     return job.log
 
 

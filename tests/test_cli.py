@@ -7,8 +7,6 @@ import pytest
 
 from tallyworks.cli.parser import main
 from tallyworks.plans.claims.cleaning import SHEET_HEADERS
-from tallyworks.plans.claims.jobs import claims_table
-from tallyworks.plans.profit.jobs import daily_profit_table
 from tallyworks.plans.profit.sql import SALES_PROFIT_BACKFILL
 from tallyworks.plans.snapshots.jobs import SnapshotLog
 from tallyworks.streaming.snapshots import CurrentRankingStream
@@ -37,7 +35,8 @@ def test_a_refresh_from_new_rates_agrees_with_the_backfill(spark, run, awkward_t
     assert spark.read.parquet(report["path"]).count() == report["count"]
     run(f"store-rates {common} --target OUT/rates")
     run(f"refresh {common} --rates OUT/rates --target OUT/profit")
-    profit = daily_profit_table(spark, str(tmp_path / "profit")).read()
+    run("read OUT/profit --output OUT/plain")
+    profit = spark.read.parquet(str(tmp_path / "plain"))
     assert_matches_sql(profit, SALES_PROFIT_BACKFILL, awkward_tables)
 
 
@@ -48,12 +47,13 @@ def test_a_table_that_lacks_a_column_stops_a_job(spark, run, tmp_path):
     assert "date, country_id, quantity, unit_profit" in run(command, status=1)
 
 
-def test_load_claims(spark, run, tmp_path):
+def test_load_claims(run, tmp_path):
     command = "load-claims --tables TABLES --export OUT/claims.csv --target OUT/claims"
     assert "unreadable" in run(command, status=1)
     (tmp_path / "claims.csv").write_text(",".join(SHEET_HEADERS) + "\nA,,,Missing Item,,,,\n")
     run(command)
-    assert_rows(claims_table(spark, str(tmp_path / "claims")).read().select("id"), [("A_2",)])
+    assert "A_2" in run("read OUT/claims")
+    assert "No keyed table" in run("read OUT/elsewhere", status=1)
 
 
 def test_snapshot_commands(spark, run, tmp_path):
