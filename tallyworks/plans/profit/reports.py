@@ -141,7 +141,7 @@ def sheet_sales_reconciliation(
 
 
 def approx_unit_profit_quantiles(sheet: DataFrame) -> DataFrame:
-    """The spread of the sheets' unit profits per country, to judge the outlier threshold by."""
+    """The spread of the sheets' unit profits per country, set against the outlier threshold."""
     value = F.col("unit_profit")
     return (
         sheet.withColumn("unit_profit", unit_rate("profit", "quantity"))

@@ -117,11 +117,10 @@ def duplicate_keys(sheet: DataFrame, strict: bool = False) -> DataFrame:
 
 def unknown_skus(sheet: DataFrame, products: DataFrame, strict: bool = False) -> DataFrame:
     """The SKUs that the catalogue lacks, with how widely each is used; ``strict`` raises."""
-    unknown = (
-        check_references(sheet, catalogue(products), ["sku"])
-        .groupBy("sku")
-        .agg(F.count("*").alias("sheet_rows"), F.count_distinct("workbook").alias("workbooks"))
+    used = sheet.groupBy("sku").agg(
+        F.count("*").alias("sheet_rows"), F.count_distinct("workbook").alias("workbooks")
     )
+    unknown = check_references(used, catalogue(products), ["sku"])
     if strict:
         stop_on({"Unknown SKUs": unknown})
     return unknown
