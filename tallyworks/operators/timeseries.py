@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import month_start
 from tallyworks.operators.joins import lookup
 
+_CHUNK_ROWS = 256
+
 
 def earliest_month(rows: DataFrame, date: str = "date") -> dt.date | None:
     """The first day of the earliest month in the table; ``None`` if it has no dates."""
@@ -76,12 +78,7 @@ def impute_trailing_median(
         .groupBy(*series)
         .agg(F.sort_array(F.collect_list(F.struct(date, *others))).alias("_rows"))
     )
-
-    def extend(done: Column, row: Column) -> Column:
-        recent = F.slice(done, F.greatest(F.size(done) - (memory - 1), F.lit(1)), memory)
-        return F.concat(done, F.array(F.coalesce(row[value], array_median(recent))))
-
-    filled = F.aggregate("_rows", F.array().cast("array<double>"), extend)
+    filled = _fold_medians(F.col("_rows"), value, memory)
     zipped = gathered.withColumn(name, filled).select(
         *series, F.inline(F.arrays_zip("_rows", name))
     )
@@ -103,19 +100,27 @@ def with_trailing_median(
 
 
 def impute_by_hierarchy(
-    rows: DataFrame, value: str, levels: Mapping[str, str], within: Sequence[str]
+    rows: DataFrame,
+    value: str,
+    levels: Mapping[str, str],
+    within: Sequence[str],
+    means_on_gaps_only: bool = False,
 ) -> DataFrame:
     """Fill nulls of ``value`` with the mean of ever wider peer groups.
 
     ``levels`` maps each level column, narrowest first, to the column that will show its mean.
     Peers share the level and the ``within`` columns. A mean includes the fills of the levels
-    before it, and a null level has no peers. ``rows`` is read several times, so checkpoint it if
-    it is costly to compute.
+    before it, and a null level has no peers. With ``means_on_gaps_only``, rows that have a value
+    show no means and so skip every join. ``rows`` is read several times: checkpoint it if it is
+    costly to compute.
     """
+    skips_joins = F.col(value).isNotNull() & F.lit(means_on_gaps_only)
+    settled, joined = rows.where(skips_joins), rows.where(~skips_joins)
     for level, mean in levels.items():
         peers = [level, *within]
         means = rows.groupBy(*peers).agg(F.avg(value).alias(mean))
-        rows = lookup(rows, means, peers).withColumn(value, F.coalesce(value, mean))
+        joined = lookup(joined, means, peers).withColumn(value, F.coalesce(value, mean))
+        rows = joined.unionByName(settled, allowMissingColumns=True)
     return rows
 
 
@@ -130,6 +135,24 @@ def array_median(values: Column) -> Column:
     return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]
 
 
+def _fold_medians(rows: Column, value: str, memory: int) -> Column:
+    """The results for an array of rows. Appending copies an array, so they grow chunk by chunk."""
+
+    def recent(done: Column) -> Column:
+        return F.slice(done, -memory, memory)
+
+    def add_row(done: Column, row: Column) -> Column:
+        return F.concat(done, F.array(F.coalesce(row[value], array_median(recent(done)))))
+
+    def add_chunk(done: Column, start: Column) -> Column:
+        chunk = F.aggregate(F.slice(rows, start, _CHUNK_ROWS), recent(done), add_row)
+        return F.concat(done, F.slice(chunk, memory + 1, _CHUNK_ROWS))
+
+    blanks = F.array_repeat(F.lit(None).cast("double"), memory)
+    starts = F.sequence(F.lit(1), F.size(rows), F.lit(_CHUNK_ROWS))
+    return F.slice(F.aggregate(starts, blanks, add_chunk), memory + 1, F.size(rows))
+
+
 def _months(first: Column, last: Column) -> Column:
     """The month starts from ``first`` through ``last``; none if that range is empty."""
     step = F.expr("INTERVAL 1 MONTH")

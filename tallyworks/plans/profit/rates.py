@@ -37,6 +37,7 @@ def build_rates(accepted: DataFrame, first_month: dt.date | None, as_of: dt.date
         "unit_profit",
         FALLBACK_LEVELS,
         within=["country_id", "date"],
+        means_on_gaps_only=True,
     )
     source = first_label(
         {

@@ -31,7 +31,9 @@ class SnapshotLog:
     def append(self, rankings: DataFrame, entry: str | None = None) -> None:
         """Log stamped rankings. A named ``entry`` is logged once, however often it is tried."""
         self.rows.append(sheet_rows(rankings, *_CAPTURE), entry)
-        self.failures.append(failures(rankings, *_CAPTURE), entry)
+        failed = failures(rankings, *_CAPTURE)
+        if not failed.isEmpty():
+            self.failures.append(failed, entry)
 
 
 def poll_folders(

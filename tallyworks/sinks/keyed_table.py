@@ -7,6 +7,7 @@ current folder of each month. A run that stops before that last step has changed
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -27,6 +28,8 @@ from tallyworks.sinks.versions import latest_version, publish_version
 from tallyworks.sources.tables import no_rows
 from tallyworks.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 _MONTH = "stored_month"
 
 
@@ -147,6 +150,7 @@ class KeyedTable:
             raise TallyworksError(f"A merge into {self.path} wrote to months it had not read")
         last_batch = version.last_batch if batch_id is None else batch_id
         _Version(self.path, version.number + 1, rows.schema, kept | written, last_batch).publish()
+        log.info("Wrote %d months of %s and kept %d", len(written), self.path, len(kept))
 
     def months_of(self, rows: DataFrame) -> set[int]:
         """The months in which these rows belong, as yyyyMM, or 0 without a date."""

@@ -7,11 +7,12 @@ import io
 import posixpath
 import re
 import zipfile
+from string import ascii_uppercase, digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
 # How the format writes control characters, and an underscore that would look like such a code.
 _ESCAPED = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
+_LAST_COLUMN = 16_384
 
 
 def read_sheets(content: bytes, only: str | None = None) -> list[tuple[str, list]]:
@@ -60,13 +61,13 @@ def _rows(source, strings: list[str]):
     for _, row in iterparse(source):
         if not row.tag.endswith("}row"):
             continue
-        namespace = row.tag.removesuffix("row")
+        cell_tag, value_tag = (row.tag.removesuffix("row") + name for name in "cv")
         row_no = int(row.get("r", row_no + 1))
         values, column = {}, 0
-        for cell in row.findall(namespace + "c"):
+        for cell in row.findall(cell_tag):
             address = cell.get("r")
             column = _column_number(address) if address else column + 1
-            if value := _value(cell, namespace, strings):
+            if value := _value(cell, cell.findtext(value_tag), strings):
                 values[column] = value
         if values:
             yield row_no, [values.get(number) for number in range(1, max(values) + 1)]
@@ -75,16 +76,18 @@ def _rows(source, strings: list[str]):
 
 def _column_number(address: str) -> int:
     number = 0
-    for letter in _CELL_ADDRESS.fullmatch(address)[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip(digits):
+        number = number * 26 + ascii_uppercase.index(letter) + 1
+    if not 0 < number <= _LAST_COLUMN:
+        raise ValueError(f"no such cell: {address}")
     return number
 
 
-def _value(cell: Element, namespace: str, strings: list[str]) -> str | None:
-    """A cell's stored value as text. A formula is not evaluated; its last result is stored."""
-    kind, stored = cell.get("t"), cell.findtext(namespace + "v")
+def _value(cell: Element, stored: str | None, strings: list[str]) -> str | None:
+    """A cell's value as text. A formula is not evaluated; its last result is what is stored."""
+    kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(_text(item) for item in cell.findall(namespace + "is"))
+        return "".join(_text(item) for item in cell if item.tag.endswith("}is"))
     if kind == "e" or not stored:
         return None
     if kind == "s":

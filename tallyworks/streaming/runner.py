@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyworks.errors import TallyworksError
+from tallyworks.filesystem import HadoopPath
 from tallyworks.session import unless_set
 from tallyworks.sources.files import file_stream_options
 from tallyworks.sources.tables import SCHEMAS
@@ -42,6 +44,12 @@ class StreamJob:
         self.folder = folder
 
     def _launch(self, writer: DataStreamWriter, every: dt.timedelta | None) -> StreamingQuery:
+        contents = HadoopPath(self.spark, self.folder).names("*")
+        if contents and "checkpoint" not in contents:
+            raise TallyworksError(
+                f"{self.folder} has content but no checkpoint, so input would be lost or counted "
+                "twice. Give the job a new folder."
+            )
         if every is None:
             writer = writer.trigger(availableNow=True)
         else:

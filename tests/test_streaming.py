@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyworks.errors import TallyworksError
 from tallyworks.filesystem import HadoopPath
 from tallyworks.plans.claims.sql import CURRENT_CLAIMS
 from tallyworks.plans.sales.sql import ALL_DAILY_TOTALS
@@ -23,6 +24,7 @@ from tallyworks.streaming.runner import stream_table
 from tallyworks.streaming.sales import DailyProfitStream, DailySalesStream
 from tallyworks.streaming.sheets import DuplicateKeyStream
 from tallyworks.streaming.snapshots import CurrentRankingStream, SnapshotStream, ingest_folders
+from tallyworks.workspace import shared_folder
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import arrow_table, ranking, report_name
@@ -120,6 +122,26 @@ def test_claims_and_orders_wait_for_each_other_across_restarts(spark, tmp_path):
         assert sorted(row.row_no for row in job.read().collect()) == matched
 
 
+def test_a_job_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
+    (tmp_path / "job/totals").mkdir(parents=True)
+    sales = stream_table(spark, str(tmp_path), "sales_dashboard")
+    with pytest.raises(TallyworksError, match="no checkpoint"):
+        DailySalesStream(spark, str(tmp_path / "job")).start(sales)
+
+
+def test_a_replay_comes_in_several_batches_and_removes_its_copy(spark, awkward_tables, tmp_path):
+    rows, batches = read_table(spark, awkward_tables, "claim_sheet"), []
+
+    def job(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+
+    replay(job, History("claim_sheet", rows, F.col("row_no")), deliveries=4)
+    assert len(batches) == 4
+    assert [row for batch in batches for row in sorted(batch)] == sorted(rows.collect())
+    assert not list(Path(shared_folder(spark)).glob("replay-*"))
+
+
 def land(folder: Path, copy: int, minute: int, content: bytes | None = None) -> None:
     """Let a report land, complete, some minutes after noon in the session's zone."""
     folder.mkdir(parents=True, exist_ok=True)

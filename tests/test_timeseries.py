@@ -1,6 +1,7 @@
 """Gap filling and imputation."""
 
 import datetime as dt
+import random
 import statistics
 
 from hypothesis import HealthCheck, given, strategies
@@ -31,6 +32,14 @@ def filled(table, series: list[list], memory: int = 3) -> list[list]:
     return [[row.out for row in found if row.series == key] for key in range(len(series))]
 
 
+def plain_loop(values: list, memory: int) -> list:
+    done = []
+    for value in values:
+        recent = [known for known in done[-memory:] if known is not None]
+        done.append(statistics.median(recent) if value is None and recent else value)
+    return done
+
+
 def test_fills_feed_later_fills_and_leading_gaps_stay(table):
     series = [[10, 20, *[None] * 4], [None, 8, None, 2, None], [1, 100, 7, 9, None, None]]
     expected = [[10, 20, 15, 15, 15, 15], [None, 8, 8, 2, 8], [1, 100, 7, 9, 9, 9]]
@@ -49,13 +58,13 @@ def test_fills_feed_later_fills_and_leading_gaps_stay(table):
     memory=strategies.integers(1, 5),
 )
 def test_trailing_median_equals_a_plain_loop(table, series, memory):
-    expected = []
-    for values in series:
-        expected.append(done := [])
-        for value in values:
-            recent = [known for known in done[-memory:] if known is not None]
-            done.append(statistics.median(recent) if value is None and recent else value)
-    assert filled(table, series, memory) == expected
+    assert filled(table, series, memory) == [plain_loop(values, memory) for values in series]
+
+
+def test_a_series_with_a_row_on_every_day_for_decades(table):
+    chance = random.Random(3)
+    values = [chance.choice([None, chance.randrange(1000)]) for _ in range(20_000)]
+    assert filled(table, [values]) == [plain_loop(values, 3)]
 
 
 def test_month_grid_adds_only_missing_months_within_the_range(table):

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import os
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from tallyworks.plans.profit.sheets import scan_profit_workbooks
 from tallyworks.plans.snapshots.rankings import scan_ranking_sheets
@@ -62,6 +65,13 @@ def test_other_ways_to_write_the_same_workbook():
     assert read_sheets(archive(parts)) == [("S", [(2, [None, "5"])])]
 
 
+def test_the_decoder_runs_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps((read_sheets, workbook({"S": [["x"]]})))
+    program = "import pickle, sys; read, file = pickle.load(sys.stdin.buffer); print(read(file))"
+    printed = subprocess.check_output([sys.executable, "-Ic", program], input=shipped, cwd=tmp_path)
+    assert printed.strip() == b"[('S', [(1, ['x'])])]"
+
+
 def test_damaged_files_give_an_error_and_no_sheets(table):
     parts = workbook_parts({"Wanted": [["x"]], "Other": [["y"]]})
     wanted, other = "xl/worksheets/sheet2.xml", "xl/worksheets/sheet1.xml"
