@@ -138,6 +138,8 @@ def fit(spark: SparkSession, args: Namespace) -> None:
         case _:
             staff = read_tables(spark, args.tables, *STAFF_TABLES)
             model = definitions.fit_attrition(definitions.attrition_features(*staff))
+    if model.intercept is None:
+        raise TallyworksError(f"The rows determine no {args.kind} model, so none was stored")
     save_model(spark, model, args.model)
     print(json.dumps(model.parameters()))
 

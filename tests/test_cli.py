@@ -5,10 +5,12 @@ import shutil
 
 import pytest
 
+from tallyworks.cli.commands import MODELS
 from tallyworks.cli.parser import main
 from tallyworks.plans.claims.cleaning import SHEET_HEADERS
 from tallyworks.plans.profit.sql import SALES_PROFIT_BACKFILL
 from tallyworks.plans.snapshots.jobs import SnapshotLog
+from tallyworks.sources.tables import SCHEMAS
 from tallyworks.streaming.snapshots import CurrentRankingStream
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import ranking, report_name
@@ -78,6 +80,22 @@ def test_a_fitted_model_scores_tables_and_streams_alike(spark, run, awkward_tabl
     assert_rows(streamed, spark.read.parquet(str(tmp_path / "scores")).select(streamed.columns))
 
 
+def test_a_failed_fit_stores_no_model(run, empty_tables, tmp_path):
+    for kind in MODELS:
+        assert "determine no" in run(f"fit {kind} --tables {empty_tables} --model OUT/m", status=1)
+    assert not (tmp_path / "m").exists()
+
+
+@pytest.mark.parametrize(
+    "job", ["daily-sales", "daily-profit", "duplicate-keys", "claims", "claim-matches"]
+)
+def test_each_stream_starts_and_catches_up(run, tmp_path, job):
+    for name in SCHEMAS:
+        (tmp_path / name).mkdir()
+    run(f"stream {job} --landing OUT --tables TABLES --folder OUT/job")
+    assert (tmp_path / "job/checkpoint").exists()
+
+
 def test_evaluate_prints_a_summary(run):
     common = "evaluate --input TABLES/houses.parquet --key house_id --features sqft"
     summary = json.loads(run(common, "--test-share=0.5", "--predict=price"))
