@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.session.timeZone": TIME_ZONE,
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.stage.maxConsecutiveAttempts": "20",
     }
     session = local_session(4, settings, memory="4g")
     session.sparkContext.setLogLevel("OFF")
