@@ -40,6 +40,7 @@ def value_unpriced_houses(houses: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def churn_rule() -> Column:
+    """Whether a subscriber counts as churning. No outcome is recorded, so this is the label."""
     return (F.col("tenure") < CHURN_TENURE) & (F.col("monthly_spend") > CHURN_SPEND)
 
 

@@ -22,7 +22,11 @@ SKETCH_BITS = 14
 
 
 def forecast_accuracy(sales: DataFrame) -> DataFrame:
-    """Weighted error and bias of the quantity forecast, over days with an actual and a forecast."""
+    """How good each series' quantity forecast is, over the days that have both figures.
+
+    ``weighted_error`` is the sum of the daily misses over the sum of the daily quantities, both
+    taken as absolute values. ``bias`` is forecast over actual, so above 1 the forecast runs high.
+    """
     days = daily_totals(attributable(sales)).dropna(subset=["quantity", "quantity_fc"])
     actual, forecast = F.col("quantity"), F.col("quantity_fc")
     return days.groupBy(*SERIES).agg(
@@ -35,7 +39,10 @@ def forecast_accuracy(sales: DataFrame) -> DataFrame:
 
 
 def month_to_date_pacing(sales: DataFrame, as_of: dt.date) -> DataFrame:
-    """For each day up to ``as_of``, the month's revenue so far against its forecast."""
+    """For each day up to ``as_of``, the month's revenue so far against its forecast.
+
+    ``pace`` is revenue over forecast to date. ``revenue_fc_month`` includes the days to come.
+    """
     through_month_end = attributable(sales).where(F.col("report_date") <= F.last_day(F.lit(as_of)))
     days = by_day(through_month_end).agg(
         total("revenue").alias("revenue"), total("revenue_fc").alias("revenue_fc")
@@ -57,7 +64,10 @@ def month_to_date_pacing(sales: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def late_sales_restatement(sales: DataFrame) -> DataFrame:
-    """The months that received sales after they had ended, which only a backfill picks up."""
+    """The series and months that received sales after the month had ended.
+
+    The refresh has moved on by then, so only a backfill brings these sales into daily profit.
+    """
     loaded_on = F.col("loaded_at").cast("date")
     late = loaded_on > F.last_day("report_date")
     # One bit per day of the month counts distinct days without a second shuffle.

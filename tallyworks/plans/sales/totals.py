@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import month_start
 from tallyworks.functions.numbers import finite, or_zero
 
+# A series is one product in one country.
 SERIES = ("product_id", "country_id")
 SERIES_DAY = (*SERIES, "date")
 SERIES_MONTH = (*SERIES, "month")
@@ -29,10 +30,12 @@ def attributable(sales: DataFrame) -> DataFrame:
 
 
 def by_day(sales: DataFrame) -> GroupedData:
+    """Grouped by product, country and ``date``."""
     return sales.groupBy(*SERIES, F.col("report_date").alias("date"))
 
 
 def by_month(sales: DataFrame) -> GroupedData:
+    """Grouped by product, country and ``month``, which is the month's first day."""
     return sales.groupBy(*SERIES, month_start("report_date").alias("month"))
 
 

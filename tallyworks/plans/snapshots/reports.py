@@ -20,7 +20,10 @@ _BLOCK_BITS = 12
 
 
 def folder_audit(files: DataFrame) -> DataFrame:
-    """For every downloaded file, whether the snapshot job logs it or why not."""
+    """For every downloaded file, whether the snapshot job logs it or why not.
+
+    A report is ``stale`` if an equal or newer version had landed in its folder before it.
+    """
     stale = list_reports(files).select(*FILE, F.lit("stale").alias("if_passed_over"))
     chosen = captures(files).select(
         *FILE,

@@ -28,10 +28,12 @@ def has_left() -> Column:
 
 
 def age_group() -> Column:
+    """An employee's age band; never null."""
     return bucket_ranges("age", AGE_BANDS, LAST_AGE_BAND).alias("age_group")
 
 
 def leaver_count(employees: DataFrame) -> DataFrame:
+    """One row with the number of leavers."""
     return employees.where(has_left()).agg(F.count("*").alias("num_employees_quit"))
 
 
@@ -44,6 +46,7 @@ def attrition_odds(employees: DataFrame) -> DataFrame:
 
 
 def leavers_by_age_band(employees: DataFrame) -> DataFrame:
+    """The number of leavers in each age band that has any, in order of the bands' labels."""
     bands = employees.where(has_left()).groupBy(age_group())
     return bands.agg(F.count("*").alias("num_employees_quit")).orderBy("age_group")
 
