@@ -14,13 +14,18 @@ from tallyworks.plans.claims import jobs as claims
 from tallyworks.plans.models import definitions
 from tallyworks.plans.models import jobs as models
 from tallyworks.plans.profit import jobs as profit
+from tallyworks.plans.profit.sheets import scan_profit_workbooks
 from tallyworks.plans.snapshots.jobs import SnapshotLog, poll_folders
 from tallyworks.plans.snapshots.polling import PollWindow
+from tallyworks.plans.snapshots.rankings import scan_ranking_sheets
+from tallyworks.plans.snapshots.reports import folder_audit
+from tallyworks.plans.snapshots.versions import latest_reports, list_reports
 from tallyworks.sinks.database_table import DatabaseTable
 from tallyworks.sinks.keyed_table import KeyedTable, UpsertTarget, read_keyed_table
 from tallyworks.sinks.model_store import load_model, save_model
+from tallyworks.sinks.rejects import report_rejects
 from tallyworks.sources.database import Database
-from tallyworks.sources.files import watch_folder
+from tallyworks.sources.files import read_folder, watch_folder
 from tallyworks.sources.tables import SCHEMAS, STAFF_TABLES, read_table, read_tables
 from tallyworks.streaming.claims import ClaimOrderMatchStream, ClaimStream
 from tallyworks.streaming.runner import stream_table
@@ -40,6 +45,8 @@ SPLIT_COLUMNS = {
 
 MODELS = ("price", "churn", "attrition")
 
+SCANS = ("reports", "latest", "audit", "rankings", "profit")
+
 STREAMS = (
     "daily-sales",
     "daily-profit",
@@ -96,6 +103,24 @@ def poll_snapshots(spark: SparkSession, args: Namespace) -> None:
     poll_folders(args.root, SnapshotLog(spark, args.log), window, args.day)
 
 
+def scan(spark: SparkSession, args: Namespace) -> None:
+    """List or read the xlsx files in a folder tree, and report those that are refused."""
+    files = read_folder(spark, args.root)
+    match args.what:
+        case "reports":
+            rows = list_reports(files).drop("content")
+        case "latest":
+            rows = latest_reports(list_reports(files).drop("content"))
+        case "audit":
+            rows = folder_audit(files)
+        case _:
+            reader = scan_ranking_sheets if args.what == "rankings" else scan_profit_workbooks
+            scanned = reader(files)
+            report_rejects({"workbooks": scanned.refused}, args.rejects)
+            rows = scanned.rows
+    _present(rows, args)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from files that land under <landing>/<input table>."""
 

@@ -124,7 +124,11 @@ def _queries(command: Callable[[Callable], ArgumentParser]) -> None:
     query.add_argument("--as-of", type=dt.date.fromisoformat, help=f"default: {REPORTING_DATE}")
     read = command(commands.read)
     read.add_argument("table", help="folder of the table")
-    for job in (query, read):
+    scan = command(commands.scan)
+    scan.add_argument("what", choices=commands.SCANS)
+    scan.add_argument("--root", required=True, help="top of the folder tree")
+    scan.add_argument("--rejects", help="folder for the report of refused files")
+    for job in (query, read, scan):
         job.add_argument("--output", help="new folder for the rows, as plain Parquet")
 
 

@@ -67,7 +67,10 @@ class CheckedSheet:
 
 
 def scan_profit_workbooks(files: DataFrame) -> WorkbookScan:
-    """All sheets of the uploaded files as one typed table, and the files that were refused."""
+    """All sheets of the uploaded files as one typed table, and the files that were refused.
+
+    ``files`` is a table of files, such as ``read_folder`` makes of a real folder.
+    """
     uploads = spread(files.select(F.col("file_name").alias("workbook"), "content"), files)
     return scan_headed_sheets(checkpointed(decode_workbooks(uploads)), SHEET_COLUMNS, ["workbook"])
 

@@ -30,7 +30,9 @@ def read_rankings(reports: DataFrame, sheet: str = RANKING_SHEET) -> DataFrame:
 
 def open_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """``read_rankings`` for files that were chosen by name, so that no other file is decoded."""
-    return read_rankings(spread(files.select(*FILE, "content").join(chosen, list(FILE)), files))
+    # The hint keeps the content from being sorted, or broadcast because it looks small compressed.
+    wanted = files.select(*FILE, "content").join(chosen.hint("shuffle_hash"), list(FILE))
+    return read_rankings(spread(wanted, files))
 
 
 def best_usable(files: DataFrame, contenders: DataFrame) -> DataFrame:
@@ -59,7 +61,10 @@ def failures(rankings: DataFrame, *keep: str) -> DataFrame:
 
 
 def scan_ranking_sheets(files: DataFrame, sheet: str = RANKING_SHEET) -> WorkbookScan:
-    """The sheet of every report among the files, and the reports that had to be skipped."""
+    """The sheet of every report among the files, and the reports that had to be skipped.
+
+    ``files`` is a table of files, such as ``read_folder`` makes of a real folder tree.
+    """
     reports = spread(list_reports(files).select(*FILE, "content"), files)
     rankings = checkpointed(read_rankings(reports, sheet))
     return WorkbookScan(sheet_rows(rankings, *FILE), failures(rankings, *FILE))

@@ -17,7 +17,8 @@ VERSION = ("report_date", "copy_no")
 def list_reports(files: DataFrame, prefix: str = REPORT_PREFIX) -> DataFrame:
     """The files named ``<prefix>yyyy.MM.dd (n).xlsx``, with their ``report_date`` and ``copy_no``.
 
-    A browser numbers a day's later downloads; the first has no number and counts as 0.
+    A browser numbers a day's later downloads; the first has no number and counts as 0. ``files``
+    is a table or stream of files, such as ``read_folder`` makes of a real folder tree.
     """
     day, copy = r"((?!0000)[0-9]{4}\.[0-9]{2}\.[0-9]{2})", r"(?:\s*+\(([0-9]{0,18})\))?"
     pattern = rf"\A{re.escape(prefix)}{day}{copy}\.xlsx\z"

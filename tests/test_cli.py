@@ -13,7 +13,7 @@ from tallyworks.plans.snapshots.jobs import SnapshotLog
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.streaming.snapshots import CurrentRankingStream
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import ranking, report_name
+from tests.made_up import PROFIT_HEADER, ranking, report_name, workbook
 
 
 @pytest.fixture
@@ -69,6 +69,27 @@ def test_snapshot_commands(spark, run, tmp_path):
     assert CurrentRankingStream(spark, str(tmp_path / "ranking")).read().first().cells == ["only"]
 
 
+@pytest.mark.parametrize(
+    ("what", "column", "expected"),
+    [
+        ("reports", "copy_no", [1, 2]),
+        ("latest", "copy_no", [2]),
+        ("audit", "status", ["logged", "not a report", "unreadable"]),
+        ("rankings", "cells", [["only"]]),
+        ("profit", "sku", ["A"]),
+    ],
+)
+def test_scan(spark, run, tmp_path, what, column, expected):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / report_name("2024.09.09 (1)")).write_bytes(ranking(["only"]))
+    (folder / report_name("2024.09.09 (2)")).touch()
+    (folder / "upload.xlsx").write_bytes(workbook({"May": [PROFIT_HEADER, ["A"]]}))
+    run(f"scan {what} --root OUT/files --output OUT/rows")
+    rows = spark.read.parquet(str(tmp_path / "rows")).collect()
+    assert sorted(row[column] for row in rows) == expected
+
+
 def test_a_fitted_model_scores_tables_and_streams_alike(spark, run, awkward_tables, tmp_path):
     assert json.loads(run("fit churn --tables TABLES --model OUT/model"))["coef_tenure"] < 0
     run("score --model OUT/model --input TABLES/subscribers.parquet --output OUT/scores")

@@ -12,6 +12,7 @@ from tallyworks.operators.checks import check_unique_keys
 from tallyworks.operators.timeseries import impute_by_hierarchy
 from tallyworks.plans.workforce.feedback import profiles
 from tallyworks.session import unless_set
+from tallyworks.sources.files import spread
 from tallyworks.workspace import shared_folder
 from tests.compare import plan_of
 
@@ -83,6 +84,12 @@ def test_plans_stay_in_the_jvm_with_few_shuffles(spark, awkward_tables, name, sh
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_files_from_one_part_of_a_scan_are_dealt_out_evenly(spark):
+    scan = spark.range(600, numPartitions=6)
+    tasks = spread(scan.where("id < 60"), scan).groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in tasks.collect()] == [10] * 6
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TallyworksError, match="spark.checkpoint.dir"):

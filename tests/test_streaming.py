@@ -16,6 +16,7 @@ from tallyworks.plans.claims.sql import CURRENT_CLAIMS
 from tallyworks.plans.sales.sql import ALL_DAILY_TOTALS
 from tallyworks.plans.snapshots.jobs import SnapshotLog, poll_folders
 from tallyworks.plans.snapshots.polling import PollWindow
+from tallyworks.sources.files import watch_folder
 from tallyworks.sources.tables import SCHEMAS, read_table
 from tallyworks.streaming import sql
 from tallyworks.streaming.claims import ClaimOrderMatchStream, ClaimStream
@@ -172,6 +173,24 @@ def test_ingest_from_real_folders(spark, tmp_path):
     assert_rows(log.failures.read().select("file_name"), [(report_name("2024.09.09 (3)"),)])
 
 
+def test_watching_skips_unfinished_downloads_but_not_old_files(spark, tmp_path):
+    root, seen = tmp_path / "downloads", []
+
+    def catch_up():
+        names = watch_folder(spark, str(root)).select("file_name")
+        writer = names.writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+        query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state"))
+        query.awaitTermination()
+
+    root.mkdir()
+    for name in ("new.xlsx", "next.xlsx.download"):
+        (root / name).write_bytes(b"bytes")
+    catch_up()
+    land(root, copy=1, minute=1)
+    catch_up()
+    assert_rows(seen, [("new.xlsx",), (report_name("2024.09.09 (1)"),)], ordered=True)
+
+
 def test_ingest_runs_only_between_its_start_and_end(spark, tmp_path):
     root, now = tmp_path / "downloads", dt.datetime.now()
     land(root, copy=1, minute=1)

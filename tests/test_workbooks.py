@@ -8,6 +8,7 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
+from tallyworks.errors import SourceError
 from tallyworks.plans.profit.sheets import scan_profit_workbooks
 from tallyworks.plans.snapshots.rankings import scan_ranking_sheets
 from tallyworks.plans.snapshots.versions import latest_reports, list_reports
@@ -102,6 +103,12 @@ def test_profit_workbooks_from_a_real_folder(spark, tmp_path):
     assert refused.pop("empty.xlsx").startswith("unreadable") and not refused
 
 
+def test_a_folder_may_be_empty_but_must_exist(spark, tmp_path):
+    assert scan_ranking_sheets(read_folder(spark, str(tmp_path))).rows.isEmpty()
+    with pytest.raises(SourceError, match="absent"):
+        read_folder(spark, str(tmp_path / "absent"))
+
+
 def test_reports_from_a_real_folder_tree(spark, tmp_path):
     contents = {
         (".", "2024.09.08 (99)"): ranking(["top"]),
