@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.errors import DataCheckError, SourceError
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import broadcast_if_small, lookup
+from tallyworks.workspace import checkpointed
 
 EXAMPLES_IN_MESSAGE = 50
 
@@ -23,9 +24,18 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
+def with_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``copies`` to the rows whose key repeats; it is null on all others.
+
+    Repeated keys are usually few, and then the rows themselves are not shuffled.
+    """
+    repeated = broadcast_if_small(checkpointed(repeated_keys(rows, keys)))
+    return lookup(rows, repeated, keys, nulls_match=True)
+
+
 def check_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key also stands on another row, with the key's number of ``copies``."""
-    return lookup(rows, repeated_keys(rows, keys), keys, "inner", nulls_match=True)
+    return with_copies(rows, keys).where(F.col("copies").isNotNull())
 
 
 def check_references(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import as_column
+
+# About what a row costs in a hash table, apart from its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def lookup(
     rows: DataFrame,
@@ -25,3 +30,15 @@ def lookup(
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure checkpointed rows, and mark them for broadcast if within the session's threshold.
+
+    Spark does not know a checkpoint's size. By the time it has found out, it has shuffled the
+    other side of the join, which for a small batch and a large table is nearly all of the work.
+    """
+    text = F.concat_ws("", *(as_column(name).cast("string") for name in rows.columns))
+    size = rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    fits = size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(rows) if fits else rows

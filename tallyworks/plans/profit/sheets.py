@@ -9,7 +9,13 @@ from tallyworks.functions.columns import as_column
 from tallyworks.functions.dates import month_from_parts
 from tallyworks.functions.labels import first_label
 from tallyworks.functions.numbers import finite, parse_decimal, parse_integer, unit_rate
-from tallyworks.operators.checks import check_references, check_unique_keys, repeated_keys, stop_on
+from tallyworks.operators.checks import (
+    check_references,
+    check_unique_keys,
+    repeated_keys,
+    stop_on,
+    with_copies,
+)
 from tallyworks.operators.joins import lookup
 from tallyworks.sources.files import spread
 from tallyworks.sources.workbooks import WorkbookScan, decode_workbooks, scan_headed_sheets
@@ -105,8 +111,7 @@ def check_sheet(sheet: DataFrame, products: DataFrame) -> CheckedSheet:
             "no country": F.col("country_id").isNull(),
         }
     )
-    counted = lookup(sheet, repeated_keys(sheet, SHEET_KEY), SHEET_KEY, nulls_match=True)
-    matched = lookup(counted, product_per_sku(products), ["sku"])
+    matched = lookup(with_copies(sheet, SHEET_KEY), product_per_sku(products), ["sku"])
     checked = matched.withColumn("date", sheet_month()).withColumn("reason", reason)
     return CheckedSheet(checkpointed(checked))
 

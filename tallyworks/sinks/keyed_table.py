@@ -22,7 +22,7 @@ from tallyworks.functions.columns import as_column
 from tallyworks.functions.dates import month_key
 from tallyworks.functions.numbers import or_zero
 from tallyworks.operators.checks import require_columns
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import broadcast_if_small, lookup
 from tallyworks.operators.merge import last_per_key, upsert_rows
 from tallyworks.sinks.versions import latest_version, publish_version
 from tallyworks.sources.tables import no_rows
@@ -181,7 +181,7 @@ class KeyedTable:
     def _touched_months(self, version: _Version, batch: DataFrame) -> set[int]:
         affected = self._widened(version, batch)
         if not (self._date_follows_key and set(version.schema.names) <= set(batch.columns)):
-            stored, keys = version.rows(self.spark), batch.select(*self.keys)
+            stored, keys = version.rows(self.spark), broadcast_if_small(batch.select(*self.keys))
             replaced = lookup(stored, keys, self.keys, "left_semi", nulls_match=True)
             affected = affected.unionByName(replaced, allowMissingColumns=True)
         return self.months_of(affected)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import broadcast_if_small, lookup
 from tallyworks.operators.merge import upsert_rows
 from tallyworks.operators.ordering import first_per_group
 from tallyworks.plans.claims.cleaning import clean_claims
@@ -51,7 +51,7 @@ class ClaimStream(StreamJob):
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
         newest = checkpointed(first_per_group(versions, CLAIM_KEY, [F.desc("row_no")]))
-        self._claims.merge(attach_orders(newest, self._orders), _keep_newer)
+        self._claims.merge(attach_orders(broadcast_if_small(newest), self._orders), _keep_newer)
 
 
 class ClaimOrderMatchStream(StreamJob):

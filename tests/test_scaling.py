@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tallyworks.catalog import QUERIES
 from tallyworks.errors import TallyworksError
 from tallyworks.operators.checks import check_unique_keys
+from tallyworks.operators.joins import broadcast_if_small, lookup
 from tallyworks.operators.timeseries import impute_by_hierarchy
 from tallyworks.plans.workforce.feedback import profiles
 from tallyworks.session import unless_set
 from tallyworks.sources.files import spread
-from tallyworks.workspace import shared_folder
+from tallyworks.workspace import checkpointed, shared_folder
 from tests.compare import plan_of
 
 
@@ -47,6 +48,15 @@ def test_an_employee_with_very_many_answers_is_split(spark, skewed):
     assert "skew=true" in plan_of(profiles(staff, skewed.toDF("employee_id", "score"), ratings))
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (10_000, False)])
+def test_a_batch_is_broadcast_only_if_it_measures_small(spark, settings, width, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "99k", "spark.sql.adaptive.enabled": "false"})
+    stored = spark.range(100_000)
+    batch = stored.join(spark.range(100), "id").withColumn("text", F.repeat(F.lit("x"), width))
+    plan = plan_of(lookup(broadcast_if_small(checkpointed(batch)), stored, ["id"], "inner"))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
 @pytest.mark.parametrize(
     ("name", "step"),
     [
