@@ -14,11 +14,10 @@ from tallyworks.sources.files import file_stream_options
 from tallyworks.sources.tables import SCHEMAS
 
 # No key is ever forgotten, so state lives on disk rather than in the heap, and each batch uploads
-# only its changes. Format 3 keeps both sides of a join in one store.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# only its changes. Format 3 keeps both sides of a join in one store, which only RocksDB can do.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -54,7 +53,9 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
-        with unless_set(self.spark, STATE_SETTINGS):
+        provider = self.spark.conf.get(STATE_PROVIDER, None)
+        state = ROCKSDB_STATE if provider in (None, ROCKSDB_STATE[STATE_PROVIDER]) else {}
+        with unless_set(self.spark, state):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
 

@@ -21,7 +21,7 @@ from tallyworks.sources.tables import SCHEMAS, read_table
 from tallyworks.streaming import sql
 from tallyworks.streaming.claims import ClaimOrderMatchStream, ClaimStream
 from tallyworks.streaming.replay import History, replay
-from tallyworks.streaming.runner import stream_table
+from tallyworks.streaming.runner import STATE_PROVIDER, stream_table
 from tallyworks.streaming.sales import DailyProfitStream, DailySalesStream
 from tallyworks.streaming.sheets import DuplicateKeyStream
 from tallyworks.streaming.snapshots import CurrentRankingStream, SnapshotStream, ingest_folders
@@ -30,6 +30,8 @@ from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import arrow_table, ranking, report_name
 
+HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 @pytest.fixture
 def replay_with_crashes(spark, awkward_tables, monkeypatch):
@@ -103,7 +105,10 @@ def test_current_ranking_in_any_order(spark, awkward_tables, replay_with_crashes
     assert_rows(current, brute_force.current_ranking(awkward_tables))
 
 
-def test_claims_and_orders_wait_for_each_other_across_restarts(spark, tmp_path):
+@pytest.mark.parametrize("chosen", [{}, {STATE_PROVIDER: HEAP_STATE}], ids=["default", "heap"])
+def test_claims_and_orders_wait_for_each_other_across_restarts(spark, settings, tmp_path, chosen):
+    settings(chosen)
+
     def claim(row_no: int, order: str) -> tuple:
         return (row_no, order, *[None] * 7)
 
