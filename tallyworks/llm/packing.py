@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tallyworks.llm import arrays
 from tallyworks.llm.corpus import doc_id, valid_text
 from tallyworks.llm.pack_plan import Pattern, plan_sequences
-from tallyworks.llm.token_ids import TextEncoder, word_end_ids
+from tallyworks.llm.token_ids import TextEncoder, word_rules
 from tallyworks.operators.ordering import sort_and_number
 from tallyworks.workspace import checkpointed
 
@@ -34,14 +34,14 @@ def cut_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition, ends_word = tokenizer.to_str(), word_end_ids(tokenizer)
+    definition, rules = tokenizer.to_str(), word_rules(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for batch in arrays.bounded_batches(batches, "text", _SLICE_BYTES):
-            encoder = encoder or TextEncoder(Tokenizer.from_str(definition), ends_word)
+            encoder = encoder or TextEncoder(Tokenizer.from_str(definition), rules)
             ids = arrays.framed(encoder.encode(batch["text"]), [], [end_id])
             bounds = ids.offsets.to_numpy().astype(np.int64)
             counts = -(-np.diff(bounds) // window)

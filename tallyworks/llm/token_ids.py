@@ -1,44 +1,64 @@
 """Token ids from a ``tokenizers`` file, asking the library about each word only once."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyworks.llm import arrays
 from tallyworks.llm.words import WHITE_SPACE
 
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 _STOPS = b".,"
-# Comes out differently word by word if a tokenizer keeps white space or joins stops to words.
-_PROBE = " It's  two words,\tthree e.g.\r\nfour...\v1,234.5\fÉte\u0301 x. "
+# Latin, Greek and Cyrillic letters that stay letters in lower case. Normalising joins no two.
+_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
+# Comes out differently word by word if a tokenizer keeps white space, joins stops to words, or
+# treats a letter by its neighbours.
+_PROBE = f" It's  two words,\tthree e.g.\r\nfour...\v1,234.5\fÉte\u0301 x. {_LETTERS} ΟΣ"
+
+
+@dataclass(frozen=True)
+class WordRules:
+    """Which ids end a word, and how the tokenizer's model gets to see each of the letters."""
 
+    ends_word: np.ndarray
+    spelling: list[str]
 
-def word_end_ids(tokenizer: Tokenizer) -> np.ndarray | None:
-    """Marks the ids that end a word, if texts can be encoded word by word; otherwise None."""
+
+def word_rules(tokenizer: Tokenizer) -> WordRules | None:
+    """The rules for encoding texts word by word, or None if that would change their ids."""
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if not suffix or any(set(token.encode()) & set(WHITE_SPACE + _STOPS) for token in added):
+    missed = any(text.isalpha() or set(text.encode()) & {*WHITE_SPACE, *_STOPS} for text in added)
+    if missed or not suffix or None in (tokenizer.normalizer, tokenizer.pre_tokenizer):
         return None
     vocabulary = tokenizer.get_vocab()
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(suffix)]] = True
-    probe = pa.array([_PROBE])
-    by_word, whole = (TextEncoder(tokenizer, ends).encode(probe) for ends in (ends_word, None))
-    return ends_word if by_word.equals(whole) else None
+    spelling = [" "] * (ord(_LETTERS[-1]) + 1)
+    for letter in _LETTERS:
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        spelling[ord(letter)] = "".join(text for text, _ in parts)
+    rules, probe = WordRules(ends_word, spelling), pa.array([_PROBE])
+    by_word, whole = (TextEncoder(tokenizer, each).encode(probe) for each in (rules, None))
+    return rules if by_word.equals(whole) else None
 
 
 class TextEncoder:
     """Gives the tokenizer's ids, without added special tokens, and remembers the words it saw."""
 
-    def __init__(self, tokenizer: Tokenizer, ends_word: np.ndarray | None):
-        self._tokenizer, self._ends_word = tokenizer, ends_word
+    def __init__(self, tokenizer: Tokenizer, rules: WordRules | None):
+        self._tokenizer, self._rules = tokenizer, rules
+        self._model_alone = Tokenizer(tokenizer.model)
+        self._model_alone.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self._ends_word is None:
+        if self._rules is None:
             return self._encode_each(texts)
         split = pc.ascii_split_whitespace(_space_before_stops(texts))
         words = split.flatten().dictionary_encode()
@@ -48,30 +68,31 @@ class TextEncoder:
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The words seen first, mostly frequent ones, are kept."""
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        is_plain = np.asarray(pc.match_substring_regex(words, f"^[{_LETTERS}]+$"))
         plain, mixed = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
         places[np.concatenate([plain, mixed])] = len(self._words) + np.arange(np.sum(places < 0))
         plain, mixed = words.take(plain), words.take(mixed)
-        ids = pa.concat_arrays([self._ids, *self._encode_plain(plain), self._encode_each(mixed)])
+        ids = pa.concat_arrays([self._ids, self._encode_plain(plain), self._encode_each(mixed)])
         self._words = pa.concat_arrays([self._words, plain, mixed])[:_REMEMBERED_WORDS]
         self._ids = ids[:_REMEMBERED_WORDS]
         return ids.take(places)
 
-    def _encode_plain(self, words: pa.Array):
-        """Words of letters alone are encoded many at a time, and told apart by their last ids."""
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            ids = self._ids_of(" ".join(some.to_numpy(zero_copy_only=False)))
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            one_end_each = len(ends) == len(some)
-            yield arrays.lists(ids, np.append(0, ends)) if one_end_each else self._encode_each(some)
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters go straight to the model, many at a time; their last ids part them."""
+        cuts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        lines = pc.binary_join(arrays.lists(words, cuts), " ").to_pylist() or [""]
+        spelled = (line.translate(self._rules.spelling) for line in lines)
+        ids = np.concatenate([_ids_of(self._model_alone, line) for line in spelled])
+        return arrays.lists(ids, np.append(0, np.flatnonzero(self._rules.ends_word[ids]) + 1))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self._ids_of(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        ids = [_ids_of(self._tokenizer, text) for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
+
 
-    def _ids_of(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
+def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.fromiter(encoding.ids, np.int32, len(encoding))
 
 
 def _space_before_stops(texts: pa.Array) -> pa.Array:

@@ -15,12 +15,16 @@ from tallyworks.llm import queries
 from tallyworks.llm.corpus import tokenizer_file
 from tallyworks.llm.pack_plan import nonnegative_least_squares, plan_sequences
 from tallyworks.llm.packing import assemble_sequences, cut_pieces, place_pieces
-from tallyworks.llm.token_ids import TextEncoder, word_end_ids
+from tallyworks.llm.token_ids import TextEncoder, word_rules
 from tests.compare import assert_rows
 from tests.llm.made_up import ODD_ROWS, numbered, prose
 
 FRAGMENTS = [*" \n\x1c\x85 .,'!1sAéΣİ́", "'re", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
-TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
+TEXTS = (
+    st.text()
+    | st.text(st.characters(max_codepoint=0x520), max_size=6)
+    | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
+)
 
 
 @pytest.fixture(scope="module")
@@ -30,9 +34,9 @@ def tokenizer() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer) -> TextEncoder:
-    ends_word = word_end_ids(tokenizer)
-    assert ends_word is not None
-    return TextEncoder(tokenizer, ends_word)
+    rules = word_rules(tokenizer)
+    assert rules is not None
+    return TextEncoder(tokenizer, rules)
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
