@@ -1,4 +1,4 @@
-"""Looking values up for rows whose keys may be very unevenly spread."""
+"""Joins for rows whose keys may be very unevenly spread."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import as_column
+from tallyworks.workspace import checkpointed
 
 # About what a row costs in a hash table, apart from its values.
 _ROW_OVERHEAD_BYTES = 48
+_TASKS_PER_CORE = 16
 
 
 def lookup(
@@ -32,13 +34,48 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def measures_small(rows: DataFrame) -> bool:
+    """Whether checkpointed rows are within the session's threshold for a broadcast."""
+    text = F.concat_ws("", *(as_column(name).cast("string") for name in rows.columns))
+    size = rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure checkpointed rows, and mark them for broadcast if within the session's threshold.
 
     Spark does not know a checkpoint's size. By the time it has found out, it has shuffled the
     other side of the join, which for a small batch and a large table is nearly all of the work.
     """
-    text = F.concat_ws("", *(as_column(name).cast("string") for name in rows.columns))
-    size = rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    fits = size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(rows) if fits else rows
+    return F.broadcast(rows) if measures_small(rows) else rows
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = 500) -> DataFrame:
+    """An inner join in which a key with many rows on both sides is shared among tasks.
+
+    Adaptive execution sees only a join's input, which for such a key is small beside its output.
+    So keys with more than ``tile_side`` squared pairs are cut into tiles of about that many.
+    """
+    sides = {"left": left, "right": right}
+    counts = [rows.groupBy(key).agg(F.count("*").alias(side)) for side, rows in sides.items()]
+    parts = (F.ceil(F.col(side) / tile_side).alias(f"_{side}_parts") for side in sides)
+    is_hot = (F.col("left") * F.col("right") > tile_side**2) & (F.least(*sides) > 1)
+    hot = checkpointed(counts[0].join(counts[1], key).where(is_hot).select(key, *parts))
+    tiles = hot.agg(F.sum(F.col("_left_parts") * F.col("_right_parts"))).first()[0]
+    if not tiles:
+        return left.join(right, key)
+
+    hot, tile = broadcast_if_small(hot), [key, "_left_part", "_right_part"]
+    tasks = min(tiles, _TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
+
+    def dealt(own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(f"_{own}_parts"))
+        rows = lookup(sides[own], hot, [key], "inner")
+        rows = checkpointed(rows.withColumn(f"_{own}_part", part))
+        every_part = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1))
+        copies = rows.withColumn(f"_{other}_part", every_part).drop("_left_parts", "_right_parts")
+        return copies.repartition(tasks, *tile)
+
+    hot_pairs = dealt("left", "right").join(dealt("right", "left").hint("shuffle_hash"), tile)
+    other_pairs = lookup(left, hot, [key], "left_anti").join(right, key)
+    return other_pairs.unionByName(hot_pairs.drop(*tile[1:]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import lookup, tiled_join
 from tallyworks.plans.workforce.attrition import rate_by_dimensions
 
 # The scores to break attrition down by, and their category names in a report.
@@ -18,7 +18,7 @@ def profiles(employees: DataFrame, answers: DataFrame, ratings: DataFrame) -> Da
     """Each answer of a known employee beside each rating by their manager."""
     rated = ratings.select("employee_id", "job_involvement", "performance_rating")
     known = lookup(rated, employees.select("employee_id"), ["employee_id"], "left_semi")
-    return answers.join(known, "employee_id")
+    return tiled_join(answers, known, "employee_id")
 
 
 def attrition_by_scores(employees: DataFrame, answers: DataFrame, ratings: DataFrame) -> DataFrame:
