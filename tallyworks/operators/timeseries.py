@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_start
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import broadcast_if_small, lookup
+from tallyworks.workspace import checkpointed
 
 _CHUNK_ROWS = 256
 
@@ -111,17 +112,34 @@ def impute_by_hierarchy(
     ``levels`` maps each level column, narrowest first, to the column that will show its mean.
     Peers share the level and the ``within`` columns. A mean includes the fills of the levels
     before it, and a null level has no peers. With ``means_on_gaps_only``, rows that have a value
-    show no means and so skip every join. ``rows`` is read several times: checkpoint it if it is
-    costly to compute.
+    show no means and so skip the join. The rows are summed up once per combination of levels, and
+    all means come from that small table. ``rows`` is read up to three times: checkpoint it if it
+    is costly to compute.
     """
-    skips_joins = F.col(value).isNotNull() & F.lit(means_on_gaps_only)
-    settled, joined = rows.where(skips_joins), rows.where(~skips_joins)
+    cell, gaps = [*levels, *within], F.col("_gaps")
+    cells = checkpointed(
+        rows.groupBy(*cell).agg(
+            F.coalesce(F.sum(value), F.lit(0.0)).alias("_sum"),
+            F.count(value).alias("_count"),
+            F.count_if(F.col(value).isNull()).alias("_gaps"),
+        )
+    )
     for level, mean in levels.items():
         peers = [level, *within]
-        means = rows.groupBy(*peers).agg(F.avg(value).alias(mean))
-        joined = lookup(joined, means, peers).withColumn(value, F.coalesce(value, mean))
-        rows = joined.unionByName(settled, allowMissingColumns=True)
-    return rows
+        means = cells.groupBy(*peers).agg(F.try_divide(F.sum("_sum"), F.sum("_count")).alias(mean))
+        filled = F.when(F.col(mean).isNotNull(), gaps).otherwise(0)
+        cells = lookup(cells, means, peers).withColumns(
+            {
+                "_sum": F.col("_sum") + F.when(filled > 0, filled * F.col(mean)).otherwise(0),
+                "_count": F.col("_count") + filled,
+                "_gaps": gaps - filled,
+            }
+        )
+    skips_join = F.col(value).isNotNull() & F.lit(means_on_gaps_only)
+    means = broadcast_if_small(checkpointed(cells.select(*cell, *levels.values())))
+    joined = lookup(rows.where(~skips_join), means, cell, nulls_match=True)
+    joined = joined.withColumn(value, F.coalesce(value, *levels.values()))
+    return joined.unionByName(rows.where(skips_join), allowMissingColumns=True)
 
 
 def array_median(values: Column) -> Column:
