@@ -2,18 +2,22 @@
 
 Plain Parquet has no ``MERGE``, and overwriting a folder in place shows readers half a table. So
 every write goes to a new folder under ``data/``, and then a new file under ``versions/`` names the
-current folder of each month. A run that stops before that last step has changed nothing.
+current folders of each month. A run that stops before that last step has changed nothing.
+
+Streams change few rows at a time, so they only append those; readers lay them over the month's
+older rows, and a month is rewritten once many such changes have piled up.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.errors import SourceError, TallyworksError
@@ -30,7 +34,11 @@ from tallyworks.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
+# A month is rewritten when it has this many folders of changes.
+MAX_CHANGES = 16
+
 _MONTH = "stored_month"
+_WRITTEN_IN = "stored_version"
 
 
 class UpsertTarget(Protocol):
@@ -43,12 +51,14 @@ class UpsertTarget(Protocol):
 
 @dataclass(frozen=True)
 class _Version:
-    """One published state of a table: its schema and the folder of each month."""
+    """One published state of a table. A month has a folder of rows, then any folders of changes."""
 
     path: HadoopPath
     number: int
     schema: StructType
+    keys: Sequence[str]
     months: dict[int, str] = field(default_factory=dict)
+    changes: dict[int, list[str]] = field(default_factory=dict)
     last_batch: int = -1
 
     @classmethod
@@ -56,21 +66,36 @@ class _Version:
         number, document = latest_version(path / "versions")
         if document is None:
             return None
-        months = {int(month): folder for month, folder in document["months"].items()}
-        schema = StructType.fromJson(document["schema"])
-        return cls(path, number, schema, months, document["last_batch"])
+        months, changes = (
+            {int(month): folders for month, folders in document.get(part, {}).items()}
+            for part in ("months", "changes")
+        )
+        schema, keys = StructType.fromJson(document["schema"]), document.get("keys", [])
+        return cls(path, number, schema, keys, months, changes, document["last_batch"])
 
-    def publish(self) -> None:
-        state = {"months": self.months, "last_batch": self.last_batch}
-        document = {"schema": self.schema.jsonValue(), **state}
-        publish_version(self.path / "versions", self.number, document)
+    def has_seen(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.last_batch
+
+    def publish_next(self, batch_id: int | None, **parts) -> None:
+        last_batch = self.last_batch if batch_id is None else batch_id
+        state = vars(replace(self, last_batch=last_batch, **parts))
+        document = {name: state[name] for name in ("keys", "months", "changes", "last_batch")}
+        document["schema"] = state["schema"].jsonValue()
+        publish_version(self.path / "versions", self.number + 1, document)
 
     def rows(self, spark: SparkSession, months: Iterable[int] | None = None) -> DataFrame:
-        wanted = self.months.keys() if months is None else self.months.keys() & months
+        wanted = sorted(self.months.keys() if months is None else self.months.keys() & months)
         if not wanted:
             return no_rows(spark, self.schema)
-        folders = (f"{self.path}/{self.months[month]}" for month in sorted(wanted))
-        return spark.read.schema(self.schema).parquet(*folders)
+        rows = self._read(spark, self.schema, [self.months[month] for month in wanted])
+        changed = [folder for month in wanted for folder in self.changes.get(month, ())]
+        if not changed:
+            return rows
+        changes = self._read(spark, StructType([*self.schema]).add(_WRITTEN_IN, "long"), changed)
+        return upsert_rows(rows, last_per_key(changes, self.keys, _WRITTEN_IN), self.keys)
+
+    def _read(self, spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -130,10 +155,9 @@ class KeyedTable:
         """
         require_columns(batch, self.keys, "The batch")
         version = self._version()
-        if batch_id is not None and batch_id <= version.last_batch:
+        if version.has_seen(batch_id):
             return
-        supplied = (f for f in version.schema if f.name in batch.columns)
-        batch = batch.withColumns({f.name: as_column(f.name).cast(f.dataType) for f in supplied})
+        batch = _typed(version, batch)
 
         touched = set()
         if version.months:
@@ -148,10 +172,39 @@ class KeyedTable:
         kept = {month: folder for month, folder in version.months.items() if month not in touched}
         if kept.keys() & written.keys():
             raise TallyworksError(f"A merge into {self.path} wrote to months it had not read")
-        last_batch = version.last_batch if batch_id is None else batch_id
-        _Version(self.path, version.number + 1, rows.schema, kept | written, last_batch).publish()
+        changes = {month: version.changes[month] for month in version.changes.keys() - touched}
+        version.publish_next(batch_id, schema=rows.schema, months=kept | written, changes=changes)
         log.info("Wrote %d months of %s and kept %d", len(written), self.path, len(kept))
 
+    def amend(
+        self,
+        batch: DataFrame,
+        revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        batch_id: int | None = None,
+    ) -> None:
+        """Upsert whole rows that stay in their month, writing only those rows.
+
+        They are the batch itself or, where its months hold any rows, ``revise(the stored rows with
+        the batch's keys, batch)``. A batch that is to be revised is read several times, so it
+        should be checkpointed. ``batch_id`` works as in ``merge``.
+        """
+        require_columns(batch, self.keys, "The batch")
+        version = self._version()
+        if version.has_seen(batch_id):
+            return
+        version, batch = self._compacted(version), _typed(version, batch)
+        if revise is not None and version.months:
+            stored = version.rows(self.spark, self.months_of(batch))
+            keys = broadcast_if_small(batch.select(*self.keys))
+            batch = revise(lookup(stored, keys, self.keys, "left_semi", nulls_match=True), batch)
+        rows = self._widened(version, batch)
+        written = self._write(rows.withColumn(_WRITTEN_IN, F.lit(version.number).cast("long")))
+        changes = dict(version.changes)
+        for month in written.keys() & version.months.keys():
+            changes[month] = [*changes.get(month, ()), written[month]]
+        months = written | version.months
+        version.publish_next(batch_id, schema=rows.schema, months=months, changes=changes)
+
     def months_of(self, rows: DataFrame) -> set[int]:
         """The months in which these rows belong, as yyyyMM, or 0 without a date."""
         return {row[0] for row in rows.select(self._month).distinct().collect()}
@@ -162,7 +215,8 @@ class KeyedTable:
         The table never deletes anything. A retention job may remove these folders while no write
         is under way, once the readers of older versions have finished.
         """
-        current = set(self._version().months.values())
+        version = self._version()
+        current = set(version.months.values()).union(*version.changes.values())
         folders = (
             f"data/{write}/{month}"
             for write in (self.path / "data").names("*")
@@ -171,8 +225,18 @@ class KeyedTable:
         return [f"{self.path}/{folder}" for folder in folders if folder not in current]
 
     def _version(self) -> _Version:
-        current = _Version.current(self.path)
-        return current or _Version(self.path, 0, StructType.fromDDL(self.schema))
+        if current := _Version.current(self.path):
+            return replace(current, keys=self.keys)
+        return _Version(self.path, 0, StructType.fromDDL(self.schema), self.keys)
+
+    def _compacted(self, version: _Version) -> _Version:
+        """The same rows, with the months that have too many folders of changes written anew."""
+        full = {month for month, own in version.changes.items() if len(own) >= MAX_CHANGES}
+        if not full:
+            return version
+        changes = {month: version.changes[month] for month in version.changes.keys() - full}
+        months = version.months | self._write(version.rows(self.spark, full))
+        return replace(version, months=months, changes=changes)
 
     def _widened(self, version: _Version, rows: DataFrame) -> DataFrame:
         """The rows with all of the table's columns first, then any further ones."""
@@ -194,3 +258,9 @@ class KeyedTable:
         by_month.write.partitionBy(_MONTH).parquet(str(target))
         names = target.names(f"{_MONTH}=*")
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+
+def _typed(version: _Version, batch: DataFrame) -> DataFrame:
+    """The batch with the table's types for the columns that both have."""
+    supplied = (f for f in version.schema if f.name in batch.columns)
+    return batch.withColumns({f.name: as_column(f.name).cast(f.dataType) for f in supplied})

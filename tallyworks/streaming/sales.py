@@ -1,7 +1,7 @@
 """Keeping daily sales and daily profit current while raw sales arrive.
 
 Any day can still change, so stream state would grow into a second copy of the table. The stored
-totals serve as the state instead, and each batch is added to the months it touches exactly once.
+totals serve as the state instead, and each batch is added to the days it touches exactly once.
 """
 
 import datetime as dt
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.dates import month_key, month_start
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.plans.profit.allocation import daily_profit
 from tallyworks.plans.profit.jobs import daily_profit_table
 from tallyworks.plans.profit.rates import latest_rates
@@ -47,7 +48,7 @@ class DailySalesStream(StreamJob):
         return self._launch(sales.writeStream.foreachBatch(self.apply), every)
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        self._totals.merge(_batch_totals(sales), _add_totals, batch_id)
+        self._totals.amend(checkpointed(_batch_totals(sales)), _add_totals, batch_id)
 
 
 class DailyProfitStream(StreamJob):
@@ -71,15 +72,15 @@ class DailyProfitStream(StreamJob):
     def apply(self, sales: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(_batch_totals(sales))
         months = self._totals.months_of(arrived)
-        self._totals.merge(arrived, _add_totals, batch_id)
-        touched = arrived.select(*SERIES, month_start("date").alias("month"))
+        self._totals.amend(arrived, _add_totals, batch_id)
+        touched = broadcast_if_small(arrived.select(*SERIES, month_start("date").alias("month")))
         days = (
             self._totals.read(months)
             .withColumn("month", month_start("date"))
             .join(touched, list(SERIES_MONTH), "left_semi")
         )
         rates = latest_rates(self._stored_rates.where(month_key("date").isin(months)))
-        self._profit.upsert(daily_profit(days, rates))
+        self._profit.amend(daily_profit(days, rates))
 
 
 def _totals_table(spark: SparkSession, folder: str) -> KeyedTable:
