@@ -5,12 +5,14 @@ up within each task before it shuffles, and afterwards a series has at most 31 r
 """
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_start
 from tallyworks.functions.numbers import finite, or_zero
+from tallyworks.sources.database import Database
 
 # A series is one product in one country.
 SERIES = ("product_id", "country_id")
@@ -19,6 +21,27 @@ SERIES_MONTH = (*SERIES, "month")
 MEASURES = ("quantity", "revenue", "quantity_fc", "revenue_fc", "profit_fc")
 
 
+@dataclass(frozen=True)
+class DatabaseSales:
+    """Raw sales in a table of a database, which sums them per day before they leave it."""
+
+    database: Database
+    table: str
+
+
+Sales = DataFrame | DatabaseSales
+
+
+def totals_between(sales: Sales, first: dt.date | None, last: dt.date) -> DataFrame:
+    """``daily_totals`` from ``first`` through ``last``; none if there is no first day."""
+    if isinstance(sales, DataFrame):
+        return daily_totals(in_date_range(sales, first, last))
+    wanted = sales.database.between(sales.table, "report_date", first or dt.date.max, last)
+    keys = "product_id bigint, country_id bigint, report_date date"
+    days = sales.database.scan_sums(wanted, keys, MEASURES, split_by="product_id")
+    return days.withColumnRenamed("report_date", "date")
+
+
 def in_date_range(sales: DataFrame, first: dt.date | None, last: dt.date) -> DataFrame:
     """The rows reported from ``first`` through ``last``; none if there is no first day."""
     return sales.where(F.col("report_date").between(F.lit(first).cast("date"), last))
