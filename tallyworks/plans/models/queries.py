@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import splits
-from tallyworks.plans.models import definitions, jobs
-from tallyworks.plans.models.definitions import CHURN_FEATURES, HOUSE_FEATURES
+from tallyworks.plans.models import definitions, jobs, validation
+from tallyworks.plans.models.definitions import ATTRITION_FEATURES, CHURN_FEATURES, HOUSE_FEATURES
 from tallyworks.sinks.model_store import load_model, save_model
 from tallyworks.sources.tables import STAFF_TABLES, read_table, read_tables
 from tallyworks.workspace import checkpointed, new_folder
@@ -67,5 +67,14 @@ def attrition_model_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.coefficient_table(spark, model)
 
 
+def attrition_model_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the attrition model predicts unseen employees, in total and by department."""
+    departments = read_table(spark, tables, "general_data").select("employee_id", "department")
+    staff = _attrition_features(spark, tables).join(departments, "employee_id")
+    scored = validation.out_of_fold_risks(staff, "employee_id", ATTRITION_FEATURES, "has_left")
+    metrics = validation.risk_metrics(scored, "has_left", "department")
+    return metrics.withColumnsRenamed({"cases": "num_employees", "positives": "num_leavers"})
+
+
 def _attrition_features(spark: SparkSession, tables: str) -> DataFrame:
     return definitions.attrition_features(*read_tables(spark, tables, *STAFF_TABLES))

@@ -121,11 +121,40 @@ def test_churn_scoring_in_batch_and_as_a_stream(spark, filled_tables):
         assert_close(found.prediction, np.where(np.isnan(expected), np.nan, expected > 0.5))
 
 
-def test_attrition_model(spark, filled_tables):
-    staff = frame(filled_tables, "general_data")
+def staff_of(tables: str) -> pd.DataFrame:
+    staff = frame(tables, "general_data")
     for name, score in (("employee", "survey_score"), ("manager", "performance_rating")):
-        staff[score] = frame(filled_tables, f"{name}_survey_data")[score].groupby(level=0).mean()
-    staff["has_left"] = staff.attrition.map({"Yes": 1, "No": 0})
+        staff[score] = frame(tables, f"{name}_survey_data")[score].groupby(level=0).mean()
+    return staff.assign(has_left=staff.attrition.map({"Yes": 1, "No": 0}))
+
+
+def test_attrition_model_validation(spark, filled_tables):
+    staff = staff_of(filled_tables).dropna(subset=["has_left", *ATTRITION_FEATURES]).copy()
+    matrix = design(staff, ATTRITION_FEATURES)
+    for held in (staff.index % 5 == fold for fold in range(5)):
+        weights = solve_logistic(matrix[~held], staff.has_left[~held])
+        staff.loc[held, "risk"] = chance(matrix[held] @ weights)
+
+    def metrics(rows: pd.DataFrame) -> tuple:
+        risk, left = rows.risk.to_numpy(), rows.has_left.to_numpy() == 1
+        order = np.sign(risk[left, None] - risk[~left])
+        means = (risk.mean(), ((risk > 0.5) == left).mean(), ((risk - left) ** 2).mean())
+        auc = float(order.mean() + 1) / 2 if order.size else None
+        return len(rows), int(left.sum()), *map(float, means), auc
+
+    expected = [("total", None, *metrics(staff))]
+    for name, rows in staff.groupby("department", dropna=False):
+        expected.append(("department", None if pd.isna(name) else name, *metrics(rows)))
+    assert_rows(queries.attrition_model_validation(spark, filled_tables), expected)
+
+
+def test_validation_without_employees_has_only_its_total(spark, empty_tables):
+    found = queries.attrition_model_validation(spark, empty_tables)
+    assert_rows(found, [("total", None, 0, 0, *[None] * 4)])
+
+
+def test_attrition_model(spark, filled_tables):
+    staff = staff_of(filled_tables)
     training = staff.dropna(subset=["has_left", *ATTRITION_FEATURES])
     weights = solve_logistic(design(training, ATTRITION_FEATURES), training.has_left)
     found = result(queries.attrition_model, spark, filled_tables)
