@@ -47,9 +47,6 @@ class HadoopPath:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
-    def modified_millis(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
-
     def move_to(self, target: HadoopPath) -> bool:
         """Rename this path unless the target exists, and tell whether that happened."""
         return not target.exists() and self._system.rename(self._path, target._path)

@@ -17,7 +17,7 @@ from tallyworks.operators.checks import (
     with_copies,
 )
 from tallyworks.operators.joins import lookup
-from tallyworks.sources.files import spread
+from tallyworks.sources.files import file_label, payload, spread
 from tallyworks.sources.workbooks import WorkbookScan, decode_workbooks, scan_headed_sheets
 from tallyworks.workspace import checkpointed
 
@@ -77,7 +77,7 @@ def scan_profit_workbooks(files: DataFrame) -> WorkbookScan:
 
     ``files`` is a table of files, such as ``read_folder`` makes of a real folder.
     """
-    uploads = spread(files.select(F.col("file_name").alias("workbook"), "content"), files)
+    uploads = spread(files.select(file_label(files).alias("workbook"), payload(files)), files)
     return scan_headed_sheets(checkpointed(decode_workbooks(uploads)), SHEET_COLUMNS, ["workbook"])
 
 

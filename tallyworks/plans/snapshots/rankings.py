@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import time_text
 from tallyworks.functions.labels import first_label
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import lookup, measures_small
 from tallyworks.plans.snapshots.versions import (
     FILE,
     advancing_reports,
     latest_reports,
     list_reports,
 )
-from tallyworks.sources.files import spread
+from tallyworks.sources.files import decoding_tasks, payload, spread
 from tallyworks.sources.workbooks import WorkbookScan, decode_workbooks
 from tallyworks.workspace import checkpointed
 
@@ -20,7 +20,7 @@ RANKING_SHEET = "Shop Ranking"
 
 
 def read_rankings(reports: DataFrame, sheet: str = RANKING_SHEET) -> DataFrame:
-    """Replace each report's ``content`` by the ``rows`` of one sheet, or else by a ``failure``."""
+    """Replace each report's payload by the ``rows`` of one sheet, or else by a ``failure``."""
     failure = first_label(
         {"unreadable": F.col("error").isNotNull(), "no sheet": F.size("sheets") == 0}
     )
@@ -29,10 +29,17 @@ def read_rankings(reports: DataFrame, sheet: str = RANKING_SHEET) -> DataFrame:
 
 
 def open_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``read_rankings`` for files that were chosen by name, so that no other file is decoded."""
+    """``read_rankings`` for files that were chosen by name, so that no other file is decoded.
+
+    Bytes are shuffled at most once. Names that measure small filter the files at their scan;
+    otherwise one shuffle serves both the join and the decoding.
+    """
+    chosen, stock = checkpointed(chosen), files.select(*FILE, payload(files))
+    if measures_small(chosen):
+        return read_rankings(spread(stock.join(F.broadcast(chosen), list(FILE)), files))
     # The hint keeps the content from being sorted, or broadcast because it looks small compressed.
-    wanted = files.select(*FILE, "content").join(chosen.hint("shuffle_hash"), list(FILE))
-    return read_rankings(spread(wanted, files))
+    dealt = stock.repartition(decoding_tasks(files), *FILE)
+    return read_rankings(dealt.join(chosen.hint("shuffle_hash"), list(FILE)))
 
 
 def best_usable(files: DataFrame, contenders: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def scan_ranking_sheets(files: DataFrame, sheet: str = RANKING_SHEET) -> Workboo
 
     ``files`` is a table of files, such as ``read_folder`` makes of a real folder tree.
     """
-    reports = spread(list_reports(files).select(*FILE, "content"), files)
+    reports = spread(list_reports(files).select(*FILE, payload(files)), files)
     rankings = checkpointed(read_rankings(reports, sheet))
     return WorkbookScan(sheet_rows(rankings, *FILE), failures(rankings, *FILE))
 

@@ -7,6 +7,7 @@ from tallyworks.functions.dates import hour_start
 from tallyworks.functions.numbers import or_zero, parse_decimal
 from tallyworks.plans.snapshots.rankings import captures
 from tallyworks.plans.snapshots.versions import FILE, list_reports
+from tallyworks.sources.files import file_size
 
 # Where a shop's figures stand in its row of the ranking sheet, counting from 0.
 RANK_CELL = 0
@@ -31,7 +32,7 @@ def folder_audit(files: DataFrame) -> DataFrame:
         F.array_size("rows").alias("rows"),
     )
     return (
-        files.select(*FILE, F.length("content").cast("long").alias("num_bytes"))
+        files.select(*FILE, file_size(files).alias("num_bytes"))
         .join(stale, list(FILE), "left")
         .join(chosen, list(FILE), "left")
         .select(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallyworks.sources import xlsx
+from tallyworks.sources import storage, xlsx
+from tallyworks.sources.files import payload
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -32,7 +33,11 @@ class WorkbookScan:
 
 
 def decode_workbooks(files: DataFrame, only_sheet: str | None = None) -> DataFrame:
-    """Replace each file's ``content`` by its ``sheets`` of text cells, or else by an ``error``."""
+    """Replace each file's payload by its ``sheets`` of text cells, or else by an ``error``.
+
+    A real file is fetched by the task that decodes it, so its bytes never pass through a shuffle.
+    """
+    source = payload(files)
     schema = StructType.fromDDL(_WORKBOOK)
     arrow_type = to_arrow_type(schema)
 
@@ -46,12 +51,13 @@ def decode_workbooks(files: DataFrame, only_sheet: str | None = None) -> DataFra
             return pa.array([(f"{type(error).__name__}: {error}", None)], arrow_type)
 
     @F.arrow_udf(schema)
-    def decode(contents: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_one(content.as_py()) for content in contents])
+    def decode(payloads: pa.Array) -> pa.Array:
+        fetch = storage.Storage().read if source == "uri" else bytes
+        return pa.concat_arrays([decode_one(fetch(each.as_py() or b"")) for each in payloads])
 
     # Marked as nondeterministic so that filters on the result do not run it a second time.
-    decoded = files.withColumn("_workbook", decode.asNondeterministic()("content"))
-    return decoded.select("*", "_workbook.*").drop("_workbook", "content")
+    decoded = files.withColumn("_workbook", decode.asNondeterministic()(source))
+    return decoded.select("*", "_workbook.*").drop("_workbook", "content", "uri")
 
 
 def scan_headed_sheets(

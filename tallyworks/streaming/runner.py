@@ -1,8 +1,9 @@
 """What the streaming jobs have in common."""
 
 import datetime as dt
+import math
 import time
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyworks.errors import TallyworksError
 from tallyworks.filesystem import HadoopPath
 from tallyworks.session import unless_set
-from tallyworks.sources.files import file_stream_options
 from tallyworks.sources.tables import SCHEMAS
 
 # No key is ever forgotten, so state lives on disk rather than in the heap, and each batch uploads
@@ -22,6 +22,15 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Where, in its own folder, a job that watches real files notes them. It is input, not a result.
+ARRIVALS = "arrivals"
+
+
+def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options to stream a whole tree. By default Spark would skip files over a week behind."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+    return {"recursiveFileLookup": "true", "maxFileAge": "36500d", **limit}
+
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
@@ -43,7 +52,7 @@ class StreamJob:
         self.folder = folder
 
     def _launch(self, writer: DataStreamWriter, every: dt.timedelta | None) -> StreamingQuery:
-        contents = HadoopPath(self.spark, self.folder).names("*")
+        contents = set(HadoopPath(self.spark, self.folder).names("*")) - {ARRIVALS}
         if contents and "checkpoint" not in contents:
             raise TallyworksError(
                 f"{self.folder} has content but no checkpoint, so input would be lost or counted "
@@ -59,27 +68,22 @@ class StreamJob:
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
 
-def run_between(
-    launch: Callable[[dt.timedelta | None], StreamingQuery],
-    begin: dt.datetime | None,
-    end: dt.datetime | None,
-    every: dt.timedelta | None,
-) -> None:
-    """Run a job at an interval from ``begin`` (default: now) until ``end`` (default: never).
-
-    Stopping may cut a batch short, so the job then catches up once on all that arrived in time.
-    """
+def repeat_between(
+    begin: dt.datetime | None, end: dt.datetime | None, every: dt.timedelta | None
+) -> Iterator[None]:
+    """Yield at ``begin`` (default: now), then at the interval, if any, and once more at ``end``."""
     if begin is not None:
         time.sleep(max(_seconds_until(begin), 0))
-    if end is not None:
-        if _seconds_until(end) <= 0:
-            return
-        query = launch(every)
-        try:
-            query.awaitTermination(max(_seconds_until(end), 0.001))
-        finally:
-            query.stop()
-    launch(every if end is None else None).awaitTermination()
+    remaining = math.inf if end is None else _seconds_until(end)
+    if remaining > 0:
+        yield
+    while every is not None and remaining > 0:
+        if end is not None:
+            remaining = _seconds_until(end)
+        pause = max(min(every.total_seconds(), remaining), 0)
+        time.sleep(pause)
+        remaining -= pause
+        yield
 
 
 def _seconds_until(moment: dt.datetime) -> float:

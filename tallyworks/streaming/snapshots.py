@@ -1,8 +1,7 @@
 """Following the download folders as reports land."""
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +20,9 @@ from tallyworks.plans.snapshots.versions import (
     version,
 )
 from tallyworks.sinks.keyed_table import KeyedTable
-from tallyworks.sources.files import read_empty_files, watch_folder
-from tallyworks.streaming.runner import StreamJob, run_between
-from tallyworks.workspace import cached, checkpointed
+from tallyworks.streaming.folders import FolderWatch
+from tallyworks.streaming.runner import StreamJob
+from tallyworks.workspace import checkpointed
 
 _REPORT_SCHEMA = "folder string, file_name string, report_date date, copy_no bigint"
 _ROWS_SCHEMA = "rows array<struct<row_no: bigint, cells: array<string>>>"
@@ -35,17 +34,15 @@ class SnapshotStream(StreamJob):
     """Appends to ``log`` every report that is the newest of its folder when it lands.
 
     Files must arrive in the order in which they landed. An unreadable report is recorded as a
-    failure and still outdates older ones. A stream of real files has no rows for empty ones;
-    ``empty_files`` lists those, and each is then taken up with the first batch that follows it.
+    failure and still outdates older ones. If it lands again while it is still the newest, as a
+    download that was completed does, it gets another try.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, empty_files: Callable[[], DataFrame] | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.log = SnapshotLog(spark, folder)
-        self._newest = _table_per_folder(spark, f"{folder}/newest", _REPORT_SCHEMA)
-        self._empty_files = empty_files
+        schema = f"{_REPORT_SCHEMA}, failure string"
+        self._newest = _table_per_folder(spark, f"{folder}/newest", schema)
 
     def read(self) -> DataFrame:
         return self.log.rows.read()
@@ -54,24 +51,16 @@ class SnapshotStream(StreamJob):
         return self._launch(list_reports(files).writeStream.foreachBatch(self.apply), every)
 
     def apply(self, reports: DataFrame, batch_id: int) -> None:
-        seen = self._newest.read().select("folder", version().alias("seen"))
-        with cached(reports):
-            landed = self._with_empty_reports(reports)
-            chosen = (
-                lookup(advancing_reports(landed), seen, ["folder"])
-                .where(F.col("seen").isNull() | (version() > F.col("seen")))
-                .drop("seen")
-            )
-            rankings = checkpointed(open_chosen(landed, chosen))
+        failed = F.when(F.col("failure").isNotNull(), F.col("file_name")).alias("failed")
+        seen = self._newest.read().select("folder", version().alias("seen"), failed)
+        is_new = F.col("seen").isNull() | (version() > F.col("seen"))
+        contenders = lookup(reports.select(*FILE, *VERSION, "modified_at"), seen, ["folder"])
+        is_retry = F.col("file_name") == F.col("failed")
+        contenders = checkpointed(contenders.where(is_new | is_retry))
+        rankings = checkpointed(open_chosen(reports, advancing_reports(contenders)))
         # The newest versions move last, so a batch that stops before then chooses the same again.
         self.log.append(stamped(rankings), entry=f"batch-{batch_id}")
-        self._newest.upsert(latest_reports(rankings.select(*FILE, *VERSION)))
-
-    def _with_empty_reports(self, reports: DataFrame) -> DataFrame:
-        if self._empty_files is None:
-            return reports
-        by_now = F.col("modified_at") <= reports.agg(F.max("modified_at")).scalar()
-        return reports.unionByName(list_reports(self._empty_files().where(by_now)))
+        self._newest.upsert(latest_reports(rankings.select(*FILE, *VERSION, "failure")))
 
 
 class CurrentRankingStream(StreamJob):
@@ -89,13 +78,12 @@ class CurrentRankingStream(StreamJob):
 
     def apply(self, reports: DataFrame, batch_id: int) -> None:
         held = self._best.read().select("folder", preference().alias("held"))
-        with cached(reports):
-            contenders = (
-                lookup(reports.select(*FILE, *VERSION), held, ["folder"])
-                .where(F.col("held").isNull() | (preference() < F.col("held")))
-                .drop("held")
-            )
-            self._best.upsert(best_usable(reports, contenders).select(*FILE, *VERSION, "rows"))
+        contenders = checkpointed(
+            lookup(reports.select(*FILE, *VERSION), held, ["folder"])
+            .where(F.col("held").isNull() | (preference() < F.col("held")))
+            .drop("held")
+        )
+        self._best.upsert(best_usable(reports, contenders).select(*FILE, *VERSION, "rows"))
 
 
 def ingest_folders(
@@ -114,9 +102,8 @@ def ingest_folders(
     """
     if every is None and end is not None:
         every = DEFAULT_INTERVAL
-    job = SnapshotStream(spark, log_folder, partial(read_empty_files, spark, root, folders))
-    files = watch_folder(spark, root, folders, files_per_batch)
-    run_between(partial(job.start, files), start, end, every)
+    job = SnapshotStream(spark, log_folder)
+    FolderWatch(job, root, folders, files_per_batch).run(start, end, every)
     return job.log
 
 

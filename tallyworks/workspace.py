@@ -51,12 +51,3 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, so that all later steps see the same rows without redoing the work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within the block. What an executor loses is read again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -11,9 +11,11 @@ from tallyworks.errors import TallyworksError
 from tallyworks.operators.checks import check_unique_keys
 from tallyworks.operators.joins import broadcast_if_small, lookup
 from tallyworks.operators.timeseries import impute_by_hierarchy
+from tallyworks.plans.snapshots.rankings import open_chosen
 from tallyworks.plans.workforce.feedback import profiles
 from tallyworks.session import unless_set
 from tallyworks.sources.files import spread
+from tallyworks.sources.tables import read_table
 from tallyworks.workspace import checkpointed, shared_folder
 from tests.compare import plan_of
 
@@ -48,6 +50,30 @@ def test_an_employee_with_very_many_answers_is_split(spark, skewed):
     assert "skew=true" in plan_of(profiles(staff, skewed.toDF("employee_id", "score"), ratings))
 
 
+def test_an_employee_who_fills_both_surveys_is_shared_among_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    employee = F.when(F.col("id") < 4000, 0).otherwise(F.col("id")).alias("employee_id")
+    answers = spark.range(6000).select(employee, F.col("id").alias("score"))
+    ratings = answers.toDF("employee_id", "job_involvement").selectExpr("*", "1 performance_rating")
+    pairs = profiles(spark.range(6000).toDF("employee_id"), answers, ratings)
+    per_task = pairs.withColumn("task", F.spark_partition_id()).groupBy("task")
+    products = F.sum(F.col("score") * F.col("job_involvement"))
+    _, counts, sums = zip(*per_task.agg(F.count("*"), products).collect())
+    assert sum(counts) == 4000**2 + 2000 and max(counts) < sum(counts) / 4
+    assert sum(sums) == sum(range(4000)) ** 2 + sum(n * n for n in range(4000, 6000))
+
+
+@pytest.mark.parametrize(("threshold", "join"), [("1m", "Broadcast"), ("-1", "Shuffled")])
+def test_workbook_bytes_are_shuffled_once(spark, settings, awkward_tables, threshold, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    settings({"spark.sql.adaptive.enabled": "false"})
+    files = read_table(spark, awkward_tables, "workbook_files")
+    plan = plan_of(open_chosen(files, files.select("folder", "file_name").limit(3)))
+    assert len(re.findall(r"\) Exchange\nInput .*content#", plan)) == 1
+    is_chosen_first = plan.index("- Exchange") < plan.index(f"{join}HashJoin")
+    assert is_chosen_first == (join == "Broadcast")
+
+
 @pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (10_000, False)])
 def test_a_batch_is_broadcast_only_if_it_measures_small(spark, settings, width, is_broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": "99k", "spark.sql.adaptive.enabled": "false"})

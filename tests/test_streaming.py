@@ -16,10 +16,10 @@ from tallyworks.plans.claims.sql import CURRENT_CLAIMS
 from tallyworks.plans.sales.sql import ALL_DAILY_TOTALS
 from tallyworks.plans.snapshots.jobs import SnapshotLog, poll_folders
 from tallyworks.plans.snapshots.polling import PollWindow
-from tallyworks.sources.files import watch_folder
 from tallyworks.sources.tables import SCHEMAS, read_table
 from tallyworks.streaming import sql
 from tallyworks.streaming.claims import ClaimOrderMatchStream, ClaimStream
+from tallyworks.streaming.folders import FolderWatch
 from tallyworks.streaming.replay import History, replay
 from tallyworks.streaming.runner import STATE_PROVIDER, stream_table
 from tallyworks.streaming.sales import DailyProfitStream, DailySalesStream
@@ -181,21 +181,55 @@ def test_ingest_from_real_folders(spark, tmp_path):
 def test_watching_skips_unfinished_downloads_but_not_old_files(spark, tmp_path):
     root, seen = tmp_path / "downloads", []
 
-    def catch_up():
-        names = watch_folder(spark, str(root)).select("file_name")
-        writer = names.writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
-        query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state"))
-        query.awaitTermination()
+    class Names(SnapshotStream):
+        def start(self, files, every=None):
+            note = files.select("file_name").writeStream.foreachBatch
+            return self._launch(note(lambda batch, _: seen.extend(batch.collect())), every)
 
+    watch = FolderWatch(Names(spark, str(tmp_path / "job")), str(root))
     root.mkdir()
     for name in ("new.xlsx", "next.xlsx.download"):
         (root / name).write_bytes(b"bytes")
-    catch_up()
+    watch.run()
     land(root, copy=1, minute=1)
-    catch_up()
+    watch.run()
     assert_rows(seen, [("new.xlsx",), (report_name("2024.09.09 (1)"),)], ordered=True)
 
 
+def test_an_empty_last_report_is_recorded_and_logged_once_when_completed(spark, tmp_path):
+    folder = tmp_path / "downloads/_late"
+    arguments = (spark, str(folder.parent), str(tmp_path / "log"))
+    land(folder, copy=1, minute=1, content=b"")
+    log = ingest_folders(*arguments)
+    assert logged(log).isEmpty() and log.failures.read().count() == 1
+    for minute in (2, 3):
+        land(folder, copy=1, minute=minute)
+        assert_rows(logged(ingest_folders(*arguments)), [("_late", "12:02:00", "copy 1")])
+    assert log.failures.read().count() == 1
+
+
+@pytest.mark.parametrize("batch", [None, 1, 3])
+def test_copies_with_one_time_give_one_log_at_any_batch_size(spark, tmp_path, batch):
+    for copy in (3, 1, 4, 2):
+        land(tmp_path / "in", copy, minute=1)
+    log = ingest_folders(spark, str(tmp_path / "in"), str(tmp_path / "log"), files_per_batch=batch)
+    assert_rows(logged(log), [(".", "12:01:00", f"copy {copy}") for copy in (1, 2, 3, 4)])
+
+
+def test_one_late_sale_writes_only_its_own_series(spark, table, tmp_path):
+    def sale(product: int, day: int) -> tuple:
+        return (product, 1, dt.date(2025, 3, day), *[1.0] * 5, dt.datetime(2025, 4, 1))
+
+    job = DailyProfitStream(spark, str(tmp_path), table("stored_unit_profit", []))
+    month = [sale(product, day) for product in range(200) for day in range(1, 11)]
+    job.apply(table("sales_dashboard", month), 0)
+    before = set(tmp_path.rglob("*.parquet"))
+    job.apply(table("sales_dashboard", [sale(7, 2)]), 1)
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sorted(pq.read_metadata(path).num_rows for path in written) == [1, 10]
+    assert job.read().agg(F.count("*"), F.sum("quantity")).first() == (2000, 2001)
+
+
 def test_ingest_runs_only_between_its_start_and_end(spark, tmp_path):
     root, now = tmp_path / "downloads", dt.datetime.now()
     land(root, copy=1, minute=1)

@@ -103,6 +103,15 @@ def test_profit_workbooks_from_a_real_folder(spark, tmp_path):
     assert refused.pop("empty.xlsx").startswith("unreadable") and not refused
 
 
+def test_no_name_hides_a_workbook_and_equal_names_keep_apart(spark, tmp_path):
+    names = ["_march.xlsx", ".april.xlsx", "_late/b.xlsx", "eu/same.xlsx", "us/[1]/same.xlsx"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(workbook({"May": [PROFIT_HEADER, [name]]}))
+    scan = scan_profit_workbooks(read_folder(spark, str(tmp_path)))
+    assert_rows(scan.rows.select("workbook", "sku"), [(name, name) for name in names])
+
+
 def test_a_folder_may_be_empty_but_must_exist(spark, tmp_path):
     assert scan_ranking_sheets(read_folder(spark, str(tmp_path))).rows.isEmpty()
     with pytest.raises(SourceError, match="absent"):
@@ -125,7 +134,8 @@ def test_reports_from_a_real_folder_tree(spark, tmp_path):
 
     files = read_folder(spark, str(tmp_path))
     landed = dt.datetime(2024, 9, 9, 12)
-    assert_rows(files, [(f, report_name(v), landed, body) for (f, v), body in contents.items()])
+    expected = [(f, report_name(v), landed, len(body), body) for (f, v), body in contents.items()]
+    assert_rows(files.drop("uri"), expected)
     latest = latest_reports(list_reports(files)).select("folder", "copy_no")
     assert_rows(latest, [(".", 99), ("a b/100%+é", 10)])
     scan = scan_ranking_sheets(read_folder(spark, str(tmp_path), ["a*"]))
