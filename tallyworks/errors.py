@@ -1,12 +1,23 @@
 """Failures that the person running a job can act on."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
 
 class TallyworksError(Exception):
     """Base class of the errors that this library raises itself."""
 
 
 class DataCheckError(TallyworksError):
-    """A strict run found rejected input and stopped before writing."""
+    """A strict run found rejected input and stopped before writing.
+
+    The message counts the offenders and shows the first few. ``findings`` holds them all, by kind.
+    """
+
+    def __init__(self, message: str, findings: Mapping[str, DataFrame]):
+        super().__init__(message)
+        self.findings = dict(findings)
 
 
 class SourceError(TallyworksError):

@@ -44,17 +44,18 @@ def check_references(rows: DataFrame, known: DataFrame, keys: Sequence[str]) ->
 
 
 def stop_on(findings: Mapping[str, DataFrame]) -> None:
-    """Raise one ``DataCheckError`` that counts and lists all non-empty findings."""
-    lines = []
+    """Raise one ``DataCheckError`` that carries all non-empty findings in full."""
+    lines, found = [], {}
     for title, rows in findings.items():
         examples = rows.orderBy(*rows.columns).take(EXAMPLES_IN_MESSAGE)
         if not examples:
             continue
+        found[title] = rows
         total = rows.count() if len(examples) == EXAMPLES_IN_MESSAGE else len(examples)
         lines.append(f"{title} ({total}):")
         for row in examples:
             lines.append("  " + ", ".join(f"{name}={row[name]!r}" for name in rows.columns))
         if total > len(examples):
             lines.append(f"  and {total - len(examples)} more")
-    if lines:
-        raise DataCheckError("\n".join(lines))
+    if found:
+        raise DataCheckError("\n".join(lines), found)

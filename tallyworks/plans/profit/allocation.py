@@ -77,6 +77,7 @@ def daily_profit(
 def _fault() -> Column:
     return first_label(
         {
+            "no date": F.col("date").isNull(),
             "no product": F.col("product_id").isNull(),
             "no country": F.col("country_id").isNull(),
             "no quantity": F.col("quantity").isNull(),

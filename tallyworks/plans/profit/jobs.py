@@ -1,8 +1,8 @@
 """The profit jobs. Each checks its input, reports what it sets aside and ends in one upsert.
 
-With ``strict``, any reject raises ``DataCheckError`` before anything is written. Otherwise rejects
-go to a new subfolder of ``rejects_folder``, or of the shared folder if that is not given. A job
-that stops midway leaves its target as it was, and running one again changes nothing.
+All rejects go to a new subfolder of ``rejects_folder``, or of the shared folder if that is not
+given. With ``strict``, any reject then raises ``DataCheckError`` before the target is touched. A
+job that stops midway leaves its target as it was, and running one again changes nothing.
 """
 
 import datetime as dt
@@ -18,9 +18,11 @@ from tallyworks.operators.timeseries import earliest_month
 from tallyworks.plans.profit.allocation import DAILY_PROFIT_SCHEMA, daily_profit, rejected_days
 from tallyworks.plans.profit.rates import build_rates, latest_rates
 from tallyworks.plans.profit.sheets import CheckedSheet, check_sheet, scan_profit_workbooks
-from tallyworks.plans.sales.totals import daily_totals, in_date_range
+from tallyworks.plans.sales.totals import DatabaseSales, Sales, totals_between
+from tallyworks.sinks.database_table import DatabaseTable
 from tallyworks.sinks.keyed_table import KeyedTable, UpsertTarget
 from tallyworks.sinks.rejects import RejectReport, report_rejects
+from tallyworks.sources.database import Database
 from tallyworks.sources.files import read_folder
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.workspace import checkpointed
@@ -39,9 +41,10 @@ class SheetRates:
 
 @dataclass(frozen=True)
 class JobRun:
-    """The rows that a job upserted, and its reports of rejected input by kind."""
+    """The rows that a job upserted, the rates behind them, and its reports of rejects by kind."""
 
     batch: DataFrame
+    rates: DataFrame
     rejects: dict[str, RejectReport]
 
 
@@ -68,32 +71,30 @@ def rates_from_sheet(sheet: DataFrame, products: DataFrame, as_of: dt.date) -> S
 def backfill(
     sheet: DataFrame,
     products: DataFrame,
-    sales: DataFrame,
+    sales: Sales,
     target: UpsertTarget,
     as_of: dt.date | None = None,
     *,
     strict: bool = False,
     rejects_folder: str | None = None,
-    refused_files: DataFrame | None = None,
+    set_aside: Mapping[str, DataFrame] | None = None,
 ) -> JobRun:
     """Rebuild daily profit from the sheet's first month through ``as_of`` (default: today, UTC).
 
-    ``refused_files`` lists workbooks that are missing from ``sheet``, to be treated as rejects.
+    ``set_aside`` lists, by kind, input that is missing from ``sheet``, to be treated as rejects.
     """
     as_of = as_of or utc_today()
     built = rates_from_sheet(sheet, products, as_of)
-    days = checkpointed(daily_totals(in_date_range(sales, built.first_month, as_of)))
-    others = {"sales_days": rejected_days(days)}
-    if refused_files is not None:
-        others["workbooks"] = refused_files
+    days = checkpointed(totals_between(sales, built.first_month, as_of))
+    others = {"sales_days": rejected_days(days), **(set_aside or {})}
     rejects = _screen(built.sheet, others, strict, rejects_folder)
-    return _upsert(target, daily_profit(days, built.rates), rejects)
+    return _upsert(target, daily_profit(days, built.rates), built.rates, rejects)
 
 
 def backfill_from_workbooks(
     workbooks: str | DataFrame,
     products: DataFrame,
-    sales: DataFrame,
+    sales: Sales,
     target: UpsertTarget,
     as_of: dt.date | None = None,
     *,
@@ -102,7 +103,7 @@ def backfill_from_workbooks(
 ) -> JobRun:
     """Run ``backfill`` on all sheets of a folder of xlsx files, or of a table of such files."""
     if not isinstance(workbooks, DataFrame):
-        workbooks = read_folder(sales.sparkSession, workbooks)
+        workbooks = read_folder(products.sparkSession, workbooks)
     scan = scan_profit_workbooks(workbooks)
     return backfill(
         scan.rows,
@@ -112,13 +113,13 @@ def backfill_from_workbooks(
         as_of,
         strict=strict,
         rejects_folder=rejects_folder,
-        refused_files=scan.refused,
+        set_aside={"workbooks": scan.refused},
     )
 
 
 def refresh(
     stored_rates: DataFrame,
-    sales: DataFrame,
+    sales: Sales,
     target: UpsertTarget,
     as_of: dt.date | None = None,
     *,
@@ -129,9 +130,32 @@ def refresh(
     as_of = as_of or utc_today()
     first = as_of.replace(day=1)
     rates = latest_rates(stored_rates.where(F.col("date").between(first, as_of)))
-    days = checkpointed(daily_totals(in_date_range(sales, first, as_of)))
+    days = checkpointed(totals_between(sales, first, as_of))
     rejects = _screen(None, {"sales_days": rejected_days(days)}, strict, rejects_folder)
-    return _upsert(target, daily_profit(days, rates), rejects)
+    return _upsert(target, daily_profit(days, rates), rates, rejects)
+
+
+def refresh_in_database(
+    database: Database,
+    rates_table: str,
+    sales_table: str,
+    profit_table: str,
+    as_of: dt.date | None = None,
+    *,
+    strict: bool = False,
+    rejects_folder: str | None = None,
+) -> JobRun:
+    """Run ``refresh`` between three tables of a database. Only this month's rows leave it."""
+    as_of = as_of or utc_today()
+    this_month = database.between(rates_table, "date", as_of.replace(day=1), as_of)
+    return refresh(
+        database.scan(this_month, SCHEMAS["stored_unit_profit"], split_by="product_id"),
+        DatabaseSales(database, sales_table),
+        DatabaseTable(database, profit_table, DAILY_PROFIT_SCHEMA, ["id"]),
+        as_of,
+        strict=strict,
+        rejects_folder=rejects_folder,
+    )
 
 
 def store_rates(
@@ -146,20 +170,23 @@ def store_rates(
     """Build rates from the sheet and upsert them into the table that ``refresh`` reads."""
     built = rates_from_sheet(sheet, products, as_of or utc_today())
     rejects = _screen(built.sheet, {}, strict, rejects_folder)
-    return _upsert(target, built.rates.drop("source"), rejects)
+    return _upsert(target, built.rates.drop("source"), built.rates, rejects)
 
 
 def _screen(
     sheet: CheckedSheet | None, others: Mapping[str, DataFrame], strict: bool, folder: str | None
 ) -> dict[str, RejectReport]:
-    """Stop on the rejects of a sheet and any others, or else report them."""
-    if strict:
+    """Report the rejects of a sheet and any others, and stop on them if ``strict``."""
+    rejects = {**({"sheet_rows": sheet.rejected()} if sheet else {}), **others}
+    reports = report_rejects(rejects, folder)
+    if strict and any(report.count for report in reports.values()):
         titled = {f"Rejected {kind.replace('_', ' ')}": rows for kind, rows in others.items()}
         stop_on({**(sheet.findings() if sheet else {}), **titled})
-        return {}
-    return report_rejects({**({"sheet_rows": sheet.rejected()} if sheet else {}), **others}, folder)
+    return reports
 
 
-def _upsert(target: UpsertTarget, batch: DataFrame, rejects: dict[str, RejectReport]) -> JobRun:
+def _upsert(
+    target: UpsertTarget, batch: DataFrame, rates: DataFrame, rejects: dict[str, RejectReport]
+) -> JobRun:
     target.upsert(batch)
-    return JobRun(batch, rejects)
+    return JobRun(batch, rates, rejects)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import midnight
 from tallyworks.operators.merge import with_upsert_action
-from tallyworks.plans.profit import allocation, jobs, rates, reports, sheets
+from tallyworks.plans.profit import allocation, jobs, rates, reports, revisions, sheets
 from tallyworks.plans.sales.totals import daily_totals, in_date_range
 from tallyworks.sinks.keyed_table import KeyedTable
 from tallyworks.sinks.rejects import report_rejects
@@ -61,6 +61,18 @@ def backfill_then_refresh(
     return with_upsert_action(target.read(), before, run.batch, target.keys)
 
 
+def apply_profit_revisions(
+    spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE
+) -> DataFrame:
+    """Each day's stored profit before and after the uploaded workbooks have revised the sheets."""
+    sheet, *others = read_tables(spark, tables, "profit_sheet", "products", "sales_dashboard")
+    target = _new_profit_table(spark)
+    rates_before = jobs.backfill(sheet, *others, target, as_of).rates
+    before = target.read()
+    run = revisions.apply_revisions(sheet, _uploads(spark, tables), *others, target, as_of)
+    return revisions.before_and_after(before, rates_before, target.read(), run)
+
+
 def unit_profit_build(
     spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE
 ) -> DataFrame:
@@ -114,7 +126,8 @@ def rejected_sales_days(
     spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE
 ) -> DataFrame:
     """The daily sales totals that the profit jobs cannot store, each with the reason."""
-    sales = read_table(spark, tables, "sales_dashboard").where(F.col("report_date") <= as_of)
+    day = F.col("report_date")
+    sales = read_table(spark, tables, "sales_dashboard").where(day.isNull() | (day <= as_of))
     return allocation.rejected_days(daily_totals(sales))
 
 

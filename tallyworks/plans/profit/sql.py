@@ -1,6 +1,11 @@
 """The profit results in DuckDB's SQL: an independent statement that the tests compare with."""
 
-from tallyworks.plans.sales.sql import ALL_DAILY_TOTALS, ATTRIBUTABLE_SALES, MONTHLY_QUANTITY
+from tallyworks.plans.sales.sql import (
+    ALL_DAILY_TOTALS,
+    ATTRIBUTABLE_SALES,
+    FINITE_SALES,
+    MONTHLY_QUANTITY,
+)
 
 SHEET_ROWS = """
 SELECT workbook, sheet, row_no, sku, month, year, country_id,
@@ -246,10 +251,15 @@ UNION ALL SELECT *, 'inserted' FROM refreshed ANTI JOIN backfilled USING (id)
 """
 
 REJECTED_SALES_DAYS = f"""
-SELECT * EXCLUDE (num_rows, last_loaded_at),
-       CASE WHEN product_id IS NULL THEN 'no product' WHEN country_id IS NULL THEN 'no country'
-            WHEN quantity IS NULL THEN 'no quantity' END AS reason
-FROM ({ALL_DAILY_TOTALS}) WHERE reason IS NOT NULL AND date <= DATE '2025-05-20'
+WITH days AS (
+    SELECT product_id, country_id, report_date AS date,
+           sum(COLUMNS('^(quantity|revenue|profit)'))
+    FROM ({FINITE_SALES}) WHERE coalesce(report_date <= DATE '2025-05-20', true) GROUP BY ALL
+)
+SELECT *, CASE WHEN date IS NULL THEN 'no date' WHEN product_id IS NULL THEN 'no product'
+               WHEN country_id IS NULL THEN 'no country' WHEN quantity IS NULL THEN 'no quantity'
+          END AS reason
+FROM days WHERE reason IS NOT NULL
 """
 
 PROFIT_BY_FILL_SOURCE = f"""

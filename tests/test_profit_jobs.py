@@ -6,10 +6,11 @@ import math
 import pytest
 
 from tallyworks.errors import DataCheckError
-from tallyworks.plans.profit import jobs, sheets
+from tallyworks.plans.profit import jobs, queries, revisions, sheets
 from tallyworks.plans.profit.allocation import damp_outliers
-from tests.compare import assert_rows
-from tests.made_up import PROFIT_HEADER, workbook
+from tallyworks.plans.profit.sql import SALES_PROFIT_BACKFILL
+from tests.compare import assert_matches_sql, assert_rows
+from tests.made_up import PROFIT_HEADER, workbook, write_tables
 
 MARCH, APRIL, AS_OF = dt.date(2025, 3, 9), dt.date(2025, 4, 2), dt.date(2025, 4, 20)
 GOOD_ROW = ("A", 10.0, 500.0, 100.0, 3, 2025, 2)
@@ -127,6 +128,52 @@ def test_each_sheet_check_can_be_strict(sheet, products):
     assert sheets.duplicate_keys(sheet(GOOD_ROW), strict=True).isEmpty()
     with pytest.raises(DataCheckError, match="sku='A', month=1, year=2025, country_id=2, copies=2"):
         sheets.duplicate_keys(sheet(*BAD_ROWS), strict=True)
-    strangers = sheet(*((f"X{n:02}", *GOOD_ROW[1:]) for n in range(60)))
-    with pytest.raises(DataCheckError, match=r"(?s)Unknown SKUs \(60\).*X49.*and 10 more"):
+    strangers = sheet(*((f"X{n:03}", *GOOD_ROW[1:]) for n in range(200)))
+    with pytest.raises(DataCheckError, match=r"Unknown SKUs \(200\)") as failure:
         sheets.unknown_skus(strangers, products, strict=True)
+    assert_rows(failure.value.findings["Unknown SKUs"].select("sku"), strangers.select("sku"))
+
+
+def test_a_strict_job_reports_every_offender(spark, sheet, products, sales, target, tmp_path):
+    strangers = sheet(*((f"X{n:03}", *GOOD_ROW[1:]) for n in range(200)))
+    options = {"strict": True, "rejects_folder": str(tmp_path)}
+    with pytest.raises(DataCheckError) as failure:
+        jobs.backfill(strangers, products, sales(), target, AS_OF, **options)
+    assert failure.value.findings["Unknown SKUs"].count() == 200
+    assert spark.read.parquet(f"{tmp_path}/rejects-*/sheet_rows").count() == 200
+    assert not target.path.exists()
+
+
+def test_undated_sales_are_listed_as_rejected(spark, tmp_path):
+    rows = [sale(None, 2.0), sale(None, 3.0), sale(MARCH, None), sale(APRIL, 1.0)]
+    rejected = queries.rejected_sales_days(spark, write_tables(tmp_path, {"sales_dashboard": rows}))
+    expected = [(None, 5.0, "no date"), (MARCH, None, "no quantity")]
+    assert_rows(rejected.select("date", "quantity", "reason"), expected)
+
+
+def test_uploads_revise_their_own_and_imputed_months(sheet, products, sales, target, tmp_path):
+    uploads, sold = tmp_path / "uploads", sales()
+    uploads.mkdir()
+    rows = [["A", 10, 500, 200, 3, 2025, 2], ["A", 1, 1, 7, 2, 2025, 2], *map(list, BAD_ROWS)]
+    (uploads / "new.xlsx").write_bytes(workbook({"Spring": [PROFIT_HEADER, *rows]}))
+    (uploads / "empty.xlsx").touch()
+    rates = jobs.backfill(sheet(GOOD_ROW), products, sold, target, AS_OF).rates
+    before, inputs = target.read(), (sheet(GOOD_ROW), str(uploads), products, sold, target, AS_OF)
+    for _ in range(2):
+        run = revisions.apply_revisions(*inputs)
+        compared = revisions.before_and_after(before, rates, target.read(), run)
+        assert_rows(
+            compared.drop("product_id", "country_id", "date"),
+            [
+                ("7_2_20250228", None, 7.0, "no series", "sheet", True),
+                ("7_2_20250309", 29.0, 58.0, "sheet", "sheet", True),
+                ("7_2_20250402", -15.0, -1.5 * (7 + 20) / 2, "median", "median", False),
+            ],
+        )
+    assert (run.rejects["workbooks"].count, run.rejects["uploaded_rows"].count) == (1, 5)
+
+
+def test_revisions_keep_every_stored_day(spark, tables):
+    revised = queries.apply_profit_revisions(spark, tables).where("profit_before IS NOT NULL")
+    statement = f"SELECT id, profit AS profit_before FROM ({SALES_PROFIT_BACKFILL})"
+    assert_matches_sql(revised.select("id", "profit_before"), statement, tables)
