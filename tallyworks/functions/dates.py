@@ -1,6 +1,8 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
 import datetime as dt
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,14 +49,28 @@ def month_from_parts(year: ColumnOrName, month: ColumnOrName) -> Column:
     )
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """The real date that the whole text spells in one of the typed forms, else null."""
+def parse_date(text: ColumnOrName, further_forms: Sequence[str] = ()) -> Column:
+    """The real date that the whole text spells in one of the typed forms, else null.
+
+    ``further_forms``, such as ``y/m/d`` or ``d.m.y``, are tried in turn after the usual ones.
+    """
     text = as_column(text)
-    return (
-        F.when(text.rlike(YEAR_FIRST), text)
-        .when(text.rlike(MONTH_FIRST), F.regexp_replace(text, MONTH_FIRST, "$3-$1-$2"))
-        .try_cast("date")
+    usual = F.when(text.rlike(YEAR_FIRST), text).when(
+        text.rlike(MONTH_FIRST), F.regexp_replace(text, MONTH_FIRST, "$3-$1-$2")
+    )
+    further = (
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${y}-${m}-${d}"))
+        for pattern in map(date_pattern, further_forms)
     )
+    return F.coalesce(*(spelled.try_cast("date") for spelled in (usual, *further)))
+
+
+def date_pattern(form: str) -> str:
+    """The regular expression for a form that has each of y, m and d once, amid punctuation."""
+    if sorted(filter(str.isalnum, form)) != ["d", "m", "y"]:
+        raise ValueError(f"A date form has y, m and d once each, and no other letter: {form!r}")
+    fields = {"y": f"(?<y>{_YEAR})", "m": "(?<m>[0-9]{1,2})", "d": "(?<d>[0-9]{1,2})"}
+    return r"\A" + "".join(fields.get(mark) or re.escape(mark) for mark in form) + r"\z"
 
 
 def hour_start(time: ColumnOrName) -> Column:

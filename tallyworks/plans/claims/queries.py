@@ -1,14 +1,19 @@
 """Claims queries over a folder of tables."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.claims import matching, reports
-from tallyworks.plans.claims.cleaning import clean_claims
-from tallyworks.plans.claims.jobs import claims_table
+from tallyworks.plans.claims.cleaning import SUB_CLAIM_TYPES, ClaimRules, clean_claims
+from tallyworks.plans.claims.jobs import claims_table, load_claims, reclassify_claims
 from tallyworks.sources.tables import read_table, read_tables
 from tallyworks.workspace import checkpointed, new_folder
 
+# The sub claim types and date forms that the stored claims are migrated to.
+ALL_SUB_CLAIM_TYPES = SUB_CLAIM_TYPES | {"Late Handover": 3, "Fee Dispute": 4, "Wrong Weight": 5}
+FURTHER_DATE_FORMS = ("y/m/d", "d/m/y")
+
 
 def claims_clean(spark: SparkSession, tables: str) -> DataFrame:
     """Every row of the claim sheet with typed dates, amounts and sub type."""
@@ -33,6 +38,16 @@ def claims_correction_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return stored.join(counts, "id").select(*stored.columns, "corrections")
 
 
+def claims_reclassify(spark: SparkSession, tables: str) -> DataFrame:
+    """What a fuller table of sub types and further date forms do to each stored claim."""
+    sheet, orders = _sheet_and_orders(spark, tables)
+    target = claims_table(spark, new_folder(spark, "claims"))
+    load_claims(sheet, orders, target)
+    names, ids = zip(*ALL_SUB_CLAIM_TYPES.items())
+    sub_types = spark.createDataFrame(pa.table({"name": names, "id": ids}))
+    return reclassify_claims(sheet, orders, target, ClaimRules(sub_types, FURTHER_DATE_FORMS))
+
+
 def claim_rate_by_channel(spark: SparkSession, tables: str) -> DataFrame:
     """The share of orders that lead to a claim, per sales channel and purchase month."""
     sheet, orders = _sheet_and_orders(spark, tables)

@@ -49,6 +49,35 @@ SELECT * EXCLUDE (row_no) FROM ({FIRST_VERSIONS})
 QUALIFY row_no = max(row_no) OVER (PARTITION BY id)
 """
 
+CLAIMS_RECLASSIFY = rf"""
+WITH typed AS (
+    SELECT row_no,
+           regexp_extract(claim_date, '^ *(\d\d\d\d)/(\d\d?)/(\d\d?) *$', ['y', 'm', 'd']) AS a,
+           regexp_extract(claim_date, '^ *(\d\d?)/(\d\d?)/(\d\d\d\d) *$', ['d', 'm', 'y']) AS b,
+           CAST(coalesce(list_position(['Damaged Item', 'Missing Item', 'Late Handover',
+                                        'Fee Dispute', 'Wrong Weight'], sub_claim_type), 0)
+                AS BIGINT) AS type_id
+    FROM claim_sheet
+), dated AS (
+    SELECT *, TRY(make_date(nullif(TRY_CAST(a.y || b.y AS INT), 0), TRY_CAST(a.m || b.m AS INT),
+                            TRY_CAST(a.d || b.d AS INT))) AS day
+    FROM typed
+), entries AS (
+    SELECT claims.* REPLACE (coalesce(claim_date, CAST(day AS VARCHAR)) AS claim_date,
+                             type_id AS sub_claim_type_id, order_id || '_' || type_id AS id)
+    FROM ({MATCHED_CLAIMS}) claims JOIN dated USING (row_no)
+), versions AS (
+    SELECT * EXCLUDE (row_no), min(row_no) AS first_row FROM entries GROUP BY ALL
+), migrated AS (
+    SELECT * EXCLUDE (first_row) FROM versions
+    QUALIFY first_row = max(first_row) OVER (PARTITION BY id)
+), loaded AS ({CURRENT_CLAIMS})
+SELECT *, 'unchanged' AS action FROM (FROM migrated INTERSECT FROM loaded)
+UNION ALL SELECT *, 'updated' FROM (FROM migrated EXCEPT FROM loaded) SEMI JOIN loaded USING (id)
+UNION ALL SELECT *, 'inserted' FROM migrated ANTI JOIN loaded USING (id)
+UNION ALL SELECT *, 'deleted' FROM loaded ANTI JOIN migrated USING (id)
+"""
+
 CLAIMS_CORRECTION_UPSERT = f"""
 SELECT order_id, claim_date, case_amount, cashflow_type,
        last_value(claim_amount) OVER entries AS claim_amount,

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.joins import broadcast_if_small, lookup
-from tallyworks.operators.merge import upsert_rows
 from tallyworks.operators.ordering import first_per_group
-from tallyworks.plans.claims.cleaning import clean_claims
+from tallyworks.plans.claims.cleaning import USUAL_RULES, ClaimRules, clean_claims
 from tallyworks.plans.claims.jobs import claims_table
 from tallyworks.plans.claims.matching import (
     CLAIM_KEY,
@@ -34,24 +33,29 @@ class ClaimStream(StreamJob):
     Spark's state holds the row on which each version of a claim first appeared, and the table the
     row of each stored version. A version that is pasted again comes out with its old row number,
     and so cannot displace a newer one. For the same reason a replayed batch changes nothing.
+    An order's purchase date must not change, as it fixes the month in which its claims are stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, orders: DataFrame, rules: ClaimRules = USUAL_RULES
+    ):
         super().__init__(spark, folder)
         self._claims = claims_table(spark, f"{folder}/claims")
-        self._orders = orders
+        self._orders, self._rules = orders, rules
 
     def read(self) -> DataFrame:
         return self._claims.read().drop("row_no")
 
     def start(self, sheet: DataFrame, every: dt.timedelta | None = None) -> StreamingQuery:
-        versions = distinct_versions(clean_claims(sheet).where(F.col("order_id").isNotNull()))
+        cleaned = clean_claims(sheet, self._rules)
+        versions = distinct_versions(cleaned.where(F.col("order_id").isNotNull()))
         writer = versions.writeStream.outputMode("update")
         return self._launch(writer.foreachBatch(self.apply), every)
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
         newest = checkpointed(first_per_group(versions, CLAIM_KEY, [F.desc("row_no")]))
-        self._claims.merge(attach_orders(broadcast_if_small(newest), self._orders), _keep_newer)
+        matched = checkpointed(attach_orders(broadcast_if_small(newest), self._orders))
+        self._claims.amend(matched, _newer_than_stored)
 
 
 class ClaimOrderMatchStream(StreamJob):
@@ -79,8 +83,7 @@ class ClaimOrderMatchStream(StreamJob):
         return self._launch(writer, every)
 
 
-def _keep_newer(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _newer_than_stored(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     current = stored.select("id", F.col("row_no").alias("stored_row_no"))
     is_newer = F.col("stored_row_no").isNull() | (F.col("row_no") > F.col("stored_row_no"))
-    newer = lookup(arrived, current, ["id"]).where(is_newer).drop("stored_row_no")
-    return upsert_rows(stored, newer, ["id"])
+    return lookup(arrived, current, ["id"]).where(is_newer).drop("stored_row_no")
