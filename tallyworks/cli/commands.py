@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tallyworks.catalog import QUERIES
 from tallyworks.errors import TallyworksError
 from tallyworks.plans.claims import jobs as claims
+from tallyworks.plans.claims.cleaning import ClaimRules
 from tallyworks.plans.models import definitions
 from tallyworks.plans.models import jobs as models
 from tallyworks.plans.profit import jobs as profit
+from tallyworks.plans.profit.revisions import apply_revisions
 from tallyworks.plans.profit.sheets import scan_profit_workbooks
+from tallyworks.plans.sales.totals import DatabaseSales, Sales
 from tallyworks.plans.snapshots.jobs import SnapshotLog, poll_folders
 from tallyworks.plans.snapshots.polling import PollWindow
 from tallyworks.plans.snapshots.rankings import scan_ranking_sheets
@@ -25,9 +28,11 @@ from tallyworks.sinks.keyed_table import KeyedTable, UpsertTarget, read_keyed_ta
 from tallyworks.sinks.model_store import load_model, save_model
 from tallyworks.sinks.rejects import report_rejects
 from tallyworks.sources.database import Database
-from tallyworks.sources.files import read_folder, watch_folder
+from tallyworks.sources.files import list_folder
+from tallyworks.sources.sheet_export import scan_sheet_export
 from tallyworks.sources.tables import SCHEMAS, STAFF_TABLES, read_table, read_tables
 from tallyworks.streaming.claims import ClaimOrderMatchStream, ClaimStream
+from tallyworks.streaming.folders import FolderWatch
 from tallyworks.streaming.runner import stream_table
 from tallyworks.streaming.sales import DailyProfitStream, DailySalesStream
 from tallyworks.streaming.scoring import ChurnScoreStream
@@ -36,7 +41,6 @@ from tallyworks.streaming.snapshots import CurrentRankingStream, ingest_folders
 
 # The column by which the read of each input table is divided among database connections.
 SPLIT_COLUMNS = {
-    "sales_dashboard": "report_date",
     "stored_unit_profit": "product_id",
     "profit_sheet": "row_no",
     "products": "id",
@@ -64,30 +68,49 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
         job, sheets = profit.backfill_from_workbooks, args.workbooks
     else:
         job, sheets = profit.backfill, _input(spark, args, "profit_sheet")
-    products, sales = (_input(spark, args, name) for name in ("products", "sales_dashboard"))
-    _run(job, args, sheets, products, sales, _target(spark, args, profit.daily_profit_table))
+    target = _target(spark, args, profit.daily_profit_table)
+    _run(job, args, sheets, _catalogue(spark, args), _sales(spark, args), target)
+
+
+def revise(spark: SparkSession, args: Namespace) -> None:
+    """Let uploaded workbooks revise the profit sheets, and restate daily profit."""
+    sheets = (_input(spark, args, "profit_sheet"), args.workbooks)
+    target = _target(spark, args, profit.daily_profit_table)
+    _run(apply_revisions, args, *sheets, _catalogue(spark, args), _sales(spark, args), target)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Recompute this month's daily profit from the stored rates."""
+    if args.database and not args.rates:
+        tables = ("stored_unit_profit", "sales_dashboard", args.target)
+        _run(profit.refresh_in_database, args, _database(spark, args), *tables)
+        return
     if args.rates:
         rates = profit.rate_table(spark, args.rates).read()
     else:
         rates = _input(spark, args, "stored_unit_profit")
-    sales = _input(spark, args, "sales_dashboard")
+    sales = _sales(spark, args)
     _run(profit.refresh, args, rates, sales, _target(spark, args, profit.daily_profit_table))
 
 
 def store_rates(spark: SparkSession, args: Namespace) -> None:
     """Build monthly rates from the profit sheets and merge them into the rate table."""
-    sheet, products = (_input(spark, args, name) for name in ("profit_sheet", "products"))
+    sheet, products = _input(spark, args, "profit_sheet"), _catalogue(spark, args)
     _run(profit.store_rates, args, sheet, products, _target(spark, args, profit.rate_table))
 
 
 def load_claims(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV export of the claim sheet into the claims table."""
-    orders = _input(spark, args, "market_orders")
-    claims.load_claims(args.export, orders, _target(spark, args, claims.claims_table))
+    orders, target = _input(spark, args, "market_orders"), _target(spark, args, claims.claims_table)
+    claims.load_claims(args.export, orders, target, _claim_rules(spark, args))
+
+
+def reclassify_claims(spark: SparkSession, args: Namespace) -> None:
+    """Migrate the claims table to other sub types and date forms, removing outdated ids."""
+    orders = read_table(spark, args.tables, "market_orders", verify=True)
+    target = claims.claims_table(spark, args.target)
+    changes = claims.reclassify_claims(args.export, orders, target, _claim_rules(spark, args))
+    print(json.dumps(dict(changes.groupBy("action").count().collect())))
 
 
 def ingest_snapshots(spark: SparkSession, args: Namespace) -> None:
@@ -105,12 +128,12 @@ def poll_snapshots(spark: SparkSession, args: Namespace) -> None:
 
 def scan(spark: SparkSession, args: Namespace) -> None:
     """List or read the xlsx files in a folder tree, and report those that are refused."""
-    files = read_folder(spark, args.root)
+    files = list_folder(spark, args.root)
     match args.what:
         case "reports":
-            rows = list_reports(files).drop("content")
+            rows = list_reports(files)
         case "latest":
-            rows = latest_reports(list_reports(files).drop("content"))
+            rows = latest_reports(list_reports(files))
         case "audit":
             rows = folder_audit(files)
         case _:
@@ -139,7 +162,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         case "duplicate-keys":
             job, inputs = DuplicateKeyStream(spark, args.folder), [landing("profit_sheet")]
         case "claims":
-            job = ClaimStream(spark, args.folder, static("market_orders"))
+            rules = _claim_rules(spark, args)
+            job = ClaimStream(spark, args.folder, static("market_orders"), rules)
             inputs = [landing("claim_sheet")]
         case "claim-matches":
             job = ClaimOrderMatchStream(spark, args.folder)
@@ -149,7 +173,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             inputs = [landing("subscribers")]
         case _:
             job = CurrentRankingStream(spark, args.folder)
-            inputs = [watch_folder(spark, args.landing, files_per_batch=args.batch_files)]
+            FolderWatch(job, args.landing, files_per_batch=args.batch_files).run(every=args.every)
+            return
     job.start(*inputs, every=args.every).awaitTermination()
 
 
@@ -218,6 +243,29 @@ def _input(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     return read_table(spark, args.tables, name, verify=True)
 
 
+def _sales(spark: SparkSession, args: Namespace) -> Sales:
+    if args.database:
+        return DatabaseSales(_database(spark, args), "sales_dashboard")
+    return _input(spark, args, "sales_dashboard")
+
+
+def _catalogue(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The products, from a place of their own if one is named."""
+    if args.catalogue_tables or args.catalogue_database:
+        args = Namespace(
+            tables=args.catalogue_tables,
+            database=args.catalogue_database,
+            database_options=args.catalogue_options,
+            connections=args.connections,
+        )
+    return _input(spark, args, "products")
+
+
+def _claim_rules(spark: SparkSession, args: Namespace) -> ClaimRules:
+    sub_types = args.sub_types and scan_sheet_export(spark, args.sub_types, ["name", "id"])
+    return ClaimRules(sub_types, args.date_form)
+
+
 def _target(
     spark: SparkSession, args: Namespace, table: Callable[[SparkSession, str], KeyedTable]
 ) -> UpsertTarget:

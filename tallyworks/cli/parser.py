@@ -10,6 +10,7 @@ from pathlib import Path
 from tallyworks.catalog import QUERIES
 from tallyworks.cli import commands
 from tallyworks.errors import TallyworksError
+from tallyworks.functions.dates import date_pattern
 from tallyworks.plans.snapshots.polling import PollWindow
 from tallyworks.session import build_session
 from tallyworks.sources.tables import REPORTING_DATE
@@ -55,20 +56,31 @@ def build_parser() -> ArgumentParser:
 def _upsert_commands(command: Callable[[Callable], ArgumentParser]) -> None:
     backfill, refresh = command(commands.backfill), command(commands.refresh)
     store_rates, load_claims = command(commands.store_rates), command(commands.load_claims)
-    for job in (backfill, refresh, store_rates, load_claims):
+    revise, reclassify = command(commands.revise), command(commands.reclassify_claims)
+    for job in (backfill, revise, refresh, store_rates, load_claims):
         place = job.add_mutually_exclusive_group(required=True)
         place.add_argument("--tables", help=_TABLES)
         place.add_argument("--database", help="JDBC URL of a database with the inputs and target")
         job.add_argument("--database-options", type=Path, help="JSON file of JDBC options")
         job.add_argument("--connections", type=int, default=8, help="parallel JDBC connections")
         job.add_argument("--target", required=True, help="folder, or table in the database")
-    for job in (backfill, refresh, store_rates):
+    for job in (backfill, revise, refresh, store_rates):
         job.add_argument("--as-of", type=dt.date.fromisoformat, help="default: today in UTC")
         job.add_argument("--strict", action="store_true", help="stop at any rejected input")
         job.add_argument("--rejects", help="folder for reports of rejected input")
+    for job in (backfill, revise, store_rates):
+        place = job.add_mutually_exclusive_group()
+        place.add_argument("--catalogue-tables", help="another folder, for products alone")
+        place.add_argument("--catalogue-database", help="another JDBC URL, for products alone")
+        job.add_argument("--catalogue-options", type=Path, help="JSON file of its JDBC options")
+    revise.add_argument("--workbooks", required=True, help="folder of uploaded xlsx files")
     backfill.add_argument("--workbooks", help="folder of xlsx files to use for profit_sheet")
     refresh.add_argument("--rates", help="table from store-rates to use for stored_unit_profit")
-    load_claims.add_argument("--export", required=True, help="CSV file, or folder of its parts")
+    reclassify.add_argument("--tables", required=True, help=_TABLES)
+    reclassify.add_argument("--target", required=True, help="folder of the claims table")
+    for job in (load_claims, reclassify):
+        job.add_argument("--export", required=True, help="CSV file, or folder of its parts")
+        _claim_rules(job)
 
 
 def _snapshot_commands(command: Callable[[Callable], ArgumentParser]) -> None:
@@ -95,6 +107,7 @@ def _stream_command(command: Callable[[Callable], ArgumentParser]) -> None:
     stream.add_argument("--folder", required=True, help="the job's own folder")
     stream.add_argument("--tables", help=f"{_TABLES}, for daily-profit and claims")
     stream.add_argument("--model", help="stored model, for churn-scores")
+    _claim_rules(stream)
     _pace(stream)
 
 
@@ -132,6 +145,18 @@ def _queries(command: Callable[[Callable], ArgumentParser]) -> None:
         job.add_argument("--output", help="new folder for the rows, as plain Parquet")
 
 
+def _claim_rules(job: ArgumentParser) -> None:
+    job.add_argument("--sub-types", help="CSV file of sub claim types, with columns name and id")
+    job.add_argument(
+        "--date-form", type=_date_form, action="append", default=[], help="more dates, like d/m/y"
+    )
+
+
+def _date_form(text: str) -> str:
+    date_pattern(text)
+    return text
+
+
 def _pace(job: ArgumentParser) -> None:
     job.add_argument("--every", type=_seconds, help="keep looking for input, every so many seconds")
     job.add_argument("--batch-files", type=int, help="most files to take into one batch")

@@ -58,6 +58,17 @@ def test_load_claims(run, tmp_path):
     assert "No keyed table" in run("read OUT/elsewhere", status=1)
 
 
+def test_claims_under_other_rules(run, tmp_path):
+    (tmp_path / "claims.csv").write_text(",".join(SHEET_HEADERS) + "\nA,2025/3/9,,Late,,,,\n")
+    (tmp_path / "types.csv").write_text("id,name\n3,Late\n")
+    common = "--tables TABLES --export OUT/claims.csv --target OUT/claims"
+    run(f"load-claims {common} --date-form y/m/d")
+    assert "2025-03-09" in run("read OUT/claims")
+    changes = run(f"reclassify-claims {common} --sub-types OUT/types.csv")
+    assert json.loads(changes) == {"inserted": 1, "deleted": 1}
+    assert "A_3" in run("read OUT/claims")
+
+
 def test_snapshot_commands(spark, run, tmp_path):
     (tmp_path / "downloads").mkdir()
     (tmp_path / "downloads" / report_name("2024.09.09")).write_bytes(ranking(["only"]))
