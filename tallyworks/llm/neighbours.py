@@ -23,9 +23,12 @@ from tallyworks.operators.ordering import first_per_group, top_per_group
 from tallyworks.sources.tables import no_rows
 from tallyworks.workspace import checkpointed
 
+_MATCH = np.dtype([("query_id", "i8"), ("vec_id", "i8"), ("score", "f8")])
 _MATCHES = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _QUERIES_PER_STEP = 64
+_VALUES_PER_STEP = 1 << 21
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -55,21 +58,24 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. Scores are exact cosines in double precision,
     and ties go to the smaller id. A query never finds its own id, and gets fewer than k rows only
     if there are no more. Rows take no part if their id is null, or their vector is null, zero, has
-    a null or non-finite component, or is not of the most common length. An id that is repeated is
-    found once, with its best score; as a query it counts with its least vector.
+    a null or non-finite component, or is not of the most common length. An id that is repeated
+    counts once, with its least vector.
     """
     spark = vectors.sparkSession
     vectors, queries = _usable(vectors), _usable(queries)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     length = (lengths.orderBy(F.desc("count"), "length").first() or [0])[0]
-    vectors, queries = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
-    queries = checkpointed(first_per_group(queries, ["vec_id"], ["embedding"]))
+    vectors, queries = (
+        first_per_group(rows.where(F.size("embedding") == length), ["vec_id"], ["embedding"])
+        for rows in (vectors, queries)
+    )
+    queries = checkpointed(queries)
     trials = _sample(queries, settings.recall_queries)
     if not len(trials):
         return no_rows(spark, StructType.fromDDL(_RESULT))
 
     # Of equal vectors, only the k + 1 least ids can be anybody's neighbours.
-    vectors = top_per_group(vectors.distinct(), ["embedding"], ["vec_id"], k + 1, "copy")
+    vectors = top_per_group(vectors, ["embedding"], ["vec_id"], k + 1, "copy")
     vectors = checkpointed(vectors.drop("copy"))
     forest = _grow(vectors, settings)
     index = checkpointed(vectors.withColumn("leaves", _leaves(forest)))
@@ -83,7 +89,8 @@ def nearest_neighbours(
         cell_leaves=max(1, int(settings.tile_rows / 2 / sizes.mean())),
     )
     matches = _rerank_leaves(index, queries, search, settings)
-    best = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    pairs = matches.repartition("query_id").groupBy("query_id", "vec_id")
+    best = pairs.agg(F.max("score").alias("score"))
     return _top(best, k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
@@ -150,30 +157,53 @@ def _leaves(forest: ProjectionForest) -> Column:
     return leaves("embedding")
 
 
-def _nearest(ids: np.ndarray, units: np.ndarray, query_id: int, query: np.ndarray, k: int):
-    """The positions and exact cosines of the k nearest ids other than the query's own."""
-    scores = np.clip(np.einsum("ij,j->i", units, query), -1, 1)
-    rows = np.flatnonzero(ids != query_id)
-    if len(rows) > k:
-        leading = rows[scores[rows] >= np.partition(scores[rows], -k)[-k]]
-        rows = leading if len(arrays.distinct(ids[leading])) >= k else rows
-    rows = rows[np.lexsort((ids[rows], -scores[rows]))]
-    rows = rows[np.sort(np.unique(ids[rows], return_index=True)[1])[:k]]
-    return rows, scores[rows]
+def _nearest(
+    ids: np.ndarray, units: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> np.ndarray:
+    """Each query's k nearest of these rows, other than its own.
+
+    A matrix product finds the contenders. Its rounding depends on where a pair stands, so they are
+    scored again one by one, which gives equal vectors equal scores in every task.
+    """
+    found, last = [np.empty(0, _MATCH)], -min(k, len(ids))
+    step = max(1, _VALUES_PER_STEP // len(ids))
+    for start in range(0, len(queries), step):
+        rough = queries[start : start + step] @ units.T
+        rough[query_ids[start : start + step, None] == ids] = -np.inf
+        floor = np.partition(rough, last, axis=1)[:, last, None] - _ROUNDING
+        contenders = np.argwhere(rough > floor) + [start, 0]
+        parts = 1 + len(contenders) * units.shape[1] // _VALUES_PER_STEP
+        for asking, rows in (part.T for part in np.array_split(contenders, parts)):
+            scores = np.einsum("ij,ij->i", queries[asking], units[rows]).clip(-1, 1)
+            matches = np.rec.fromarrays([query_ids[asking], ids[rows], scores], _MATCH)
+            found.append(_best(matches, k))
+    return _best(np.concatenate(found), k)
+
+
+def _best(matches: np.ndarray, k: int) -> np.ndarray:
+    """The k best distinct matches of each query."""
+    matches = matches[np.lexsort((matches["vec_id"], -matches["score"], matches["query_id"]))]
+    matches = matches[arrays.run_bounds(matches)[:-1]]
+    return matches[arrays.ranges(0, np.diff(arrays.run_bounds(matches["query_id"]))) < k]
+
+
+def _as_batch(matches: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: matches[name] for name in _MATCH.names})
 
 
 def _leaves_needed(
     index: DataFrame, trials: pa.Table, forest: ProjectionForest, k: int, recall: float
 ) -> int:
     """After how many leaves the trial queries have met ``recall`` of their true neighbours."""
-    queries = dict(zip(trials["vec_id"].to_pylist(), _units(trials["embedding"])))
+    asking = trials["vec_id"].to_numpy(), _units(trials["embedding"])
+    queries = dict(zip(*asking))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, units = batch["vec_id"].to_numpy(), _units(batch["embedding"])
-            found = [_nearest(ids, units, *query, k) for query in queries.items()]
-            leaves = batch["leaves"].take(np.concatenate([rows for rows, _ in found]))
-            yield _matches(list(queries), ids, found).append_column("leaves", leaves)
+            held = batch["vec_id"].to_numpy(), _units(batch["embedding"])
+            found = _as_batch(_nearest(*held, *asking, k))
+            leaves = batch["leaves"].take(pc.index_in(found["vec_id"], batch["vec_id"]))
+            yield found.append_column("leaves", leaves)
 
     truth = _top(index.mapInArrow(brute_force, f"{_MATCHES}, leaves array<long>"), k)
     needed = []
@@ -185,17 +215,6 @@ def _leaves_needed(
     return max(forest.trees, int(np.quantile(needed or [0], recall, method="higher")))
 
 
-def _matches(query_ids, ids: np.ndarray, found: list[tuple]) -> pa.RecordBatch:
-    rows, scores = zip(*found)
-    return pa.record_batch(
-        {
-            "query_id": np.repeat(query_ids, [len(own) for own in rows]),
-            "vec_id": ids[np.concatenate(rows)],
-            "score": np.concatenate(scores),
-        }
-    )
-
-
 def _rerank_leaves(
     index: DataFrame, queries: DataFrame, search: _Search, settings: ForestSettings
 ) -> DataFrame:
@@ -246,11 +265,12 @@ def _rerank(rows: pa.Table, visits: pa.Table, k: int) -> pa.Table:
     if not len(rows) or not len(visits):
         return pa.table({})
     rows = rows.sort_by("leaf")
-    leaf, ids, units = rows["leaf"].to_numpy(), rows["vec_id"].to_numpy(), _units(rows["embedding"])
-    query_ids, found = visits["vec_id"].to_numpy(), []
-    for query_id, query, wanted in zip(query_ids, _units(visits["embedding"]), visits["leaves"]):
-        starts, ends = (np.searchsorted(leaf, wanted.values, side) for side in ("left", "right"))
-        inside = arrays.ranges(starts, ends - starts)
-        nearest, scores = _nearest(ids[inside], units.take(inside, axis=0), query_id, query, k)
-        found.append((inside[nearest], scores))
-    return pa.table(_matches(query_ids, ids, found))
+    leaves, ids = rows["leaf"].to_numpy(), rows["vec_id"].to_numpy()
+    units, queries = _units(rows["embedding"]), _units(visits["embedding"])
+    query_ids, wanted = visits["vec_id"].to_numpy(), pc.list_flatten(visits["leaves"]).to_numpy()
+    visitor, bounds = pc.list_parent_indices(visits["leaves"]).to_numpy(), arrays.run_bounds(leaves)
+    found = []
+    for leaf in map(slice, bounds[:-1], bounds[1:]):
+        asking = visitor[wanted == leaves[leaf.start]]
+        found.append(_nearest(ids[leaf], units[leaf], query_ids[asking], queries[asking], k))
+    return pa.table(_as_batch(_best(np.concatenate(found), k)))
