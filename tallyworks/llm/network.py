@@ -13,8 +13,12 @@ _TEMPERATURES = np.geomspace(0.25, 16, 241)
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, one hidden layer of rectified units and a logistic output."""
+    """Standardised inputs, one hidden layer of rectified units and a logistic output.
 
+    Inputs are held within the ``extent`` seen in training, so no extreme one outvotes the rest.
+    """
+
+    extent: tuple[np.ndarray, np.ndarray]
     centre: np.ndarray
     scale: np.ndarray
     weights: tuple[np.ndarray, ...]
@@ -22,7 +26,7 @@ class Network:
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         """The log odds of label 1, before calibration."""
-        return _forward(self.weights, (features - self.centre) / self.scale)[1]
+        return _forward(self.weights, (features.clip(*self.extent) - self.centre) / self.scale)[1]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The calibrated probability of label 1."""
@@ -79,7 +83,7 @@ def _train(features: np.ndarray, labels: np.ndarray, hidden: int, seed: int) ->
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-8)
-    return Network(centre, scale, weights)
+    return Network((features.min(axis=0), features.max(axis=0)), centre, scale, weights)
 
 
 def _forward(weights: tuple[np.ndarray, ...], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,7 @@ from tallyworks.llm.words import WHITE_SPACE, byte_kinds, find_words
 _KINDS = byte_kinds(WHITE_SPACE, apart=string.punctuation.encode())
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_STEP = 8192
+_DISTANCES = (1, 2, 4)
 _STRIPES = 64
 _SUMS = "stripe long, sums binary"
 
@@ -32,13 +33,23 @@ class WordVectors:
 
     table: np.ndarray
 
+    @classmethod
+    def from_contexts(cls, sums: np.ndarray) -> "WordVectors":
+        """Normalise context vectors, without the direction that frequent neighbours give to all."""
+        vectors, common = _unit(sums), _unit(sums.sum(axis=0, keepdims=True))
+        return cls(_unit(vectors - vectors @ common.T * common).astype(np.float32))
+
     @property
     def pooled_width(self) -> int:
         """The number of values that ``pool`` gives for a text."""
-        return 2 * self.table.shape[1] + 1
+        return 2 * self.table.shape[1] + len(_DISTANCES) + 1
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Each text's mean and spread of word vectors, and its log word count; zeros if blank."""
+        """Pool the vectors of all words of each text; a blank text gets zeros.
+
+        The values are the vectors' mean and spread, the mean cosine between words a short distance
+        apart, which is high where a text repeats itself, and the log of the number of words.
+        """
         pooled, whole = [], pa.record_batch({"text": texts})
         for batch in arrays.bounded_batches([whole], "text", _SLICE_BYTES):
             words = find_words(batch["text"], _KINDS)
@@ -47,14 +58,17 @@ class WordVectors:
         return np.array(pooled, np.float32).reshape(len(texts), self.pooled_width)
 
     def _pool_rows(self, rows: np.ndarray) -> np.ndarray:
-        sums, squares = np.zeros((2, self.table.shape[1]))
+        (sums, squares), cosines = np.zeros((2, self.table.shape[1])), np.zeros(len(_DISTANCES))
         for start in range(0, len(rows), _WORDS_PER_STEP):
-            vectors = self.table.take(rows[start : start + _WORDS_PER_STEP], axis=0)
+            reach = self.table.take(rows[start : start + _WORDS_PER_STEP + max(_DISTANCES)], axis=0)
+            vectors = reach[:_WORDS_PER_STEP]
             sums += np.einsum("ij->j", vectors)
             squares += np.einsum("ij,ij->j", vectors, vectors)
-        mean = sums / max(len(rows), 1)
-        spread = np.sqrt(np.maximum(squares / max(len(rows), 1) - mean**2, 0))
-        return np.concatenate([mean, spread, [np.log1p(len(rows))]])
+            later = (reach[distance:][:_WORDS_PER_STEP] for distance in _DISTANCES)
+            cosines += [np.einsum("ij,ij->", vectors[: len(each)], each) for each in later]
+        mean, squares, cosines = (total / max(len(rows), 1) for total in (sums, squares, cosines))
+        spread = np.sqrt(np.maximum(squares - mean**2, 0))
+        return np.concatenate([mean, spread, cosines, [np.log1p(len(rows))]])
 
 
 def index_words(docs: DataFrame, rows: int = 1 << 15, dimensions: int = 48) -> WordVectors:
@@ -72,10 +86,7 @@ def index_words(docs: DataFrame, rows: int = 1 << 15, dimensions: int = 48) -> W
     sums = arrays.unpack(stripes.sort_by("stripe")["sums"], np.int64)[0]
     if not len(sums):
         return WordVectors(np.zeros((rows, dimensions), np.float32))
-    vectors = _unit(sums.reshape(rows, dimensions))
-    # All words share the direction of the most frequent neighbours, which says nothing about them.
-    common = _unit(sums.reshape(rows, dimensions).sum(axis=0, keepdims=True))
-    return WordVectors(_unit(vectors - vectors @ common.T * common).astype(np.float32))
+    return WordVectors.from_contexts(sums.reshape(rows, dimensions))
 
 
 def _rows(hashes: np.ndarray, rows: int) -> np.ndarray:
