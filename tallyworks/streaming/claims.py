@@ -2,20 +2,16 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.functions.columns import as_column
 from tallyworks.operators.joins import broadcast_if_small, lookup
 from tallyworks.operators.ordering import first_per_group
 from tallyworks.plans.claims.cleaning import USUAL_RULES, ClaimRules, clean_claims
 from tallyworks.plans.claims.jobs import claims_table
-from tallyworks.plans.claims.matching import (
-    CLAIM_KEY,
-    attach_orders,
-    distinct_versions,
-    usable_orders,
-)
+from tallyworks.plans.claims.matching import CLAIM_KEY, attach_orders, usable_orders
 from tallyworks.streaming.runner import StreamJob
 from tallyworks.workspace import checkpointed
 
@@ -30,9 +26,9 @@ SALTS = 1024
 class ClaimStream(StreamJob):
     """Maintains the claims table from arriving sheet rows.
 
-    Spark's state holds the row on which each version of a claim first appeared, and the table the
-    row of each stored version. A version that is pasted again comes out with its old row number,
-    and so cannot displace a newer one. For the same reason a replayed batch changes nothing.
+    Spark's state holds a digest of each version of a claim with the row on which it first appeared,
+    and the table the row of each stored version. A version that is pasted again is not on that
+    row, and so cannot displace a newer one. A replayed batch changes nothing either.
     An order's purchase date must not change, as it fixes the month in which its claims are stored.
     """
 
@@ -47,12 +43,15 @@ class ClaimStream(StreamJob):
         return self._claims.read().drop("row_no")
 
     def start(self, sheet: DataFrame, every: dt.timedelta | None = None) -> StreamingQuery:
-        cleaned = clean_claims(sheet, self._rules)
-        versions = distinct_versions(cleaned.where(F.col("order_id").isNotNull()))
-        writer = versions.writeStream.outputMode("update")
-        return self._launch(writer.foreachBatch(self.apply), every)
-
-    def apply(self, versions: DataFrame, batch_id: int) -> None:
+        cleaned = clean_claims(sheet, self._rules).where(F.col("order_id").isNotNull())
+        firsts = cleaned.groupBy(_version_digest(cleaned)).agg(F.min("row_no").alias("_first"))
+        both = cleaned.unionByName(firsts.select("_first"), allowMissingColumns=True)
+        return self._launch(both.writeStream.outputMode("update").foreachBatch(self.apply), every)
+
+    def apply(self, rows_and_firsts: DataFrame, batch_id: int) -> None:
+        both = checkpointed(rows_and_firsts)
+        firsts = both.select(F.col("_first").alias("row_no"))
+        versions = both.drop("_first").join(firsts, "row_no", "left_semi")
         newest = checkpointed(first_per_group(versions, CLAIM_KEY, [F.desc("row_no")]))
         matched = checkpointed(attach_orders(broadcast_if_small(newest), self._orders))
         self._claims.amend(matched, _newer_than_stored)
@@ -83,6 +82,15 @@ class ClaimOrderMatchStream(StreamJob):
         return self._launch(writer, every)
 
 
+def _version_digest(cleaned: DataFrame) -> Column:
+    """The same 32 bytes for rows that differ only in ``row_no``. Adding 0 turns -0 into 0."""
+    content = (
+        (as_column(name) + 0.0 if kind == "double" else as_column(name)).alias(name)
+        for name, kind in cleaned.drop("row_no").dtypes
+    )
+    return F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("digest")
+
+
 def _newer_than_stored(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     current = stored.select("id", F.col("row_no").alias("stored_row_no"))
     is_newer = F.col("stored_row_no").isNull() | (F.col("row_no") > F.col("stored_row_no"))
