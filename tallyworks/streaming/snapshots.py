@@ -60,7 +60,7 @@ class SnapshotStream(StreamJob):
         rankings = checkpointed(open_chosen(reports, advancing_reports(contenders)))
         # The newest versions move last, so a batch that stops before then chooses the same again.
         self.log.append(stamped(rankings), entry=f"batch-{batch_id}")
-        self._newest.upsert(latest_reports(rankings.select(*FILE, *VERSION, "failure")))
+        self._newest.amend(latest_reports(rankings.select(*FILE, *VERSION, "failure")))
 
 
 class CurrentRankingStream(StreamJob):
@@ -83,7 +83,7 @@ class CurrentRankingStream(StreamJob):
             .where(F.col("held").isNull() | (preference() < F.col("held")))
             .drop("held")
         )
-        self._best.upsert(best_usable(reports, contenders).select(*FILE, *VERSION, "rows"))
+        self._best.amend(best_usable(reports, contenders).select(*FILE, *VERSION, "rows"))
 
 
 def ingest_folders(
@@ -108,5 +108,5 @@ def ingest_folders(
 
 
 def _table_per_folder(spark: SparkSession, path: str, schema: str) -> KeyedTable:
-    """One row per folder, stored by its report's month so that idle folders are not rewritten."""
-    return KeyedTable(spark, path, schema, ["folder"], F.col("report_date"))
+    """One row per folder. Rows have no month, so a batch can simply append those it changes."""
+    return KeyedTable(spark, path, schema, ["folder"], F.lit(None).cast("date"))

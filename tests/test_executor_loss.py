@@ -50,6 +50,6 @@ def test_results_are_whole(run_with_losses, awkward_tables, name):
     assert_matches_sql(run_with_losses(name), STATEMENTS[name], awkward_tables, name in SORTED)
 
 
-def test_cached_batches_are_read_again(run_with_losses, awkward_tables):
+def test_stream_batches_are_read_again(run_with_losses, awkward_tables):
     current = run_with_losses("stream_current_ranking")
     assert_rows(current, brute_force.current_ranking(awkward_tables))
