@@ -1,7 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
 Nothing else in the library imports this package. Operators take a DataFrame with ``doc_id`` and
-``text``, ignore its other columns unless they pass them on, and treat a null text as empty.
+``text``. All of them read whole texts of any length that a task can hold, treat a null text as
+empty, give no rows for an empty table, and ignore or pass on other columns whatever their names.
 """
 
 import sys

@@ -1,6 +1,6 @@
 """Finding equal texts by a tree-merge of sorted digest runs.
 
-Every partition sorts its digests into a run. In each round, teams of ``fan_in`` partitions
+Every partition sorts its digests into runs. In each round, teams of ``fan_in`` partitions
 exchange runs so that each member merges one slice of the team's digests. Every slice thus climbs
 its own binomial tree, no task ever holds more than a partition's share, and a text with a billion
 copies is one entry per run.
@@ -39,7 +39,8 @@ def find_exact_copies(
     entries are combined only after their SHA-256 is verified, so a poor digest costs only balance.
 
     Null texts equal empty ones. Exactly one row of a group is kept, even among repeated rows. A
-    row without an id stays only if no row of its group has one.
+    row without an id stays only if no row of its group has one. Texts of any length are compared
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

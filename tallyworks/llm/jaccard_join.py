@@ -52,7 +52,8 @@ def jaccard_components(
 
     Words are split at ASCII white space, with A-Z in lower case. A text of fewer than
     ``shingle_words`` is one shingle. Null and blank texts link with nothing. Repeated rows link
-    like any copies, and a null id names a component only if it has no other.
+    like any copies, and a null id names a component only if it has no other. Texts of any length
+    count whole, other columns are ignored, and an empty table gives no rows.
 
     A shingle in more documents than k of the ``class_limits`` is indexed in combinations of k + 1.
     ``leaders`` strays per list are compared in the first round, and more in each later one until

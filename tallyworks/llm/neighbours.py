@@ -59,7 +59,7 @@ def nearest_neighbours(
     and ties go to the smaller id. A query never finds its own id, and gets fewer than k rows only
     if there are no more. Rows take no part if their id is null, or their vector is null, zero, has
     a null or non-finite component, or is not of the most common length. An id that is repeated
-    counts once, with its least vector.
+    counts once, with its least vector. Other columns are ignored; empty inputs give no rows.
     """
     spark = vectors.sparkSession
     vectors, queries = _usable(vectors), _usable(queries)

@@ -29,7 +29,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` as little-endian unsigned
     32-bit numbers. A document that fits a window is never cut. A null or empty text is one piece
-    of ``end_id`` alone. Rows are independent, so repeated rows and null ids pass through.
+    of ``end_id`` alone. Rows are independent, so repeated rows and null ids pass through. Other
+    columns are ignored, and an empty table has no pieces.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()

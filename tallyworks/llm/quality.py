@@ -84,7 +84,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1, and ``predicted`` (1 from the threshold on) of every row.
 
-    A null text scores like an empty one. Repeated rows and null ids pass through.
+    A null text scores like an empty one. Repeated rows and null ids pass through. All words of a
+    text count, however long it is. Other columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select(doc_id(), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

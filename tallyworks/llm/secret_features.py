@@ -27,7 +27,8 @@ _CANDIDATE = re.compile(
     rf"""|{_ASSIGNED}(?P<assignment>(?<=")[^\s"]{{6,}}|(?<=')[^\s']{{6,}}|[^\s"',;]{{6,}})"""
     r"(?<!-----BEGIN)(?![^\s\"',;])"
     rf"|(?<!{_OPAQUE})(?={_OPAQUE}*?(?:[0-9]|[a-z][A-Z]))"
-    rf"(?P<opaque>{_OPAQUE}{{16,}}+(?:\.{_OPAQUE}{{8,}}+)*+={{0,2}})"
+    rf"(?P<opaque>{_OPAQUE}{{16,}}+(?:\.{_OPAQUE}{{8,}}+)*+={{0,2}})",
+    re.ASCII,
 )
 # Holds wherever a candidate is, and runs in linear time over a whole Arrow column.
 _SCREEN = (

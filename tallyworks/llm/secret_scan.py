@@ -80,7 +80,8 @@ def scan_secrets(
     A finding has its ``start`` and ``end`` in characters of the input, its ``rule``, its ``score``
     and ``is_secret``, but never its value. Column ``path`` says where a document came from, and
     may be null or absent. A null text has no findings and stays null. Rows are independent, so
-    repeated rows and null ids pass through, and nothing is shuffled.
+    repeated rows and null ids pass through, and nothing is shuffled. Texts of any length are read
+    to the end, other columns are ignored, and an empty table gives no rows.
     """
     scanned = docs.select(doc_id(), "text", _scan(docs, model, path, threshold).alias("scan"))
     secrets = F.filter("scan.findings", lambda finding: finding["is_secret"])

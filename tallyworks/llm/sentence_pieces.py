@@ -33,7 +33,8 @@ def encode_texts(
     """``doc_id`` and ``ids`` of every row and, with ``decode``, the text that the ids give back.
 
     Null and empty texts get only the begin and end ids asked for. Bytes that are not UTF-8 are
-    read as U+FFFD. Rows are independent, so repeated rows and null ids pass through.
+    read as U+FFFD. Rows are independent, so repeated rows and null ids pass through. Texts of any
+    length are encoded whole, other columns are ignored, and an empty table gives no rows.
     """
     proto, model = _load(model_path)
 

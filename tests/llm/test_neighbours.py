@@ -1,5 +1,7 @@
 """Nearest neighbours, against a search of all rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,7 +69,7 @@ def test_the_queue_gives_own_leaves_first_and_every_leaf_once():
 
 
 def test_the_query_reaches_its_recall(spark, sample_tables):
-    tables = sample_tables.replace("sf0.01", "sf0.1")
+    tables = str(Path(sample_tables).with_name("sf0.1"))
     rows = read_corpus_table(spark, tables, "embeddings").orderBy("vec_id").collect()
     found = queries.forest_neighbours(spark, tables).collect()
     assert recall_of(found, np.array([row.embedding for row in rows])) >= 0.9
