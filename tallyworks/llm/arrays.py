@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -33,6 +34,19 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def compress(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``pack`` with each row entropy-coded, which the shuffle's own compression does not do."""
+    coder = zstandard.ZstdCompressor(level=1)
+    return pa.array([coder.compress(row) for row in pack(values, bounds).to_pylist()], pa.binary())
+
+
+def decompress(column: ArrowColumn, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """``unpack`` for a column that ``compress`` made."""
+    coder = zstandard.ZstdDecompressor()
+    rows = [coder.decompress(row) for row in column.to_pylist()]
+    return unpack(pa.array(rows, pa.large_binary()), dtype)
+
+
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """A list column whose rows hold the stretches of ``values`` between the bounds."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

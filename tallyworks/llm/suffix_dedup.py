@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tallyworks.llm import arrays, sorted_runs
-from tallyworks.llm.arrays import pack, unpack
+from tallyworks.llm.arrays import compress, decompress, pack, unpack
 from tallyworks.llm.blocks import BLOCK_BYTES, Census, block_column, deal_blocks
 from tallyworks.llm.words import Words
 
@@ -193,14 +193,15 @@ def _sort_and_code(sort: _Sort, block: pa.Table, suffixes: np.ndarray, buckets:
     sent["shared"][cuts[:-1]] = 0
     tails = sorted_runs.front_code(strings, sent["shared"], sizes)
     contexts = sorted_runs.front_code(contexts[order], 0, sent["far"])
+    tail_cuts = arrays.bounds_of(np.maximum(sizes - sent["shared"], 0))[cuts]
     carrier = block["block"][0].as_py() % max(1, len(cuts) - 1)
     return pa.table(
         {
             "bucket": buckets[order[cuts[:-1]]],
             "block": block_column(block, len(cuts) - 1),
-            "suffixes": pack(sent, cuts),
-            "tails": pack(tails, arrays.bounds_of(np.maximum(sizes - sent["shared"], 0))[cuts]),
-            "contexts": pack(contexts, arrays.bounds_of(sent["far"])[cuts]),
+            "suffixes": compress(sent, cuts),
+            "tails": compress(tails, tail_cuts),
+            "contexts": compress(contexts, arrays.bounds_of(sent["far"])[cuts]),
             "spans": pack(spans, np.where(np.arange(len(cuts)) > carrier, len(spans), 0)),
         }
     )
@@ -208,11 +209,11 @@ def _sort_and_code(sort: _Sort, block: pa.Table, suffixes: np.ndarray, buckets:
 
 def _merge_bucket(sort: _Sort, runs: pa.Table) -> pa.Table:
     """Merge a bucket's runs, and tell each block which of its spans repeat an earlier document."""
-    suffixes, bounds = unpack(runs["suffixes"], _SUFFIX)
+    suffixes, bounds = decompress(runs["suffixes"], _SUFFIX)
     shared, sizes = suffixes["shared"].copy(), sort.window - suffixes["near"]
-    strings = sorted_runs.front_decode(unpack(runs["tails"])[0], shared, sizes, sort.window)
+    strings = sorted_runs.front_decode(decompress(runs["tails"])[0], shared, sizes, sort.window)
     contexts = sorted_runs.front_decode(
-        unpack(runs["contexts"])[0], np.zeros_like(shared), suffixes["far"], sort.reach
+        decompress(runs["contexts"])[0], np.zeros_like(shared), suffixes["far"], sort.reach
     )
     order, prefixes = sorted_runs.merge_runs(strings, shared, bounds)
     near, far = np.empty((2, len(order)), np.int64)
