@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import owners, pack, run_bounds, unpack
@@ -33,7 +33,8 @@ class Blocks:
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call a function with each block."""
-        return self.rows.groupBy("block").applyInArrow(lambda block: function(block), schema)
+        blocks = dealt_in_turn(self.rows, "block", self.count)
+        return blocks.applyInArrow(lambda block: function(block), schema)
 
     def apply_with(
         self, messages: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -46,8 +47,14 @@ class Blocks:
         def visit(block, received):
             return function(block.sort_by("row_key"), received)
 
-        both = self.rows.groupBy("block").cogroup(messages.groupBy("block"))
-        return both.applyInArrow(visit, schema)
+        ours, theirs = (dealt_in_turn(side, "block", self.count) for side in (self.rows, messages))
+        return ours.cogroup(theirs).applyInArrow(visit, schema)
+
+
+def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group rows by a number from 0. Tasks get the groups in turn, more evenly than by a hash."""
+    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
@@ -58,13 +65,13 @@ def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     rows = docs.select(
         doc_id(), row_key().alias("row_key"), whole_text().cast("binary").alias("text")
     )
-    block = F.pmod(F.xxhash64("row_key"), F.lit(count)).cast("long")
+    block = F.pmod(F.xxhash64("row_key"), F.lit(count)).cast("int")
     return Blocks(rows.withColumn("block", block), count)
 
 
 def block_column(block: pa.Table, rows: int) -> np.ndarray:
     """The block's number, once for each of the rows that it sends."""
-    return np.full(rows, block["block"][0].as_py(), np.int64)
+    return np.full(rows, block["block"][0].as_py(), np.int32)
 
 
 @dataclass(frozen=True)
@@ -90,15 +97,16 @@ class Census:
             cuts = run_bounds(keys >> 32)
             return pa.table(
                 {
-                    "bucket": (keys[cuts[:-1]] >> 32).astype(np.int64),
+                    "bucket": (keys[cuts[:-1]] >> 32).astype(np.int32),
                     "block": block_column(block, len(cuts) - 1),
                     "keys": pack(keys.astype(np.uint32), cuts),
                     "counts": pack(np.diff(runs).astype(np.uint32), cuts),
                 }
             )
 
-        schema = "bucket long, block long, keys binary, counts binary"
-        return blocks.apply(tally, schema).groupBy("bucket").applyInArrow(_add_up, schema)
+        schema = "bucket int, block int, keys binary, counts binary"
+        buckets = dealt_in_turn(blocks.apply(tally, schema), "bucket", self.buckets)
+        return buckets.applyInArrow(_add_up, schema)
 
     def counts(self, messages: pa.Table, hashes: np.ndarray) -> np.ndarray:
         """How often each of a block's hashes occurs in the corpus, given the block's messages."""

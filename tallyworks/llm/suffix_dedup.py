@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from tallyworks.llm import arrays, sorted_runs
 from tallyworks.llm.arrays import compress, decompress, pack, unpack
-from tallyworks.llm.blocks import BLOCK_BYTES, Census, block_column, deal_blocks
+from tallyworks.llm.blocks import BLOCK_BYTES, Census, block_column, deal_blocks, dealt_in_turn
 from tallyworks.llm.words import Words
 
 # A suffix begins at ``at`` in its block, and stands for the windows that begin ``near`` to ``far``
@@ -34,7 +34,7 @@ _SUFFIX = np.dtype(
     [("doc_id", "i8"), ("at", "u4"), ("near", "u1"), ("far", "u1"), ("shared", "u1")]
 )
 _SPAN = np.dtype([("start", "u4"), ("end", "u4")])
-_RUNS = "bucket long, block long, suffixes binary, tails binary, contexts binary, spans binary"
+_RUNS = "bucket int, block int, suffixes binary, tails binary, contexts binary, spans binary"
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long, "
     "spans array<struct<start: long, end: long>>, kept binary"
@@ -84,8 +84,8 @@ def remove_repeated_passages(
     sort = _Sort(min_bytes, blocks.count, census, hot_documents)
     counts = census.take(blocks, partial(_anchor_hashes, sort))
     runs = blocks.apply_with(counts, partial(_send_runs, sort), _RUNS)
-    spans = runs.groupBy("bucket").applyInArrow(
-        lambda bucket: _merge_bucket(sort, bucket), "block long, spans binary"
+    spans = dealt_in_turn(runs, "bucket", sort.buckets).applyInArrow(
+        lambda bucket: _merge_bucket(sort, bucket), "block int, spans binary"
     )
     return blocks.apply_with(spans, _cut_spans, _RESULT)
 
@@ -154,7 +154,7 @@ def _send_runs(sort: _Sort, block: pa.Table, counts: pa.Table) -> pa.Table:
         windows, window_hashes = _single_windows(sort, data, part[hot])
         routes = np.concatenate([routes[~hot], window_hashes]) % np.uint64(sort.buckets)
         part = np.concatenate([part[~hot], windows])
-        tables.append(_sort_and_code(sort, block, part, routes.astype(np.int64)))
+        tables.append(_sort_and_code(sort, block, part, routes.astype(np.int32)))
     return pa.concat_tables(tables)
 
 
