@@ -57,14 +57,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = 500
     So keys with more than ``tile_side`` squared pairs are cut into tiles of about that many.
     """
     sides = {"left": left, "right": right}
-    counts = [rows.groupBy(key).agg(F.count("*").alias(side)) for side, rows in sides.items()]
+    keys = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = keys.groupBy(key).agg(
+        F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
+    )
     parts = (F.ceil(F.col(side) / tile_side).alias(f"_{side}_parts") for side in sides)
     is_hot = (F.col("left") * F.col("right") > tile_side**2) & (F.least(*sides) > 1)
-    hot = checkpointed(counts[0].join(counts[1], key).where(is_hot).select(key, *parts))
-    tiles = hot.agg(F.sum(F.col("_left_parts") * F.col("_right_parts"))).first()[0]
-    if not tiles:
+    hot = checkpointed(counts.where(is_hot).select(key, *parts))
+    if hot.isEmpty():
         return left.join(right, key)
 
+    tiles = hot.agg(F.sum(F.col("_left_parts") * F.col("_right_parts"))).first()[0]
     hot, tile = broadcast_if_small(hot), [key, "_left_part", "_right_part"]
     tasks = min(tiles, _TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
 
