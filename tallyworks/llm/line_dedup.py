@@ -8,20 +8,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.corpus import doc_id, row_key, whole_text
-from tallyworks.operators.joins import lookup
-from tallyworks.workspace import checkpointed
+from tallyworks.llm.corpus import doc_id, stored, whole_text
+from tallyworks.operators.joins import broadcast_if_small, lookup
+from tallyworks.workspace import checkpointed, scratch_folder
 
 _LAST_ID = (1 << 63) - 1
+# What tells documents apart even if ids are null or repeated, and the same for a partner.
+_DOCUMENT = ["rank", "text_hash"]
+_PARTNER = ["partner_id", "partner_text_hash"]
 
 
 def remove_shared_lines(
-    docs: DataFrame, min_block_bytes: int = 40, rare_documents: int = 100
+    docs: DataFrame, min_block_bytes: int = 40, rare_count: int = 100
 ) -> DataFrame:
     """Align each document with the earlier ones that it overlaps, and delete the common blocks.
 
-    Lines end at line feeds and are compared by a 128-bit hash. A line that at most
-    ``rare_documents`` hold makes its earliest holder a partner of each later one. More frequent
+    Lines end at line feeds and are compared by a 128-bit hash. A line that occurs at most
+    ``rare_count`` times makes its earliest holder a partner of each later one. More frequent
     lines say less: they do so once those with the same earliest holder add up to
     ``min_block_bytes``, which catches mass copies and boilerplate. A document thus has at most one
     partner per line, and no group is expanded into all its pairs. Blank lines name no partner.
@@ -32,21 +35,25 @@ def remove_shared_lines(
     Alignments are made on the input. A null text stays null and, like an empty one, has no lines.
     Rows with the same id are never partners, and a null id counts as the largest.
     """
-    texts = docs.select(doc_id(), row_key().alias("row_key"), F.col("text").cast("string"))
-    outlines = checkpointed(_outlines(texts))
-    later = outlines.select("row_key", "hashes", "sizes")
-    earlier = outlines.select(
-        F.col("row_key").alias("partner_key"), F.col("hashes").alias("partner_hashes")
+    texts = docs.select(
+        doc_id(),
+        F.col("text").cast("string"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("rank"),
+        F.xxhash64(whole_text()).alias("text_hash"),
     )
-    pairs = _partners(outlines, min_block_bytes, rare_documents).join(later, "row_key")
-    aligned = lookup(pairs, earlier, ["partner_key"]).select(
-        "row_key", "partner_id", F.explode(_lines_in_blocks(min_block_bytes)).alias("line")
-    )
-    deletions = aligned.groupBy("row_key").agg(
-        F.sort_array(F.collect_set("line")).alias("removed_lines"),
-        F.sort_array(F.collect_set("partner_id")).alias("partner_ids"),
-    )
-    return _delete_lines(lookup(texts, deletions, ["row_key"]))
+    with scratch_folder(docs.sparkSession, "lines") as folder:
+        outlines = stored(_outlines(texts), folder / "outlines")
+        pairs = stored(_partners(outlines, min_block_bytes, rare_count), folder / "pairs")
+        earlier = outlines.select(*_DOCUMENT, "hashes").toDF(*_PARTNER, "partner_hashes")
+        aligned = lookup(pairs.join(outlines, _DOCUMENT), earlier, _PARTNER).select(
+            *_DOCUMENT, "partner_id", F.explode(_lines_in_blocks(min_block_bytes)).alias("line")
+        )
+        deletions = aligned.groupBy(*_DOCUMENT).agg(
+            F.sort_array(F.collect_set("line")).alias("removed_lines"),
+            F.sort_array(F.collect_set("partner_id")).alias("partner_ids"),
+        )
+        deletions = broadcast_if_small(checkpointed(deletions))
+    return _delete_lines(lookup(texts, deletions, _DOCUMENT))
 
 
 def patience_matches(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -122,31 +129,30 @@ def _outlines(texts: DataFrame) -> DataFrame:
         return F.when(F.btrim(line, F.lit(" \t\r")) == "", 0).otherwise(F.octet_length(line))
 
     outlines = texts.withColumn("lines", _lines()).select(
-        "row_key",
-        F.coalesce("doc_id", F.lit(_LAST_ID)).alias("rank"),
+        *_DOCUMENT,
         F.transform("lines", lambda line: F.unhex(F.md5(line))).alias("hashes"),
         F.transform("lines", size).alias("sizes"),
     )
-    return outlines.dropDuplicates(["row_key"])
+    return outlines.dropDuplicates(_DOCUMENT)
 
 
-def _partners(outlines: DataFrame, min_block_bytes: int, rare_documents: int) -> DataFrame:
-    """``row_key``, ``partner_id`` and ``partner_key`` of the pairs to align."""
+def _partners(outlines: DataFrame, min_block_bytes: int, rare_count: int) -> DataFrame:
+    """Each document with the earlier ones that it is to be aligned with."""
     line = F.inline(F.arrays_zip("hashes", "sizes")).alias("hash", "size")
-    lines = outlines.select("row_key", "rank", line).where(F.col("size") > 0).distinct()
-    holder = F.struct(F.col("rank").alias("partner_id"), F.col("row_key").alias("partner_key"))
+    lines = outlines.select(*_DOCUMENT, line).where(F.col("size") > 0)
+    holder = F.struct(*(F.col(own).alias(name) for own, name in zip(_DOCUMENT, _PARTNER)))
     shared = (
         lines.groupBy("hash")
-        .agg(F.min(holder).alias("earliest"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-        .select("hash", "holders", "earliest.*")
+        .agg(F.min(holder).alias("earliest"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+        .select("hash", "count", "earliest.*")
     )
     return (
         lookup(lines, shared, ["hash"], "inner")
         .where(F.col("partner_id") < F.col("rank"))
-        .groupBy("row_key", "partner_id", "partner_key")
-        .agg(F.min("holders").alias("rarest"), F.sum("size").alias("size"))
-        .where((F.col("rarest") <= rare_documents) | (F.col("size") >= min_block_bytes))
+        .groupBy(*_DOCUMENT, *_PARTNER)
+        .agg(F.min("count").alias("rarest"), F.sum("size").alias("size"))
+        .where((F.col("rarest") <= rare_count) | (F.col("size") >= min_block_bytes))
         .drop("rarest", "size")
     )
 

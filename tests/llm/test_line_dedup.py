@@ -18,15 +18,15 @@ def brute_force(rows: list[tuple], min_bytes: int, rare: int) -> list[tuple]:
     def weight(some) -> int:
         return sum(len(line.encode()) for line in some if line.strip(" \t\r"))
 
-    lines, holders, result = {id_: text.split("\n") for id_, text in rows}, defaultdict(set), []
+    lines, holders, result = {id_: text.split("\n") for id_, text in rows}, defaultdict(list), []
     for doc_id, own in lines.items():
         for line in own:
-            holders[line].add(doc_id)
+            holders[line].append(doc_id)
     for doc_id, own in lines.items():
-        evidence, gone = defaultdict(set), set()
+        evidence, gone = defaultdict(list), set()
         for line in own:
             if weight([line]) and min(holders[line]) < doc_id:
-                evidence[min(holders[line])].add(line)
+                evidence[min(holders[line])].append(line)
         for partner, shared in evidence.items():
             if weight(shared) >= min_bytes or any(len(holders[line]) <= rare for line in shared):
                 matches = enumerate(patience_matches(lines[partner], own))
@@ -69,7 +69,7 @@ def test_copies_boilerplate_and_moved_lines(documents, many_partitions, rare):
     pool = [prose(draw, draw.randint(1, 8)) for _ in range(150)] + ["", " "]
     texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 9))) for _ in range(100)]
     rows = numbered(draw, texts + ["\n".join(pool[:12])] * 60)
-    found = remove_shared_lines(documents(rows), rare_documents=rare)
+    found = remove_shared_lines(documents(rows), rare_count=rare)
     assert_rows(found.select("doc_id", "text"), brute_force(rows, 40, rare))
 
 
