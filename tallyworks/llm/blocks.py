@@ -30,6 +30,7 @@ class Blocks:
 
     rows: DataFrame
     count: int
+    documents: int
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call a function with each block."""
@@ -59,14 +60,15 @@ def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> GroupedData:
 
 def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Deal documents into blocks of about ``block_bytes``. Copies of a text spread evenly."""
-    total = docs.agg(F.sum(F.octet_length(whole_text()) + _ROW_BYTES)).first()[0] or 0
+    size = F.octet_length(whole_text()) + _ROW_BYTES
+    documents, total = docs.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
     tasks = min(docs.sparkSession.sparkContext.defaultParallelism, total // _TASK_BYTES)
     count = max(1, tasks, math.ceil(total / block_bytes))
     rows = docs.select(
         doc_id(), row_key().alias("row_key"), whole_text().cast("binary").alias("text")
     )
     block = F.pmod(F.xxhash64("row_key"), F.lit(count)).cast("int")
-    return Blocks(rows.withColumn("block", block), count)
+    return Blocks(rows.withColumn("block", block), count, documents)
 
 
 def block_column(block: pa.Table, rows: int) -> np.ndarray:

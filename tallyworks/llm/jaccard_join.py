@@ -5,9 +5,9 @@
    the rare class, and pairs or triples of the frequent ones.
 3. Nodes on one posting list are verified against each other, unless links already connect them.
 
-Each node first tries only the most central node on its lists, which connects a group of near
-copies in linear work. After that, only the *strays* outside a list's main component are compared
-with its other members. No pair that could join two components is left out.
+Each node first tries only the most central node of its longest list, which connects a group of
+near copies in linear work. After that, only the *strays* outside a list's main component are
+compared with its other members. No pair that could join two components is left out.
 """
 
 import hashlib
@@ -25,12 +25,21 @@ from tallyworks.llm import arrays
 from tallyworks.llm.blocks import BLOCK_BYTES, Census, deal_blocks
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.corpus import keep_rows, stored
-from tallyworks.llm.shingles import least_overlap, prefix_signatures, shingle_sets
+from tallyworks.llm.shingles import (
+    SKETCH_WORDS,
+    least_overlap,
+    parity_sketch,
+    prefix_signatures,
+    shingle_sets,
+)
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordering import first_per_group, top_per_group
 from tallyworks.workspace import checkpointed, scratch_folder
 
-_PROFILES = "doc_id long, row_key string, size long, digest binary, tokens binary, classes binary"
+_PROFILES = (
+    "doc_id long, row_key string, size long, digest binary, "
+    "tokens binary, classes binary, sketch array<long>"
+)
 _BLOCKS_PER_CENSUS_BUCKET = 2
 _LEADER_GROWTH = 8
 _SLICE_BYTES = 2 << 20
@@ -40,7 +49,7 @@ def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
-    class_limits: Sequence[int] = (32, 4096),
+    class_shares: Sequence[float] = (0.01, 0.1),
     leaders: int = 64,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -55,14 +64,14 @@ def jaccard_components(
     like any copies, and a null id names a component only if it has no other. Texts of any length
     count whole, other columns are ignored, and an empty table gives no rows.
 
-    A shingle in more documents than k of the ``class_limits`` is indexed in combinations of k + 1.
-    ``leaders`` strays per list are compared in the first round, and more in each later one until
-    none is left. Neither these nor ``block_bytes`` change the result.
+    A shingle whose share of the documents exceeds k of the ``class_shares`` is indexed in
+    combinations of k + 1. ``leaders`` strays per list are compared at first, and more in each later
+    pass until none is left. Neither these nor ``block_bytes`` change the result.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent between 1 and 100")
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        profiles = _profiles(docs, shingle_words, percent, sorted(class_limits), block_bytes)
+        profiles = _profiles(docs, shingle_words, percent, class_shares, block_bytes)
         profiles = stored(profiles, folder / "profiles")
         linkable = profiles.where(F.length("classes") > 0)
         sets = stored(first_per_group(linkable, ["digest"], ["node"]), folder / "sets")
@@ -77,11 +86,12 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _profiles(
-    docs: DataFrame, width: int, percent: int, class_limits: list[int], block_bytes: int
+    docs: DataFrame, width: int, percent: int, class_shares: Sequence[float], block_bytes: int
 ) -> DataFrame:
     """Each row's set: its size, its digest and, if it shares enough to link, the shared tokens."""
     blocks = deal_blocks(docs, block_bytes)
     census = Census(-(-blocks.count // _BLOCKS_PER_CENSUS_BUCKET))
+    class_limits = np.sort(class_shares) * blocks.documents
 
     def profile(block: pa.Table, messages: pa.Table) -> pa.Table:
         sets = shingle_sets(block["text"], width)
@@ -101,6 +111,10 @@ def _profiles(
                 "digest": [hashlib.sha256(own).digest() for own in sets],
                 "tokens": arrays.pack(tokens[kept], arrays.bounds_of(shared)),
                 "classes": arrays.pack(classes, arrays.bounds_of(shared)),
+                "sketch": pa.array(
+                    [parity_sketch(own) if n else None for own, n in zip(sets, shared)],
+                    pa.list_(pa.int64()),
+                ),
             }
         )
 
@@ -151,7 +165,8 @@ def _connect(
     links = _verified(_central_pairs(entries, percent), sets, percent)
     labels = connected_components(stored(links, folder / "links"))
     for step in count():
-        entries = stored(_undecided(entries, labels, percent), folder / f"entries-{step}")
+        entries = _undecided(entries, labels, percent).join(sets.select("node", "sketch"), "node")
+        entries = stored(entries, folder / f"entries-{step}")
         order = [_centrality().desc()]
         strays = top_per_group(entries.where("is_stray"), ["list"], order, leaders + 1, "place")
         strays = stored(strays, folder / f"strays-{step}")
@@ -186,14 +201,14 @@ def _fits_other(percent: int) -> Column:
 
 
 def _central_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """At most one pair per node: with the most central node that heads one of its lists."""
+    """At most one pair per node: with the most central node of its longest list that it fits."""
     member = F.struct(_centrality().alias("centrality"), "node", "size", "room")
-    heads = entries.groupBy("list").agg(F.max(member).alias("other"))
+    heads = entries.groupBy("list").agg(F.max(member).alias("other"), F.count("*").alias("members"))
     return (
         lookup(entries, heads, ["list"], "inner")
         .where((F.col("node") != F.col("other.node")) & _fits_other(percent))
         .groupBy("node")
-        .agg(F.max("other")["node"].alias("other"))
+        .agg(F.max(F.struct("members", "other"))["other"]["node"].alias("other"))
     )
 
 
@@ -225,12 +240,15 @@ def _undecided(entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame
 
 
 def _stray_pairs(entries: DataFrame, leading: DataFrame, percent: int) -> DataFrame:
-    """The leading strays, each with the members of other components on its list."""
-    others = leading.select("list", F.struct("node", "size", "room", "label").alias("other"))
-    ends = ("node", "other.node")
+    """The leading strays, each with the members of other components that it may link with."""
+    other = F.struct("node", "size", "room", "label", "sketch").alias("other")
+    ends, sizes = ("node", "other.node"), F.col("size") + F.col("other.size")
+    ours, theirs = F.col("sketch"), F.col("other.sketch")
+    unshared = sum(F.bit_count(ours[at].bitwiseXOR(theirs[at])) for at in range(SKETCH_WORDS))
     return (
-        lookup(entries, others, ["list"], "inner")
+        lookup(entries, leading.select("list", other), ["list"], "inner")
         .where((F.col("label") != F.col("other.label")) & _fits_other(percent))
+        .where(_may_link((sizes - unshared) / 2, sizes, percent))
         .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
         .distinct()
     )

@@ -10,6 +10,8 @@ import numpy as np
 from tallyworks.llm import arrays
 from tallyworks.llm.words import WHITE_SPACE, byte_kinds, find_words
 
+SKETCH_WORDS = 8
+
 _KINDS = byte_kinds(WHITE_SPACE)
 # A class of frequent tokens is divided into one group for every 8 to 16 tokens of a set.
 _GROUP_BITS = 4
@@ -34,6 +36,13 @@ def shingle_sets(texts: arrays.ArrowColumn, width: int) -> list[np.ndarray]:
     return [arrays.distinct(shingles[start:end]) for start, end in zip(starts, ends)]
 
 
+def parity_sketch(tokens: np.ndarray) -> np.ndarray:
+    """Bits that each token flips one of. Sets differ in at least as many tokens as these do."""
+    bits = 64 * SKETCH_WORDS
+    flips = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def least_overlap(size: int, percent: int) -> int:
     """How many of a set's tokens any similar set must hold."""
     return -(-size * percent // 100)

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallyworks.llm import jaccard_join
 from tallyworks.llm.arrays import mix
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.jaccard_join import drop_near_copies, jaccard_components
@@ -54,9 +55,9 @@ def test_a_similarity_of_exactly_the_threshold_links(documents):
 
 
 @pytest.mark.parametrize(
-    "width, percent, class_limits, leaders", [(5, 80, (32, 4096), 64), (2, 70, (2, 9), 1)]
+    "width, percent, shares, leaders", [(5, 80, (0.01, 0.1), 64), (2, 70, (0.05, 0.2), 1)]
 )
-def test_chains_crowds_boilerplate_and_odd_rows(documents, width, percent, class_limits, leaders):
+def test_chains_crowds_boilerplate_and_odd_rows(documents, width, percent, shares, leaders):
     draw = random.Random(width)
     crowd, boilerplate, chain = prose(draw, 70), prose(draw, 60), [prose(draw, 80)]
     for _ in range(40):
@@ -65,7 +66,7 @@ def test_chains_crowds_boilerplate_and_odd_rows(documents, width, percent, class
     texts += [f"{boilerplate} {prose(draw, draw.randint(5, 30))}" for _ in range(50)]
     texts += [prose(draw, draw.randint(1, 9), 2) for _ in range(80)]
     rows = numbered(draw, texts) + ODD_ROWS
-    found = jaccard_components(documents(rows), width, percent, class_limits, leaders, 40_000)
+    found = jaccard_components(documents(rows), width, percent, shares, leaders, 40_000)
     assert_rows(found.drop("kept", "row_key"), brute_force(rows, width, percent))
 
 
@@ -107,3 +108,18 @@ def test_components_larger_than_a_task(table):
     groups = groups_of({node for link in links for node in link}, links)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
     assert_rows(connected_components(table("a bigint, b bigint", links), task_links=60), expected)
+
+
+def test_a_crowd_of_near_copies_needs_few_comparisons(documents, monkeypatch):
+    draw, verified, compared = random.Random(17), jaccard_join._verified, []
+    base = prose(draw, 120)
+    texts = [base, *(edited(draw, base, draw.randint(1, 6)) for _ in range(1500))]
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    rows = numbered(draw, texts + [prose(draw, 9) for _ in range(3000)])
+    assert jaccard_components(documents(rows)).where("component_size > 1000").count() > 1000
+    assert sum(compared) < 2 * len(texts)
