@@ -17,7 +17,7 @@ from tallyworks.llm import arrays
 from tallyworks.llm.corpus import doc_id, valid_text
 from tallyworks.llm.piece_model import PieceModel
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 # Comes out differently if a model normalises, trims or finds its pieces other than by merging.
 _PROBE = "  Unbelievably \uff21\ufb01 na\u0131\u0308ve\ttokenizers,   1234\n\U0001f980 "
 
@@ -42,10 +42,7 @@ def encode_texts(
         library = SentencePieceProcessor(model_proto=proto)
         head, tail = [library.bos_id()] * add_bos, [library.eos_id()] * add_eos
         for batch in arrays.bounded_batches(batches, "text", _SLICE_BYTES):
-            texts = batch["text"].cast(pa.string())
-            ids = model.encode(texts)
-            if verify:
-                _verify(library.encode, texts, ids)
+            ids = _encoded(model, library, batch["text"].cast(pa.string()), verify)
             result = {"doc_id": batch["doc_id"], "ids": arrays.framed(ids, head, tail)}
             if decode:
                 result["decoded"] = _decoded(model, library, result["ids"], verify)
@@ -64,7 +61,7 @@ def decode_ids(encoded: DataFrame, model_path: str, verify: bool = True) -> Data
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = SentencePieceProcessor(model_proto=proto)
-        for batch in arrays.bounded_batches(batches, "ids", _SLICE_BYTES // 2):
+        for batch in arrays.bounded_batches(batches, "ids", _SLICE_BYTES // 4):
             texts = _decoded(model, library, batch["ids"], verify)
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": texts})
 
@@ -82,21 +79,17 @@ def _load(path: str) -> tuple[bytes, PieceModel]:
     return proto, model
 
 
+def _encoded(model: PieceModel, library: SentencePieceProcessor, texts: pa.Array, verify: bool):
+    ids = model.encode(texts)
+    for text, own in zip(texts, ids) if verify else ():
+        if not np.array_equal(library.encode_as_numpy(text.as_py()), own.values):
+            raise ValueError(f"The sentencepiece library disagrees on {text.as_py()[:80]!r}")
+    return ids
+
+
 def _decoded(model: PieceModel, library: SentencePieceProcessor, ids: pa.Array, verify: bool):
     texts = model.decode(ids)
-    if verify:
-        _verify(library.decode, ids, texts)
+    for text, own in zip(texts, ids) if verify else ():
+        if library.decode(own.values.to_numpy()) != text.as_py():
+            raise ValueError(f"The sentencepiece library disagrees on {own.as_py()[:80]}")
     return texts
-
-
-def _verify(convert, inputs: pa.Array, outputs: pa.Array) -> None:
-    """Fail unless the library converts each input to its output."""
-    for given, found in zip(_python_values(inputs), _python_values(outputs)):
-        if convert(given) != found:
-            raise ValueError(f"The sentencepiece library disagrees on {given[:80]!r}")
-
-
-def _python_values(column: pa.Array) -> Iterator[str | list[int]]:
-    if pa.types.is_list(column.type):
-        return (np.asarray(row.values).tolist() for row in column)
-    return (row.as_py() for row in column)
