@@ -84,9 +84,7 @@ def _apply(rows: DataFrame, args: Namespace) -> DataFrame:
             return drop_near_copies(rows, percent=args.percent)
         case "pack":
             tokenizer = args.tokenizer or tokenizer_file(queries.PACKING_TOKENIZER)
-            pieces = packing.cut_pieces(rows, tokenizer, args.end_id, args.window)
-            placed = packing.place_pieces(pieces, args.window)
-            return packing.assemble_sequences(placed, args.end_id, args.window)
+            return packing.pack_documents(rows, tokenizer, args.end_id, args.end_id, args.window)
         case _:
             return remove_shared_lines(rows)
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,22 @@ _ID = np.dtype("<u4")
 _SLICE_BYTES = 6 << 20
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where pieces go. ``places`` has a few rows per length, however many pieces there are."""
+
+    window: int
+    places: pa.Table
+    cuts_pieces: bool
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW
 ) -> DataFrame:
     """Tokenise each text, add ``end_id``, and cut the ids into whole windows and one shorter rest.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` as little-endian unsigned
-    32-bit numbers. A document that fits a window is never cut. A null or empty text is one piece
+    32-bit numbers. A document that fits a window stays whole. A null or empty text is one piece
     of ``end_id`` alone. Rows are independent, so repeated rows and null ids pass through. Other
     columns are ignored, and an empty table has no pieces.
     """
@@ -54,40 +64,71 @@ def cut_pieces(
                     "doc_id": batch["doc_id"].take(owner),
                     "start": starts,
                     "length": np.diff(cuts),
-                    "doc_tokens": np.diff(bounds)[owner],
                     "ids": arrays.pack(ids.values.to_numpy().astype(_ID), cuts),
+                    "doc_tokens": np.diff(bounds)[owner],
                 }
             )
 
-    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
     return docs.select(doc_id(), valid_text().alias("text")).mapInArrow(cut, schema)
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
-    """Give each piece a ``sequence_id`` and its ``offset`` there, both gapless from 0.
+def plan_layout(
+    pieces: DataFrame, window: int = WINDOW, depth: int = 3, max_padding: float = 0.03
+) -> Layout:
+    """Plan the sequences from the histogram of lengths, which is all that is collected.
 
-    Other columns pass through. Only the histogram of lengths is collected, and the plan that is
-    broadcast has a few rows per length. Pieces of one length take its places in the order of a
-    hash, which spreads a frequent length over many tasks and mixes the documents.
+    Some lengths cannot be combined well, as when most pieces take just over half a window. If the
+    plan wastes more than ``max_padding``, the contents of its loose sequences are laid end to end
+    instead, which cuts a piece wherever a sequence ends.
     """
-    pieces = checkpointed(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
-    length, histogram = F.col("piece.length"), np.zeros(window + 1, np.int64)
+    length, histogram = F.col("length"), np.zeros(window + 1, np.int64)
     for size, count in pieces.groupBy(F.when(length.between(1, window), length)).count().collect():
         if size is None:
             raise ValueError(f"Every piece must have a length from 1 to {window}")
         histogram[size] = count
-    places = pieces.sparkSession.createDataFrame(_places(plan_sequences(histogram, depth)))
-    mixed = F.xxhash64("piece.doc_id", "piece.start")
-    ranked = sort_and_number(pieces, [length, mixed], "rank")
+    patterns = plan_sequences(histogram, depth)
+    fewest = -(-int(histogram @ np.arange(window + 1)) // window)
+    is_wasteful = fewest < (1 - max_padding) * sum(pattern.repeats for pattern in patterns)
+    most_free = max_padding * window if is_wasteful else window
+    return Layout(window, _places(patterns, window, most_free), is_wasteful)
+
+
+def place_pieces(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """Give each piece a ``sequence_id`` and its ``offset`` there, both gapless from 0.
+
+    The pieces are read twice, so they should be checkpointed. They need their ``ids`` only if the
+    layout cuts them, and other columns pass through. Pieces of one length take its places in the
+    order of a hash, which spreads a frequent length over many tasks and mixes the documents.
+    """
+    places = pieces.sparkSession.createDataFrame(layout.places)
+    pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    length, mixed = F.col("piece.length"), F.xxhash64("piece.doc_id", "piece.start")
     nth = F.col("rank") - F.col("first_rank")
     takes_place = (length == F.col("length")) & nth.between(0, F.col("pieces") - 1)
-    return ranked.join(F.broadcast(places), takes_place).select(
+    shift = F.call_function("div", nth, "copies") * F.col("stride") + nth % F.col("copies") * length
+    placed = (
+        sort_and_number(pieces, [length, mixed], "rank")
+        .join(F.broadcast(places), takes_place)
+        .select("piece", (F.col("first_position") + shift).alias("position"))
+    )
+    if layout.cuts_pieces:
+        placed = _cut_at_sequence_ends(placed, layout.window)
+    return placed.select(
         "piece.*",
-        (F.col("first_sequence") + F.call_function("div", nth, "copies")).alias("sequence_id"),
-        (F.col("first_offset") + nth % F.col("copies") * length).alias("offset"),
+        F.call_function("div", "position", F.lit(layout.window)).alias("sequence_id"),
+        (F.col("position") % layout.window).alias("offset"),
     )
 
 
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, pad_id: int, window: int = WINDOW
+) -> DataFrame:
+    """All steps, from texts to the rows of ``assemble_sequences``."""
+    pieces = checkpointed(cut_pieces(docs, tokenizer_path, end_id, window))
+    return assemble_sequences(place_pieces(pieces, plan_layout(pieces, window)), pad_id, window)
+
+
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """``sequence_id``, ``n_tokens``, the ``ids`` padded to the window, and the ``pieces`` in them.
 
@@ -108,15 +149,35 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) ->
     )
 
 
-def _places(patterns: list[Pattern]) -> pa.Table:
-    """For each length in each pattern, which ranks go there when pieces are sorted by length."""
-    rows, sequence = [], 0
-    for pattern in patterns:
-        offset = 0
+def _places(patterns: list[Pattern], window: int, most_free: float) -> pa.Table:
+    """For each length in each pattern, which ranks go there when pieces are sorted by length.
+
+    Positions count through all sequences. Patterns with more than ``most_free`` room come last,
+    and follow one another without padding.
+    """
+    rows, start = [], 0
+    for pattern in sorted(patterns):
+        position, stride = start, window - pattern.free if pattern.free > most_free else window
         for length, copies in pattern.contents:
-            rows.append((length, sequence, offset, copies, copies * pattern.repeats))
-            offset += length * copies
-        sequence += pattern.repeats
+            rows.append((length, position, stride, copies, copies * pattern.repeats))
+            position += length * copies
+        start += stride * pattern.repeats
     columns = np.array(sorted(rows), np.int64).reshape(-1, 5).T
-    names = ["length", "first_sequence", "first_offset", "copies", "pieces", "first_rank"]
+    names = ["length", "first_position", "stride", "copies", "pieces", "first_rank"]
     return pa.table([*columns, 1 + arrays.bounds_of(columns[-1])[:-1]], names)
+
+
+def _cut_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
+    """Make two pieces of each that runs on into the next sequence."""
+    skip, room, length = F.col("skip"), window - F.col("position") % window, F.col("piece.length")
+    part = F.when(skip == 0, F.least(length, room)).otherwise(length - skip)
+    ids = F.substring("piece.ids", skip * _ID.itemsize + 1, part * _ID.itemsize)
+    piece = F.col("piece").withField("start", F.col("piece.start") + skip)
+    return (
+        placed.withColumn("skip", F.explode(F.array(F.lit(0), room)))
+        .where(part > 0)
+        .select(
+            piece.withField("length", part).withField("ids", ids).alias("piece"),
+            (F.col("position") + skip).alias("position"),
+        )
+    )

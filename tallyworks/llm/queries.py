@@ -12,7 +12,7 @@ from tallyworks.llm.neighbours import nearest_neighbours
 from tallyworks.llm.sentence_pieces import encode_texts
 from tallyworks.llm.sharding import write_shards
 from tallyworks.llm.suffix_dedup import remove_repeated_passages
-from tallyworks.workspace import new_folder
+from tallyworks.workspace import checkpointed, new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -101,5 +101,13 @@ def quality_model(docs: DataFrame, tables: str) -> quality.QualityModel:
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The layout of these documents in sequences, with a checksum in place of each piece's ids."""
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    digested = checkpointed(_with_checksum(pieces))
+    layout = packing.plan_layout(digested)
+    if layout.cuts_pieces:
+        return _with_checksum(packing.place_pieces(checkpointed(pieces), layout))
+    return packing.place_pieces(digested, layout)
+
+
+def _with_checksum(pieces: DataFrame) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select(*(checksum if name == "ids" else name for name in pieces.columns))

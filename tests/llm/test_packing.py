@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tallyworks.llm import queries
 from tallyworks.llm.corpus import tokenizer_file
 from tallyworks.llm.pack_plan import nonnegative_least_squares, plan_sequences
-from tallyworks.llm.packing import assemble_sequences, cut_pieces, place_pieces
+from tallyworks.llm.packing import pack_documents, plan_layout
 from tallyworks.llm.token_ids import TextEncoder, word_rules
 from tests.compare import assert_rows
 from tests.llm.made_up import ODD_ROWS, numbered, prose
@@ -82,8 +82,8 @@ def test_sequences_give_back_every_document(documents, name):
     draw, path = random.Random(8), tokenizer_file(name)
     texts = [prose(draw, draw.randrange(40)) for _ in range(100)] + ["a frequent text"] * 50
     rows = numbered(draw, texts) + ODD_ROWS
-    placed = place_pieces(cut_pieces(documents(rows), path, end_id=1, window=100), window=100)
-    sequences, found = assemble_sequences(placed, pad_id=7, window=100).collect(), []
+    sequences = pack_documents(documents(rows), path, end_id=1, pad_id=7, window=100).collect()
+    found = []
     assert sorted(row.sequence_id for row in sequences) == list(range(len(sequences)))
     for row in sequences:
         ids = np.frombuffer(row.ids, "<u4").tolist()
@@ -103,13 +103,24 @@ def test_an_empty_table_has_no_pieces(documents):
 
 def test_pieces_longer_than_the_window_are_refused(table):
     with pytest.raises(ValueError, match="from 1 to 8"):
-        place_pieces(table("doc_id bigint, start bigint, length bigint", [(1, 0, 9)]), window=8)
+        plan_layout(table("length bigint", [(9,)]), window=8)
 
 
 def test_the_query_covers_all_ids_with_little_padding(spark, sample_tables, sample_rows, tokenizer):
-    ids = {doc_id: [*ids_of(tokenizer, text), 1] for doc_id, text in sample_rows}
-    pieces = queries.sequence_packing(spark, sample_tables).collect()
-    covered, filled = Counter(), defaultdict(int)
+    assert_tightly_packed(queries.sequence_packing(spark, sample_tables), sample_rows, tokenizer)
+
+
+def test_lengths_that_do_not_combine_are_cut(documents, tokenizer):
+    draw, lengths = random.Random(18), [1100] * 400 + [1500, 546, 2047, 3300] * 3
+    rows = list(enumerate(" ".join(draw.choices("abc", k=length)) for length in lengths))
+    assert_tightly_packed(queries.packed_pieces(documents(rows)), rows, tokenizer)
+
+
+def assert_tightly_packed(packed, rows: list[tuple], tokenizer: Tokenizer) -> None:
+    assert " ".join(packed.columns) == "doc_id start length ids_crc32 doc_tokens sequence_id offset"
+    assert {kind for _, kind in packed.dtypes} == {"bigint"}
+    ids = {doc_id: [*ids_of(tokenizer, text), 1] for doc_id, text in rows}
+    pieces, covered, filled = packed.collect(), Counter(), defaultdict(int)
     for piece in sorted(pieces, key=lambda row: row.start):
         own = ids[piece.doc_id]
         assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(own))
