@@ -59,7 +59,10 @@ def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> GroupedData:
 
 
 def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal documents into blocks of about ``block_bytes``. Copies of a text spread evenly."""
+    """Deal documents into blocks of about ``block_bytes``. Copies of a text spread evenly.
+
+    Rows that are repeated whole, id included, share a block only within one input partition.
+    """
     size = F.octet_length(whole_text()) + _ROW_BYTES
     documents, total = docs.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
     tasks = min(docs.sparkSession.sparkContext.defaultParallelism, total // _TASK_BYTES)
@@ -67,7 +70,7 @@ def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     rows = docs.select(
         doc_id(), row_key().alias("row_key"), whole_text().cast("binary").alias("text")
     )
-    block = F.pmod(F.xxhash64("row_key"), F.lit(count)).cast("int")
+    block = F.pmod(F.xxhash64("row_key", F.spark_partition_id()), F.lit(count)).cast("int")
     return Blocks(rows.withColumn("block", block), count, documents)
 
 
