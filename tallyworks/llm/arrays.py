@@ -80,6 +80,8 @@ def bounded_batches(
         bounds = run_bounds(bounds_of(measure(values).to_numpy())[:-1] // size)
         for start, end in zip(bounds[:-1], bounds[1:]):
             yield batch[start:end]
+            # Workers are reused, and NumPy cannot use the freed memory that Arrow holds on to.
+            pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths) -> np.ndarray:
