@@ -40,7 +40,6 @@ _PROFILES = (
     "doc_id long, row_key string, size long, digest binary, "
     "tokens binary, classes binary, sketch array<long>"
 )
-_BLOCKS_PER_CENSUS_BUCKET = 2
 _LEADER_GROWTH = 8
 _SLICE_BYTES = 2 << 20
 
@@ -90,7 +89,7 @@ def _profiles(
 ) -> DataFrame:
     """Each row's set: its size, its digest and, if it shares enough to link, the shared tokens."""
     blocks = deal_blocks(docs, block_bytes)
-    census = Census(-(-blocks.count // _BLOCKS_PER_CENSUS_BUCKET))
+    census = Census(blocks.count)
     class_limits = np.sort(class_shares) * blocks.documents
 
     def profile(block: pa.Table, messages: pa.Table) -> pa.Table:
