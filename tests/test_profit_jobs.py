@@ -6,11 +6,12 @@ import math
 import pytest
 
 from tallyworks.errors import DataCheckError
-from tallyworks.plans.profit import jobs, queries, revisions, sheets
+from tallyworks.plans.profit import jobs, queries, revisions, sheets, sql
 from tallyworks.plans.profit.allocation import damp_outliers
-from tallyworks.plans.profit.sql import SALES_PROFIT_BACKFILL
-from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import PROFIT_HEADER, workbook, write_tables
+from tallyworks.sources.tables import SCHEMAS
+from tests import brute_force
+from tests.compare import assert_rows, duckdb_over
+from tests.made_up import PROFIT_HEADER, arrow_table, workbook, write_tables
 
 MARCH, APRIL, AS_OF = dt.date(2025, 3, 9), dt.date(2025, 4, 2), dt.date(2025, 4, 20)
 GOOD_ROW = ("A", 10.0, 500.0, 100.0, 3, 2025, 2)
@@ -173,7 +174,24 @@ def test_uploads_revise_their_own_and_imputed_months(sheet, products, sales, tar
     assert (run.rejects["workbooks"].count, run.rejects["uploaded_rows"].count) == (1, 5)
 
 
-def test_revisions_keep_every_stored_day(spark, tables):
-    revised = queries.apply_profit_revisions(spark, tables).where("profit_before IS NOT NULL")
-    statement = f"SELECT id, profit AS profit_before FROM ({SALES_PROFIT_BACKFILL})"
-    assert_matches_sql(revised.select("id", "profit_before"), statement, tables)
+def test_revisions_equal_a_backfill_of_the_revised_sheet(spark, tables):
+    connection = duckdb_over(tables)
+    uploaded = arrow_table(SCHEMAS["profit_sheet"], brute_force.profit_rows(tables)[0])
+    connection.register("uploads", uploaded)
+    priced = f"""
+        SELECT days.id, days.profit, coalesce(rates.source, 'no series') AS source
+        FROM ({sql.SALES_PROFIT_BACKFILL}) days LEFT JOIN ({sql.UNIT_PROFIT_BUILD}) rates
+          ON rates.product_id = days.product_id AND rates.country_id = days.country_id
+         AND rates.date = date_trunc('month', CAST(days.date AS DATE))"""
+    expected = connection.execute(f"""
+        CREATE TABLE earlier AS {priced};
+        CREATE TABLE original AS FROM profit_sheet;
+        CREATE OR REPLACE VIEW profit_sheet AS FROM uploads;
+        CREATE TABLE accepted AS
+            FROM uploads ANTI JOIN ({sql.PROFIT_SHEET_REJECTS}) USING (workbook, sheet, row_no);
+        CREATE OR REPLACE VIEW profit_sheet AS FROM accepted
+            UNION ALL FROM original ANTI JOIN accepted USING (sku, month, year, country_id);
+        SELECT id, earlier.profit, later.profit, later.source
+        FROM ({priced}) later LEFT JOIN earlier USING (id)""")
+    revised = queries.apply_profit_revisions(spark, tables)
+    assert_rows(revised.select("id", "profit_before", "profit", "source"), expected.fetchall())
