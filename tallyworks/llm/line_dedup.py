@@ -1,8 +1,10 @@
 """Deleting blocks of lines that a document shares with an earlier one, found by patience diff."""
 
-from bisect import bisect_left
-from collections import Counter
+import hashlib
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,14 +28,19 @@ def remove_shared_lines(
     Lines end at line feeds and are compared by a 128-bit hash. A line that occurs at most
     ``rare_count`` times makes its earliest holder a partner of each later one. More frequent
     lines say less: they do so once those with the same earliest holder add up to
-    ``min_block_bytes``, which catches mass copies and boilerplate. A document thus has at most one
-    partner per line, and no group is expanded into all its pairs. Blank lines name no partner.
-    A block of aligned lines is deleted if it has ``min_block_bytes``, not counting blank lines.
+    ``min_block_bytes``, which catches mass copies and boilerplate. A shorter line's earliest holder
+    may lack its neighbours, so the shortest blocks that begin and end with it name their earliest
+    holders too. Every line of a shared block thus has a partner that holds a block around it, yet
+    no group is expanded into all its pairs. Blank lines name no partner.
+
+    A block of aligned lines is deleted if it has ``min_block_bytes``, not counting blank lines. An
+    alignment keeps the order: of two blocks that a partner holds the other way round, one stays.
 
     Returns a row for each input row: ``doc_id``, the remaining ``text``, ``n_lines``,
     ``n_removed``, ``removed_lines`` (counted from 0) and the ``partner_ids`` that had them.
     Alignments are made on the input. A null text stays null and, like an empty one, has no lines.
-    Rows with the same id are never partners, and a null id counts as the largest.
+    Rows with the same id are never partners, and a null id counts as the largest. Texts of any
+    length are aligned whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(
         doc_id(),
@@ -42,7 +49,7 @@ def remove_shared_lines(
         F.xxhash64(whole_text()).alias("text_hash"),
     )
     with scratch_folder(docs.sparkSession, "lines") as folder:
-        outlines = stored(_outlines(texts), folder / "outlines")
+        outlines = stored(_outlines(texts, min_block_bytes), folder / "outlines")
         pairs = stored(_partners(outlines, min_block_bytes, rare_count), folder / "pairs")
         earlier = outlines.select(*_DOCUMENT, "hashes").toDF(*_PARTNER, "partner_hashes")
         aligned = lookup(pairs.join(outlines, _DOCUMENT), earlier, _PARTNER).select(
@@ -61,7 +68,7 @@ def patience_matches(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[t
 
     Equal heads and tails match. Of the lines that occur once on both sides, the longest chain in
     the same order matches, and the gaps between them are aligned likewise. Where no line is
-    unique, the first occurrences of the common lines take their place.
+    unique, each line's first, second and later occurrences on the two sides are paired instead.
     """
     matches, gaps = [], [(0, len(old), 0, len(new))]
     while gaps:
@@ -85,13 +92,13 @@ def _anchors(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int
     common = set(old).intersection(new)
     if not common:
         return []
-    counts = Counter(line for line in (*old, *new) if line in common)
-    chosen = {line for line in common if counts[line] == 2} or common
-    in_old, in_new = (
-        {line: at for at, line in reversed(list(enumerate(side))) if line in chosen}
-        for side in (old, new)
-    )
-    return sorted((in_old[line], in_new[line]) for line in chosen)
+    in_old, in_new = defaultdict(list), defaultdict(list)
+    for side, places in ((old, in_old), (new, in_new)):
+        for at, line in enumerate(side):
+            if line in common:
+                places[line].append(at)
+    unique = [line for line in common if len(in_old[line]) == len(in_new[line]) == 1]
+    return sorted(pair for line in unique or common for pair in zip(in_old[line], in_new[line]))
 
 
 def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -122,8 +129,14 @@ def _lines() -> Column:
     return F.when(whole_text() != "", F.split(whole_text(), "\n")).otherwise(F.array())
 
 
-def _outlines(texts: DataFrame) -> DataFrame:
-    """The hash and size of every line. Pairs are found and aligned on these alone."""
+def _outlines(texts: DataFrame, min_block_bytes: int) -> DataFrame:
+    """Hashes and sizes of lines, and hashes of blocks. Pairs are found and aligned on these."""
+
+    @F.arrow_udf("array<binary>")
+    def shortest_blocks(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        rows = ((own.as_py(), weights.as_py()) for own, weights in zip(hashes, sizes))
+        found = [_shortest_blocks(*row, min_block_bytes) for row in rows]
+        return pa.array(found, pa.list_(pa.binary()))
 
     def size(line: Column) -> Column:
         return F.when(F.btrim(line, F.lit(" \t\r")) == "", 0).otherwise(F.octet_length(line))
@@ -133,12 +146,25 @@ def _outlines(texts: DataFrame) -> DataFrame:
         F.transform("lines", lambda line: F.unhex(F.md5(line))).alias("hashes"),
         F.transform("lines", size).alias("sizes"),
     )
-    return outlines.dropDuplicates(_DOCUMENT)
+    outlines = outlines.dropDuplicates(_DOCUMENT)
+    return outlines.withColumn("blocks", shortest_blocks("hashes", "sizes"))
+
+
+def _shortest_blocks(hashes: list[bytes], sizes: list[int], min_bytes: int) -> list[bytes]:
+    """Hashes of the shortest blocks that begin or end with a line too short to be one itself."""
+    before, spans = [0, *accumulate(sizes)], set()
+    for line, size in enumerate(sizes):
+        if 0 < size < min_bytes:
+            spans.add((line, bisect_left(before, before[line] + min_bytes)))
+            spans.add((bisect_right(before, before[line + 1] - min_bytes) - 1, line + 1))
+    blocks = (hashes[start:end] for start, end in spans if start >= 0 and end <= len(sizes))
+    return [hashlib.md5(b"".join(block), usedforsecurity=False).digest() for block in blocks]
 
 
 def _partners(outlines: DataFrame, min_block_bytes: int, rare_count: int) -> DataFrame:
     """Each document with the earlier ones that it is to be aligned with."""
-    line = F.inline(F.arrays_zip("hashes", "sizes")).alias("hash", "size")
+    sizes = F.concat("sizes", F.array_repeat(F.lit(min_block_bytes), F.size("blocks")))
+    line = F.inline(F.arrays_zip(F.concat("hashes", "blocks"), sizes)).alias("hash", "size")
     lines = outlines.select(*_DOCUMENT, line).where(F.col("size") > 0)
     holder = F.struct(*(F.col(own).alias(name) for own, name in zip(_DOCUMENT, _PARTNER)))
     shared = (

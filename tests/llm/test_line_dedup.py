@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 
 import pytest
 from hypothesis import given
@@ -18,15 +18,25 @@ def brute_force(rows: list[tuple], min_bytes: int, rare: int) -> list[tuple]:
     def weight(some) -> int:
         return sum(len(line.encode()) for line in some if line.strip(" \t\r"))
 
+    def shortest_blocks(own: list[str]):
+        for at in (at for at, line in enumerate(own) if 0 < weight([line]) < min_bytes):
+            onwards = (own[at:end] for end in range(at + 1, len(own) + 1))
+            backwards = (own[start : at + 1] for start in range(at, -1, -1))
+            for blocks in (onwards, backwards):
+                yield from islice((tuple(b) for b in blocks if weight(b) >= min_bytes), 1)
+
     lines, holders, result = {id_: text.split("\n") for id_, text in rows}, defaultdict(list), []
     for doc_id, own in lines.items():
-        for line in own:
-            holders[line].append(doc_id)
+        for held in (*own, *shortest_blocks(own)):
+            holders[held].append(doc_id)
     for doc_id, own in lines.items():
         evidence, gone = defaultdict(list), set()
         for line in own:
             if weight([line]) and min(holders[line]) < doc_id:
                 evidence[min(holders[line])].append(line)
+        for block in shortest_blocks(own):
+            if min(holders[block]) < doc_id:
+                evidence[min(holders[block])] += block
         for partner, shared in evidence.items():
             if weight(shared) >= min_bytes or any(len(holders[line]) <= rare for line in shared):
                 matches = enumerate(patience_matches(lines[partner], own))
@@ -43,6 +53,11 @@ def test_unique_lines_decide_the_alignment():
     assert patience_matches("xaay", "zaaw") == [(1, 1), (2, 2)]
 
 
+def test_long_texts_without_a_unique_line_are_aligned():
+    matches = patience_matches("ab" * 50_000, "ca" * 50_000)
+    assert matches == [(at, at + 1) for at in range(0, 100_000, 2)]
+
+
 @given(st.text("abcdef"), st.text("abcdef"))
 def test_matches_are_equal_lines_in_order_and_leave_nothing_between(old, new):
     matches = patience_matches(old, new)
@@ -63,6 +78,15 @@ def test_blocks_go_from_the_later_document_and_stray_lines_stay(documents):
     )
 
 
+def test_a_copy_goes_although_each_of_its_lines_first_stood_elsewhere(documents):
+    draw = random.Random(11)
+    pool = [prose(draw, draw.randint(1, 8)) for _ in range(80)]
+    texts = ["\n".join(draw.sample(pool, 6)) for _ in range(30)]
+    rows = list(enumerate([*pool, *texts, *texts]))
+    found = dict(remove_shared_lines(documents(rows)).select("doc_id", "text").collect())
+    assert {found[doc_id] for doc_id, _ in rows[-len(texts) :]} == {""}
+
+
 @pytest.mark.parametrize("rare", [3, 100])
 def test_copies_boilerplate_and_moved_lines(documents, many_partitions, rare):
     draw = random.Random(10)
