@@ -50,30 +50,20 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     return reduce(DataFrame.unionByName, finished)
 
 
-def assign_shards(
-    docs: DataFrame, max_bytes: int = SHARD_BYTES, directory: DataFrame | None = None
-) -> DataFrame:
+def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """All rows and columns, and in ``shard`` a name such as ``h0110`` that spells the prefix.
 
     No shard holds more than ``max_bytes`` of text, unless it is a single larger document. Rows
     that no bit can part, as they share an id or have none, overflow into pages such as ``h01-2``.
     Null texts weigh nothing, an empty table has no shard, and an old ``shard`` is replaced.
     """
-    directory = directory or build_directory(docs, max_bytes)
-    overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_docs") > 1)
-    buckets, overflowing = directory.agg(F.count("*"), F.count_if(overflows)).first()
-    rows = docs.drop("shard").select(F.struct("*").alias("row"), address().alias("address"))
-    placed = _look_up(rows, directory, buckets.bit_length()).withColumn("shard", _shard_name())
-    if overflowing:
-        pages = _overflow_pages(placed.where(overflows), max_bytes)
-        placed = placed.where(~overflows).unionByName(pages)
-    return placed.select("row.*", "shard")
+    return _place(docs, build_directory(docs, max_bytes), max_bytes)
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard, and the directory, to a new folder; return its rows."""
     directory = build_directory(docs, max_bytes)
-    sharded = assign_shards(docs, max_bytes, directory)
+    sharded = _place(docs, directory, max_bytes)
     sharded.repartition("shard").write.partitionBy("shard").parquet(f"{path}/shards")
     directory.write.parquet(f"{path}/directory")
     return docs.sparkSession.read.schema(sharded.schema).parquet(f"{path}/shards")
@@ -88,6 +78,18 @@ def read_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
     return spark.read.parquet(f"{path}/shards").where(in_bucket & (F.col("doc_id") == doc_id))
 
 
+def _place(docs: DataFrame, directory: DataFrame, max_bytes: int) -> DataFrame:
+    """Name each row's shard. The directory lists no empty buckets, so it must be of these rows."""
+    overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_docs") > 1)
+    buckets, overflowing = directory.agg(F.count("*"), F.count_if(overflows)).first()
+    rows = docs.drop("shard").select(F.struct("*").alias("row"), address().alias("address"))
+    placed = _look_up(rows, directory, buckets.bit_length()).withColumn("shard", _shard_name())
+    if overflowing:
+        pages = _overflow_pages(placed.where(overflows), max_bytes)
+        placed = placed.where(~overflows).unionByName(pages)
+    return placed.select("row.*", "shard")
+
+
 def _split_buckets(sizes: DataFrame, depth: int, deepest: int, max_bytes: int) -> DataFrame:
     """Split the buckets of ``depth`` bit by bit, as far as they need but not beyond ``deepest``."""
     cells = sizes.groupBy(_prefix("address", deepest)).agg(
