@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import owners, pack, run_bounds, unpack
 from tallyworks.llm.corpus import doc_id, row_key, whole_text
+from tallyworks.workspace import checkpointed
 
 BLOCK_BYTES = 8 << 20
 
@@ -61,17 +62,24 @@ def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> GroupedData:
 def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Deal documents into blocks of about ``block_bytes``. Copies of a text spread evenly.
 
-    Rows that are repeated whole, id included, share a block only within one input partition.
+    Messages name places in a block, so a row must be in the same block whenever it is read. Its id
+    and text therefore choose the block. Only if the rows of one id outweigh a block are rows dealt
+    by their position, which a checkpoint then fixes.
     """
     size = F.octet_length(whole_text()) + _ROW_BYTES
-    documents, total = docs.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    ids = docs.groupBy(doc_id()).agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
+    repeated = F.max(F.when(F.col("rows") > 1, F.col("size")))
+    figures = ids.agg(F.sum("rows"), F.sum("size"), repeated).first()
+    documents, total, heaviest = (figure or 0 for figure in figures)
     tasks = min(docs.sparkSession.sparkContext.defaultParallelism, total // _TASK_BYTES)
     count = max(1, tasks, math.ceil(total / block_bytes))
     rows = docs.select(
         doc_id(), row_key().alias("row_key"), whole_text().cast("binary").alias("text")
     )
-    block = F.pmod(F.xxhash64("row_key", F.spark_partition_id()), F.lit(count)).cast("int")
-    return Blocks(rows.withColumn("block", block), count, documents)
+    has_hot_id = heaviest > block_bytes
+    key = F.monotonically_increasing_id() if has_hot_id else F.col("row_key")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(count)).cast("int"))
+    return Blocks(checkpointed(rows) if has_hot_id else rows, count, documents)
 
 
 def block_column(block: pa.Table, rows: int) -> np.ndarray:

@@ -76,6 +76,7 @@ def remove_repeated_passages(
     Null, empty and short texts lose nothing, and neither do repeats within one document or between
     rows of one id. A null id counts as the largest. The windows of an anchor that more than
     ``hot_documents`` hold are spread over all buckets; this and ``block_bytes`` change no result.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 2 <= min_bytes <= 255:
         raise ValueError("min_bytes must lie between 2 and 255")

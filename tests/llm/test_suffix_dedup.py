@@ -71,6 +71,15 @@ def test_any_window_over_two_letters(documents, window):
     assert_rows(cleaned(documents(rows), window, 2000, 12), brute_force(rows, window))
 
 
+def test_input_that_is_partitioned_differently_each_time_it_is_read(documents, settings):
+    settings({"spark.sql.exchange.reuse": "false"})
+    draw = random.Random(4)
+    base = prose(draw, 20)
+    rows = numbered(draw, [edited(draw, base, 4) for _ in range(4000)])
+    docs = documents(rows).repartitionByRange(5, "doc_id")
+    assert_rows(cleaned(docs, 50, 100_000), brute_force(rows, 50))
+
+
 def test_tables_without_repeats(documents):
     assert cleaned(documents([])) == []
     assert cleaned(documents([(1, None)])) == [(1, 0, 0, [], b"")]
