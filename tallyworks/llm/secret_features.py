@@ -18,14 +18,18 @@ _NAMES = "(?i:key|secret|token|password|passwd|passphrase|pwd|credentials?|auth)
 _ASSIGNED = _NAMES + r"""["']?[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}["']?"""
 _KEY_LINE = "[A-Z ]{0,24}PRIVATE KEY[A-Z ]{0,8}-----"
 _OPAQUE = "[A-Za-z0-9+/_-]"
+# An assigned value runs to its closing quote or a separator, but never into a key block.
+_VALUE = "|".join(
+    rf"{opening}(?:(?!-----BEGIN )[^\s{closing}]){{6,}}+"
+    for opening, closing in (('(?<=")', '"'), ("(?<=')", "'"), ("", "\"',;"))
+)
 
 # The rules are wide on purpose: it is the forest that removes their false positives.
 _CANDIDATE = re.compile(
     rf"(?P<private_key>-----BEGIN {_KEY_LINE}"
     rf"(?:(?:[^-]|-(?!----))*+-----END {_KEY_LINE}|(?:\s+[A-Za-z0-9+/=]{{16,}})*+))"
     r"|://[^\s:/@]{0,64}:(?P<url_password>[^\s/@]{3,}+)@"
-    rf"""|{_ASSIGNED}(?P<assignment>(?<=")[^\s"]{{6,}}|(?<=')[^\s']{{6,}}|[^\s"',;]{{6,}})"""
-    r"(?<!-----BEGIN)(?![^\s\"',;])"
+    rf"|{_ASSIGNED}(?P<assignment>{_VALUE})"
     rf"|(?<!{_OPAQUE})(?={_OPAQUE}*?(?:[0-9]|[a-z][A-Z]))"
     rf"(?P<opaque>{_OPAQUE}{{16,}}+(?:\.{_OPAQUE}{{8,}}+)*+={{0,2}})",
     re.ASCII,

@@ -92,6 +92,13 @@ def test_the_screen_never_hides_a_candidate(text):
     assert may_hold_candidates(pa.array([text]))[0].as_py() or not list(candidates(text, ""))
 
 
+def test_a_value_of_any_length_ends_where_a_key_block_begins():
+    fence = "-----{} PRIVATE KEY-----".format
+    value, block = "key=" * 100_000, "\n".join([fence("BEGIN"), made_up_value(7, 64), fence("END")])
+    found = [(rule, finding.value) for *_, rule, finding in candidates(f"key={value}{block}", "")]
+    assert found == [("assignment", value), ("private_key", block)]
+
+
 def test_the_dictionary_holds_the_most_frequent_words(documents):
     rows = [(1, "Plum plum, pear; fig fig"), (2, "plum-pear kiwi lime"), (3, "kiwi"), (4, None)]
     assert corpus_dictionary(documents(rows), size=2) == ["plum", "kiwi"]
