@@ -2,7 +2,7 @@
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import accumulate
 
@@ -10,14 +10,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.filesystem import HadoopPath
 from tallyworks.llm.corpus import doc_id, stored, whole_text
-from tallyworks.operators.joins import broadcast_if_small, lookup
+from tallyworks.operators.joins import broadcast_if_small, lookup, tiled_join
 from tallyworks.workspace import checkpointed, scratch_folder
 
 _LAST_ID = (1 << 63) - 1
 # What tells documents apart even if ids are null or repeated, and the same for a partner.
 _DOCUMENT = ["rank", "text_hash"]
 _PARTNER = ["partner_id", "partner_text_hash"]
+# A block's hash, and the lines that an alignment with one of its holders may delete.
+_BLOCK = pa.struct([("hash", pa.binary()), ("lines", pa.list_(pa.int32()))])
+# Each pass reaches so many times more of a frequent block's holders than the one before.
+_PASS_GROWTH = 32
 
 
 def remove_shared_lines(
@@ -25,19 +30,18 @@ def remove_shared_lines(
 ) -> DataFrame:
     """Align each document with the earlier ones that it overlaps, and delete the common blocks.
 
-    Lines end at line feeds and are compared by a 128-bit hash. A line that occurs at most
-    ``rare_count`` times makes its earliest holder a partner of each later one. More frequent
-    lines say less: they do so once those with the same earliest holder add up to
-    ``min_block_bytes``, which catches mass copies and boilerplate. A shorter line's earliest holder
-    may lack its neighbours, so the shortest blocks that begin and end with it name their earliest
-    holders too. Every line of a shared block thus has a partner that holds a block around it, yet
-    no group is expanded into all its pairs. Blank lines name no partner.
+    Lines end at line feeds and are compared by a 128-bit hash. A block of aligned lines is deleted
+    if it has ``min_block_bytes``, not counting blank lines. The lines that go are those that
+    aligning with every earlier document would delete. An alignment keeps the order and uses a line
+    once, so a moved or repeated block stays if no earlier document aligns with it.
 
-    A block of aligned lines is deleted if it has ``min_block_bytes``, not counting blank lines. An
-    alignment keeps the order: of two blocks that a partner holds the other way round, one stays.
+    Only pairs that may still delete a line are aligned. A document first meets the earliest holder
+    of each of its blocks. Blocks that this leaves meet their other holders: all at once if there
+    are at most ``rare_count``, else in growing passes until the block is gone or no holder is left.
+    ``rare_count`` thus divides the work, and has no effect on which lines go.
 
     Returns a row for each input row: ``doc_id``, the remaining ``text``, ``n_lines``,
-    ``n_removed``, ``removed_lines`` (counted from 0) and the ``partner_ids`` that had them.
+    ``n_removed``, ``removed_lines`` (counted from 0) and the ``partner_ids`` they were found in.
     Alignments are made on the input. A null text stays null and, like an empty one, has no lines.
     Rows with the same id are never partners, and a null id counts as the largest. Texts of any
     length are aligned whole, other columns are ignored, and an empty table gives no rows.
@@ -50,11 +54,7 @@ def remove_shared_lines(
     )
     with scratch_folder(docs.sparkSession, "lines") as folder:
         outlines = stored(_outlines(texts, min_block_bytes), folder / "outlines")
-        pairs = stored(_partners(outlines, min_block_bytes, rare_count), folder / "pairs")
-        earlier = outlines.select(*_DOCUMENT, "hashes").toDF(*_PARTNER, "partner_hashes")
-        aligned = lookup(pairs.join(outlines, _DOCUMENT), earlier, _PARTNER).select(
-            *_DOCUMENT, "partner_id", F.explode(_lines_in_blocks(min_block_bytes)).alias("line")
-        )
+        aligned = _aligned_lines(outlines, folder, min_block_bytes, rare_count)
         deletions = aligned.groupBy(*_DOCUMENT).agg(
             F.sort_array(F.collect_set("line")).alias("removed_lines"),
             F.sort_array(F.collect_set("partner_id")).alias("partner_ids"),
@@ -132,11 +132,11 @@ def _lines() -> Column:
 def _outlines(texts: DataFrame, min_block_bytes: int) -> DataFrame:
     """Hashes and sizes of lines, and hashes of blocks. Pairs are found and aligned on these."""
 
-    @F.arrow_udf("array<binary>")
-    def shortest_blocks(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<hash: binary, lines: array<int>>>")
+    def held_blocks(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
         rows = ((own.as_py(), weights.as_py()) for own, weights in zip(hashes, sizes))
-        found = [_shortest_blocks(*row, min_block_bytes) for row in rows]
-        return pa.array(found, pa.list_(pa.binary()))
+        found = [_held_blocks(*row, min_block_bytes) for row in rows]
+        return pa.array(found, pa.list_(_BLOCK))
 
     def size(line: Column) -> Column:
         return F.when(F.btrim(line, F.lit(" \t\r")) == "", 0).otherwise(F.octet_length(line))
@@ -147,40 +147,89 @@ def _outlines(texts: DataFrame, min_block_bytes: int) -> DataFrame:
         F.transform("lines", size).alias("sizes"),
     )
     outlines = outlines.dropDuplicates(_DOCUMENT)
-    return outlines.withColumn("blocks", shortest_blocks("hashes", "sizes"))
+    return outlines.withColumn("blocks", held_blocks("hashes", "sizes"))
+
 
+def _held_blocks(hashes: list[bytes], sizes: list[int], min_bytes: int) -> list[tuple]:
+    """The shortest blocks that begin or end with each line, as ``_BLOCK`` describes them.
 
-def _shortest_blocks(hashes: list[bytes], sizes: list[int], min_bytes: int) -> list[bytes]:
-    """Hashes of the shortest blocks that begin or end with a line too short to be one itself."""
+    Every line of a longer block lies in one of these within it, or among the blank lines next to
+    one. So only the holders of these blocks can delete it.
+    """
     before, spans = [0, *accumulate(sizes)], set()
     for line, size in enumerate(sizes):
         if 0 < size < min_bytes:
             spans.add((line, bisect_left(before, before[line] + min_bytes)))
             spans.add((bisect_right(before, before[line + 1] - min_bytes) - 1, line + 1))
-    blocks = (hashes[start:end] for start, end in spans if start >= 0 and end <= len(sizes))
-    return [hashlib.md5(b"".join(block), usedforsecurity=False).digest() for block in blocks]
-
-
-def _partners(outlines: DataFrame, min_block_bytes: int, rare_count: int) -> DataFrame:
-    """Each document with the earlier ones that it is to be aligned with."""
-    sizes = F.concat("sizes", F.array_repeat(F.lit(min_block_bytes), F.size("blocks")))
-    line = F.inline(F.arrays_zip(F.concat("hashes", "blocks"), sizes)).alias("hash", "size")
-    lines = outlines.select(*_DOCUMENT, line).where(F.col("size") > 0)
+        elif size:
+            spans.add((line, line + 1))
+    blocks, times = defaultdict(list), Counter()
+    for start, end in spans:
+        if start >= 0 and end <= len(sizes):
+            block = _block_hash(hashes[start:end])
+            first, last = bisect_left(before, before[start]), bisect_right(before, before[end])
+            blocks[block] += range(first, last - 1)
+            times[block] += 1
+    # These have no lines of their own. They save passes by naming the likeliest partners first:
+    # a copy of the whole text, and a document that repeats a block equally often.
+    for likeness in (hashes, *([block] * count for block, count in times.items() if count > 1)):
+        blocks.setdefault(_block_hash(likeness), [])
+    return list(blocks.items()) if times else []
+
+
+def _block_hash(hashes: list[bytes]) -> bytes:
+    if len(hashes) == 1:
+        return hashes[0]
+    return hashlib.md5(b"".join(hashes), usedforsecurity=False).digest()
+
+
+def _shared_blocks(outlines: DataFrame) -> DataFrame:
+    """Each document's blocks that others hold too, with their holders' count and the earliest."""
+    blocks = outlines.select(*_DOCUMENT, F.inline("blocks"))
     holder = F.struct(*(F.col(own).alias(name) for own, name in zip(_DOCUMENT, _PARTNER)))
     shared = (
-        lines.groupBy("hash")
+        blocks.groupBy("hash")
         .agg(F.min(holder).alias("earliest"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
         .select("hash", "count", "earliest.*")
     )
-    return (
-        lookup(lines, shared, ["hash"], "inner")
-        .where(F.col("partner_id") < F.col("rank"))
-        .groupBy(*_DOCUMENT, *_PARTNER)
-        .agg(F.min("count").alias("rarest"), F.sum("size").alias("size"))
-        .where((F.col("rarest") <= rare_count) | (F.col("size") >= min_block_bytes))
-        .drop("rarest", "size")
-    )
+    return lookup(blocks, shared, ["hash"], "inner")
+
+
+def _aligned_lines(
+    outlines: DataFrame, folder: HadoopPath, min_block_bytes: int, rare_count: int
+) -> DataFrame:
+    """Each document's lines that are to go, with the partners that they were found in."""
+    earlier = outlines.select(*_DOCUMENT, "hashes").toDF(*_PARTNER, "partner_hashes")
+    is_earlier = F.col("partner_id") < F.col("rank")
+
+    def align(candidates: DataFrame, name: str) -> DataFrame:
+        pairs = candidates.where(is_earlier).select(*_DOCUMENT, *_PARTNER).distinct()
+        pairs = lookup(pairs.join(outlines, _DOCUMENT), earlier, _PARTNER)
+        line = F.explode(_lines_in_blocks(min_block_bytes)).alias("line")
+        return stored(pairs.select(*_DOCUMENT, "partner_id", line), folder / name)
+
+    shared = stored(_shared_blocks(outlines), folder / "shared")
+    aligned = latest = align(shared, "aligned")
+    left = shared.where(is_earlier)
+    left = left.select(*_DOCUMENT, "hash", "count", F.explode("lines").alias("line"))
+    # Holders draw their turn by a hash, as numbering them would put a frequent block in one task.
+    turn = F.pmod(F.xxhash64(*_DOCUMENT), F.col("count"))
+    start, end = 0, max(rare_count, 1)
+    while True:
+        left = left.where(F.col("count") > start).join(latest, [*_DOCUMENT, "line"], "left_anti")
+        left = stored(left, folder / f"left-{start}")
+        most_holders = left.agg(F.max("count")).first()[0]
+        if most_holders is None:
+            return aligned
+        seekers = left.select("hash", *_DOCUMENT).distinct()
+        holders = shared.where(turn.between(start, end - 1)).select("hash", *_DOCUMENT)
+        candidates = tiled_join(seekers, holders.toDF("hash", *_PARTNER), "hash")
+        latest = align(candidates, f"aligned-{start}")
+        aligned = aligned.union(latest)
+        if most_holders <= end:
+            return aligned
+        start, end = end, end * _PASS_GROWTH
 
 
 def _lines_in_blocks(min_block_bytes: int) -> Column:

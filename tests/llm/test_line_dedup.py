@@ -1,8 +1,7 @@
-"""Shared blocks of lines, by hand-worked cases and against a loop over the documents."""
+"""Shared blocks of lines, by hand-worked cases and against aligning all pairs of documents."""
 
 import random
-from collections import defaultdict
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 
 import pytest
 from hypothesis import given
@@ -14,32 +13,16 @@ from tests.compare import assert_rows
 from tests.llm.made_up import ODD_ROWS, numbered, prose
 
 
-def brute_force(rows: list[tuple], min_bytes: int, rare: int) -> list[tuple]:
+def brute_force(rows: list[tuple], min_bytes: int) -> list[tuple]:
     def weight(some) -> int:
         return sum(len(line.encode()) for line in some if line.strip(" \t\r"))
 
-    def shortest_blocks(own: list[str]):
-        for at in (at for at, line in enumerate(own) if 0 < weight([line]) < min_bytes):
-            onwards = (own[at:end] for end in range(at + 1, len(own) + 1))
-            backwards = (own[start : at + 1] for start in range(at, -1, -1))
-            for blocks in (onwards, backwards):
-                yield from islice((tuple(b) for b in blocks if weight(b) >= min_bytes), 1)
-
-    lines, holders, result = {id_: text.split("\n") for id_, text in rows}, defaultdict(list), []
-    for doc_id, own in lines.items():
-        for held in (*own, *shortest_blocks(own)):
-            holders[held].append(doc_id)
+    lines, result = {id_: text.split("\n") for id_, text in rows}, []
     for doc_id, own in lines.items():
-        evidence, gone = defaultdict(list), set()
-        for line in own:
-            if weight([line]) and min(holders[line]) < doc_id:
-                evidence[min(holders[line])].append(line)
-        for block in shortest_blocks(own):
-            if min(holders[block]) < doc_id:
-                evidence[min(holders[block])] += block
-        for partner, shared in evidence.items():
-            if weight(shared) >= min_bytes or any(len(holders[line]) <= rare for line in shared):
-                matches = enumerate(patience_matches(lines[partner], own))
+        held, gone = set(own), set()
+        for partner, other in lines.items():
+            if partner < doc_id and not held.isdisjoint(other):
+                matches = enumerate(patience_matches(other, own))
                 for _, run in groupby(matches, lambda m: (m[1][0] - m[0], m[1][1] - m[0])):
                     block = [new for _, (_, new) in run]
                     gone.update(block if weight(own[at] for at in block) >= min_bytes else [])
@@ -87,6 +70,34 @@ def test_a_copy_goes_although_each_of_its_lines_first_stood_elsewhere(documents)
     assert {found[doc_id] for doc_id, _ in rows[-len(texts) :]} == {""}
 
 
+@pytest.mark.parametrize("rare", [1, 100])
+def test_blocks_go_that_the_earliest_holder_has_in_another_order_or_fewer_times(documents, rare):
+    a, b, c = (letter * 40 for letter in "abc")
+    rows = list(enumerate([f"{a}\n{b}", f"{b}\n{a}", c, f"{c}\n{c}\n{c}"]))
+    later = {f"{b}\n{a}": "", f"{c}\n{c}": ""}
+    later |= {f"{b}\nown {number}\n{a}": f"own {number}" for number in range(5)}
+    found = remove_shared_lines(documents([*rows, *enumerate(later, 10)]), rare_count=rare)
+    found = found.where("doc_id >= 10").select("doc_id", "text")
+    assert_rows(found, list(enumerate(later.values(), 10)))
+
+
+def test_the_one_holder_that_aligns_is_found_among_hundreds(documents):
+    line = "a" * 40
+    texts = [f"{line}\nown {number}" for number in range(300)]
+    texts += [f"{line}\n{line}\n{line}", f"head\n{line}\nmiddle\n{line}\ntail"]
+    found = remove_shared_lines(documents(list(enumerate(texts))), rare_count=2)
+    assert_rows(found.where("doc_id = 301").select("text"), [("head\nmiddle\ntail",)])
+
+
+def test_texts_of_few_distinct_lines_equal_brute_force(documents):
+    draw = random.Random(12)
+    pool = ["", "", " ", "ok", "a" * 12, "b" * 19, "c" * 30, "d" * 40, "e" * 55]
+    texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 10))) for _ in range(200)]
+    rows = numbered(draw, texts)
+    found = remove_shared_lines(documents(rows), rare_count=5)
+    assert_rows(found.select("doc_id", "text"), brute_force(rows, 40))
+
+
 @pytest.mark.parametrize("rare", [3, 100])
 def test_copies_boilerplate_and_moved_lines(documents, many_partitions, rare):
     draw = random.Random(10)
@@ -94,7 +105,7 @@ def test_copies_boilerplate_and_moved_lines(documents, many_partitions, rare):
     texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 9))) for _ in range(100)]
     rows = numbered(draw, texts + ["\n".join(pool[:12])] * 60)
     found = remove_shared_lines(documents(rows), rare_count=rare)
-    assert_rows(found.select("doc_id", "text"), brute_force(rows, 40, rare))
+    assert_rows(found.select("doc_id", "text"), brute_force(rows, 40))
 
 
 def test_odd_rows(documents):
@@ -108,4 +119,4 @@ def test_odd_rows(documents):
 
 def test_the_query_equals_brute_force(spark, sample_tables, sample_rows):
     found = queries.line_dedup(spark, sample_tables).select("doc_id", "text")
-    assert_rows(found, brute_force(sample_rows, 40, 100))
+    assert_rows(found, brute_force(sample_rows, 40))
