@@ -4,7 +4,7 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,8 @@ _LAST_ID = (1 << 63) - 1
 # What tells documents apart even if ids are null or repeated, and the same for a partner.
 _DOCUMENT = ["rank", "text_hash"]
 _PARTNER = ["partner_id", "partner_text_hash"]
-# A block's hash, and the lines that an alignment with one of its holders may delete.
+# A block's hash, and the lines that an alignment with one of its holders may delete. They are null
+# where the document seeks no partner for the block, and only holds it for others to find.
 _BLOCK = pa.struct([("hash", pa.binary()), ("lines", pa.list_(pa.int32()))])
 # Each pass reaches so many times more of a frequent block's holders than the one before.
 _PASS_GROWTH = 32
@@ -31,9 +32,10 @@ def remove_shared_lines(
     """Align each document with the earlier ones that it overlaps, and delete the common blocks.
 
     Lines end at line feeds and are compared by a 128-bit hash. A block of aligned lines is deleted
-    if it has ``min_block_bytes``, not counting blank lines. The lines that go are those that
-    aligning with every earlier document would delete. An alignment keeps the order and uses a line
-    once, so a moved or repeated block stays if no earlier document aligns with it.
+    if it has ``min_block_bytes``, not counting blank lines, or is the later document's whole text.
+    An all-blank text goes only as an exact copy. The lines that go are those that aligning with
+    every earlier document would delete. An alignment keeps the order and uses a line once, so a
+    moved or repeated block stays if no earlier document aligns with it.
 
     Only pairs that may still delete a line are aligned. A document first meets the earliest holder
     of each of its blocks. Blocks that this leaves meet their other holders: all at once if there
@@ -154,7 +156,8 @@ def _held_blocks(hashes: list[bytes], sizes: list[int], min_bytes: int) -> list[
     """The shortest blocks that begin or end with each line, as ``_BLOCK`` describes them.
 
     Every line of a longer block lies in one of these within it, or among the blank lines next to
-    one. So only the holders of these blocks can delete it.
+    one. So only the holders of these blocks can delete it. A text under ``min_bytes`` is one block,
+    which any short stretch of another text may equal.
     """
     before, spans = [0, *accumulate(sizes)], set()
     for line, size in enumerate(sizes):
@@ -170,11 +173,23 @@ def _held_blocks(hashes: list[bytes], sizes: list[int], min_bytes: int) -> list[
             first, last = bisect_left(before, before[start]), bisect_right(before, before[end])
             blocks[block] += range(first, last - 1)
             times[block] += 1
+    if 0 < before[-1] < min_bytes:
+        blocks[_block_hash(list(compress(hashes, sizes)))] += range(len(sizes))
     # These have no lines of their own. They save passes by naming the likeliest partners first:
     # a copy of the whole text, and a document that repeats a block equally often.
     for likeness in (hashes, *([block] * count for block, count in times.items() if count > 1)):
         blocks.setdefault(_block_hash(likeness), [])
-    return list(blocks.items()) if times else []
+    for stretch in _short_stretches(hashes, sizes, min_bytes):
+        blocks.setdefault(_block_hash(stretch), None)
+    return list(blocks.items()) if hashes else []
+
+
+def _short_stretches(hashes: list[bytes], sizes: list[int], min_bytes: int) -> Iterator[list]:
+    """The lines of each stretch under ``min_bytes``, without the blank ones."""
+    filled, before = list(compress(hashes, sizes)), [0, *accumulate(filter(None, sizes))]
+    for start in range(len(filled)):
+        for end in range(start + 1, bisect_left(before, before[start] + min_bytes)):
+            yield filled[start:end]
 
 
 def _block_hash(hashes: list[bytes]) -> bytes:
@@ -210,7 +225,7 @@ def _aligned_lines(
         return stored(pairs.select(*_DOCUMENT, "partner_id", line), folder / name)
 
     shared = stored(_shared_blocks(outlines), folder / "shared")
-    aligned = latest = align(shared, "aligned")
+    aligned = latest = align(shared.where(F.col("lines").isNotNull()), "aligned")
     left = shared.where(is_earlier)
     left = left.select(*_DOCUMENT, "hash", "count", F.explode("lines").alias("line"))
     # Holders draw their turn by a hash, as numbering them would put a frequent block in one task.
@@ -237,10 +252,12 @@ def _lines_in_blocks(min_block_bytes: int) -> Column:
     def align(olds: pa.Array, news: pa.Array, line_sizes: pa.Array) -> pa.Array:
         found = []
         for old, new, sizes in zip(olds, news, line_sizes):
-            sizes = sizes.as_py()
-            blocks = _blocks(patience_matches(old.as_py(), new.as_py()))
-            large = (b for b in blocks if sum(sizes[line] for line in b) >= min_block_bytes)
-            found.append([line for block in large for line in block])
+            old, new, sizes = old.as_py(), new.as_py(), sizes.as_py()
+            blocks = list(_blocks(patience_matches(old, new)))
+            is_whole = blocks and len(blocks[0]) == len(new) and (any(sizes) or old == new)
+            if not is_whole:
+                blocks = [b for b in blocks if sum(sizes[line] for line in b) >= min_block_bytes]
+            found.append([line for block in blocks for line in block])
         return pa.array(found, pa.list_(pa.int32()))
 
     # Marked as nondeterministic so that filters on the result do not run it a second time.

@@ -26,6 +26,8 @@ def brute_force(rows: list[tuple], min_bytes: int) -> list[tuple]:
                 for _, run in groupby(matches, lambda m: (m[1][0] - m[0], m[1][1] - m[0])):
                     block = [new for _, (_, new) in run]
                     gone.update(block if weight(own[at] for at in block) >= min_bytes else [])
+                    if len(block) == len(own) and (weight(own) or own == other):
+                        gone.update(block)
         result.append((doc_id, "\n".join(line for at, line in enumerate(own) if at not in gone)))
     return result
 
@@ -89,6 +91,25 @@ def test_the_one_holder_that_aligns_is_found_among_hundreds(documents):
     assert_rows(found.where("doc_id = 301").select("text"), [("head\nmiddle\ntail",)])
 
 
+def test_a_short_block_goes_only_if_it_is_the_whole_text(documents):
+    cases = [
+        ("one\ntwo\n\nthree\n" + "a" * 40, None),
+        ("short", None),
+        ("short", ""),
+        ("two\n\nthree", ""),
+        ("two\nthree", None),
+        ("two\nthree", ""),
+        ("short\nown", None),
+        ("b\n \n\t\nc", None),
+        (" \n\t", None),
+        (" \n\t", ""),
+    ]
+    rows = [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]
+    expected = [text if left is None else left for text, left in cases]
+    found = remove_shared_lines(documents(rows)).select("doc_id", "text")
+    assert_rows(found, list(enumerate(expected)))
+
+
 def test_texts_of_few_distinct_lines_equal_brute_force(documents):
     draw = random.Random(12)
     pool = ["", "", " ", "ok", "a" * 12, "b" * 19, "c" * 30, "d" * 40, "e" * 55]
@@ -111,7 +132,7 @@ def test_copies_boilerplate_and_moved_lines(documents, many_partitions, rare):
 def test_odd_rows(documents):
     long = "\n".join(f"line {number}" for number in range(20_000))
     rows = [*ODD_ROWS, (1, long), (2, f"head\n{long}")]
-    changed = {(None, ODD_ROWS[6][1]): "", rows[-1]: "head"}
+    changed = {(None, ODD_ROWS[6][1]): "", (2**63 - 1, "the least id of all"): "", rows[-1]: "head"}
     expected = [(row[0], changed.get(row, row[1])) for row in rows]
     assert_rows(remove_shared_lines(documents(rows)).select("doc_id", "text"), expected)
     assert remove_shared_lines(documents([])).isEmpty()
