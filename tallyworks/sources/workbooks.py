@@ -1,6 +1,6 @@
 """Excel workbooks as DataFrames. Files are decoded side by side on the executors."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +18,10 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 HEADER_ROW = 1
 
+# A task hands decoded files on as soon as it holds this many, or this many bytes of cells.
+_HELD_FILES = 128
+_HELD_BYTES = 4 << 20
+
 _WORKBOOK = (
     "error string, "
     "sheets array<struct<sheet: string, rows: array<struct<row_no: bigint, cells: array<string>>>>>"
@@ -36,8 +40,10 @@ def decode_workbooks(files: DataFrame, only_sheet: str | None = None) -> DataFra
     """Replace each file's payload by its ``sheets`` of text cells, or else by an ``error``.
 
     A real file is fetched by the task that decodes it, so its bytes never pass through a shuffle.
+    Cells take far more memory than their zipped files, so a task holds those of a few files only.
     """
     source = payload(files)
+    kept = files.drop("content", "uri").schema
     schema = StructType.fromDDL(_WORKBOOK)
     arrow_type = to_arrow_type(schema)
 
@@ -50,14 +56,21 @@ def decode_workbooks(files: DataFrame, only_sheet: str | None = None) -> DataFra
             # Damage surfaces as a zip, XML, lookup or value error; none may stop the other files.
             return pa.array([(f"{type(error).__name__}: {error}", None)], arrow_type)
 
-    @F.arrow_udf(schema)
-    def decode(payloads: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch = storage.Storage().read if source == "uri" else bytes
-        return pa.concat_arrays([decode_one(fetch(each.as_py() or b"")) for each in payloads])
-
-    # Marked as nondeterministic so that filters on the result do not run it a second time.
-    decoded = files.withColumn("_workbook", decode.asNondeterministic()(source))
-    return decoded.select("*", "_workbook.*").drop("_workbook", "content", "uri")
+        for batch in batches:
+            held, size = [], 0
+            for done, each in enumerate(batch[source], 1):
+                held.append(decode_one(fetch(each.as_py() or b"")))
+                size += held[-1].nbytes
+                if len(held) == _HELD_FILES or size >= _HELD_BYTES or done == len(batch):
+                    own = batch.select(kept.names).slice(done - len(held), len(held))
+                    columns = [*own.columns, *pa.concat_arrays(held).flatten()]
+                    yield pa.RecordBatch.from_arrays(columns, [*kept.names, *schema.names])
+                    held, size = [], 0
+
+    unused = "content" if source == "uri" else "uri"
+    return files.drop(unused).mapInArrow(decode, StructType([*kept, *schema]))
 
 
 def scan_headed_sheets(

@@ -5,8 +5,10 @@ import os
 import subprocess
 import sys
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tallyworks.errors import SourceError
 from tallyworks.plans.profit.sheets import scan_profit_workbooks
@@ -90,6 +92,21 @@ def test_damaged_files_give_an_error_and_no_sheets(table):
     assert [(bool(row.error), row.sheets) for row in decoded.collect()] == [(True, None)] * 8
 
 
+@pytest.mark.parametrize(("count", "cell_bytes"), [(5_000, 1), (100, 400_000)])
+def test_a_task_holds_the_cells_of_few_files(spark, monkeypatch, count, cell_bytes):
+    # A reader made up for the test: its one row is numbered with the memory that the task holds.
+    def report_memory(content, only):
+        return [(content.decode(), [(pa.total_allocated_bytes(), ["x" * cell_bytes])])]
+
+    monkeypatch.setattr("tallyworks.sources.xlsx.read_sheets", report_memory)
+    content = F.col("id").cast("string").cast("binary")
+    decoded = decode_workbooks(spark.range(count, numPartitions=1).withColumn("content", content))
+    found = decoded.selectExpr("id", "sheets[0].sheet", "sheets[0].rows[0].row_no").collect()
+    assert [row[:2] for row in found] == [(n, str(n)) for n in range(count)]
+    held = [row[2] for row in found]
+    assert max(held) - min(held) < 1_000_000 + 25 * cell_bytes
+
+
 def test_profit_workbooks_from_a_real_folder(spark, tmp_path):
     header = ["note", *reversed(PROFIT_HEADER), "sku"]
     good = [header, ["x", "1", 2025, 2.5, "n/a", ERROR_CELL, "4", "007", "second"], ["only a note"]]
