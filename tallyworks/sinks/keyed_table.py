@@ -85,16 +85,20 @@ class _Version:
 
     def rows(self, spark: SparkSession, months: Iterable[int] | None = None) -> DataFrame:
         wanted = sorted(self.months.keys() if months is None else self.months.keys() & months)
-        if not wanted:
-            return no_rows(spark, self.schema)
-        rows = self._read(spark, self.schema, [self.months[month] for month in wanted])
-        changed = [folder for month in wanted for folder in self.changes.get(month, ())]
-        if not changed:
+        amended = [month for month in wanted if month in self.changes]
+        plain = [self.months[month] for month in wanted if month not in self.changes]
+        rows = self._read(spark, self.schema, plain)
+        if not amended:
             return rows
+        older = self._read(spark, self.schema, [self.months[month] for month in amended])
+        changed = [folder for month in amended for folder in self.changes[month]]
         changes = self._read(spark, StructType([*self.schema]).add(_WRITTEN_IN, "long"), changed)
-        return upsert_rows(rows, last_per_key(changes, self.keys, _WRITTEN_IN), self.keys)
+        latest = last_per_key(changes, self.keys, _WRITTEN_IN)
+        return rows.unionByName(upsert_rows(older, latest, self.keys))
 
     def _read(self, spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
 
@@ -168,7 +172,7 @@ class KeyedTable:
             batch = combine(version.rows(self.spark, touched), batch)
 
         rows = self._widened(version, batch)
-        written = self._write(rows)
+        written = self._write(rows, rebalance=True)
         kept = {month: folder for month, folder in version.months.items() if month not in touched}
         if kept.keys() & written.keys():
             raise TallyworksError(f"A merge into {self.path} wrote to months it had not read")
@@ -181,12 +185,14 @@ class KeyedTable:
         batch: DataFrame,
         revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         batch_id: int | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Upsert whole rows that stay in their month, writing only those rows.
 
-        They are the batch itself or, where its months hold any rows, ``revise(the stored rows with
-        the batch's keys, batch)``. A batch that is to be revised is read several times, so it
-        should be checkpointed. ``batch_id`` works as in ``merge``.
+        They are the batch itself or, for its part in months that hold any rows, ``revise(the stored
+        rows with that part's keys, that part)``. A batch that is to be revised is read several
+        times, so it should be checkpointed or staged. ``batch_id`` works as in ``merge``. Without
+        ``rebalance``, a large batch saves a shuffle, and each task writes a file per month.
         """
         require_columns(batch, self.keys, "The batch")
         version = self._version()
@@ -194,11 +200,15 @@ class KeyedTable:
             return
         version, batch = self._compacted(version), _typed(version, batch)
         if revise is not None and version.months:
-            stored = version.rows(self.spark, self.months_of(batch))
-            keys = broadcast_if_small(batch.select(*self.keys))
-            batch = revise(lookup(stored, keys, self.keys, "left_semi", nulls_match=True), batch)
+            is_known = self._month.isin(*version.months)
+            known = batch.where(is_known)
+            stored = version.rows(self.spark, self.months_of(known))
+            keys = broadcast_if_small(known.select(*self.keys))
+            revised = revise(lookup(stored, keys, self.keys, "left_semi", nulls_match=True), known)
+            batch = revised.unionByName(batch.where(~is_known), allowMissingColumns=True)
         rows = self._widened(version, batch)
-        written = self._write(rows.withColumn(_WRITTEN_IN, F.lit(version.number).cast("long")))
+        numbered = rows.withColumn(_WRITTEN_IN, F.lit(version.number).cast("long"))
+        written = self._write(numbered, rebalance=rebalance)
         changes = dict(version.changes)
         for month in written.keys() & version.months.keys():
             changes[month] = [*changes.get(month, ()), written[month]]
@@ -235,7 +245,7 @@ class KeyedTable:
         if not full:
             return version
         changes = {month: version.changes[month] for month in version.changes.keys() - full}
-        months = version.months | self._write(version.rows(self.spark, full))
+        months = version.months | self._write(version.rows(self.spark, full), rebalance=True)
         return replace(version, months=months, changes=changes)
 
     def _widened(self, version: _Version, rows: DataFrame) -> DataFrame:
@@ -250,11 +260,13 @@ class KeyedTable:
             affected = affected.unionByName(replaced, allowMissingColumns=True)
         return self.months_of(affected)
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
+    def _write(self, rows: DataFrame, rebalance: bool = False) -> dict[int, str]:
         """Write to a new folder. Rebalancing merges small months' files and splits large ones."""
         folder = f"data/{uuid4().hex}"
         target = self.path / folder
-        by_month = rows.withColumn(_MONTH, self._month).hint("rebalance", _MONTH)
+        by_month = rows.withColumn(_MONTH, self._month)
+        if rebalance:
+            by_month = by_month.hint("rebalance", _MONTH)
         by_month.write.partitionBy(_MONTH).parquet(str(target))
         names = target.names(f"{_MONTH}=*")
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}

@@ -11,21 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.dates import month_key, month_start
-from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.joins import measures_small
 from tallyworks.plans.profit.allocation import daily_profit
 from tallyworks.plans.profit.jobs import daily_profit_table
 from tallyworks.plans.profit.rates import latest_rates
-from tallyworks.plans.sales.totals import (
-    MEASURES,
-    SERIES,
-    SERIES_DAY,
-    SERIES_MONTH,
-    by_day,
-    measure_sums,
-)
+from tallyworks.plans.sales.totals import MEASURES, SERIES, SERIES_DAY, by_day, measure_sums
 from tallyworks.sinks.keyed_table import KeyedTable
 from tallyworks.streaming.runner import StreamJob
-from tallyworks.workspace import checkpointed
+from tallyworks.workspace import staged
 
 TOTALS_SCHEMA = (
     "product_id bigint, country_id bigint, date date, quantity double, revenue double, "
@@ -48,7 +41,9 @@ class DailySalesStream(StreamJob):
         return self._launch(sales.writeStream.foreachBatch(self.apply), every)
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        self._totals.amend(checkpointed(_batch_totals(sales)), _add_totals, batch_id)
+        with staged(_batch_totals(sales)) as arrived:
+            is_small = measures_small(arrived.select(*SERIES_DAY))
+            self._totals.amend(arrived, _add_totals, batch_id, rebalance=is_small)
 
 
 class DailyProfitStream(StreamJob):
@@ -70,17 +65,21 @@ class DailyProfitStream(StreamJob):
         return self._launch(sales.writeStream.foreachBatch(self.apply), every)
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        arrived = checkpointed(_batch_totals(sales))
+        with staged(_batch_totals(sales)) as arrived:
+            is_small = measures_small(arrived.select(*SERIES_DAY))
+            self._totals.amend(arrived, _add_totals, batch_id, rebalance=is_small)
+            self._profit.amend(self._restated(arrived, is_small), rebalance=is_small)
+
+    def _restated(self, arrived: DataFrame, is_small: bool) -> DataFrame:
         months = self._totals.months_of(arrived)
-        self._totals.amend(arrived, _add_totals, batch_id)
-        touched = broadcast_if_small(arrived.select(*SERIES, month_start("date").alias("month")))
-        days = (
-            self._totals.read(months)
-            .withColumn("month", month_start("date"))
-            .join(touched, list(SERIES_MONTH), "left_semi")
-        )
+        series_month = [*map(F.col, SERIES), month_start("date")]
+        touched = arrived.select(*series_month).distinct().toDF("_product", "_country", "_month")
+        # Unlike a semi join, which sinks into the scans, this join shares the pricing's shuffle.
+        is_touched = [own == F.col(name) for own, name in zip(series_month, touched.columns)]
+        touched = F.broadcast(touched) if is_small else touched
+        days = self._totals.read(months).join(touched, is_touched)
         rates = latest_rates(self._stored_rates.where(month_key("date").isin(months)))
-        self._profit.amend(daily_profit(days, rates))
+        return daily_profit(days, rates)
 
 
 def _totals_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -47,6 +47,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[HadoopPath]:
         folder.remove()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for the length of the block, in far less space than a checkpoint."""
+    spark = rows.sparkSession
+    with scratch_folder(spark, "staged") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, so that all later steps see the same rows without redoing the work."""
     shared_folder(rows.sparkSession)

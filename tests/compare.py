@@ -2,11 +2,13 @@
 
 import io
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.tables import SCHEMAS
 
@@ -47,6 +49,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and tell how many rows its jobs wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    ran = filter(context.statusTracker().getStageInfo, stages)
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+
+
 def _tuples(rows: Rows) -> list[tuple]:
     return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 

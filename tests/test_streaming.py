@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -27,7 +28,7 @@ from tallyworks.streaming.sheets import DuplicateKeyStream
 from tallyworks.streaming.snapshots import CurrentRankingStream, SnapshotStream, ingest_folders
 from tallyworks.workspace import shared_folder
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, shuffled_rows
 from tests.made_up import arrow_table, ranking, report_name
 
 HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -81,6 +82,23 @@ def test_daily_profit_follows_its_totals(spark, awkward_tables, replay_with_cras
     assert_matches_sql(profit, sql.ALL_DAILY_PROFIT, awkward_tables)
 
 
+def test_new_days_are_shuffled_only_to_be_summed_and_priced(spark, table, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def sales(month: int) -> list[tuple]:
+        figures = (1.0, 9.0, None, None, None, dt.datetime(2025, 4, 1))
+        days = [dt.date(2025, month, day) for day in range(1, 26)]
+        return [(product, 2, day, *figures) for product in range(40) for day in days]
+
+    rates = table("stored_unit_profit", [(dt.date(2025, 1, 1), 0, 2, 5.0, 3.0)])
+    job, repeated = DailyProfitStream(spark, str(tmp_path), rates), sales(1)[:1]
+    for batch_id, month in enumerate((2, 3)):
+        batch = table("sales_dashboard", sales(month) + repeated)
+        assert shuffled_rows(spark, partial(job.apply, batch, batch_id)) < 2.5 * batch.count()
+    assert shuffled_rows(spark, job.read().collect) < 10
+    assert_rows(job.read().agg(F.count("*"), F.sum("profit")), [(2001, 6.0)])
+
+
 def test_sheet_keys_are_remembered(spark, awkward_tables, replay_with_crashes, tmp_path):
     flagged = replay_with_crashes(DuplicateKeyStream(spark, str(tmp_path)), "profit_sheet")
     assert_matches_sql(flagged, sql.REPEATED_SHEET_KEYS, awkward_tables)
