@@ -112,10 +112,12 @@ def impute_by_hierarchy(
     ``levels`` maps each level column, narrowest first, to the column that will show its mean.
     Peers share the level and the ``within`` columns. A mean includes the fills of the levels
     before it, and a null level has no peers. With ``means_on_gaps_only``, rows that have a value
-    show no means and so skip the join. The rows are summed up once per combination of levels, and
-    all means come from that small table. ``rows`` is read up to three times: checkpoint it if it
+    show no means and so skip the joins. Otherwise the rows are summed up once per combination of
+    levels, and all means come from that table. ``rows`` is read several times: checkpoint it if it
     is costly to compute.
     """
+    if means_on_gaps_only:
+        return _fill_gaps_by_level(rows, value, levels, within)
     cell, gaps = [*levels, *within], F.col("_gaps")
     cells = checkpointed(
         rows.groupBy(*cell).agg(
@@ -135,11 +137,9 @@ def impute_by_hierarchy(
                 "_gaps": gaps - filled,
             }
         )
-    skips_join = F.col(value).isNotNull() & F.lit(means_on_gaps_only)
     means = broadcast_if_small(checkpointed(cells.select(*cell, *levels.values())))
-    joined = lookup(rows.where(~skips_join), means, cell, nulls_match=True)
-    joined = joined.withColumn(value, F.coalesce(value, *levels.values()))
-    return joined.unionByName(rows.where(skips_join), allowMissingColumns=True)
+    joined = lookup(rows, means, cell, nulls_match=True)
+    return joined.withColumn(value, F.coalesce(value, *levels.values()))
 
 
 def array_median(values: Column) -> Column:
@@ -153,6 +153,24 @@ def array_median(values: Column) -> Column:
     return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]
 
 
+def _fill_gaps_by_level(
+    rows: DataFrame, value: str, levels: Mapping[str, str], within: Sequence[str]
+) -> DataFrame:
+    """Join each level's means straight to the rows without a value, which are usually few."""
+    has_value = F.col(value).isNotNull()
+    settled, filled = rows.where(has_value), rows.where(~has_value)
+    for number, (level, mean) in enumerate(levels.items(), 1):
+        peers, is_last = [level, *within], number == len(levels)
+        known = filled.unionByName(settled, allowMissingColumns=True).where(has_value)
+        means = known.groupBy(*peers).agg(F.avg(value).alias(mean))
+        if is_last:
+            means = broadcast_if_small(checkpointed(means))
+        filled = lookup(filled, means, peers).withColumn(value, F.coalesce(value, mean))
+        if not is_last:
+            filled = checkpointed(filled)
+    return filled.unionByName(settled, allowMissingColumns=True)
+
+
 def _fold_medians(rows: Column, value: str, memory: int) -> Column:
     """The results for an array of rows. Appending copies an array, so they grow chunk by chunk."""
 

@@ -18,14 +18,13 @@ from tallyworks.operators.timeseries import earliest_month
 from tallyworks.plans.profit.allocation import DAILY_PROFIT_SCHEMA, daily_profit, rejected_days
 from tallyworks.plans.profit.rates import build_rates, latest_rates
 from tallyworks.plans.profit.sheets import CheckedSheet, check_sheet, scan_profit_workbooks
-from tallyworks.plans.sales.totals import DatabaseSales, Sales, totals_between
+from tallyworks.plans.sales.totals import DatabaseSales, Sales, checkpointed_totals
 from tallyworks.sinks.database_table import DatabaseTable
 from tallyworks.sinks.keyed_table import KeyedTable, UpsertTarget
 from tallyworks.sinks.rejects import RejectReport, report_rejects
 from tallyworks.sources.database import Database
 from tallyworks.sources.files import read_folder
 from tallyworks.sources.tables import SCHEMAS
-from tallyworks.workspace import checkpointed
 
 RATE_KEY = ("date", "product_id", "country_id")
 
@@ -85,7 +84,7 @@ def backfill(
     """
     as_of = as_of or utc_today()
     built = rates_from_sheet(sheet, products, as_of)
-    days = checkpointed(totals_between(sales, built.first_month, as_of))
+    days = checkpointed_totals(sales, built.first_month, as_of)
     others = {"sales_days": rejected_days(days), **(set_aside or {})}
     rejects = _screen(built.sheet, others, strict, rejects_folder)
     return _upsert(target, daily_profit(days, built.rates), built.rates, rejects)
@@ -130,7 +129,7 @@ def refresh(
     as_of = as_of or utc_today()
     first = as_of.replace(day=1)
     rates = latest_rates(stored_rates.where(F.col("date").between(first, as_of)))
-    days = checkpointed(totals_between(sales, first, as_of))
+    days = checkpointed_totals(sales, first, as_of)
     rejects = _screen(None, {"sales_days": rejected_days(days)}, strict, rejects_folder)
     return _upsert(target, daily_profit(days, rates), rates, rejects)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import midnight
 from tallyworks.operators.merge import with_upsert_action
 from tallyworks.plans.profit import allocation, jobs, rates, reports, revisions, sheets
-from tallyworks.plans.sales.totals import daily_totals, in_date_range
+from tallyworks.plans.sales.totals import SharedSales, daily_totals, in_date_range
 from tallyworks.sinks.keyed_table import KeyedTable
 from tallyworks.sinks.rejects import report_rejects
 from tallyworks.sources.tables import REPORTING_DATE, UPLOAD_FOLDER, read_table, read_tables
@@ -65,7 +65,8 @@ def apply_profit_revisions(
     spark: SparkSession, tables: str, as_of: dt.date = REPORTING_DATE
 ) -> DataFrame:
     """Each day's stored profit before and after the uploaded workbooks have revised the sheets."""
-    sheet, *others = read_tables(spark, tables, "profit_sheet", "products", "sales_dashboard")
+    sheet, products = read_tables(spark, tables, "profit_sheet", "products")
+    others = products, SharedSales(read_table(spark, tables, "sales_dashboard"))
     target = _new_profit_table(spark)
     rates_before = jobs.backfill(sheet, *others, target, as_of).rates
     before = target.read()

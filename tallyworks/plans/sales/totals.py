@@ -5,7 +5,7 @@ up within each task before it shuffles, and afterwards a series has at most 31 r
 """
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import month_start
 from tallyworks.functions.numbers import finite, or_zero
 from tallyworks.sources.database import Database
+from tallyworks.workspace import checkpointed
 
 # A series is one product in one country.
 SERIES = ("product_id", "country_id")
@@ -29,10 +30,29 @@ class DatabaseSales:
     table: str
 
 
-Sales = DataFrame | DatabaseSales
+RawSales = DataFrame | DatabaseSales
 
 
-def totals_between(sales: Sales, first: dt.date | None, last: dt.date) -> DataFrame:
+@dataclass(frozen=True)
+class SharedSales:
+    """Raw sales that do not change between several jobs, so that a range is summed only once."""
+
+    raw: RawSales
+    totals: dict[tuple[dt.date | None, dt.date], DataFrame] = field(default_factory=dict)
+
+
+Sales = RawSales | SharedSales
+
+
+def checkpointed_totals(sales: Sales, first: dt.date | None, last: dt.date) -> DataFrame:
+    """``totals_between``, computed once for all steps of a job or of the jobs that share them."""
+    shared = sales if isinstance(sales, SharedSales) else SharedSales(sales)
+    if (first, last) not in shared.totals:
+        shared.totals[first, last] = checkpointed(totals_between(shared.raw, first, last))
+    return shared.totals[first, last]
+
+
+def totals_between(sales: RawSales, first: dt.date | None, last: dt.date) -> DataFrame:
     """``daily_totals`` from ``first`` through ``last``; none if there is no first day."""
     if isinstance(sales, DataFrame):
         return daily_totals(in_date_range(sales, first, last))

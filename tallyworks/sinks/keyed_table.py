@@ -144,7 +144,11 @@ class KeyedTable:
         """
         if order_by is not None:
             batch = last_per_key(batch, self.keys, order_by)
-        self.merge(batch, lambda stored, new: upsert_rows(stored, new, self.keys))
+        version = self._version()
+        if self._tells_its_months(version, batch):
+            self._upsert_whole_rows(version, batch)
+        else:
+            self.merge(batch, lambda stored, new: upsert_rows(stored, new, self.keys))
 
     def merge(
         self,
@@ -239,6 +243,22 @@ class KeyedTable:
             return replace(current, keys=self.keys)
         return _Version(self.path, 0, StructType.fromDDL(self.schema), self.keys)
 
+    def _upsert_whole_rows(self, version: _Version, batch: DataFrame) -> None:
+        """Write the batch as it is computed, then beside it the other rows of its months."""
+        rows = self._widened(version, _typed(version, batch))
+        folder = _new_data_folder()
+        written = self._write(rows, folder)
+        if version.months and not written:
+            return
+        if touched := written.keys() & version.months.keys():
+            new = replace(version, months=written, changes={}).rows(self.spark, touched)
+            stored, keys = version.rows(self.spark, touched), new.select(*self.keys)
+            self._write(lookup(stored, keys, self.keys, "left_anti", nulls_match=True), folder)
+        kept = {month: version.months[month] for month in version.months.keys() - touched}
+        changes = {month: version.changes[month] for month in version.changes.keys() - touched}
+        version.publish_next(None, schema=rows.schema, months=kept | written, changes=changes)
+        log.info("Wrote %d months of %s and kept %d", len(written), self.path, len(kept))
+
     def _compacted(self, version: _Version) -> _Version:
         """The same rows, with the months that have too many folders of changes written anew."""
         full = {month for month, own in version.changes.items() if len(own) >= MAX_CHANGES}
@@ -252,26 +272,38 @@ class KeyedTable:
         """The rows with all of the table's columns first, then any further ones."""
         return no_rows(self.spark, version.schema).unionByName(rows, allowMissingColumns=True)
 
+    def _tells_its_months(self, version: _Version, batch: DataFrame) -> bool:
+        return self._date_follows_key and set(version.schema.names) <= set(batch.columns)
+
     def _touched_months(self, version: _Version, batch: DataFrame) -> set[int]:
         affected = self._widened(version, batch)
-        if not (self._date_follows_key and set(version.schema.names) <= set(batch.columns)):
+        if not self._tells_its_months(version, batch):
             stored, keys = version.rows(self.spark), broadcast_if_small(batch.select(*self.keys))
             replaced = lookup(stored, keys, self.keys, "left_semi", nulls_match=True)
             affected = affected.unionByName(replaced, allowMissingColumns=True)
         return self.months_of(affected)
 
-    def _write(self, rows: DataFrame, rebalance: bool = False) -> dict[int, str]:
-        """Write to a new folder. Rebalancing merges small months' files and splits large ones."""
-        folder = f"data/{uuid4().hex}"
+    def _write(
+        self, rows: DataFrame, folder: str | None = None, rebalance: bool = False
+    ) -> dict[int, str]:
+        """Write to a new folder, or add to one that is not published yet.
+
+        Rebalancing merges small months' files and splits large ones, at the price of a shuffle.
+        """
+        folder = folder or _new_data_folder()
         target = self.path / folder
         by_month = rows.withColumn(_MONTH, self._month)
         if rebalance:
             by_month = by_month.hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(str(target))
+        by_month.write.mode("append").partitionBy(_MONTH).parquet(str(target))
         names = target.names(f"{_MONTH}=*")
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
 
+def _new_data_folder() -> str:
+    return f"data/{uuid4().hex}"
+
+
 def _typed(version: _Version, batch: DataFrame) -> DataFrame:
     """The batch with the table's types for the columns that both have."""
     supplied = (f for f in version.schema if f.name in batch.columns)

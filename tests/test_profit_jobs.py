@@ -2,12 +2,14 @@
 
 import datetime as dt
 import math
+from unittest.mock import Mock
 
 import pytest
 
 from tallyworks.errors import DataCheckError
 from tallyworks.plans.profit import jobs, queries, revisions, sheets, sql
 from tallyworks.plans.profit.allocation import damp_outliers
+from tallyworks.plans.sales import totals
 from tallyworks.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.compare import assert_rows, duckdb_over
@@ -174,6 +176,20 @@ def test_uploads_revise_their_own_and_imputed_months(sheet, products, sales, tar
     assert (run.rejects["workbooks"].count, run.rejects["uploaded_rows"].count) == (1, 5)
 
 
+def test_a_revision_does_not_sum_the_same_sales_again(spark, tmp_path, monkeypatch):
+    upload = workbook({"March": [PROFIT_HEADER, ["A", 10, 500, 200, 3, 2025, 2]]})
+    rows = {
+        "products": [(7, "A", 1, 1)],
+        "profit_sheet": [("w", "s", 2, *GOOD_ROW)],
+        "sales_dashboard": [sale(MARCH, 2.0)],
+        "workbook_files": [("profit_uploads", "new.xlsx", dt.datetime(2025, 4, 1), upload)],
+    }
+    monkeypatch.setattr(totals, "daily_totals", summing := Mock(wraps=totals.daily_totals))
+    revised = queries.apply_profit_revisions(spark, write_tables(tmp_path, rows), AS_OF)
+    assert_rows(revised.select("profit_before", "profit", "is_revised"), [(20.0, 40.0, True)])
+    assert summing.call_count == 1
+
+
 def test_revisions_equal_a_backfill_of_the_revised_sheet(spark, tables):
     connection = duckdb_over(tables)
     uploaded = arrow_table(SCHEMAS["profit_sheet"], brute_force.profit_rows(tables)[0])

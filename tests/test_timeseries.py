@@ -12,7 +12,7 @@ from tallyworks.operators.timeseries import (
     impute_by_hierarchy,
     impute_trailing_median,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, shuffled_rows
 
 SCHEMA = "series int, date date, value double"
 
@@ -84,3 +84,15 @@ def test_wider_means_include_narrower_fills_and_null_is_no_group(table):
     numbered = table(schema, [(n, *row) for n, row in enumerate(rows)])
     result = impute_by_hierarchy(numbered, "value", {"team": "by_team", "brand": "by_brand"}, [])
     assert [row.value for row in sorted(result.collect())] == [10, 10, 40, 20, 7, None]
+
+
+def test_small_peer_groups_are_shuffled_only_to_be_averaged_and_joined(table, many_partitions):
+    rows = [(n, n % 2, float(n)) for n in range(1000)] + [(7, 1, None), (None, 0, None)]
+    peers = table("team int, brand int, value double", rows)
+    levels = {"team": "by_team", "brand": "by_brand"}
+
+    def fill() -> None:
+        result = impute_by_hierarchy(peers, "value", levels, [], means_on_gaps_only=True)
+        assert_rows(result.select(*peers.columns), [*rows[:-2], (7, 1, 7.0), (None, 0, 499.0)])
+
+    assert shuffled_rows(peers.sparkSession, fill) < 2.5 * len(rows)
