@@ -70,10 +70,15 @@ def daily_profit(
         "country_id",
         date_text("date").alias("date"),
         "profit",
-        composite_key(*SERIES, compact_date_text("date")).alias("id"),
+        day_id().alias("id"),
     )
 
 
+def day_id() -> Column:
+    """The key of the profit table, which spells out a row's product, country and ``date``."""
+    return composite_key(*SERIES, compact_date_text("date"))
+
+
 def _fault() -> Column:
     return first_label(
         {

@@ -17,7 +17,7 @@ from tallyworks.operators.checks import stop_on
 from tallyworks.operators.timeseries import earliest_month
 from tallyworks.plans.profit.allocation import DAILY_PROFIT_SCHEMA, daily_profit, rejected_days
 from tallyworks.plans.profit.rates import build_rates, latest_rates
-from tallyworks.plans.profit.sheets import CheckedSheet, check_sheet, scan_profit_workbooks
+from tallyworks.plans.profit.sheets import CheckedSheet, Sheet, check_sheet, scan_profit_workbooks
 from tallyworks.plans.sales.totals import DatabaseSales, Sales, checkpointed_totals
 from tallyworks.sinks.database_table import DatabaseTable
 from tallyworks.sinks.keyed_table import KeyedTable, UpsertTarget
@@ -59,7 +59,7 @@ def rate_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, RATE_KEY, F.col("date"), date_follows_key=True)
 
 
-def rates_from_sheet(sheet: DataFrame, products: DataFrame, as_of: dt.date) -> SheetRates:
+def rates_from_sheet(sheet: Sheet, products: DataFrame, as_of: dt.date) -> SheetRates:
     """Check a sheet and turn its usable rows into gap-free monthly rates."""
     checked = check_sheet(sheet, products)
     accepted = checked.accepted()
@@ -68,7 +68,7 @@ def rates_from_sheet(sheet: DataFrame, products: DataFrame, as_of: dt.date) -> S
 
 
 def backfill(
-    sheet: DataFrame,
+    sheet: Sheet,
     products: DataFrame,
     sales: Sales,
     target: UpsertTarget,

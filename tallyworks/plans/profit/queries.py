@@ -68,9 +68,10 @@ def apply_profit_revisions(
     sheet, products = read_tables(spark, tables, "profit_sheet", "products")
     others = products, SharedSales(read_table(spark, tables, "sales_dashboard"))
     target = _new_profit_table(spark)
-    rates_before = jobs.backfill(sheet, *others, target, as_of).rates
+    checked = sheets.check_sheet(sheet, products)
+    rates_before = jobs.backfill(checked, *others, target, as_of).rates
     before = target.read()
-    run = revisions.apply_revisions(sheet, _uploads(spark, tables), *others, target, as_of)
+    run = revisions.apply_revisions(checked, _uploads(spark, tables), *others, target, as_of)
     return revisions.before_and_after(before, rates_before, target.read(), run)
 
 

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import month_start
-from tallyworks.operators.joins import lookup
+from tallyworks.functions.dates import date_text, month_start
+from tallyworks.plans.profit.allocation import day_id
 from tallyworks.plans.profit.jobs import JobRun, backfill
-from tallyworks.plans.profit.sheets import SHEET_KEY, check_sheet, scan_profit_workbooks
+from tallyworks.plans.profit.sheets import Sheet, check_sheet, scan_profit_workbooks
 from tallyworks.plans.sales.totals import SERIES, SERIES_MONTH, Sales
 from tallyworks.sinks.keyed_table import UpsertTarget
 from tallyworks.sources.files import read_folder
@@ -23,7 +23,7 @@ class RevisionRun(JobRun):
 
 
 def apply_revisions(
-    sheet: DataFrame,
+    sheet: Sheet,
     workbooks: str | DataFrame,
     products: DataFrame,
     sales: Sales,
@@ -40,13 +40,11 @@ def apply_revisions(
     other months and products, so all days are restated. Applying it again changes nothing.
     """
     if not isinstance(workbooks, DataFrame):
-        workbooks = read_folder(sheet.sparkSession, workbooks)
+        workbooks = read_folder(products.sparkSession, workbooks)
     scan = scan_profit_workbooks(workbooks)
     uploads = check_sheet(scan.rows, products)
-    usable = uploads.rows.where(F.col("reason").isNull()).select(*scan.rows.columns)
-    unrevised = lookup(sheet, usable.select(*SHEET_KEY), SHEET_KEY, "left_anti")
     run = backfill(
-        unrevised.unionByName(usable, allowMissingColumns=True),
+        check_sheet(sheet, products).revised_by(uploads),
         products,
         sales,
         target,
@@ -61,19 +59,33 @@ def apply_revisions(
 def before_and_after(
     before: DataFrame, rates_before: DataFrame, after: DataFrame, run: RevisionRun
 ) -> DataFrame:
-    """Each stored day's profit and the source of its rate, on both sides of a revision."""
+    """Each stored day's profit and the source of its rate, on both sides of a revision.
+
+    Days are shuffled once, by series and month. Their ids only repeat their product, country and
+    date, so they are spelled out afterwards instead of being carried along.
+    """
     month = list(SERIES_MONTH)
     compared = ["profit_before", "profit", "source_before", "source", "is_revised"]
 
+    def daily(stored: DataFrame) -> DataFrame:
+        dates = {"date": F.col("date").cast("date"), "month": month_start("date")}
+        return stored.withColumns(dates).select(*month, "date", "profit")
+
     def monthly(rates: DataFrame, **columns) -> DataFrame:
         return rates.withColumns({"month": F.col("date"), **columns}).select(*month, *columns)
 
+    earlier = daily(before).toDF(*(f"{name}_before" for name in (*month, "date", "profit")))
+    same_month = [F.col(name) == F.col(f"{name}_before") for name in month]
+    # As a join key, the date would cost a shuffle of its own, and a month has at most 31 to try.
+    same_day = F.datediff("date", "date_before") == 0
+    sources = monthly(rates_before, source_before=F.col("source")).join(
+        monthly(run.rates, source=F.col("source")), month, "full"
+    )
     return (
-        after.join(before.select("id", F.col("profit").alias("profit_before")), "id", "left")
-        .withColumn("month", month_start("date"))
-        .join(monthly(rates_before, source_before=F.col("source")), month, "left")
-        .join(monthly(run.rates, source=F.col("source")), month, "left")
+        daily(after)
+        .join(earlier, [*same_month, same_day], "left")
+        .join(sources, month, "left")
         .join(monthly(run.revisions, is_revised=F.lit(True)), month, "left")
         .fillna({"source_before": "no series", "source": "no series", "is_revised": False})
-        .select("id", *SERIES, "date", *compared)
+        .select(day_id().alias("id"), *SERIES, date_text("date").alias("date"), *compared)
     )

@@ -71,6 +71,19 @@ class CheckedSheet:
             "Rows without a valid month or country": unplaced.select(*ROW_ADDRESS, *SHEET_KEY),
         }
 
+    def revised_by(self, uploads: "CheckedSheet") -> "CheckedSheet":
+        """This sheet with each usable uploaded row in place of all rows that have its key.
+
+        A row's verdict depends only on the rows with its own key, so none is checked again.
+        """
+        usable = uploads.rows.where(F.col("reason").isNull())
+        unrevised = lookup(self.rows, usable.select(*SHEET_KEY), SHEET_KEY, "left_anti")
+        return CheckedSheet(checkpointed(unrevised.unionByName(usable, allowMissingColumns=True)))
+
+
+# Jobs that start from the same sheet and catalogue can share one check of it.
+Sheet = DataFrame | CheckedSheet
+
 
 def scan_profit_workbooks(files: DataFrame) -> WorkbookScan:
     """All sheets of the uploaded files as one typed table, and the files that were refused.
@@ -101,8 +114,10 @@ def product_per_sku(products: DataFrame) -> DataFrame:
     )
 
 
-def check_sheet(sheet: DataFrame, products: DataFrame) -> CheckedSheet:
+def check_sheet(sheet: Sheet, products: DataFrame) -> CheckedSheet:
     """Check every row once. All copies of a repeated key are rejected: any may be the wrong one."""
+    if isinstance(sheet, CheckedSheet):
+        return sheet
     reason = first_label(
         {
             "repeated key": F.col("copies") > 1,

@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 # A month is rewritten when it has this many folders of changes.
 MAX_CHANGES = 16
 
+# A batch with this share of its months' bytes is expected to replace nearly all of their rows.
+_RESTATING_SHARE = 0.9
+
 _MONTH = "stored_month"
 _WRITTEN_IN = "stored_version"
 
@@ -96,6 +99,11 @@ class _Version:
         latest = last_per_key(changes, self.keys, _WRITTEN_IN)
         return rows.unionByName(upsert_rows(older, latest, self.keys))
 
+    def size(self, months: Iterable[int]) -> int:
+        """The bytes that these months take up, with their changes."""
+        folders = ([self.months[month], *self.changes.get(month, ())] for month in months)
+        return sum((self.path / name).size() for own in folders for name in own)
+
     def _read(self, spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(spark, schema)
@@ -251,14 +259,25 @@ class KeyedTable:
         if version.months and not written:
             return
         if touched := written.keys() & version.months.keys():
-            new = replace(version, months=written, changes={}).rows(self.spark, touched)
-            stored, keys = version.rows(self.spark, touched), new.select(*self.keys)
-            self._write(lookup(stored, keys, self.keys, "left_anti", nulls_match=True), folder)
+            new = replace(version, months=written, changes={})
+            self._write(self._unreplaced(version, new, touched), folder)
         kept = {month: version.months[month] for month in version.months.keys() - touched}
         changes = {month: version.changes[month] for month in version.changes.keys() - touched}
         version.publish_next(None, schema=rows.schema, months=kept | written, changes=changes)
         log.info("Wrote %d months of %s and kept %d", len(written), self.path, len(kept))
 
+    def _unreplaced(self, old: _Version, new: _Version, months: set[int]) -> DataFrame:
+        """The old rows of these months whose keys the new rows lack.
+
+        Where few are expected, keys alone are compared, and only the rows left over are fetched.
+        """
+        stored, keys = old.rows(self.spark, months), new.rows(self.spark, months).select(*self.keys)
+        if new.size(months) < _RESTATING_SHARE * old.size(months):
+            return lookup(stored, keys, self.keys, "left_anti", nulls_match=True)
+        others = lookup(stored.select(*self.keys), keys, self.keys, "left_anti", nulls_match=True)
+        others = broadcast_if_small(checkpointed(others))
+        return lookup(stored, others, self.keys, "left_semi", nulls_match=True)
+
     def _compacted(self, version: _Version) -> _Version:
         """The same rows, with the months that have too many folders of changes written anew."""
         full = {month for month, own in version.changes.items() if len(own) >= MAX_CHANGES}

@@ -51,6 +51,15 @@ def plan_of(rows: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """Do the work, and tell how many rows its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and tell how many bytes its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -62,7 +71,7 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
     ran = filter(context.statusTracker().getStageInfo, stages)
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+    return [core.statusStore().lastStageAttempt(stage) for stage in ran]
 
 
 def _tuples(rows: Rows) -> list[tuple]:

@@ -8,11 +8,11 @@ import pytest
 
 from tallyworks.errors import DataCheckError
 from tallyworks.plans.profit import jobs, queries, revisions, sheets, sql
-from tallyworks.plans.profit.allocation import damp_outliers
+from tallyworks.plans.profit.allocation import daily_profit, damp_outliers
 from tallyworks.plans.sales import totals
 from tallyworks.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.compare import assert_rows, duckdb_over
+from tests.compare import assert_rows, duckdb_over, shuffled_rows
 from tests.made_up import PROFIT_HEADER, arrow_table, workbook, write_tables
 
 MARCH, APRIL, AS_OF = dt.date(2025, 3, 9), dt.date(2025, 4, 2), dt.date(2025, 4, 20)
@@ -185,9 +185,38 @@ def test_a_revision_does_not_sum_the_same_sales_again(spark, tmp_path, monkeypat
         "workbook_files": [("profit_uploads", "new.xlsx", dt.datetime(2025, 4, 1), upload)],
     }
     monkeypatch.setattr(totals, "daily_totals", summing := Mock(wraps=totals.daily_totals))
+    monkeypatch.setattr(sheets, "with_copies", checking := Mock(wraps=sheets.with_copies))
     revised = queries.apply_profit_revisions(spark, write_tables(tmp_path, rows), AS_OF)
     assert_rows(revised.select("profit_before", "profit", "is_revised"), [(20.0, 40.0, True)])
     assert summing.call_count == 1
+    assert sum(call.args[0].count() for call in checking.call_args_list) == 2
+
+
+def test_a_revised_sheet_has_the_verdicts_of_a_new_check(sheet, products):
+    unrevised = [*BAD_ROWS[2:], GOOD_ROW, GOOD_ROW, *[(None,) * 7] * 2]
+    usable = [("A", None, None, None, 1, 2025, 2), ("A", 1.0, 1.0, 1.0, 2, 2025, 2)]
+    checked = sheets.check_sheet(sheet(*BAD_ROWS[:2], *unrevised), products)
+    revised = checked.revised_by(sheets.check_sheet(sheet(*usable, *unrevised), products))
+    expected = sheets.check_sheet(sheet(*usable, *unrevised), products)
+    assert_rows(revised.rows, expected.rows)
+
+
+def test_days_are_compared_in_one_shuffle(spark, table, many_partitions):
+    first = MARCH.replace(day=1)
+    sold = [sale(MARCH.replace(day=day), day, n) for n in range(20) for day in range(1, 32)]
+    days = totals.daily_totals(table("sales_dashboard", sold))
+
+    def priced(unit_profit: float):
+        rows = [(first, n, 2, 1.0, unit_profit, "sheet") for n in range(20)]
+        rates = table(f"{SCHEMAS['stored_unit_profit']}, source string", rows)
+        return daily_profit(days, rates).localCheckpoint(), rates
+
+    (before, rates_before), (after, rates) = priced(1.0), priced(2.0)
+    run = revisions.RevisionRun(after, rates, {}, rates)
+    compared = revisions.before_and_after(before, rates_before, after, run)
+    assert shuffled_rows(spark, compared.collect) < 2.5 * len(sold)
+    expected = [(row.id, row.date, row.profit / 2, row.profit) for row in after.collect()]
+    assert_rows(compared.select("id", "date", "profit_before", "profit"), expected)
 
 
 def test_revisions_equal_a_backfill_of_the_revised_sheet(spark, tables):
