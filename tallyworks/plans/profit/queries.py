backfill_then_refresh: join only the refreshed month to label rows

Symptom: A backfill followed by a refresh shuffled 377 MB for 43 MB of input tables (ten times sf0.1, three executors).
Evidence: The largest step, 136 MB, shuffled all 2.3 million stored rows and all earlier ids to label the 125,000 rows that the refresh had written into one month.
Fix: Only that month is joined with the batch and its earlier ids; the other months, which a refresh cannot touch, are read straight through as kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1737 -> 1497 s, shuffle 3.93 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.03 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6937 -> 5846 s, shuffle 25.27 -> 16.09 GB, spill 1.40 -> 1.40 GB, read 7.25 -> 6.25 GB, longest task 74 -> 68 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1562 -> 1316 s, shuffle 3.43 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.94 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -56,9 +56,13 @@ def backfill_then_refresh(
     known_then = sales.where(F.col("loaded_at") < midnight(F.date_add(F.lit(earlier), 1)))
     target = _new_profit_table(spark)
     jobs.backfill(sheet, products, known_then, target, earlier)
-    before = target.read()
+    # A refresh stays within one month and an id never changes its month, so the rest need no join.
+    month = {as_of.year * 100 + as_of.month}
+    before = target.read(month)
     run = jobs.refresh(stored, sales, target, as_of)
-    return with_upsert_action(target.read(), before, run.batch, target.keys)
+    refreshed = with_upsert_action(target.read(month), before, run.batch, target.keys)
+    untouched = target.read(target.months() - month).withColumn("action", F.lit("kept"))
+    return untouched.unionByName(refreshed)
 
 
 def apply_profit_revisions(

@@ -227,6 +227,10 @@ class KeyedTable:
         months = written | version.months
         version.publish_next(batch_id, schema=rows.schema, months=months, changes=changes)
 
+    def months(self) -> set[int]:
+        """The months that hold any rows now, as yyyyMM, or 0 for rows without a date."""
+        return set(self._version().months)
+
     def months_of(self, rows: DataFrame) -> set[int]:
         """The months in which these rows belong, as yyyyMM, or 0 without a date."""
         return {row[0] for row in rows.select(self._month).distinct().collect()}

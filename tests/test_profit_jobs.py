@@ -12,7 +12,7 @@ from tallyworks.plans.profit.allocation import daily_profit, damp_outliers
 from tallyworks.plans.sales import totals
 from tallyworks.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.compare import assert_rows, duckdb_over, shuffled_rows
+from tests.compare import assert_matches_sql, assert_rows, duckdb_over, shuffled_rows
 from tests.made_up import PROFIT_HEADER, arrow_table, workbook, write_tables
 
 MARCH, APRIL, AS_OF = dt.date(2025, 3, 9), dt.date(2025, 4, 2), dt.date(2025, 4, 20)
@@ -127,6 +127,23 @@ def test_refresh_leaves_earlier_months_alone(spark, sheet, products, sales, targ
         jobs.refresh(rates.read(), sales(sale(APRIL, 1.0, None)), target, AS_OF, strict=True)
 
 
+@pytest.mark.parametrize("days_in_may", [(), (3, 3, 15)])
+def test_only_the_refreshed_month_is_shuffled_to_be_labelled(
+    spark, many_partitions, tmp_path, days_in_may
+):
+    earlier = [sale(day, 1.0, product) for day in (MARCH, APRIL) for product in range(100)]
+    in_may = [sale(dt.date(2025, 5, day), 1.0, n) for day in days_in_may for n in (7, None)]
+    rows = {
+        "products": [(7, "A", 1, 1)],
+        "profit_sheet": [("w", "s", 2, *GOOD_ROW)],
+        "sales_dashboard": [*earlier, *in_may, sale(None, 1.0), sale(dt.date(2025, 5, 4), None)],
+    }
+    tables = write_tables(tmp_path, rows)
+    labelled = queries.backfill_then_refresh(spark, tables)
+    assert shuffled_rows(spark, labelled.collect) < 10
+    assert_matches_sql(labelled, sql.BACKFILL_THEN_REFRESH, tables)
+
+
 def test_each_sheet_check_can_be_strict(sheet, products):
     assert sheets.duplicate_keys(sheet(GOOD_ROW), strict=True).isEmpty()
     with pytest.raises(DataCheckError, match="sku='A', month=1, year=2025, country_id=2, copies=2"):
