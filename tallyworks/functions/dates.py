@@ -2,7 +2,7 @@
 
 import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,20 @@ def month_key(date: ColumnOrName) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def in_months(date: ColumnOrName, months: Collection[int]) -> Column:
+    """Whether a date lies in one of these months, given as ``yyyyMM``.
+
+    The first and last day are stated too, as Parquet can skip data by a range but not by a month.
+    """
+    if not months:
+        return F.lit(False)
+    first, last = (
+        F.make_date(F.lit(month // 100), F.lit(month % 100), F.lit(1))
+        for month in (min(months), max(months))
+    )
+    return as_column(date).between(first, F.last_day(last)) & month_key(date).isin(*months)
+
+
 def month_number(date: ColumnOrName) -> Column:
     """A count of months in which consecutive calendar months differ by 1."""
     date = as_column(date)

@@ -41,6 +41,12 @@ def measures_small(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def too_many_to_broadcast(rows: DataFrame) -> bool:
+    """Whether the number of rows alone rules out ``measures_small``. It reads no more than that."""
+    most = max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0) // _ROW_OVERHEAD_BYTES
+    return bool(rows.select(F.lit(1)).offset(most).take(1))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure checkpointed rows, and mark them for broadcast if within the session's threshold.
 

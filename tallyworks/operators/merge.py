@@ -16,13 +16,18 @@ def last_per_key(batch: DataFrame, keys: Sequence[str], order_by: str) -> DataFr
     return first_per_group(batch, keys, [F.desc(order_by)]).drop(order_by)
 
 
-def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_rows(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str | None = None
+) -> DataFrame:
     """Insert the batch's new keys, and overwrite the columns it supplies for known keys.
 
     A null in the batch overwrites like any value, while columns that the batch lacks keep their
-    stored values. Null key parts equal each other.
+    stored values. Null key parts equal each other. The batch holds each key once, or else
+    ``order_by`` names the column whose highest wins.
     """
     untouched = lookup(stored, batch.select(*keys), keys, "left_anti", nulls_match=True)
+    if order_by is not None:
+        batch = last_per_key(batch, keys, order_by)
     lacking = [as_column(name) for name in stored.columns if name not in batch.columns]
     if lacking:
         batch = lookup(batch, stored.select(*keys, *lacking), keys, nulls_match=True)

@@ -96,13 +96,17 @@ class _Version:
         older = self._read(spark, self.schema, [self.months[month] for month in amended])
         changed = [folder for month in amended for folder in self.changes[month]]
         changes = self._read(spark, StructType([*self.schema]).add(_WRITTEN_IN, "long"), changed)
-        latest = last_per_key(changes, self.keys, _WRITTEN_IN)
-        return rows.unionByName(upsert_rows(older, latest, self.keys))
+        return rows.unionByName(upsert_rows(older, changes, self.keys, _WRITTEN_IN))
+
+    def last_written(self, spark: SparkSession, months: Iterable[int]) -> DataFrame:
+        return self._read(spark, self.schema, [self._folders(month)[-1] for month in months])
 
     def size(self, months: Iterable[int]) -> int:
         """The bytes that these months take up, with their changes."""
-        folders = ([self.months[month], *self.changes.get(month, ())] for month in months)
-        return sum((self.path / name).size() for own in folders for name in own)
+        return sum((self.path / name).size() for month in months for name in self._folders(month))
+
+    def _folders(self, month: int) -> list[str]:
+        return [self.months[month], *self.changes.get(month, ())]
 
     def _read(self, spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -198,26 +202,22 @@ class KeyedTable:
         revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         batch_id: int | None = None,
         rebalance: bool = True,
-    ) -> None:
-        """Upsert whole rows that stay in their month, writing only those rows.
+    ) -> set[int]:
+        """Upsert whole rows that stay in their month, writing only those, and return their months.
 
         They are the batch itself or, for its part in months that hold any rows, ``revise(the stored
         rows with that part's keys, that part)``. A batch that is to be revised is read several
-        times, so it should be checkpointed or staged. ``batch_id`` works as in ``merge``. Without
-        ``rebalance``, a large batch saves a shuffle, and each task writes a file per month.
+        times, so it should be checkpointed or staged. ``batch_id`` works as in ``merge``, and a
+        skipped batch returns no months. Without ``rebalance``, a large batch saves a shuffle, and
+        each task writes a file per month.
         """
         require_columns(batch, self.keys, "The batch")
         version = self._version()
         if version.has_seen(batch_id):
-            return
+            return set()
         version, batch = self._compacted(version), _typed(version, batch)
         if revise is not None and version.months:
-            is_known = self._month.isin(*version.months)
-            known = batch.where(is_known)
-            stored = version.rows(self.spark, self.months_of(known))
-            keys = broadcast_if_small(known.select(*self.keys))
-            revised = revise(lookup(stored, keys, self.keys, "left_semi", nulls_match=True), known)
-            batch = revised.unionByName(batch.where(~is_known), allowMissingColumns=True)
+            batch = self._revised(version, batch, revise)
         rows = self._widened(version, batch)
         numbered = rows.withColumn(_WRITTEN_IN, F.lit(version.number).cast("long"))
         written = self._write(numbered, rebalance=rebalance)
@@ -226,6 +226,11 @@ class KeyedTable:
             changes[month] = [*changes.get(month, ()), written[month]]
         months = written | version.months
         version.publish_next(batch_id, schema=rows.schema, months=months, changes=changes)
+        return set(written)
+
+    def last_written(self, months: Iterable[int]) -> DataFrame:
+        """The rows that the latest write to each of these stored months put there."""
+        return self._version().last_written(self.spark, months)
 
     def months(self) -> set[int]:
         """The months that hold any rows now, as yyyyMM, or 0 for rows without a date."""
@@ -282,6 +287,24 @@ class KeyedTable:
         others = broadcast_if_small(checkpointed(others))
         return lookup(stored, others, self.keys, "left_semi", nulls_match=True)
 
+    def _revised(
+        self,
+        version: _Version,
+        batch: DataFrame,
+        revise: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """The batch with its part in stored months revised by the stored rows of the same keys."""
+        months = self.months_of(batch)
+        touched, added = months & version.months.keys(), months - version.months.keys()
+        known, new = (batch.where(self._month.isin(part)) for part in (touched, added))
+        if touched and added:
+            # Three steps read this part, and each would otherwise sift the whole batch for it.
+            known = checkpointed(known)
+        stored = version.rows(self.spark, touched)
+        keys = broadcast_if_small(known.select(*self.keys))
+        revised = revise(lookup(stored, keys, self.keys, "left_semi", nulls_match=True), known)
+        return revised.unionByName(new, allowMissingColumns=True)
+
     def _compacted(self, version: _Version) -> _Version:
         """The same rows, with the months that have too many folders of changes written anew."""
         full = {month for month, own in version.changes.items() if len(own) >= MAX_CHANGES}

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.dates import month_key, month_start
-from tallyworks.operators.joins import measures_small
+from tallyworks.functions.dates import in_months, month_start
+from tallyworks.operators.joins import measures_small, too_many_to_broadcast
 from tallyworks.plans.profit.allocation import daily_profit
 from tallyworks.plans.profit.jobs import daily_profit_table
 from tallyworks.plans.profit.rates import latest_rates
@@ -42,8 +42,7 @@ class DailySalesStream(StreamJob):
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
         with staged(_batch_totals(sales)) as arrived:
-            is_small = measures_small(arrived.select(*SERIES_DAY))
-            self._totals.amend(arrived, _add_totals, batch_id, rebalance=is_small)
+            self._totals.amend(arrived, _add_totals, batch_id, rebalance=_is_small(arrived))
 
 
 class DailyProfitStream(StreamJob):
@@ -66,20 +65,24 @@ class DailyProfitStream(StreamJob):
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
         with staged(_batch_totals(sales)) as arrived:
-            is_small = measures_small(arrived.select(*SERIES_DAY))
-            self._totals.amend(arrived, _add_totals, batch_id, rebalance=is_small)
-            self._profit.amend(self._restated(arrived, is_small), rebalance=is_small)
-
-    def _restated(self, arrived: DataFrame, is_small: bool) -> DataFrame:
-        months = self._totals.months_of(arrived)
+            is_small, begun = _is_small(arrived), self._totals.months()
+            written = self._totals.amend(arrived, _add_totals, batch_id, rebalance=is_small)
+            # A replayed batch writes no totals, but its profit may still be missing.
+            months = written or self._totals.months_of(arrived)
+            days = self._touched_days(months, begun, is_small)
+            rates = latest_rates(self._stored_rates.where(in_months("date", months)))
+            self._profit.amend(daily_profit(days, rates), rebalance=is_small)
+
+    def _touched_days(self, months: set[int], begun: set[int], is_small: bool) -> DataFrame:
+        """The totals of the batch's series in months ``begun`` before it, and all of new months."""
         series_month = [*map(F.col, SERIES), month_start("date")]
-        touched = arrived.select(*series_month).distinct().toDF("_product", "_country", "_month")
+        changed = self._totals.last_written(months & begun)
+        touched = changed.select(*series_month).distinct().toDF("_product", "_country", "_month")
         # Unlike a semi join, which sinks into the scans, this join shares the pricing's shuffle.
         is_touched = [own == F.col(name) for own, name in zip(series_month, touched.columns)]
         touched = F.broadcast(touched) if is_small else touched
-        days = self._totals.read(months).join(touched, is_touched)
-        rates = latest_rates(self._stored_rates.where(month_key("date").isin(months)))
-        return daily_profit(days, rates)
+        days = self._totals.read(months).join(touched, is_touched, "left")
+        return days.where(F.col("_month").isNotNull() | in_months("date", months - begun))
 
 
 def _totals_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -94,6 +97,10 @@ def _batch_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def _is_small(arrived: DataFrame) -> bool:
+    return not too_many_to_broadcast(arrived) and measures_small(arrived.select(*SERIES_DAY))
+
+
 def _add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         stored.unionByName(arrived)

@@ -59,6 +59,11 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and tell how many rows its jobs read from tables."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
 def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)

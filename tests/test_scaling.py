@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.catalog import QUERIES
 from tallyworks.errors import TallyworksError
+from tallyworks.functions.dates import in_months, month_key
 from tallyworks.operators.checks import check_unique_keys
 from tallyworks.operators.joins import broadcast_if_small, lookup
 from tallyworks.operators.timeseries import impute_by_hierarchy
@@ -17,7 +18,7 @@ from tallyworks.session import unless_set
 from tallyworks.sources.files import spread
 from tallyworks.sources.tables import read_table
 from tallyworks.workspace import checkpointed, shared_folder
-from tests.compare import plan_of
+from tests.compare import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -120,6 +121,14 @@ def test_plans_stay_in_the_jvm_with_few_shuffles(spark, awkward_tables, name, sh
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_a_choice_of_months_reaches_the_scan(spark, awkward_tables):
+    sales = read_table(spark, awkward_tables, "sales_dashboard").select("report_date")
+    for months in ([], [202412, 202502]):
+        chosen = sales.where(in_months("report_date", months))
+        assert_rows(chosen, sales.where(month_key("report_date").isin(months)))
+    assert "(report_date,2024-12-01), LessThanOrEqual(report_date,2025-02-28)" in plan_of(chosen)
+
+
 def test_files_from_one_part_of_a_scan_are_dealt_out_evenly(spark):
     scan = spark.range(600, numPartitions=6)
     tasks = spread(scan.where("id < 60"), scan).groupBy(F.spark_partition_id()).count()

@@ -5,6 +5,7 @@ import os
 from functools import partial
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,8 +29,8 @@ from tallyworks.streaming.sheets import DuplicateKeyStream
 from tallyworks.streaming.snapshots import CurrentRankingStream, SnapshotStream, ingest_folders
 from tallyworks.workspace import shared_folder
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, shuffled_rows
-from tests.made_up import arrow_table, ranking, report_name
+from tests.compare import assert_matches_sql, assert_rows, rows_read, shuffled_rows
+from tests.made_up import arrow_table, ranking, report_name, write_tables
 
 HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
@@ -99,6 +100,47 @@ def test_new_days_are_shuffled_only_to_be_summed_and_priced(spark, table, settin
     assert_rows(job.read().agg(F.count("*"), F.sum("profit")), [(2001, 6.0)])
 
 
+def test_a_batch_with_a_late_sale_is_not_read_for_every_step(spark, table, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    settings({"spark.sql.parquet.columnarReaderBatchSize": "32"})
+
+    def sales(month: int) -> list[tuple]:
+        figures = (1.0, 9.0, None, None, None, dt.datetime(2025, 4, 1))
+        return [(product, 2, dt.date(2025, month, 9), *figures) for product in range(1000)]
+
+    rates = table("stored_unit_profit", [(dt.date(2025, 1, 31), 0, 2, 5.0, 3.0)])
+    job = DailyProfitStream(spark, str(tmp_path), rates)
+    for batch_id, (month, passes) in enumerate([(2, 2), (3, 4)]):
+        batch = table("sales_dashboard", sales(month) + sales(1)[:1])
+        assert rows_read(spark, partial(job.apply, batch, batch_id)) < (passes + 0.5) * 1000
+    assert_rows(job.read().agg(F.count("*"), F.sum("profit")), [(2001, 6.0)])
+
+
+def test_a_replayed_batch_prices_its_old_and_new_months(spark, table, monkeypatch, tmp_path):
+    def sale(month: int | None, day: int, quantity=4.0, product=7, country=2) -> tuple:
+        date = month and dt.date(2025, month, day)
+        return (product, country, date, quantity, 9.0, None, None, None, dt.datetime(2025, 4, 1))
+
+    odd = [sale(None, 1), sale(1, 3, None), sale(1, 4, product=None), sale(1, 4, country=None)]
+    batches = [
+        [sale(1, 1), sale(1, 1), sale(1, 1, product=8), sale(2, 1), *odd],
+        [],
+        [sale(1, 2, product=8)],
+        [sale(1, 31), sale(3, 1), sale(3, 1), sale(3, 2, product=None), *odd],
+    ]
+    rates = [(dt.date(2025, month, 1), 7, 2, 5.0, 400.0) for month in (1, 2, 3)]
+    rows = {"sales_dashboard": sum(batches, []), "stored_unit_profit": rates}
+    job = DailyProfitStream(spark, str(tmp_path / "job"), table("stored_unit_profit", rates))
+    for batch_id, batch in enumerate(batches[:3]):
+        job.apply(table("sales_dashboard", batch), batch_id)
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="made-up crash"):
+        crash = Mock(side_effect=OSError("made-up crash"))
+        broken.setattr("tallyworks.streaming.sales.daily_profit", crash)
+        job.apply(table("sales_dashboard", batches[3]), 3)
+    job.apply(table("sales_dashboard", batches[3]), 3)
+    assert_matches_sql(job.read(), sql.ALL_DAILY_PROFIT, write_tables(tmp_path, rows))
+
+
 def test_sheet_keys_are_remembered(spark, awkward_tables, replay_with_crashes, tmp_path):
     flagged = replay_with_crashes(DuplicateKeyStream(spark, str(tmp_path)), "profit_sheet")
     assert_matches_sql(flagged, sql.REPEATED_SHEET_KEYS, awkward_tables)
